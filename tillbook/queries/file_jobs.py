@@ -1,0 +1,75 @@
+"""The CSV jobs, run on the tables as exported to scratch space."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.jobs import publishing, refresh
+from tillbook.jobs.parallel import side_by_side
+from tillbook.jobs.report_files import csv_path, read_reports, stack_reports
+from tillbook.plans.dashboard import View
+from tillbook.queries.shop import Shop, presented
+from tillbook.sources.csv_files import write_csv
+from tillbook.sources.scratch import scratch_path
+
+DEFAULT_VIEW = View("2023-01", "2024-06", search="mar", sort_by="churned")
+
+
+def _export(spark: SparkSession, **tables: DataFrame) -> str:
+    """A new folder that holds the tables as CSV."""
+    folder = scratch_path(spark, "csv")
+    writes = [partial(write_csv, rows, csv_path(folder, name)) for name, rows in tables.items()]
+    side_by_side(spark, *writes)
+    return folder
+
+
+def _stored_reports(shop: Shop) -> str:
+    """A new folder that holds the four reports."""
+    folder = scratch_path(shop.spark, "reports")
+    refresh.store_reports(shop.orders, shop.customers, shop.catalogue, folder)
+    return folder
+
+
+def clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cleaning job and return its quality report."""
+    shop = Shop(spark, data_dir)
+    raw_dir = _export(spark, customers=shop.raw("raw_customers"), orders=shop.raw("raw_orders"))
+    return refresh.run_cleaning(spark, raw_dir, scratch_path(spark, "processed"))
+
+
+def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the analysis job on stored clean tables and return its reports as read back."""
+    shop = Shop(spark, data_dir)
+    folder = _export(
+        spark,
+        customers_clean=shop.customers,
+        orders_clean=shop.orders,
+        products=shop.raw("raw_products"),
+    )
+    refresh.run_analysis(spark, raw_dir=folder, processed_dir=folder)
+    return presented(stack_reports(read_reports(spark, folder)))
+
+
+def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the full refresh and return the control totals of its six outputs."""
+    shop = Shop(spark, data_dir)
+    raw_dir = _export(
+        spark,
+        customers=shop.raw("raw_customers"),
+        orders=shop.raw("raw_orders"),
+        products=shop.raw("raw_products"),
+    )
+    processed_dir = scratch_path(spark, "processed")
+    refresh.run_refresh(spark, raw_dir, processed_dir)
+    return presented(refresh.control_totals(spark, processed_dir))
+
+
+def report_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored reports as JSON and return the records."""
+    reports_dir = _stored_reports(Shop(spark, data_dir))
+    return presented(publishing.export_json(spark, reports_dir, scratch_path(spark, "json")))
+
+
+def dashboard_extract(spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW) -> DataFrame:
+    """The dashboard's four panels from the stored reports, formatted for display."""
+    return publishing.dashboard_extract(spark, _stored_reports(Shop(spark, data_dir)), view)
