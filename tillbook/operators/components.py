@@ -31,11 +31,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("leader", "component")
 
 
-def group_by_shared_keys(memberships: DataFrame) -> DataFrame:
-    """Group the members that chains of shared keys connect, from columns of member and key.
+def shared_key_components(memberships: DataFrame) -> DataFrame:
+    """The components of members that shared keys connect, from columns of member and key.
 
-    Returns what :func:`name_groups` does. Members are linked to the first member of each of their
-    keys, not to one another, so a key with n members makes n links.
+    Members are linked to the first member of each of their keys, not to one another, so a key with
+    n members makes n links.
     """
     memberships = memberships.toDF("member", "key")
     shared = (
@@ -45,15 +45,7 @@ def group_by_shared_keys(memberships: DataFrame) -> DataFrame:
         .drop("last")
     )
     links = lookup(memberships, materialize(shared, "shared-keys"), ["key"], "inner")
-    return name_groups(connected_components(links.select("member", "first")))
-
-
-def name_groups(components: DataFrame) -> DataFrame:
-    """Each labelled ``node`` with its component's lowest node as ``group_id``, and ``group_size``."""
-    groups = components.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return lookup(components, groups, ["component"]).drop("component")
+    return connected_components(links.select("member", "first"))
 
 
 def _store_edges(edges: DataFrame) -> DataFrame:

@@ -1,10 +1,4 @@
-"""An exact join on edit distance that compares only texts which share a segment.
-
-A candidate is cut into ``max_distance + 1`` segments. That many edits cannot touch them all, so a
-near text holds one segment unchanged, close to its original place (Li, Deng, Wang and Feng,
-"Pass-Join", VLDB 2011). This turns the search into an equi-join with a fixed number of keys per
-text, however long the text is.
-"""
+"""Finding nearly equal texts through equi-joins, without comparing all pairs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +13,10 @@ def edit_distance_join(
 
     Returns the columns of both sides and their ``distance``. A pair that shares several segments
     appears once for each, which costs nothing if the caller goes on to pick the nearest.
+
+    A candidate is cut into ``max_distance + 1`` segments. That many edits cannot touch them all, so
+    a near text holds one segment unchanged, close to its original place (Li, Deng, Wang and Feng,
+    "Pass-Join", VLDB 2011). A text has a fixed number of such keys, however long it is.
     """
     parts = max_distance + 1
     own_segments = [
@@ -59,3 +57,21 @@ def _segment_key(text: Column, length: Column, part: Column, shift: Column, part
     start = F.floor(length * part / parts).cast("int")
     end = F.floor(length * (part + 1) / parts).cast("int")
     return F.xxhash64(length, part, F.substring(text, start + shift + 1, end - start))
+
+
+def one_slip_apart(texts: DataFrame, key: str, text: str) -> DataFrame:
+    """The ``key`` and ``other`` key of different texts that are equal if each may lose a character.
+
+    That covers a dropped, added or wrong character and two swapped neighbours. Both orders of a
+    pair appear. Unlike a segment, a shortened form is shared only by texts that really are this
+    close, at most one per character and place, even where very many texts start or end alike.
+    """
+    gaps = F.explode(F.sequence(F.lit(1), F.length(text) + 1))
+    shortened = F.xxhash64(F.overlay(text, F.lit(""), F.col("_gap"), 1))
+    forms = texts.withColumn("_gap", gaps).select(key, shortened.alias("_form"))
+    return (
+        forms.join(forms.withColumnRenamed(key, "other").hint("merge"), "_form")
+        .where(F.col(key) != F.col("other"))
+        .select(key, "other")
+        .distinct()
+    )

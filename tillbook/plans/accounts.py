@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import CHURN_DAYS
 from tillbook.functions.money import total
-from tillbook.operators.components import group_by_shared_keys
+from tillbook.operators.components import shared_key_components
+from tillbook.operators.joins import lookup
 from tillbook.plans.churn import churn_flags_with_spend
 from tillbook.plans.cleaning import identified
 
@@ -18,11 +19,14 @@ def linked_accounts(versions: DataFrame) -> DataFrame:
     """
     accounts = identified(versions)
     addresses = accounts.where("is_valid_email").select("customer_id", "email")
-    groups = group_by_shared_keys(addresses).toDF("customer_id", "group_id", "group_size")
+    members = shared_key_components(addresses).withColumnRenamed("node", "customer_id")
+    groups = members.groupBy("component").agg(
+        F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")
+    )
     return (
         accounts.select("customer_id")
         .distinct()
-        .join(groups, "customer_id", "left")
+        .join(lookup(members, groups, ["component"]).drop("component"), "customer_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "customer_id"))
         .fillna({"group_size": 1})
     )

@@ -18,13 +18,25 @@ from tillbook.queries import (
     explore,
     file_jobs,
     loading,
+    predictions,
     sales,
     streams,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (core, file_jobs, explore, loading, data_quality, sales, buyers, streams, approximate)
+_MODULES = (
+    core,
+    file_jobs,
+    explore,
+    loading,
+    data_quality,
+    sales,
+    buyers,
+    streams,
+    approximate,
+    predictions,
+)
 
 
 def all_queries() -> dict[str, Query]:
