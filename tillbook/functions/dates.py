@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import strip
+from tillbook.functions.text import WHITESPACE_CLASS
 
 # The accepted ways to write a date. With the year last, slashes put the day first and dashes the
 # month. Y has four digits, M and D one or two.
@@ -21,14 +21,12 @@ UNDATED = "undated"
 _FIELD_PATTERNS = {"Y": r"(?!0000)(\d{4})", "M": r"(\d\d?)", "D": r"(\d\d?)"}
 
 
-def _pattern(style: str) -> str:
+def _pattern(style: str, padding: str = f"{WHITESPACE_CLASS}*+") -> str:
     fields = "".join(_FIELD_PATTERNS.get(symbol, rf"\Q{symbol}\E") for symbol in style)
-    return rf"\A{fields}\z"
+    return rf"\A{padding}{fields}{padding}\z"
 
 
 def _as_iso(text: Column, style: str) -> Column:
-    if style == ISO_STYLE:
-        return text
     fields = [symbol for symbol in style if symbol in _FIELD_PATTERNS]
     groups = "-".join(f"${fields.index(symbol) + 1}" for symbol in "YMD")
     return F.regexp_replace(text, _pattern(style), groups)
@@ -40,14 +38,15 @@ def parse_date(text: Column, styles: Sequence[str] = (ISO_STYLE,)) -> Column:
     Choosing by shape costs far less than trying one date parser after another, since each failed
     attempt raises an exception inside the JVM.
     """
-    text = strip(text)
     shapes = [F.when(text.rlike(_pattern(style)), _as_iso(text, style)) for style in styles]
+    if styles[0] == ISO_STYLE:
+        shapes.insert(0, F.when(text.rlike(_pattern(ISO_STYLE, padding="")), text))
     return F.coalesce(*shapes).try_cast("date")
 
 
 def date_style(text: Column, styles: Sequence[str]) -> Column:
     """The first style whose shape the stripped text has, whether or not the day exists."""
-    return F.coalesce(*[F.when(strip(text).rlike(_pattern(style)), style) for style in styles])
+    return F.coalesce(*[F.when(text.rlike(_pattern(style)), style) for style in styles])
 
 
 def year_month(day: Column) -> Column:

@@ -26,12 +26,13 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-# The Unicode white space characters; Spark's own ``trim`` removes only U+0020.
+# The Unicode white space characters, listed and as a pattern. Spark's ``trim`` knows only U+0020.
 WHITESPACE = (
     "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+WHITESPACE_CLASS = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 
 UNKNOWN = "Unknown"
 
@@ -47,8 +48,13 @@ def null_if_missing(text: Column) -> Column:
 
 
 def strip(text: Column) -> Column:
-    """The text without its outer white space."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    """The text without its outer white space.
+
+    Trimming by a set of characters is slow, so a text that visibly needs none is passed as it is.
+    """
+    first, last = (F.substring(text.cast("binary"), place, 1) for place in (1, -1))
+    ends_are_visible = first.between(b"!", b"~") & last.between(b"!", b"~")
+    return F.when(ends_are_visible, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def fold(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import number_array
 from tillbook.functions.dates import month_label, month_number
-from tillbook.plans.cleaning import completed
+from tillbook.plans.cleaning import completed, dated
 from tillbook.sources.scratch import materialize
 
 _TOLERANCE = 1e-12
@@ -28,11 +28,10 @@ def monthly_price_index(stated: DataFrame) -> DataFrame:
     """
     month = month_number(F.col("order_date")).alias("month")
     cells = (
-        completed(stated)
+        dated(completed(stated))
         .where((F.col("amount") > 0) & F.col("product").isNotNull())
         .groupBy("product", month)
-        .agg(F.count("order_date").alias("rows"), F.avg(F.log("amount")).alias("mean_log"))
-        .where(F.col("rows") > 0)
+        .agg(F.count("*").alias("rows"), F.avg(F.log("amount")).alias("mean_log"))
     )
     by_product = cells.groupBy("product").agg(
         F.collect_list(F.struct("month", "rows", "mean_log")).alias("cells")

@@ -32,7 +32,7 @@ def recommend_products(orders: DataFrame, catalogue: DataFrame, count: int = 5)
     products = listed_products(catalogue).select(
         "product", or_unknown(fold(F.col("category"))).alias("category")
     )
-    owned = purchases(orders.where(F.col("order_date") <= cutoff_date(orders)), products)
+    owned = purchases(orders, products).where(F.col("order_date") <= cutoff_date(orders))
     owned = materialize(owned.select("customer_id", "category", "product").distinct(), "owned")
 
     views = (

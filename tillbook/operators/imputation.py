@@ -35,8 +35,7 @@ class MedianFills:
     @classmethod
     def from_counts(cls, counts: DataFrame, key: str) -> "MedianFills":
         """Find the fills from stored value counts, in which a key and value may repeat."""
-        gaps = counts.where(F.col("value").isNull()).groupBy(key).agg(F.sum("rows").alias("gaps"))
-        by_group = materialize(group_medians(counts, key).join(gaps, key, "left"), "medians")
+        by_group = materialize(group_medians(counts, key), "medians")
         filled = by_group.where(F.col("gaps") > 0).select("median", "gaps")
         return cls(key, by_group, median(counts.select("value", "rows").union(filled)))
 

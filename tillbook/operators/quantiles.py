@@ -11,11 +11,9 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.operators.sizes import is_small
-
 _EQUAL_BANDS = 1024
 
 
@@ -85,42 +83,47 @@ def median(counts: DataFrame) -> decimal.Decimal | None:
 
 
 def group_medians(counts: DataFrame, key: str) -> DataFrame:
-    """The ``median`` of each non-null key that has a value, in the type of the values.
+    """The ``median`` of each non-null key that has a value, and its ``gaps``: the rows without one.
 
-    Counts that pass the size check are ranked directly. Larger ones are first summed per band, and
-    only the one or two bands around a key's middle are ranked value by value, so a key with most
-    of the values is no burden on one task.
+    The counts are first summed per band, and only the one or two bands around a key's middle are
+    ranked value by value. So a task sees at most a key's bands or the values of one band, even if
+    that key has most of the rows and hardly two equal values.
     """
-    value_type = counts.schema["value"].dataType
-    counts = counts.where(F.col(key).isNotNull() & F.col("value").isNotNull())
-    ranked = _rank(counts, key, "value") if is_small(counts) else _rank_middle_bands(counts, key)
-    passed = F.col("rows_through") * 2
-    lower = F.min(F.when(passed >= F.col("group_rows"), F.col("value")))
-    upper = F.min(F.when(passed > F.col("group_rows"), F.col("value")))
-    return ranked.groupBy(key).agg(((lower + upper) / 2).cast(value_type).alias("median"))
-
-
-def _rank(counts: DataFrame, key: str, order: str) -> DataFrame:
-    ordered = Window.partitionBy(key).orderBy(order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.withColumns(
-        {"rows_through": F.sum("rows").over(so_far), "group_rows": F.sum("rows").over(whole)}
+    value, rows, size = F.col("value"), F.col("rows"), F.col("size")
+    banded = counts.where(F.col(key).isNotNull()).withColumn("band", _log_band(1024))
+
+    by_band = Window.partitionBy(key).orderBy("band")
+    all_bands = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    middle_bands = (
+        banded.groupBy(key, "band")
+        .agg(
+            F.sum(F.when(value.isNotNull(), rows)).alias("rows"),
+            F.sum(F.when(value.isNull(), rows)).alias("gaps"),
+        )
+        .withColumns(
+            {
+                "below": F.sum(rows).over(_so_far(by_band)) - rows,
+                "size": F.sum(rows).over(all_bands),
+                "gaps": F.sum("gaps").over(all_bands),
+            }
+        )
+        .where(size.between(F.col("below") * 2, (F.col("below") + rows) * 2))
+        .drop("rows")
     )
 
-
-def _rank_middle_bands(counts: DataFrame, key: str) -> DataFrame:
-    banded = counts.withColumn("band", _log_band(1024))
-    bands = _rank(banded.groupBy(key, "band").agg(F.sum("rows").alias("rows")), key, "band")
-    below, through, size = F.col("rows_below"), F.col("rows_through"), F.col("group_rows")
-    middle = (
-        bands.withColumn("rows_below", through - F.col("rows"))
-        .where((below * 2 <= size) & (through * 2 >= size))
-        .select(key, "band", "rows_below", "group_rows")
-    )
-    so_far = (
-        Window.partitionBy(key, "band").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return banded.join(middle, [key, "band"]).withColumn(
-        "rows_through", below + F.sum("rows").over(so_far)
+    by_value = Window.partitionBy(key, "band").orderBy(value)
+    lower = F.min(F.when(F.col("through") * 2 >= size, value))
+    upper = F.min(F.when(F.col("through") * 2 > size, value))
+    return (
+        banded.join(middle_bands, [key, "band"])
+        .withColumn("through", F.col("below") + F.sum(rows).over(_so_far(by_value)))
+        .groupBy(key)
+        .agg(
+            ((lower + upper) / 2).cast(counts.schema["value"].dataType).alias("median"),
+            F.zeroifnull(F.max("gaps")).alias("gaps"),
+        )
     )
+
+
+def _so_far(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -30,6 +30,15 @@ def constant_rows(spark: SparkSession, entries: Iterable[Mapping[str, object]])
     return spark.range(1, numPartitions=1).select(records(entries))
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a generator of one row, below which later filters on it are not pushed.
+
+    Spark pushes a filter through a projection by copying the projected expression into it. That
+    parses a date or reads a file's header once more for every filter that looks at the result.
+    """
+    return F.explode(F.array(value))
+
+
 def rows_per_condition(rows: DataFrame, name: str, conditions: Sequence[Column]) -> DataFrame:
     """Run several filters in one pass; the column ``name`` says which, counting from 1."""
     tested = records({name: number, "_met": met} for number, met in enumerate(conditions, start=1))

@@ -10,6 +10,7 @@ from tillbook.functions.text import UNKNOWN, is_missing, strip
 from tillbook.operators.imputation import MedianFills
 from tillbook.operators.joins import lookup, null_safe_join
 from tillbook.operators.quantiles import group_medians, value_counts
+from tillbook.operators.reshape import computed_once
 from tillbook.plans.cleaning import latest_customers
 from tillbook.plans.enrichment import joinable_orders
 from tillbook.sources.scratch import materialize
@@ -31,12 +32,12 @@ def order_faults() -> dict[str, Column]:
 def faulty_orders(raw: DataFrame) -> DataFrame:
     """The untouched raw orders that have ``faults``, and whether cleaning has ``dropped`` them."""
     faults = order_faults()
-    return raw.withColumns(
-        {
-            "faults": F.concat_ws(",", *[F.when(fault, name) for name, fault in faults.items()]),
-            "dropped": faults["order_id"] & faults["customer_id"],
-        }
-    ).where(F.col("faults") != "")
+    names = F.concat_ws(",", *[F.when(fault, name) for name, fault in faults.items()])
+    return (
+        raw.withColumn("faults", computed_once(names))
+        .where(F.col("faults") != "")
+        .withColumn("dropped", faults["order_id"] & faults["customer_id"])
+    )
 
 
 def imputation_audit(stated: DataFrame, fills: MedianFills) -> DataFrame:
@@ -66,7 +67,7 @@ def amount_outliers(stated: DataFrame, factor: int = 20) -> DataFrame:
     """The orders whose stated amount is over ``factor`` times above or below the product median."""
     counts = materialize(value_counts(stated, "amount", ["product"]), "value-counts")
     amount, median = F.col("amount"), F.col("median")
-    medians = materialize(group_medians(counts, "product").where(median > 0), "medians")
+    medians = materialize(group_medians(counts, "product").where(median > 0).drop("gaps"), "medians")
     direction = F.when(amount > median * factor, "high").when(amount * factor < median, "low")
     orders = stated.select("order_id", "customer_id", "product", "status", "amount")
     return (

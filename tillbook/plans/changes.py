@@ -9,7 +9,7 @@ from tillbook.functions.text import is_missing, or_unknown
 from tillbook.operators.joins import lookup
 from tillbook.operators.latest import latest_per_key
 from tillbook.operators.ordering import with_previous
-from tillbook.operators.reshape import union_all
+from tillbook.operators.reshape import computed_once, union_all
 from tillbook.plans.cleaning import completed, dated, latest_customers, standardize_orders
 from tillbook.sources.scratch import materialize
 
@@ -153,8 +153,9 @@ def extend_customer_history(history: DataFrame, updates: DataFrame) -> DataFrame
 
 
 def _dated_versions(versions: DataFrame) -> DataFrame:
-    return versions.dropna(subset=["customer_id", "signup_date"]).select(
-        "customer_id", F.col("signup_date").alias("valid_from"), *_VERSION_FIELDS, "row_order"
+    valid_from = computed_once(F.col("signup_date")).alias("valid_from")
+    return versions.select("customer_id", valid_from, *_VERSION_FIELDS, "row_order").dropna(
+        subset=["customer_id", "valid_from"]
     )
 
 

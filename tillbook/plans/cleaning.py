@@ -19,6 +19,7 @@ from tillbook.functions.text import (
 )
 from tillbook.operators.imputation import MedianFills
 from tillbook.operators.latest import latest_per_key
+from tillbook.operators.reshape import computed_once
 from tillbook.sources.tables import CUSTOMER_FIELDS, ORDER_FIELDS
 
 CLEAN_CUSTOMER_COLUMNS = (*CUSTOMER_FIELDS, "is_valid_email", "row_order")
@@ -104,7 +105,8 @@ def completed(orders: DataFrame) -> DataFrame:
 
 def dated(orders: DataFrame) -> DataFrame:
     """The orders that have a date."""
-    return orders.where(F.col("order_date").isNotNull())
+    day = F.col("order_date")
+    return orders.withColumn("order_date", computed_once(day)).where(day.isNotNull())
 
 
 def identified(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.csv_text import first_record, split_fields, split_records, unquote
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import with_position
+from tillbook.operators.reshape import computed_once
 from tillbook.plans.cleaning import clean_customers, markers_to_null
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import CUSTOMER_FIELDS, ORDER_FIELDS
@@ -30,9 +31,8 @@ def _with_header(files: DataFrame) -> DataFrame:
         F.array().cast("array<string>"),
     )
     line = F.col("header_line")
-    # Exploding one element keeps filters on the header from each reading the whole content again.
     return (
-        files.withColumn("header_line", F.explode(F.array(first_record(F.col("content")))))
+        files.withColumn("header_line", computed_once(first_record(F.col("content"))))
         .withColumn("header", F.when(line != "", F.transform(split_fields(line), unquote)))
         .withColumn("required", required)
         .withColumn("absent", F.array_except("required", "header"))

@@ -14,6 +14,7 @@ from tillbook.functions.statuses import is_completed
 from tillbook.functions.text import or_unknown
 from tillbook.operators.joins import null_safe_join
 from tillbook.operators.ordering import as_report, with_position
+from tillbook.operators.reshape import computed_once
 from tillbook.plans.cleaning import completed
 from tillbook.plans.enrichment import (
     joinable_customers,
@@ -69,8 +70,9 @@ def customer_summary(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Completed revenue per month, oldest first. Undated orders are left out."""
-    months = sales.groupBy("order_year_month").agg(total("revenue").alias("total_revenue"))
-    return as_report(months.dropna(subset=["order_year_month"]), ["order_year_month"])
+    month = "order_year_month"
+    months = sales.groupBy(month).agg(total("revenue").alias("total_revenue"))
+    return as_report(months.withColumn(month, computed_once(F.col(month))).dropna(), [month])
 
 
 def category_performance(sales: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tillbook.functions.money import ratio, total
 from tillbook.functions.statuses import CANCELLED, COMPLETED, PENDING, REFUNDED, is_lost
 from tillbook.operators.imputation import MedianFills
 from tillbook.operators.reshape import constant_rows, fill_series, records, union_all
-from tillbook.plans.cleaning import completed, is_unrecoverable, standardize_orders
+from tillbook.plans.cleaning import completed, dated, is_unrecoverable, standardize_orders
 from tillbook.plans.enrichment import weigh_by_category, weigh_by_listings, with_name_and_region
 from tillbook.sources.scratch import materialize
 
@@ -85,10 +85,9 @@ def late_revenue(orders: DataFrame) -> DataFrame:
     """Each month's completed orders by the number of calendar months that they arrived late."""
     months_late = month_number(F.col("received_at")) - month_number(F.col("order_date"))
     arrivals = (
-        completed(orders)
+        dated(completed(orders))
         .groupBy("order_year_month", months_late.alias("months_late"))
-        .agg(F.count("order_date").alias("order_rows"), total("amount").alias("revenue"))
-        .where(F.col("order_rows") > 0)
+        .agg(F.count("*").alias("order_rows"), total("amount").alias("revenue"))
     )
     month = Window.partitionBy("order_year_month")
     so_far = month.orderBy("months_late")
