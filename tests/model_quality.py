@@ -6,7 +6,7 @@ import pandas as pd
 from tests.support import defined_result
 
 
-def _orders(data_dir: str) -> tuple[pd.DataFrame, pd.Series]:
+def orders_and_days_after_cutoff(data_dir: str) -> tuple[pd.DataFrame, pd.Series]:
     """The clean orders with their stated amounts, and each one's days after the cutoff."""
     orders = defined_result("stream_order_intake", data_dir).to_pandas(date_as_object=False)
     return orders, (orders.order_date - orders.order_date.max()).dt.days + 91
@@ -46,7 +46,7 @@ def forecast_error_ratio(result: pd.DataFrame, data_dir: str) -> float:
 
 def amount_error_ratio(result: pd.DataFrame, data_dir: str) -> float:
     """The error on the test orders, relative to that of the product's training median."""
-    orders, days_after = _orders(data_dir)
+    orders, days_after = orders_and_days_after_cutoff(data_dir)
     training = orders[(orders.amount > 0) & ~(days_after > 0)]
     tested = result.dropna(subset="stated_amount")
     medians = tested["product"].map(training.groupby("product").amount.median())
@@ -56,7 +56,7 @@ def amount_error_ratio(result: pd.DataFrame, data_dir: str) -> float:
 
 def purchases_around_cutoff(data_dir: str) -> tuple[pd.Series, pd.Series]:
     """Each customer's set of catalogue products bought up to the cutoff, and after it."""
-    orders, days_after = _orders(data_dir)
+    orders, days_after = orders_and_days_after_cutoff(data_dir)
     listed = defined_result("product_performance", data_dir)["product_name"].to_pylist()
     counts = (orders.status == "completed") & orders["product"].isin(listed)
     return tuple(

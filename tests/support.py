@@ -87,7 +87,9 @@ def add_file(folder: Path, table: str, rows: Sequence[Sequence]) -> None:
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     number = len(list(target.iterdir()))
-    pq.write_table(arrow_table(SCHEMAS[table], rows), target / f"part-{number}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(arrow_table(SCHEMAS[table], rows), target / "_landing")
+    (target / "_landing").rename(target / f"part-{number}.parquet")
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,7 +9,7 @@ from tillbook.functions.columns import column
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], /, **measures: Column
 ) -> DataFrame:
     """Keep each key's row that is highest in ``order``, where null is lowest.
 
