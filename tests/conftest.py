@@ -13,6 +13,8 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tiny inputs end long before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )

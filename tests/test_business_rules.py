@@ -25,6 +25,7 @@ class SmallShop:
         self.catalogue = clean_catalogue(frame(spark, "raw_products", products))
         self.sales = reports.sales_summary(self.orders, self.catalogue)
         self.summary = reports.customer_summary(self.orders, self.catalogue)
+        self.regions = reports.region_summary(self.summary, self.customers)
 
 
 def filled_amounts(spark, *amounts: tuple[str | None, str | None]) -> list:
@@ -130,7 +131,7 @@ def test_regions_appear_with_only_customers_or_only_orders(spark):
         [order(amount="9"), order(status="pending"), order(customer_id="GUEST")],
         [customer(1, "C1"), customer(2, "C2"), customer(3, "C3", region="South")],
     )
-    assert tuples(reports.regional_analysis(shop.summary, shop.customers)) == [
+    assert tuples(reports.regional_analysis(shop.regions)) == [
         ("North", 2, 2, 9, Decimal("4.5"), 1),
         ("South", 1, 0, 0, 0, 2),
         ("Unknown", 0, 1, 10, 0, 3),
@@ -167,7 +168,7 @@ def test_top_customers_break_ties_by_id_and_take_strangers_for_churned(spark):
 def test_a_nameless_customer_counts_as_unmatched(spark):
     rows = [order(), order(customer_id="GUEST", product="Stray")]
     shop = SmallShop(spark, rows, [customer(1, name=" None")], [LAMP, (None, *LAMP[1:])])
-    assert reports.unmatched_audit(shop.summary, shop.customers).first().asDict() == {
+    assert reports.unmatched_audit(shop.regions).first().asDict() == {
         "order_rows": 2,
         "enriched_rows": 3,
         "unmatched_customers": 2,

@@ -25,8 +25,6 @@ def test_strip_removes_what_python_takes_for_white_space(spark):
     characters = [chr(code) for code in range(0x3100)]
     texts = [f"{c}a b" for c in characters] + [f"a b{c}{c}" for c in characters] + characters + [""]
     assert evaluate(spark, text.strip(F.col("x")), texts) == [value.strip() for value in texts]
-    matches = evaluate(spark, F.col("x").rlike(text.WHITESPACE_CLASS), characters)
-    assert matches == [character.isspace() for character in characters]
 
 
 def test_an_email_needs_a_dot_after_its_last_at_sign(spark):

@@ -13,7 +13,7 @@ from tillbook.cli import main
 from tillbook.jobs import publishing, refresh
 from tillbook.jobs.report_files import REPORTS
 from tillbook.plans.dashboard import View
-from tillbook.queries.file_jobs import report_json_export
+from tillbook.queries.published import report_json_export
 from tillbook.sources.csv_files import EmptyFileError, MissingColumnsError
 
 CLEAN_TABLES = ("customers_clean", "orders_clean")

@@ -20,7 +20,10 @@ log = logging.getLogger("tillbook")
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "query" and options.state_dir and not _keeps_state(options.name):
+        parser.error(f"{options.name} stores nothing, so it takes no --state-dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     if options.command == "list":
@@ -41,7 +44,6 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
         spark,
         options.raw_dir,
         options.processed_dir,
-        multiline=not options.single_line_records,
         keep_customer_order=options.keep_customer_order,
     )
 
@@ -49,13 +51,24 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the four reports from the clean tables."""
     refresh.run_analysis(
-        spark, options.raw_dir, options.processed_dir, top=options.top, churn_days=options.churn_days
+        spark,
+        options.raw_dir,
+        options.processed_dir,
+        top=options.top,
+        churn_days=options.churn_days,
     )
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean, then analyse."""
-    refresh.run_refresh(spark, options.raw_dir, options.processed_dir)
+    refresh.run_refresh(
+        spark,
+        options.raw_dir,
+        options.processed_dir,
+        keep_customer_order=options.keep_customer_order,
+        top=options.top,
+        churn_days=options.churn_days,
+    )
 
 
 def _export_json(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,7 +85,12 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of raw Parquet tables."""
-    _deliver(all_queries()[options.name](spark, options.data_dir), options)
+    kept = {"state_dir": options.state_dir} if options.state_dir else {}
+    _deliver(all_queries()[options.name](spark, options.data_dir, **kept), options)
+
+
+def _keeps_state(query: str) -> bool:
+    return "state_dir" in inspect.signature(all_queries()[query]).parameters
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -96,20 +114,18 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     clean = command("clean", _clean, "raw", "processed")
-    clean.add_argument(
-        "--single-line-records",
-        action="store_true",
-        help="no field holds a line break, so large files can be read in parallel",
-    )
-    clean.add_argument(
-        "--keep-customer-order", action="store_true", help="write customers in export order"
-    )
-
     analyze = command("analyze", _analyze, "raw", "processed")
-    analyze.add_argument("--top", type=int, default=TOP_CUSTOMERS, help="customers to report")
-    analyze.add_argument("--churn-days", type=int, default=CHURN_DAYS)
+    both = command("refresh", _refresh, "raw", "processed")
+    for subparser in (clean, both):
+        subparser.add_argument(
+            "--keep-customer-order", action="store_true", help="write customers in export order"
+        )
+    for subparser in (analyze, both):
+        subparser.add_argument("--top", type=int, default=TOP_CUSTOMERS, help="customers to report")
+        subparser.add_argument(
+            "--churn-days", type=int, default=CHURN_DAYS, help="quiet days that are not yet churn"
+        )
 
-    command("refresh", _refresh, "raw", "processed")
     command("export-json", _export_json, "processed", "json")
 
     dashboard = command("dashboard", _dashboard, "processed")
@@ -121,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    query.add_argument("--state-dir", help="keep a load's or stream's tables here, and resume them")
 
     for subparser in (dashboard, query):
         subparser.add_argument("--output", help="a new folder to write the result to, as Parquet")

@@ -1,6 +1,7 @@
-"""References to columns with arbitrary names, and long constant arrays."""
+"""References to columns with arbitrary names, and constant collections."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def number_array(numbers: Iterable, element_type: str) -> Column:
-    """A non-empty constant array, handed to the JVM in one call however long it is."""
-    text = ",".join(str(number) for number in numbers)
-    return F.split(F.lit(text), ",").cast(f"array<{element_type}>")
+def constant(values: Sequence | Mapping, kind: str) -> Column:
+    """An array or map of the type ``kind``, which the optimizer folds into one literal.
+
+    ``lit`` calls the JVM several times per element; this takes one call for any number of them.
+    """
+    return F.from_json(F.lit(json.dumps(values, default=str)), kind)

@@ -26,6 +26,12 @@ def split_records(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """True if a record that starts on this line has a quoted field that goes on in the next."""
+    closed_field = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+    return line.contains('"') & ~line.rlike(rf"\A{closed_field}(?:,{closed_field})*+\z")
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, still quoted."""
     by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

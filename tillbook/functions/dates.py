@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import WHITESPACE_CLASS
+from tillbook.functions.text import strip
 
 # The accepted ways to write a date. With the year last, slashes put the day first and dashes the
 # month. Y has four digits, M and D one or two.
@@ -18,35 +18,42 @@ CHURN_DAYS = 90
 
 UNDATED = "undated"
 
-_FIELD_PATTERNS = {"Y": r"(?!0000)(\d{4})", "M": r"(\d\d?)", "D": r"(\d\d?)"}
+_FIELD_PATTERNS = {"Y": r"(?!0000)\d{4}", "M": r"\d\d?", "D": r"\d\d?"}
 
 
-def _pattern(style: str, padding: str = f"{WHITESPACE_CLASS}*+") -> str:
+def _has_shape(text: Column, style: str) -> Column:
     fields = "".join(_FIELD_PATTERNS.get(symbol, rf"\Q{symbol}\E") for symbol in style)
-    return rf"\A{padding}{fields}{padding}\z"
+    return text.rlike(rf"\A{fields}\z")
 
 
 def _as_iso(text: Column, style: str) -> Column:
-    fields = [symbol for symbol in style if symbol in _FIELD_PATTERNS]
-    groups = "-".join(f"${fields.index(symbol) + 1}" for symbol in "YMD")
-    return F.regexp_replace(text, _pattern(style), groups)
+    if style == ISO_STYLE:
+        return text
+    separator = style[1]
+    first, last = F.substring_index(text, separator, 1), F.substring_index(text, separator, -1)
+    middle = F.substring_index(F.substring_index(text, separator, 2), separator, -1)
+    fields = dict(zip(style.split(separator), (first, middle, last), strict=True))
+    return F.concat_ws("-", fields["Y"], fields["M"], fields["D"])
 
 
 def parse_date(text: Column, styles: Sequence[str] = (ISO_STYLE,)) -> Column:
-    """Read the stripped text in the first style that has its shape; impossible days are null.
+    """Read the stripped text in the first style that has its shape; impossible days are null."""
+    return parse_stripped_date(strip(text), styles)
 
-    Choosing by shape costs far less than trying one date parser after another, since each failed
+
+def parse_stripped_date(text: Column, styles: Sequence[str]) -> Column:
+    """:func:`parse_date` for a column that is stripped already, since it is looked at many times.
+
+    Choosing by shape costs far less than trying one date parser after another, because each failed
     attempt raises an exception inside the JVM.
     """
-    shapes = [F.when(text.rlike(_pattern(style)), _as_iso(text, style)) for style in styles]
-    if styles[0] == ISO_STYLE:
-        shapes.insert(0, F.when(text.rlike(_pattern(ISO_STYLE, padding="")), text))
-    return F.coalesce(*shapes).try_cast("date")
+    readings = [F.when(_has_shape(text, style), _as_iso(text, style)) for style in styles]
+    return F.coalesce(*readings).try_cast("date")
 
 
 def date_style(text: Column, styles: Sequence[str]) -> Column:
-    """The first style whose shape the stripped text has, whether or not the day exists."""
-    return F.coalesce(*[F.when(text.rlike(_pattern(style)), style) for style in styles])
+    """The first style whose shape a stripped text has, whether or not the day exists."""
+    return F.coalesce(*[F.when(_has_shape(text, style), style) for style in styles])
 
 
 def year_month(day: Column) -> Column:

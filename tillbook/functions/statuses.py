@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import constant
 from tillbook.functions.text import fold
 
 COMPLETED = "completed"
@@ -23,13 +24,8 @@ SPELLINGS = {
 
 def known_status(text: Column, spellings: Mapping[str, Sequence[str]] = SPELLINGS) -> Column:
     """The status that the text spells, or null if it is no known spelling."""
-    entries = [
-        F.lit(item)
-        for status, words in spellings.items()
-        for word in words
-        for item in (word, status)
-    ]
-    looked_up = F.try_element_at(F.create_map(*entries), fold(text))
+    meanings = {word: status for status, words in spellings.items() for word in words}
+    looked_up = F.try_element_at(constant(meanings, "map<string,string>"), fold(text))
     # Most rows already spell their status the standard way and need no folding.
     return F.when(text.isin(*spellings), text).otherwise(looked_up)
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import constant
+
 # Texts that stand for "no value" in an export. Padded, they are ordinary text.
 MISSING_MARKERS = (
     "",
@@ -26,25 +28,29 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-# The Unicode white space characters, listed and as a pattern. Spark's ``trim`` knows only U+0020.
+# The Unicode white space characters. Spark's ``trim`` knows only U+0020.
 WHITESPACE = (
     "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-WHITESPACE_CLASS = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 
 UNKNOWN = "Unknown"
 
 
+def _is_marker(text: Column) -> Column:
+    is_short_enough = F.octet_length(text) <= max(map(len, MISSING_MARKERS))
+    return is_short_enough & F.array_contains(constant(MISSING_MARKERS, "array<string>"), text)
+
+
 def is_missing(text: Column) -> Column:
     """True for null and for a missing marker; never null."""
-    return text.isNull() | text.isin(*MISSING_MARKERS)
+    return text.isNull() | _is_marker(text)
 
 
 def null_if_missing(text: Column) -> Column:
     """The text, or null in place of a missing marker."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~_is_marker(text), text)
 
 
 def strip(text: Column) -> Column:
@@ -52,8 +58,8 @@ def strip(text: Column) -> Column:
 
     Trimming by a set of characters is slow, so a text that visibly needs none is passed as it is.
     """
-    first, last = (F.substring(text.cast("binary"), place, 1) for place in (1, -1))
-    ends_are_visible = first.between(b"!", b"~") & last.between(b"!", b"~")
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    ends_are_visible = text.between("!", "~") & last_byte.between(b"!", b"~")
     return F.when(ends_are_visible, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 

@@ -6,7 +6,7 @@ next is complete. Running a job again with the same input, after a stop or not,
 
 from pyspark.sql import DataFrame
 
-from tillbook.jobs.parallel import side_by_side
+from tillbook.operators.parallel import side_by_side
 from tillbook.plans import changes
 from tillbook.plans.cleaning import standardize_customers
 from tillbook.sources.stored import VersionedTable

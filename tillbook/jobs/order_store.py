@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import UNDATED, or_undated
 from tillbook.functions.money import MONEY, total
 from tillbook.functions.statuses import is_completed
+from tillbook.operators.reshape import computed_once
 from tillbook.plans.dashboard import in_month_range
 from tillbook.sources.filesystem import Location
 
@@ -29,13 +30,15 @@ class MonthlyOrderStore:
         self.spark = spark
         self.path = path
 
-    def load(self, orders: DataFrame) -> None:
+    def load(self, orders: DataFrame, only_month: str | None = None) -> None:
         """Replace the months that occur among the clean orders; the other folders stay untouched.
 
         Rebalancing gives a small month one file and divides a large one among many tasks.
         """
+        month = computed_once(or_undated(F.col("order_year_month")))
         (
-            orders.withColumn("stored_month", or_undated(F.col("order_year_month")))
+            orders.withColumn("stored_month", month)
+            .where(in_month_range(only_month, only_month, "stored_month"))
             .select(*_COLUMNS)
             .hint("rebalance", "stored_month")
             .write.option("partitionOverwriteMode", "dynamic")

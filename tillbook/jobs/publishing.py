@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs.parallel import side_by_side
 from tillbook.jobs.report_files import REPORTS, Layout, read_reports
+from tillbook.operators.parallel import side_by_side
 from tillbook.operators.reshape import union_labelled
 from tillbook.plans.dashboard import View, panels
 

@@ -2,23 +2,24 @@
 
 The raw folder holds ``customers.csv``, ``orders.csv`` and ``products.csv``. Every output depends on
 the inputs alone and replaces its predecessor, so after a stop the job is simply run again.
+
+The orders are read three times in all (for the medians, to be cleaned, and for the reports) and are
+never shuffled row by row.
 """
 
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import CHURN_DAYS, parse_date
 from tillbook.functions.money import MONEY_TOTAL, parse_number, total
-from tillbook.jobs.parallel import side_by_side
 from tillbook.jobs.report_files import REPORTS, csv_path, write_report
-from tillbook.operators.reshape import union_all
-from tillbook.plans import reports
-from tillbook.plans.cleaning import clean_customers, clean_orders
+from tillbook.operators.parallel import side_by_side
+from tillbook.operators.reshape import constant_rows, union_all
+from tillbook.plans import quality, reports
 from tillbook.plans.enrichment import clean_catalogue
-from tillbook.plans.quality import customer_quality, order_quality, quality_report
 from tillbook.sources.csv_files import SOURCE_ORDER, read_csv, write_csv
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
@@ -26,65 +27,64 @@ from tillbook.sources.tables import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELD
 log = logging.getLogger(__name__)
 
 
-def run_cleaning(
+def run_refresh(
     spark: SparkSession,
     raw_dir: str,
     processed_dir: str,
     *,
-    multiline: bool = True,
     keep_customer_order: bool = False,
+    top: int = reports.TOP_CUSTOMERS,
+    churn_days: int = CHURN_DAYS,
+) -> tuple[DataFrame, Row]:
+    """Clean, then analyse; return the quality report and the match audit.
+
+    The catalogue is checked first, so that a bad input leaves all earlier outputs as they were.
+    """
+    _read_catalogue(spark, raw_dir)
+    report = run_cleaning(spark, raw_dir, processed_dir, keep_customer_order=keep_customer_order)
+    return report, run_analysis(spark, raw_dir, processed_dir, top=top, churn_days=churn_days)
+
+
+def run_cleaning(
+    spark: SparkSession, raw_dir: str, processed_dir: str, *, keep_customer_order: bool = False
 ) -> DataFrame:
     """Write ``customers_clean`` and ``orders_clean``, and return the quality report.
 
     Both inputs are checked before anything is written. Ties between versions of a customer go by a
     ``row_order`` column if the export has one, else by place in the files. ``keep_customer_order``
-    writes the customers in that order, at the price of a sort. For ``multiline`` see ``read_csv``.
+    writes the customers in that order, at the price of a sort.
     """
-    read = partial(read_csv, spark, multiline=multiline)
-    raw_customers = read(csv_path(raw_dir, "customers"), CUSTOMER_FIELDS, source_order=True)
-    raw_orders = read(csv_path(raw_dir, "orders"), ORDER_FIELDS)
-    report = quality_report(
-        *side_by_side(
-            spark,
-            lambda: _clean_customer_file(raw_customers, processed_dir, keep_customer_order),
-            lambda: _clean_order_file(raw_orders, processed_dir),
-        )
+    customers, orders = side_by_side(
+        spark,
+        lambda: read_csv(spark, csv_path(raw_dir, "customers"), CUSTOMER_FIELDS, source_order=True),
+        lambda: read_csv(spark, csv_path(raw_dir, "orders"), ORDER_FIELDS),
+    )
+    customer_lines, order_lines = side_by_side(
+        spark,
+        lambda: _write_clean(_counted_customers(customers, keep_customer_order), processed_dir),
+        lambda: _write_clean(quality.counted_orders(orders), processed_dir),
     )
-    for dataset, metric, column_name, value in sorted(report.collect()):
+    lines = customer_lines + order_lines
+    for dataset, metric, column_name, value in lines:
         log.info("%s: %s = %d", dataset, f"{metric} {column_name}".strip(), value)
         if metric == "unparsable_dates" and value:
             log.warning("%s: %d dates are missing or unreadable and stay empty", dataset, value)
-    return report
+    return constant_rows(spark, [line.asDict() for line in lines], quality.REPORT_SCHEMA)
 
 
-def _clean_customer_file(raw: DataFrame, processed_dir: str, keep_order: bool) -> DataFrame:
+def _counted_customers(raw: DataFrame, keep_order: bool) -> quality.CountedCleaning:
     order = [SOURCE_ORDER]
     if "row_order" in raw.columns:
         raw = raw.withColumn("row_order", F.col("row_order").try_cast("bigint"))
         order.insert(0, "row_order")
-    raw = materialize(raw, "raw-customers")
-    clean = clean_customers(raw, order)
-    counts = customer_quality(raw.drop(SOURCE_ORDER), clean.drop(SOURCE_ORDER))
-    written = clean.orderBy(*order) if keep_order else clean
-    return _write_and_count(
-        written.drop(SOURCE_ORDER), csv_path(processed_dir, "customers_clean"), counts
-    )
-
+    return quality.counted_customers(raw, order, keep_order=keep_order)
 
-def _clean_order_file(raw: DataFrame, processed_dir: str) -> DataFrame:
-    # The text is parsed once; medians, output and counts then read only the columns they need.
-    raw = materialize(raw, "raw-orders")
-    clean = clean_orders(raw)
-    return _write_and_count(
-        clean, csv_path(processed_dir, "orders_clean"), order_quality(raw, clean)
-    )
 
-
-def _write_and_count(clean: DataFrame, path: str, counts: DataFrame) -> DataFrame:
-    _, stored_counts = side_by_side(
-        clean.sparkSession, lambda: write_csv(clean, path), lambda: materialize(counts, "quality")
-    )
-    return stored_counts
+def _write_clean(cleaning: quality.CountedCleaning, processed_dir: str) -> list[Row]:
+    """Write a clean table, and return its lines of the quality report."""
+    observation = Observation()
+    write_csv(cleaning.observed(observation), csv_path(processed_dir, f"{cleaning.dataset}_clean"))
+    return observation.get["lines"]
 
 
 def run_analysis(
@@ -96,56 +96,58 @@ def run_analysis(
     churn_days: int = CHURN_DAYS,
 ) -> Row:
     """Write the four reports from the stored clean tables, and return the match audit."""
-    customers = read_csv(spark, csv_path(processed_dir, "customers_clean"), CUSTOMER_FIELDS)
-    orders = read_csv(
-        spark, csv_path(processed_dir, "orders_clean"), [*ORDER_FIELDS, "order_year_month"]
-    ).withColumns(
-        {"amount": parse_number(F.col("amount")), "order_date": parse_date(F.col("order_date"))}
+    tables = side_by_side(
+        spark,
+        lambda: _read_clean_orders(spark, processed_dir),
+        lambda: read_csv(spark, csv_path(processed_dir, "customers_clean"), CUSTOMER_FIELDS),
+        lambda: _read_catalogue(spark, raw_dir),
     )
-    catalogue = clean_catalogue(read_csv(spark, csv_path(raw_dir, "products"), PRODUCT_FIELDS))
-    audit = store_reports(orders, customers, catalogue, processed_dir, top, churn_days)
+    audit = store_reports(*tables, processed_dir, top=top, churn_days=churn_days)
     log.info("%d orders match no named customer", audit.unmatched_customers)
     log.info("%d orders match no product", audit.unmatched_products)
     return audit
 
 
+def _read_clean_orders(spark: SparkSession, processed_dir: str) -> DataFrame:
+    """The stored orders typed again; text that is no number or no ISO date becomes null."""
+    path = csv_path(processed_dir, "orders_clean")
+    return read_csv(spark, path, [*ORDER_FIELDS, "order_year_month"]).withColumns(
+        {"amount": parse_number(F.col("amount")), "order_date": parse_date(F.col("order_date"))}
+    )
+
+
+def _read_catalogue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return clean_catalogue(read_csv(spark, csv_path(raw_dir, "products"), PRODUCT_FIELDS))
+
+
 def store_reports(
     orders: DataFrame,
     customers: DataFrame,
     catalogue: DataFrame,
     processed_dir: str,
+    *,
     top: int = reports.TOP_CUSTOMERS,
     churn_days: int = CHURN_DAYS,
 ) -> Row:
-    """Write the four reports with two passes over the orders, and return the match audit."""
-    spark = orders.sparkSession
+    """Write the four reports with one pass over the orders, and return the match audit."""
     orders = orders.select(*ORDER_FIELDS, "order_year_month")
-    sales, summary = side_by_side(
-        spark,
-        lambda: materialize(reports.sales_summary(orders, catalogue), "sales-summary"),
-        lambda: materialize(reports.customer_summary(orders, catalogue), "customer-summary"),
-    )
-    finished = {
+    sales, summary = reports.stored_summaries(orders, catalogue)
+
+    def write_regions() -> Row:
+        regions = materialize(reports.region_summary(summary, customers), "region-summary")
+        write_report(reports.regional_analysis(regions), processed_dir, "regional_analysis")
+        return reports.unmatched_audit(regions).first()
+
+    others = {
         "monthly_revenue": reports.monthly_revenue(sales),
         "top_customers": reports.top_customers(summary, customers, top, churn_days),
         "category_performance": reports.category_performance(sales),
-        "regional_analysis": reports.regional_analysis(summary, customers),
     }
-    writes = [partial(write_report, rows, processed_dir, name) for name, rows in finished.items()]
-    audit, *_ = side_by_side(spark, reports.unmatched_audit(summary, customers).first, *writes)
+    writes = [partial(write_report, rows, processed_dir, name) for name, rows in others.items()]
+    audit, *_ = side_by_side(orders.sparkSession, write_regions, *writes)
     return audit
 
 
-def run_refresh(spark: SparkSession, raw_dir: str, processed_dir: str) -> tuple[DataFrame, Row]:
-    """Clean, then analyse; return the quality report and the match audit.
-
-    The catalogue is checked first, so that a bad input leaves all earlier outputs as they were.
-    """
-    read_csv(spark, csv_path(raw_dir, "products"), PRODUCT_FIELDS)
-    quality = run_cleaning(spark, raw_dir, processed_dir)
-    return quality, run_analysis(spark, raw_dir, processed_dir)
-
-
 def control_totals(spark: SparkSession, processed_dir: str) -> DataFrame:
     """Records, distinct keys and summed money of each of the six outputs, read from its files."""
     outputs = {
@@ -164,4 +166,4 @@ def control_totals(spark: SparkSession, processed_dir: str) -> DataFrame:
             summed.alias("total"),
         )
 
-    return union_all(map(measure, outputs))
+    return union_all(side_by_side(spark, *[partial(measure, name) for name in outputs]))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import DecimalType
 from tillbook.functions.money import MONEY_TOTAL, parse_number
 from tillbook.functions.text import parse_flag
 from tillbook.operators.ordering import as_report
+from tillbook.operators.parallel import side_by_side
 from tillbook.operators.reshape import union_labelled
 from tillbook.sources.csv_files import SOURCE_ORDER, read_csv, write_csv
 
@@ -78,7 +80,8 @@ def read_report(spark: SparkSession, processed_dir: str, name: str) -> DataFrame
 
 def read_reports(spark: SparkSession, processed_dir: str) -> dict[str, DataFrame]:
     """All four stored reports. If one is absent this fails with its name and returns none."""
-    return {name: read_report(spark, processed_dir, name) for name in REPORTS}
+    reads = [partial(read_report, spark, processed_dir, name) for name in REPORTS]
+    return dict(zip(REPORTS, side_by_side(spark, *reads), strict=True))
 
 
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:

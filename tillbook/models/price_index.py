@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import number_array
+from tillbook.functions.columns import constant
 from tillbook.functions.dates import month_label, month_number
 from tillbook.plans.cleaning import completed, dated
 from tillbook.sources.scratch import materialize
@@ -62,7 +62,7 @@ class _Panel:
         self.weights = np.array([rows_per_month.get(month, 1) for month in self.months], float)
 
     def at(self, vector: np.ndarray, month: Column) -> Column:
-        return number_array(vector.astype(float).tolist(), "double")[month - self.months.start]
+        return constant(vector.astype(float).tolist(), "array<double>")[month - self.months.start]
 
     def month_effects(self) -> np.ndarray:
         """Each month's effect relative to the first, or NaN where the data cannot compare them."""

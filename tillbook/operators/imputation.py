@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import column
 from tillbook.operators.joins import lookup
 from tillbook.operators.quantiles import group_medians, median, value_counts
-from tillbook.operators.sizes import is_small
+from tillbook.operators.sizes import fits_broadcast
 from tillbook.sources.scratch import materialize
 
 
@@ -46,7 +46,7 @@ class MedianFills:
     def apply(self, rows: DataFrame, value: str) -> DataFrame:
         """The rows with the gaps in ``value`` filled."""
         medians = self.by_group.select(self.key, F.col("median").alias("_median"))
-        if is_small(medians):
+        if fits_broadcast(medians):
             matched = lookup(rows, medians, [self.key])
         else:
             # The join needs a shuffle, which only the rows with a gap have to go through.

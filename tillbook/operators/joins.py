@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frequent import heavy_hitters
-from tillbook.operators.sizes import is_small, shuffle_partitions
+from tillbook.operators.sizes import fits_broadcast, is_small, shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 # A key with this share of the rows is hot, so there are about a thousand hot keys at most.
@@ -36,8 +36,10 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    if is_small(table):
+    if fits_broadcast(table):
         return null_safe_join(facts, F.broadcast(table), keys, how)
+    if is_small(facts):
+        return null_safe_join(facts, table, keys, how)
 
     hot_keys = _hot_keys(facts, keys)
 

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import number_array
+from tillbook.functions.columns import constant
 from tillbook.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -34,7 +34,7 @@ def _sum_of_earlier_slices(per_slice: Mapping, number_type: str) -> Column:
     values = [per_slice.get(number) or 0 for number in range(max(per_slice, default=0))]
     with decimal.localcontext(prec=38):
         sums = list(accumulate(values, initial=0))
-    return number_array(sums, number_type)[F.col("_slice")]
+    return constant(sums, f"array<{number_type}>")[F.col("_slice")]
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,8 +12,9 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run the actions at once, so that a small one does not leave the cluster idle.
 
     Returns their results in order. All of them have ended by the time a failure is raised, and they
-    share the caller's job group, so cancelling that group cancels them.
+    share the caller's scratch scope and job group, so cancelling that group cancels them.
     """
+    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
     return [action.result() for action in running]

@@ -14,6 +14,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillbook.operators.sizes import is_small
+
 _EQUAL_BANDS = 1024
 
 
@@ -85,45 +87,52 @@ def median(counts: DataFrame) -> decimal.Decimal | None:
 def group_medians(counts: DataFrame, key: str) -> DataFrame:
     """The ``median`` of each non-null key that has a value, and its ``gaps``: the rows without one.
 
-    The counts are first summed per band, and only the one or two bands around a key's middle are
-    ranked value by value. So a task sees at most a key's bands or the values of one band, even if
-    that key has most of the rows and hardly two equal values.
+    Counts that pass the size check are ranked key by key. Otherwise they are first summed per band,
+    and only the one or two bands around a key's middle are ranked value by value. So a task sees at
+    most a key's bands or the values of one band, even if that key has most of the rows and hardly
+    two equal values.
     """
-    value, rows, size = F.col("value"), F.col("rows"), F.col("size")
-    banded = counts.where(F.col(key).isNotNull()).withColumn("band", _log_band(1024))
-
-    by_band = Window.partitionBy(key).orderBy("band")
-    all_bands = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middle_bands = (
-        banded.groupBy(key, "band")
-        .agg(
-            F.sum(F.when(value.isNotNull(), rows)).alias("rows"),
-            F.sum(F.when(value.isNull(), rows)).alias("gaps"),
-        )
-        .withColumns(
-            {
-                "below": F.sum(rows).over(_so_far(by_band)) - rows,
-                "size": F.sum(rows).over(all_bands),
-                "gaps": F.sum("gaps").over(all_bands),
-            }
-        )
-        .where(size.between(F.col("below") * 2, (F.col("below") + rows) * 2))
-        .drop("rows")
-    )
-
-    by_value = Window.partitionBy(key, "band").orderBy(value)
-    lower = F.min(F.when(F.col("through") * 2 >= size, value))
-    upper = F.min(F.when(F.col("through") * 2 > size, value))
+    keyed = counts.where(F.col(key).isNotNull())
+    ranked = _ranked(keyed, key, "value") if is_small(counts) else _ranked_near_middle(keyed, key)
+    value, size, through = F.col("value"), F.col("size"), F.col("through")
+    lower = F.min(F.when(through * 2 >= size, value))
+    upper = F.min(F.when(through * 2 > size, value))
     return (
-        banded.join(middle_bands, [key, "band"])
-        .withColumn("through", F.col("below") + F.sum(rows).over(_so_far(by_value)))
+        ranked.where(size > 0)
         .groupBy(key)
         .agg(
             ((lower + upper) / 2).cast(counts.schema["value"].dataType).alias("median"),
-            F.zeroifnull(F.max("gaps")).alias("gaps"),
+            F.max("gaps").alias("gaps"),
         )
     )
 
 
+def _ranked(counts: DataFrame, key: str, order: str) -> DataFrame:
+    """Add the key's rows ``through`` this one, its ``size`` and the ``gaps`` with a null order."""
+    in_order = Window.partitionBy(key).orderBy(order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    valued_rows = F.sum(F.when(F.col(order).isNotNull(), F.col("rows")))
+    return counts.withColumns(
+        {
+            "through": valued_rows.over(_so_far(in_order)),
+            "size": valued_rows.over(whole),
+            "gaps": F.sum("rows").over(whole) - valued_rows.over(whole),
+        }
+    )
+
+
+def _ranked_near_middle(counts: DataFrame, key: str) -> DataFrame:
+    banded = counts.withColumn("band", _log_band(256))
+    bands = _ranked(banded.groupBy(key, "band").agg(F.sum("rows").alias("rows")), key, "band")
+    below = F.col("through") - F.col("rows")
+    middle_bands = bands.where(F.col("size").between(below * 2, F.col("through") * 2)).select(
+        key, "band", "size", "gaps", below.alias("below")
+    )
+    in_band = _so_far(Window.partitionBy(key, "band").orderBy("value"))
+    return banded.join(middle_bands, [key, "band"]).withColumn(
+        "through", F.col("below") + F.sum("rows").over(in_band)
+    )
+
+
 def _so_far(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

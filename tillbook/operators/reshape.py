@@ -1,11 +1,14 @@
-"""Turning columns and conditions into rows, and filling gaps in a series."""
+"""Stacking and summing tables, turning columns into rows, and filling gaps in a series."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import constant
+from tillbook.functions.money import MONEY_TOTAL, total
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
@@ -25,9 +28,10 @@ def records(entries: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def constant_rows(spark: SparkSession, entries: Iterable[Mapping[str, object]]) -> DataFrame:
+def constant_rows(spark: SparkSession, entries: Sequence[Mapping], schema: str) -> DataFrame:
     """A table of a few constants, such as the lines that a report must always show."""
-    return spark.range(1, numPartitions=1).select(records(entries))
+    rows = constant(entries, f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 
 def computed_once(value: Column) -> Column:
@@ -50,6 +54,20 @@ def rows_per_condition(rows: DataFrame, name: str, conditions: Sequence[Column])
     )
 
 
+def sums_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds up all other columns per key. Summing sums keeps their types."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        sums = [
+            total(name).cast(MONEY_TOTAL if kind.startswith("decimal") else "bigint").alias(name)
+            for name, kind in rows.dtypes
+            if name not in keys
+        ]
+        return rows.groupBy(*keys).agg(*sums)
+
+    return combine
+
+
 def fill_series(
     summary: DataFrame, key: str, step: str, first: Column, last: Column, measures: Sequence[str]
 ) -> DataFrame:

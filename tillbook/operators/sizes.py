@@ -1,18 +1,34 @@
-"""Size checks that choose between a plan for small inputs and one for any size."""
+"""Size checks that choose between a plan for small inputs and one for any size.
+
+Sizes are the planner's, which come from the files scanned and take no credit for filters or
+grouping. A join counts as the product of its sides, so materialize its result first. All limits
+follow ``spark.sql.autoBroadcastJoinThreshold``; at -1, nothing is small or broadcast.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A broadcast that spares a fact table its shuffle pays off at a larger size than most.
+_LOOKUP_ALLOWANCE = 4
+
 
 def is_small(rows: DataFrame) -> bool:
-    """True if the rows are within ``spark.sql.autoBroadcastJoinThreshold``.
+    """True if the rows are within the session's broadcast threshold, 10 MB by default."""
+    return _estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
-    The size is the planner's, which comes from the files scanned and takes no credit for filters
-    or grouping. A join counts as the product of its sides, so materialize its result first.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """True if a lookup table is small enough to go to every executor: 40 MB by default."""
+    return _estimated_bytes(table) <= _LOOKUP_ALLOWANCE * _broadcast_threshold(table.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import ORDER_DATE_STYLES, parse_date
+from tillbook.functions.columns import column
+from tillbook.functions.dates import ORDER_DATE_STYLES, parse_stripped_date
 from tillbook.functions.money import parse_number, ratio, total
 from tillbook.functions.statuses import is_completed, known_status
 from tillbook.functions.text import UNKNOWN, is_missing, strip
@@ -16,28 +17,32 @@ from tillbook.plans.enrichment import joinable_orders
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import ORDER_FIELDS
 
+# An amount is an outlier beyond this many times its product's median, or this fraction of it.
+OUTLIER_FACTOR = 20
 
-def order_faults() -> dict[str, Column]:
-    """For each field of a raw order, whether it is missing or unreadable."""
-    return {
-        "order_id": is_missing(F.col("order_id")),
-        "customer_id": is_missing(F.col("customer_id")),
-        "product": is_missing(strip(F.col("product"))),
-        "amount": parse_number(F.col("amount")).isNull(),
-        "order_date": parse_date(F.col("order_date"), ORDER_DATE_STYLES).isNull(),
-        "status": known_status(F.col("status")).isNull(),
+
+def with_fault_flags(raw: DataFrame) -> DataFrame:
+    """Add ``faulty_<field>`` for each field of a raw order: whether it is missing or unreadable."""
+    day = parse_stripped_date(F.col("_date_text"), ORDER_DATE_STYLES)
+    flags = {
+        "faulty_order_id": is_missing(F.col("order_id")),
+        "faulty_customer_id": is_missing(F.col("customer_id")),
+        "faulty_product": is_missing(F.col("_product_text")),
+        "faulty_amount": parse_number(F.col("amount")).isNull(),
+        "faulty_order_date": day.isNull(),
+        "faulty_status": known_status(F.col("status")).isNull(),
     }
+    texts = {"_product_text": strip(F.col("product")), "_date_text": strip(F.col("order_date"))}
+    return raw.withColumns(texts).withColumns(flags).drop(*texts)
 
 
 def faulty_orders(raw: DataFrame) -> DataFrame:
     """The untouched raw orders that have ``faults``, and whether cleaning has ``dropped`` them."""
-    faults = order_faults()
-    names = F.concat_ws(",", *[F.when(fault, name) for name, fault in faults.items()])
-    return (
-        raw.withColumn("faults", computed_once(names))
-        .where(F.col("faults") != "")
-        .withColumn("dropped", faults["order_id"] & faults["customer_id"])
-    )
+    names = F.concat_ws(",", *[F.when(F.col(f"faulty_{name}"), name) for name in ORDER_FIELDS])
+    dropped = F.col("faulty_order_id") & F.col("faulty_customer_id")
+    verdict = [computed_once(names).alias("faults"), dropped.alias("dropped")]
+    judged = with_fault_flags(raw).select(*map(column, raw.columns), *verdict)
+    return judged.where(F.col("faults") != "")
 
 
 def imputation_audit(stated: DataFrame, fills: MedianFills) -> DataFrame:
@@ -63,7 +68,7 @@ def imputation_audit(stated: DataFrame, fills: MedianFills) -> DataFrame:
     )
 
 
-def amount_outliers(stated: DataFrame, factor: int = 20) -> DataFrame:
+def amount_outliers(stated: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """The orders whose stated amount is over ``factor`` times above or below the product median."""
     counts = materialize(value_counts(stated, "amount", ["product"]), "value-counts")
     amount, median = F.col("amount"), F.col("median")

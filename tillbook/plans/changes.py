@@ -10,7 +10,14 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.latest import latest_per_key
 from tillbook.operators.ordering import with_previous
 from tillbook.operators.reshape import computed_once, union_all
-from tillbook.plans.cleaning import completed, dated, latest_customers, standardize_orders
+from tillbook.plans.cleaning import (
+    completed,
+    dated,
+    latest_customers,
+    standardize_orders,
+    stated_orders,
+)
+from tillbook.plans.ledger import RevenueLedger
 from tillbook.sources.scratch import materialize
 
 _VERSION_FIELDS = ("name", "email", "region")
@@ -54,14 +61,27 @@ def unusable_changes(changes: DataFrame) -> DataFrame:
     return changes.where(is_missing(F.col("order_id")))
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each named order's change with the highest number, stored."""
+    usable = changes.where(~is_missing(F.col("order_id")))
+    return materialize(latest_per_key(usable, ["order_id"], ["change_no"]), "latest-changes")
+
+
+def ledger_corrections(raw_orders: DataFrame, changes: DataFrame) -> RevenueLedger:
+    """The entries that withdraw all raw rows of each changed order, and add its latest change."""
+    latest = latest_changes(changes)
+    replaced = lookup(raw_orders, latest.select("order_id"), ["order_id"], "left_semi")
+    both = stated_orders(union_all([replaced, latest])).drop("order_id", "customer_id")
+    return RevenueLedger.entries(materialize(both, "corrections"), F.col("change_no").isNull())
+
+
 def upsert_orders(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace all stored rows of an order ID by its change with the highest number, or add it.
 
     A stored order that already has that change or a later one stays, so a feed can be applied
     twice or out of order. No text is cleaned.
     """
-    usable = changes.where(~is_missing(F.col("order_id")))
-    latest = materialize(latest_per_key(usable, ["order_id"], ["change_no"]), "latest-changes")
+    latest = latest_changes(changes)
     known = (
         lookup(stored, latest.select("order_id"), ["order_id"], "left_semi")
         .groupBy("order_id")
@@ -137,9 +157,15 @@ def compare_monthly_revenue(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def customer_history(versions: DataFrame) -> DataFrame:
-    """Every dated version of each customer, valid until the customer's next signup date."""
-    return _with_periods(_dated_versions(versions), ["row_order"])
+def customer_history(versions: DataFrame, updates: DataFrame | None = None) -> DataFrame:
+    """Every dated version of each customer, valid until the customer's next signup date.
+
+    Of several versions with one date, a row of the further export ``updates`` wins.
+    """
+    if updates is None:
+        return _with_periods(_dated_versions(versions), ["row_order"])
+    both = _in_export_order(_dated_versions(versions), _dated_versions(updates))
+    return _with_periods(both, ["is_update", "row_order"])
 
 
 def extend_customer_history(history: DataFrame, updates: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tillbook.functions.statuses import is_completed
 from tillbook.operators.joins import null_safe_join
 from tillbook.operators.reshape import fill_series, records
 from tillbook.plans.cleaning import completed, dated, identified
-from tillbook.plans.enrichment import joinable_customers, weigh_by_listings, with_name_and_region
+from tillbook.plans.enrichment import joinable_customers, weigh_by_listings, with_customer_fields
 from tillbook.sources.scratch import materialize
 
 
@@ -151,7 +151,7 @@ def rolling_region_activity(
         "change": -F.col("leaves").cast("int"),
     }
     daily = (
-        with_name_and_region(edges, customers)
+        with_customer_fields(edges, customers)
         .select("region", records([purchase, expiry]))
         .groupBy("region", "report_date")
         .agg(F.sum("sold").alias("revenue"), F.sum("change").alias("change"))
@@ -170,6 +170,32 @@ def rolling_region_activity(
     )
 
 
+def return_curve(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per region, the chance that a purchase is followed by another within so many ``days``.
+
+    It shows where to draw the line for churn. Every purchase day starts a wait. Of the ``waiting``
+    ones that reached a length, ``returned`` ended there with a purchase. A wait that is still open
+    at the end of the data counts for as long as it was seen, as in the Kaplan-Meier estimator.
+    """
+    day = F.col("order_date")
+    next_day = F.lead(day).over(Window.partitionBy("customer_id").orderBy(day))
+    today = orders.agg(F.max(day)).scalar()
+    waits = identified(dated(completed(orders))).select("customer_id", day).distinct()
+    lengths = (
+        with_customer_fields(waits.withColumn("next_day", next_day), customers)
+        .withColumn("days", F.datediff(F.coalesce("next_day", today), day))
+        .groupBy("region", "days")
+        .agg(F.count("*").alias("ended"), F.count("next_day").alias("returned"))
+    )
+    region = Window.partitionBy("region")
+    stays_away = F.product(1 - F.col("returned") / F.col("waiting")).over(region.orderBy("days"))
+    return (
+        lengths.withColumn("waiting", F.sum("ended").over(region.orderBy(F.desc("days"))))
+        .where(F.col("returned") > 0)
+        .select("region", "days", "waiting", "returned", (1 - stays_away).alias("return_rate"))
+    )
+
+
 def join_spells(spells: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     """Join each customer's spells of activity that overlap or lie at most ``days`` apart.
 

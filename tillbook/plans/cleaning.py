@@ -6,17 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import column
-from tillbook.functions.dates import ORDER_DATE_STYLES, SIGNUP_DATE_STYLES, parse_date, year_month
+from tillbook.functions.dates import (
+    ORDER_DATE_STYLES,
+    SIGNUP_DATE_STYLES,
+    parse_stripped_date,
+    year_month,
+)
 from tillbook.functions.money import parse_number
 from tillbook.functions.statuses import is_completed, normalize_status
-from tillbook.functions.text import (
-    fold,
-    is_missing,
-    is_valid_email,
-    null_if_missing,
-    or_unknown,
-    strip,
-)
+from tillbook.functions.text import is_missing, is_valid_email, null_if_missing, or_unknown, strip
 from tillbook.operators.imputation import MedianFills
 from tillbook.operators.latest import latest_per_key
 from tillbook.operators.reshape import computed_once
@@ -33,18 +31,24 @@ def markers_to_null(rows: DataFrame, names: Sequence[str] | None = None) -> Data
     return rows.withColumns({name: null_if_missing(column(name)) for name in names})
 
 
+def strip_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Remove the outer white space in the named columns."""
+    return rows.withColumns({name: strip(column(name)) for name in names})
+
+
 def standardize_customers(
     raw: DataFrame, date_styles: Sequence[str] = SIGNUP_DATE_STYLES
 ) -> DataFrame:
     """Clean the fields of every customer version. Bad emails and dates drop no row."""
-    standard = {
-        "name": strip(F.col("name")),
-        "email": fold(F.col("email")),
-        "region": or_unknown(strip(F.col("region"))),
-        "signup_date": parse_date(F.col("signup_date"), date_styles),
-    }
-    versions = markers_to_null(raw).withColumns(standard)
-    return versions.withColumn("is_valid_email", is_valid_email(F.col("email")))
+    stripped = strip_columns(markers_to_null(raw), ["name", "email", "region", "signup_date"])
+    return stripped.withColumns(
+        {
+            "email": F.lower("email"),
+            "region": or_unknown(F.col("region")),
+            "signup_date": parse_stripped_date(F.col("signup_date"), date_styles),
+            "is_valid_email": is_valid_email(F.col("email")),
+        }
+    )
 
 
 def latest_customers(
@@ -71,13 +75,13 @@ def standardize_orders(raw: DataFrame, date_styles: Sequence[str] = ORDER_DATE_S
     """Clean the fields of every order, row by row. ``amount`` is the stated number or null."""
     parsed = {
         "amount": parse_number(F.col("amount")),
-        "order_date": parse_date(F.col("order_date"), date_styles),
+        "order_date": parse_stripped_date(F.col("order_date"), date_styles),
         "status": normalize_status(F.col("status")),
     }
     free_text = [name for name, kind in raw.dtypes if kind == "string" and name not in parsed]
     return (
-        markers_to_null(raw, free_text)
-        .withColumns({"product": strip(F.col("product")), **parsed})
+        strip_columns(markers_to_null(raw, free_text), ["product", "order_date"])
+        .withColumns(parsed)
         .withColumn("order_year_month", year_month(F.col("order_date")))
     )
 

@@ -1,5 +1,7 @@
 """How customers buy: rankings, cohorts, scores and rhythms."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from tillbook.functions.money import ratio, total
 from tillbook.functions.statuses import is_completed
 from tillbook.operators.joins import lookup, null_safe_join
 from tillbook.operators.ordering import with_running_total
+from tillbook.operators.parallel import side_by_side
 from tillbook.operators.quantiles import values_at_ranks
 from tillbook.plans.cleaning import completed, dated, identified
-from tillbook.plans.enrichment import weigh_by_listings, with_name_and_region
+from tillbook.plans.enrichment import weigh_by_listings, with_customer_fields
 from tillbook.plans.reports import TOP_CUSTOMERS, spend_order
 from tillbook.sources.scratch import materialize
 
@@ -48,7 +51,7 @@ def regional_top_customers(
         .groupBy("customer_id", month_number(F.col("order_date")).alias("month"))
         .agg(total("revenue").alias("total_spend"))
     )
-    spend = materialize(with_name_and_region(monthly, customers).drop("is_known"), "monthly-spend")
+    spend = materialize(with_customer_fields(monthly, customers, "name"), "monthly-spend")
     ranking = Window.partitionBy("region", "month").orderBy(*spend_order())
     ranked = spend.withColumn("position", F.row_number().over(ranking))
     leaders = materialize(ranked.where(F.col("position") <= count), "leaders")
@@ -126,13 +129,13 @@ def buyer_measures(orders: DataFrame) -> DataFrame:
 
 def rfm_scores(buyers: DataFrame) -> DataFrame:
     """Score :func:`buyer_measures` from 1 to 5 by the share of buyers who are strictly worse."""
-    return buyers.withColumns(
-        {
-            "recency_score": _score(buyers, -F.col("recency_days")),
-            "frequency_score": _score(buyers, F.col("order_rows")),
-            "spend_score": _score(buyers, F.col("spend")),
-        }
-    )
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("order_rows"),
+        "spend_score": F.col("spend"),
+    }
+    scores = side_by_side(buyers.sparkSession, *[partial(_score, buyers, m) for m in merits.values()])
+    return buyers.withColumns(dict(zip(merits, scores, strict=True)))
 
 
 def _score(buyers: DataFrame, merit: Column) -> Column:

@@ -7,7 +7,7 @@ through files agrees with one that does not.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import parse_number
@@ -37,8 +37,8 @@ def joinable_orders(orders: DataFrame) -> DataFrame:
 
 def joinable_customers(customers: DataFrame) -> DataFrame:
     """Clean customers with name, email and region as the reports read them."""
-    readable = markers_to_null(customers, ["name", "email", "region"])
-    return readable.withColumn("region", or_unknown(F.col("region")))
+    texts = [name for name in ("name", "email", "region") if name in customers.columns]
+    return markers_to_null(customers, texts).withColumn("region", or_unknown(F.col("region")))
 
 
 def with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -72,23 +72,27 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, catalogue: DataFrame)
     return with_products(with_customers(orders, customers), catalogue)
 
 
-def weigh_by_listings(
-    orders: DataFrame, catalogue: DataFrame, by: Sequence[str] = (), **measures: Column
-) -> DataFrame:
+def weigh_by_listings(orders: DataFrame, catalogue: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A compact stand-in for :func:`with_products`, for summaries of the enriched orders.
 
     An order is not repeated for each catalogue row. It carries the number of enriched rows that it
-    stands for as ``listings``, and their summed amount as ``revenue``. It is split only where the
-    catalogue columns ``by`` differ. ``measures`` are further aggregates of the matching rows.
+    stands for as ``listings``, how many of them have ``stock_numbers``, and their summed amount as
+    ``revenue``. It is split only where the catalogue columns ``by`` differ, and exactly one of its
+    parts ``is_first_part``.
     """
-    listings = catalogue.groupBy(F.col("product_name").alias("product"), *by).agg(
-        F.count("*").cast("int").alias("listings"),
-        *[measure.alias(name) for name, measure in measures.items()],
+    part_no = F.row_number().over(Window.partitionBy("product").orderBy("product", *by))
+    listings = (
+        catalogue.groupBy(F.col("product_name").alias("product"), *by)
+        .agg(
+            F.count("*").cast("int").alias("listings"),
+            F.count("product_id").alias("stock_numbers"),
+        )
+        .withColumn("is_first_part", part_no == 1)
     )
     amount, copies = F.col("amount"), F.col("listings")
     return (
         lookup(joinable_orders(orders), listings, ["product"])
-        .fillna({"listings": 1})
+        .fillna({"listings": 1, "stock_numbers": 0, "is_first_part": True})
         .withColumn("revenue", F.when(copies == 1, amount).otherwise(amount * copies))
     )
 
@@ -99,10 +103,10 @@ def weigh_by_category(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
     return weighted.withColumn("category", or_unknown(F.col("category")))
 
 
-def with_name_and_region(summary: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add ``name``, ``region`` and ``is_known`` to orders that are already summed per customer."""
+def with_customer_fields(summary: DataFrame, customers: DataFrame, *fields: str) -> DataFrame:
+    """Add ``region``, ``is_known`` and further fields to orders that are summed per customer."""
     known = joinable_customers(customers).select(
-        "customer_id", "name", "region", F.lit(True).alias("is_known")
+        "customer_id", *fields, "region", F.lit(True).alias("is_known")
     )
     return null_safe_join(summary, known, ["customer_id"]).withColumns(
         {"region": or_unknown(F.col("region")), "is_known": F.col("is_known").isNotNull()}

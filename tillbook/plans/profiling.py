@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import column
-from tillbook.functions.dates import ORDER_DATE_STYLES, SIGNUP_DATE_STYLES, date_style, parse_date
+from tillbook.functions.dates import (
+    ORDER_DATE_STYLES,
+    SIGNUP_DATE_STYLES,
+    date_style,
+    parse_stripped_date,
+)
 from tillbook.functions.money import parse_number, total
 from tillbook.functions.statuses import known_status, normalize_status
 from tillbook.functions.text import email_domain, fold, is_missing, null_if_missing, strip
@@ -29,7 +34,8 @@ def _profile(table: DataFrame) -> DataFrame:
         .groupBy("index", "text")
         .agg(F.count("*").alias("rows"))
     )
-    every_column = constant_rows(table.sparkSession, [{"index": i} for i in range(len(names))])
+    indexes = [{"index": index} for index in range(len(names))]
+    every_column = constant_rows(table.sparkSession, indexes, "index int")
     text = F.col("text")
     value = null_if_missing(text)
     return (
@@ -57,11 +63,11 @@ def date_format_audit(raw_customers: DataFrame, raw_orders: DataFrame) -> DataFr
 
 
 def _date_styles(raw: DataFrame, name: str, styles: Sequence[str]) -> DataFrame:
-    text, day = F.col(name), F.col("day")
+    text, stripped, day = map(F.col, (name, "stripped", "day"))
     style = (
         F.when(is_missing(text), "missing")
         .when(day.isNull(), "unparsable")
-        .otherwise(date_style(text, styles))
+        .otherwise(date_style(stripped, styles))
     )
     is_ambiguous = (
         F.col("date_style").endswith("Y") & (F.day(day) <= 12) & (F.day(day) != F.month(day))
@@ -69,7 +75,8 @@ def _date_styles(raw: DataFrame, name: str, styles: Sequence[str]) -> DataFrame:
     return (
         raw.groupBy(text)
         .agg(F.count("*").alias("rows"))
-        .withColumn("day", parse_date(text, styles))
+        .withColumn("stripped", strip(text))
+        .withColumn("day", parse_stripped_date(stripped, styles))
         .withColumn("date_style", style)
         .groupBy("date_style")
         .agg(

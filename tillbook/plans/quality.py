@@ -1,62 +1,106 @@
-"""The quality report of the cleaning job: rows and nulls before and after."""
+"""Cleaning that also reports its quality: rows and nulls before and after.
 
-from collections.abc import Mapping
+The counts of the raw rows travel with them through cleaning, so one aggregate at the very end gives
+the whole report. A job can observe that aggregate while it writes the table, which costs no further
+pass. It also keeps the counts exact: Spark counts a writing task once, however often it has to run.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import column
-from tillbook.operators.reshape import records, union_all, union_labelled
-from tillbook.plans.cleaning import is_unrecoverable, markers_to_null, standardize_customers
+from tillbook.functions.columns import column, constant
+from tillbook.functions.money import total
+from tillbook.functions.text import is_missing
+from tillbook.plans import cleaning
+from tillbook.sources.csv_files import SOURCE_ORDER
+
+REPORT_SCHEMA = "dataset string, metric string, column_name string, value bigint"
+
+# Columns that loading adds; they are no part of the export's quality.
+_LOADER_COLUMNS = ("row_order", "received_at", SOURCE_ORDER)
+# What a row knows of the raw rows that it stands for, and whether it belongs in the clean table.
+_TRACE_COLUMNS = ("_raw_rows", "_raw_nulls", "_unparsable_dates", "_is_kept")
+
+
+@dataclass(frozen=True)
+class CountedCleaning:
+    """The cleaning of one dataset. ``removal_metric`` names the count of rows that it removes."""
+
+    dataset: str
+    removal_metric: str
+    raw_columns: Sequence[str]
+    traced: DataFrame
 
-# Columns that the loader adds; they are no part of the export's quality.
-LOADER_COLUMNS = ("row_order", "received_at")
+    def report(self) -> DataFrame:
+        """The dataset's lines of the quality report, without producing the clean table."""
+        return self.traced.agg(self._lines()).select(F.inline("lines"))
 
+    def observed(self, observation: Observation) -> DataFrame:
+        """The clean table. Once it is written, ``observation`` holds the report's ``lines``."""
+        counted = self.traced.observe(observation, self._lines())
+        return counted.where("_is_kept").drop(*_TRACE_COLUMNS, SOURCE_ORDER)
 
-def row_counts(rows: DataFrame, totals: Mapping[str, Column], nulls: str | None = None) -> DataFrame:
-    """Count in one pass, as rows of ``metric``, ``column_name`` and ``value``.
+    def _lines(self) -> Column:
+        is_kept = F.col("_is_kept")
+        before, after = total("_raw_rows"), F.count_if(is_kept)
+        counts = {
+            ("rows_before", ""): before,
+            ("rows_after", ""): after,
+            (self.removal_metric, ""): before - after,
+            ("unparsable_dates", ""): total("_unparsable_dates"),
+        }
+        for index, name in enumerate(_profiled(self.raw_columns)):
+            counts["nulls_before", name] = total(F.col("_raw_nulls")[index])
+        for name in _profiled(self.traced.columns):
+            counts["nulls_after", name] = F.count_if(is_kept & column(name).isNull())
 
-    ``totals`` are aggregates over the table. The metric ``nulls`` counts the nulls of each column.
+        labels = zip(*[(self.dataset, *key) for key in counts], strict=True)
+        fields = [*(constant(label, "array<string>") for label in labels), F.array(*counts.values())]
+        return F.arrays_zip(*fields).cast(f"array<struct<{REPORT_SCHEMA}>>").alias("lines")
+
+
+def counted_customers(
+    raw: DataFrame, source_order: Sequence[str] = ("row_order",), *, keep_order: bool = False
+) -> CountedCleaning:
+    """Clean customers, sorted into ``source_order`` if that is to be kept.
+
+    Unparsable dates include missing ones and those of superseded versions.
     """
-    counts = {(metric, ""): count for metric, count in totals.items()}
-    if nulls:
-        profiled = [name for name in rows.columns if name not in LOADER_COLUMNS]
-        counts |= {(nulls, name): F.count_if(column(name).isNull()) for name in profiled}
-    values = rows.agg(F.array(*counts.values()).alias("values"))
-    return values.select(
-        records(
-            {"metric": metric, "column_name": name, "value": F.col("values")[index]}
-            for index, (metric, name) in enumerate(counts)
-        )
+    null_counts = [F.sum(F.col("_raw_nulls")[i]) for i in range(len(_profiled(raw.columns)))]
+    traced = cleaning.latest_customers(
+        cleaning.standardize_customers(_with_raw_nulls(raw)),
+        source_order,
+        _raw_rows=F.count("*"),
+        _raw_nulls=F.array(*null_counts),
+        _unparsable_dates=F.count_if(F.col("signup_date").isNull()),
+        _is_kept=F.lit(True),
     )
+    if keep_order:
+        traced = traced.orderBy(*source_order)
+    return CountedCleaning("customers", "duplicates_removed", raw.columns, traced)
 
 
-def customer_quality(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """The customer counts. Unparsable dates include missing ones and superseded versions."""
-    rows = F.count("*")
-    undated = F.count_if(F.col("signup_date").isNull())
-    parts = [
-        row_counts(
-            markers_to_null(raw), {"rows_before": rows, "duplicates_removed": rows}, "nulls_before"
-        ),
-        row_counts(standardize_customers(raw), {"unparsable_dates": undated}),
-        row_counts(clean, {"rows_after": rows, "duplicates_removed": -rows}, "nulls_after"),
-    ]
-    return union_all(parts).groupBy("metric", "column_name").agg(F.sum("value").alias("value"))
-
-
-def order_quality(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """The order counts. Unparsable dates include missing ones, but no dropped orders."""
-    before = {"rows_before": F.count("*"), "dropped_unrecoverable": F.count_if(is_unrecoverable())}
-    after = {
-        "rows_after": F.count("*"),
-        "unparsable_dates": F.count_if(F.col("order_date").isNull()),
-    }
-    return row_counts(markers_to_null(raw), before, "nulls_before").unionByName(
-        row_counts(clean, after, "nulls_after")
+def counted_orders(raw: DataFrame) -> CountedCleaning:
+    """Clean orders. Unparsable dates include missing ones, but not those of dropped orders."""
+    fills = cleaning.amount_fills(cleaning.stated_orders(raw))
+    is_kept = F.col("order_id").isNotNull() | F.col("customer_id").isNotNull()
+    traced = fills.apply(cleaning.standardize_orders(_with_raw_nulls(raw)), "amount").withColumns(
+        {
+            "_raw_rows": F.lit(1),
+            "_unparsable_dates": (is_kept & F.col("order_date").isNull()).cast("int"),
+            "_is_kept": is_kept,
+        }
     )
+    return CountedCleaning("orders", "dropped_unrecoverable", raw.columns, traced)
+
+
+def _with_raw_nulls(raw: DataFrame) -> DataFrame:
+    flags = [is_missing(column(name).cast("string")).cast("int") for name in _profiled(raw.columns)]
+    return raw.withColumn("_raw_nulls", F.array(*flags))
 
 
-def quality_report(customer_counts: DataFrame, order_counts: DataFrame) -> DataFrame:
-    """One ``value`` per ``dataset``, ``metric`` and ``column_name`` (empty for whole rows)."""
-    return union_labelled({"customers": customer_counts, "orders": order_counts}, "dataset")
+def _profiled(names: Sequence[str]) -> list[str]:
+    return [name for name in names if name not in _LOADER_COLUMNS + _TRACE_COLUMNS]

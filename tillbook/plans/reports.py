@@ -1,8 +1,8 @@
 """The four published reports and the match audit.
 
-They are defined on the enriched orders but never build that table. Two map-side aggregations
-reduce the orders first: :func:`sales_summary` per month and category, and :func:`customer_summary`
-per customer. Customers are joined only afterwards, when even the busiest account is one row.
+They are defined on the enriched orders but never build that table. Map-side aggregations reduce
+the orders first: :func:`sales_summary` per month and category, and :func:`customer_summary` per
+customer. Customers are joined only afterwards, when even the busiest account is one row.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,19 +16,21 @@ from tillbook.operators.joins import null_safe_join
 from tillbook.operators.ordering import as_report, with_position
 from tillbook.operators.reshape import computed_once
 from tillbook.plans.cleaning import completed
-from tillbook.plans.enrichment import (
-    joinable_customers,
-    weigh_by_category,
-    weigh_by_listings,
-    with_name_and_region,
-)
+from tillbook.plans.enrichment import joinable_customers, weigh_by_category, with_customer_fields
+from tillbook.sources.scratch import materialize
 
 TOP_CUSTOMERS = 10
 
+# The columns of a customer summary that rankings with a churn flag need.
+RANKING_COLUMNS = (
+    "customer_id",
+    "total_spend",
+    "completed_rows",
+    "last_completed_order_date",
+    "last_order_date",
+)
 
-def numbered_orders() -> Column:
-    """Aggregate over weighted orders: the enriched rows that have an order ID."""
-    return total("listings", where=F.col("order_id").isNotNull())
+_SALES_KEYS = ("order_year_month", "category")
 
 
 def spend_order() -> list[Column]:
@@ -36,42 +38,68 @@ def spend_order() -> list[Column]:
     return [F.desc("total_spend"), F.asc_nulls_last("customer_id")]
 
 
+def _measures() -> list[Column]:
+    """What a summary says about its orders. Spark computes only what a report goes on to use."""
+    is_sale, has_id = is_completed(), F.col("order_id").isNotNull()
+    return [
+        total("revenue", where=is_sale).alias("total_spend"),
+        total("listings", where=is_sale).alias("completed_rows"),
+        total("listings", where=is_sale & F.col("amount").isNotNull()).alias("priced_rows"),
+        total("listings", where=is_sale & has_id).alias("completed_orders"),
+        total("listings", where=has_id).alias("number_of_orders"),
+        total("listings").alias("enriched_rows"),
+        F.count_if("is_first_part").alias("clean_rows"),
+        total(F.col("listings") - F.col("stock_numbers")).alias("unmatched_products"),
+        F.max(F.when(is_sale, F.col("order_date"))).alias("last_completed_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    ]
+
+
 def sales_summary(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Completed ``revenue``, ``priced_rows`` and ``number_of_orders`` per month and category."""
+    """The completed orders summed per month and category."""
+    return weigh_by_category(completed(orders), catalogue).groupBy(*_SALES_KEYS).agg(*_measures())
+
+
+def customer_summary(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The orders of every status summed per customer ID, known or not."""
+    return weigh_by_category(orders, catalogue).groupBy("customer_id").agg(*_measures())
+
+
+def stored_summaries(orders: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sales summary and the customer summary, computed now in one pass over the orders."""
+    both = weigh_by_category(orders, catalogue).groupingSets(
+        [_SALES_KEYS, ["customer_id"]], *_SALES_KEYS, "customer_id"
+    )
+    both = materialize(both.agg(*_measures()), "order-summaries")
+    is_sales_line = F.col("category").isNotNull()
     return (
-        weigh_by_category(completed(orders), catalogue)
-        .groupBy("order_year_month", "category")
-        .agg(
-            total("revenue").alias("revenue"),
-            total("listings", where=F.col("amount").isNotNull()).alias("priced_rows"),
-            numbered_orders().alias("number_of_orders"),
-        )
+        both.where(is_sales_line & (F.col("completed_rows") > 0)).drop("customer_id"),
+        both.where(~is_sales_line).drop(*_SALES_KEYS),
     )
 
 
-def customer_summary(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """What the reports need to know about each customer ID in the orders, known or not.
+def region_summary(summary: DataFrame, customers: DataFrame) -> DataFrame:
+    """A customer summary and the customers, with or without orders, summed per region.
 
-    Spark computes only the measures that a report goes on to use.
+    Orders of unknown customers fall in ``Unknown`` without adding customers there.
     """
-    weighted = weigh_by_listings(orders, catalogue, stock_numbers=F.count("product_id"))
-    without_stock_number = F.col("listings") - F.coalesce("stock_numbers", F.lit(0))
-    return weighted.groupBy("customer_id").agg(
-        total("revenue", where=is_completed()).alias("total_spend"),
-        total("listings", where=is_completed()).alias("completed_rows"),
-        numbered_orders().alias("number_of_orders"),
-        F.count("*").alias("clean_rows"),
-        total("listings").alias("enriched_rows"),
-        total(without_stock_number).alias("unmatched_products"),
-        F.max(F.when(is_completed(), F.col("order_date"))).alias("last_completed_order_date"),
-        F.max("order_date").alias("last_order_date"),
+    known = joinable_customers(customers).select(
+        F.col("customer_id").alias("member"), "name", "region"
+    )
+    everyone = summary.join(known, F.col("customer_id").eqNullSafe(F.col("member")), "full")
+    sums = ("total_spend", "number_of_orders", "clean_rows", "enriched_rows", "unmatched_products")
+    return everyone.groupBy(or_unknown(F.col("region")).alias("region")).agg(
+        F.count("member").alias("number_of_customers"),
+        total("clean_rows", where=F.col("name").isNull()).alias("unmatched_customers"),
+        total("clean_rows", where=F.col("region").isNull()).alias("orders_without_customer_row"),
+        *[total(name).alias(name) for name in sums],
     )
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Completed revenue per month, oldest first. Undated orders are left out."""
     month = "order_year_month"
-    months = sales.groupBy(month).agg(total("revenue").alias("total_revenue"))
+    months = sales.groupBy(month).agg(total("total_spend").alias("total_revenue"))
     return as_report(months.withColumn(month, computed_once(F.col(month))).dropna(), [month])
 
 
@@ -81,29 +109,24 @@ def category_performance(sales: DataFrame) -> DataFrame:
     Orders without an ID count in the revenue and the mean, but not in the number of orders.
     """
     categories = sales.groupBy("category").agg(
-        total("revenue").alias("total_revenue"),
-        exact_mean(total("revenue"), total("priced_rows")).alias("average_order_value"),
-        total("number_of_orders").alias("number_of_orders"),
+        total("total_spend").alias("total_revenue"),
+        exact_mean(total("total_spend"), total("priced_rows")).alias("average_order_value"),
+        total("completed_orders").alias("number_of_orders"),
     )
     return as_report(categories, [F.desc("total_revenue"), "category"])
 
 
-def regional_analysis(summary: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customers, orders of any status, completed revenue and revenue per customer, by region.
-
-    Customers count whether or not they ordered. Orders of unknown customers fall in ``Unknown``
-    without adding customers there.
-    """
-    residents = joinable_customers(customers).select(F.col("customer_id").alias("member"), "region")
-    everyone = summary.join(residents, F.col("customer_id").eqNullSafe(F.col("member")), "full")
-    per_head = exact_mean(total("total_spend"), F.count("member"))
-    regions = everyone.groupBy(or_unknown(F.col("region")).alias("region")).agg(
-        F.count("member").alias("number_of_customers"),
-        total("number_of_orders").alias("number_of_orders"),
-        total("total_spend").alias("total_revenue"),
+def regional_analysis(regions: DataFrame) -> DataFrame:
+    """Customers, orders of any status, completed revenue and revenue per customer, by region."""
+    per_head = exact_mean(F.col("total_spend"), F.col("number_of_customers"))
+    lines = regions.select(
+        "region",
+        "number_of_customers",
+        "number_of_orders",
+        F.col("total_spend").alias("total_revenue"),
         F.coalesce(per_head, F.lit(0)).alias("average_revenue_per_customer"),
     )
-    return as_report(regions, ["region"])
+    return as_report(lines, ["region"])
 
 
 def spenders(summary: DataFrame) -> DataFrame:
@@ -130,7 +153,7 @@ def top_customers(
     top = spenders(summary).orderBy(*spend_order()).limit(count)
     wanted = null_safe_join(customers, top.select("customer_id"), ["customer_id"], "left_semi")
     churned = is_churned(summary, churn_days).alias("churned")
-    lines = with_name_and_region(top, wanted).select(
+    lines = with_customer_fields(top, wanted, "name").select(
         "customer_id", "name", "region", "total_spend", churned
     )
     return as_report(lines, spend_order())
@@ -138,7 +161,7 @@ def top_customers(
 
 def customer_spend(summary: DataFrame, customers: DataFrame) -> DataFrame:
     """Every ID with a completed order, with its name, region, spend and completed rows."""
-    return with_name_and_region(spenders(summary), customers).select(
+    return with_customer_fields(spenders(summary), customers, "name").select(
         "customer_id", "name", "region", "total_spend", F.col("completed_rows").alias("order_rows")
     )
 
@@ -148,16 +171,14 @@ def with_spend_rank(spend: DataFrame) -> DataFrame:
     return with_position(spend, spend_order(), "spend_rank")
 
 
-def unmatched_audit(summary: DataFrame, customers: DataFrame) -> DataFrame:
+def unmatched_audit(regions: DataFrame) -> DataFrame:
     """One row that counts the orders which found no customer or no product.
 
     ``unmatched_customers`` counts orders left without a name, so it includes those of known but
     nameless customers. ``unmatched_products`` counts enriched rows left without a stock number.
     """
-    return with_name_and_region(summary, customers).agg(
+    counts = ("unmatched_customers", "orders_without_customer_row", "unmatched_products")
+    return regions.agg(
         total("clean_rows").alias("order_rows"),
-        total("enriched_rows").alias("enriched_rows"),
-        total("clean_rows", where=F.col("name").isNull()).alias("unmatched_customers"),
-        total("clean_rows", where=~F.col("is_known")).alias("orders_without_customer_row"),
-        total("unmatched_products").alias("unmatched_products"),
+        *[total(name).alias(name) for name in ("enriched_rows", *counts)],
     )

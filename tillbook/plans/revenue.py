@@ -9,7 +9,7 @@ from tillbook.functions.statuses import CANCELLED, COMPLETED, PENDING, REFUNDED,
 from tillbook.operators.imputation import MedianFills
 from tillbook.operators.reshape import constant_rows, fill_series, records, union_all
 from tillbook.plans.cleaning import completed, dated, is_unrecoverable, standardize_orders
-from tillbook.plans.enrichment import weigh_by_category, weigh_by_listings, with_name_and_region
+from tillbook.plans.enrichment import weigh_by_category, weigh_by_listings, with_customer_fields
 from tillbook.sources.scratch import materialize
 
 
@@ -31,7 +31,7 @@ def revenue_cube(orders: DataFrame, customers: DataFrame, catalogue: DataFrame)
     )
     subsets = [[month, category], [month], [category], []]
     regional = (
-        with_name_and_region(cells, customers)
+        with_customer_fields(cells, customers)
         .groupingSets(
             [["customer_id", region, *subset] for subset in subsets],
             *("customer_id", region, month, category),
@@ -41,7 +41,7 @@ def revenue_cube(orders: DataFrame, customers: DataFrame, catalogue: DataFrame)
         .agg(*sums, F.count("customer_id").alias("buyers"))
     )
     also_all_regions = regional.withColumn(region, F.explode(F.array(region, F.lit(None))))
-    empty_grand_total = constant_rows(orders.sparkSession, [{"buyers": 0}])
+    empty_grand_total = constant_rows(orders.sparkSession, [{"buyers": 0}], "buyers bigint")
     return (
         union_all([also_all_regions, empty_grand_total])
         .groupBy(month, region, category)
@@ -81,6 +81,44 @@ def revenue_trend(months: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Why each month's revenue differs from that of the calendar month before.
+
+    Products sold in both months give the ``volume_effect``, their change in orders at the old mean
+    amount, and the ``price_effect``, the rest of their change. The others are ``gained_products``
+    or ``lost_products``. The four add up to the difference exactly.
+    """
+    month, before, after = F.col("month"), F.col("before"), F.col("after")
+    cells = (
+        weigh_by_listings(dated(completed(orders)), catalogue)
+        .groupBy("product", month_number(F.col("order_date")).alias("month"))
+        .agg(total("revenue").alias("after"), F.sum("listings").alias("orders_after"))
+    )
+    cells = materialize(cells, "product-months")
+    carried_over = cells.where(month < cells.agg(F.max(month)).scalar()).select(
+        "product",
+        (month + 1).alias("month"),
+        after.alias("before"),
+        F.col("orders_after").alias("orders_before"),
+    )
+    sides = [F.sum(name).alias(name) for name in ("before", "orders_before", "after", "orders_after")]
+    at_old_prices = before * F.col("orders_after") / F.col("orders_before")
+    return (
+        union_all([cells, carried_over])
+        .groupBy("product", month)
+        .agg(*sides)
+        .groupBy(month_label(month).alias("order_year_month"))
+        .agg(
+            total(before).alias("previous_revenue"),
+            total(at_old_prices - before).alias("volume_effect"),
+            total(after - at_old_prices).alias("price_effect"),
+            total(after, where=before.isNull()).alias("gained_products"),
+            total(-before, where=after.isNull()).alias("lost_products"),
+            total(after).alias("revenue"),
+        )
+    )
+
+
 def late_revenue(orders: DataFrame) -> DataFrame:
     """Each month's completed orders by the number of calendar months that they arrived late."""
     months_late = month_number(F.col("received_at")) - month_number(F.col("order_date"))

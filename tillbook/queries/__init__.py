@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of raw Parquet tables.
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame, with money as doubles and
-counts as bigints. A query that writes files or runs a stream does so in fresh scratch space, so it
-can be run at any time. To keep such output, call the job that it is built on with your own paths.
+counts as bigints. A query that stores tables or runs a stream does so in fresh scratch space, so it
+can be run at any time. Given a ``state_dir``, it keeps them there and goes on from its last run.
 """
 
 import inspect
@@ -16,9 +16,9 @@ from tillbook.queries import (
     core,
     data_quality,
     explore,
-    file_jobs,
     loading,
     predictions,
+    published,
     sales,
     streams,
 )
@@ -27,7 +27,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
     core,
-    file_jobs,
+    published,
     explore,
     loading,
     data_quality,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans import estimates
-from tillbook.queries.shop import Shop, presented, scratch_table
+from tillbook.queries.shop import Shop, job_table, presented
 
 
 def approx_product_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,10 +16,10 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return presented(estimates.approx_spend_quantiles(Shop(spark, data_dir).customer_spend))
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """Approximate buyers per category and period, from stored monthly sketches."""
     shop = Shop(spark, data_dir)
-    sketches = scratch_table(spark, "buyer-sketches")
+    sketches = job_table(spark, state_dir, "buyer-sketches")
     sketches.replace(estimates.buyer_sketches(shop.stated_orders, shop.catalogue))
     return estimates.approx_distinct_buyers(sketches.read())
 

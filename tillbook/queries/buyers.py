@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs.parallel import side_by_side
+from tillbook.operators.parallel import side_by_side
 from tillbook.plans import accounts, churn, customers
 from tillbook.queries.shop import Shop, presented
 
@@ -10,13 +10,15 @@ from tillbook.queries.shop import Shop, presented
 def regional_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest spenders of every region and month, with their place a month before."""
     shop = Shop(spark, data_dir)
-    return presented(customers.regional_top_customers(shop.orders, shop.customers, shop.catalogue))
+    known = shop.customers_with("name", "region")
+    return presented(customers.regional_top_customers(shop.orders, known, shop.catalogue))
 
 
 def churn_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn rate per region, what churned customers spent and how many can be emailed."""
     shop = Shop(spark, data_dir)
-    return presented(churn.churn_by_region(shop.orders, shop.customers))
+    known = shop.customers_with("region", "is_valid_email")
+    return presented(churn.churn_by_region(shop.orders, known))
 
 
 def churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +27,16 @@ def churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return presented(churn.churn_history(shop.stated_orders, shop.customers))
 
 
+def return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance per region that a buyer is back within so many days, to judge the churn limit."""
+    shop = Shop(spark, data_dir)
+    return presented(churn.return_curve(shop.stated_orders, shop.customers_with("region")))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each signup month's customers buy in each later month, and for how much."""
     shop = Shop(spark, data_dir)
-    return presented(customers.cohort_retention(shop.orders, shop.customers))
+    return presented(customers.cohort_retention(shop.orders, shop.customers_with("signup_date")))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +47,8 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's wait for the first purchase, gaps between purchases and comebacks."""
     shop = Shop(spark, data_dir)
-    return presented(customers.purchase_intervals(shop.stated_orders, shop.customers))
+    known = shop.customers_with("signup_date")
+    return presented(customers.purchase_intervals(shop.stated_orders, known))
 
 
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +67,5 @@ def linked_account_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     groups, orders = side_by_side(
         spark, lambda: accounts.linked_accounts(shop.customer_versions), lambda: shop.orders
     )
-    return presented(accounts.linked_account_spend(groups, orders, shop.customers))
+    known = shop.customers_with("signup_date", "row_order")
+    return presented(accounts.linked_account_spend(groups, orders, known))

@@ -6,7 +6,6 @@ from tillbook.plans import churn, quality, reports
 from tillbook.plans.cleaning import CLEAN_CUSTOMER_COLUMNS, CLEAN_ORDER_COLUMNS
 from tillbook.plans.enrichment import enrich_orders, with_customers
 from tillbook.queries.shop import Shop, presented
-from tillbook.sources.scratch import materialize
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,10 +21,8 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that the cleaning job would report, as a dry run that writes no clean table."""
     shop = Shop(spark, data_dir)
-    return quality.quality_report(
-        quality.customer_quality(shop.raw("raw_customers"), shop.customers),
-        quality.order_quality(shop.raw("raw_orders"), shop.orders),
-    )
+    customers = quality.counted_customers(shop.raw("raw_customers"))
+    return customers.report().union(quality.counted_orders(shop.raw("raw_orders")).report())
 
 
 def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +49,8 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers who spent most, and whether they have churned."""
     shop = Shop(spark, data_dir)
-    summary = materialize(shop.customer_summary, "customer-summary")
-    return presented(reports.top_customers(summary, shop.customers))
+    customers = shop.customers_with("name", "region")
+    return presented(reports.top_customers(shop.ranking_summary, customers))
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +63,14 @@ def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, orders, completed revenue and revenue per customer of each region."""
     shop = Shop(spark, data_dir)
-    return presented(reports.regional_analysis(shop.customer_summary, shop.customers))
+    regions = reports.region_summary(shop.customer_summary, shop.customers_with("name", "region"))
+    return presented(reports.regional_analysis(regions))
 
 
 def churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each known customer has gone more than 90 days without a completed order."""
     shop = Shop(spark, data_dir)
-    known_ids = shop.customer_versions.select("customer_id").distinct()
-    return churn.churn_flags(shop.stated_orders, known_ids)
+    return churn.churn_flags(shop.stated_orders, shop.customers.select("customer_id"))
 
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +82,5 @@ def unmatched_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders find no customer or no product."""
     shop = Shop(spark, data_dir)
     summary = reports.customer_summary(shop.stated_orders, shop.catalogue)
-    return presented(reports.unmatched_audit(summary, shop.customers))
+    regions = reports.region_summary(summary, shop.customers_with("name", "region"))
+    return presented(reports.unmatched_audit(regions))

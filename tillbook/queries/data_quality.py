@@ -1,8 +1,8 @@
-"""Profiles of the raw exports, and audits of what cleaning does to them."""
+"""Profiles of the raw exports, audits of what cleaning does to them, and proposed repairs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans import audits, products, profiling, revenue
+from tillbook.plans import audits, products, profiling, repairs, revenue
 from tillbook.queries.shop import Shop, presented
 
 
@@ -68,3 +68,26 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     raw_orders = shop.raw("raw_orders")
     return presented(revenue.revenue_reconciliation(raw_orders, shop.fills, shop.catalogue))
+
+
+def swapped_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose date fits their arrival only with day and month exchanged."""
+    return presented(repairs.swapped_order_dates(Shop(spark, data_dir).stated_orders))
+
+
+def orphan_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each unmatched customer ID has no customer, and the ID that a mangled one means."""
+    shop = Shop(spark, data_dir)
+    updates = shop.raw("customer_updates")
+    return presented(repairs.orphan_customer_ids(shop.orders, shop.customers, updates))
+
+
+def best_known_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer with the name, valid email and region that older versions can restore."""
+    return repairs.best_known_customers(Shop(spark, data_dir).customer_versions)
+
+
+def adjusted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue without catalogue repeats, resent orders and misplaced decimal points."""
+    shop = Shop(spark, data_dir)
+    return presented(repairs.adjusted_revenue(shop.stated_orders, shop.fills, shop.catalogue))

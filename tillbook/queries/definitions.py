@@ -19,6 +19,11 @@ def defined_queries() -> list[str]:
 
 def definition(query: str) -> str:
     """One statement that computes the query from views named after the raw tables."""
+    return statement((_SQL / f"{query}.sql").read_text("utf-8"))
+
+
+def statement(select: str) -> str:
+    """A ``SELECT`` with its snippets written out, preceded by the views that it needs."""
     views, snippets = _texts(_SQL / "views"), _texts(_SQL / "snippets")
     needed: dict[str, str] = {}
 
@@ -30,7 +35,7 @@ def definition(query: str) -> str:
                 needed[word] = expand(views[word])
         return text
 
-    result = expand((_SQL / f"{query}.sql").read_text("utf-8"))
+    result = expand(select)
     parts = [f"{name} AS (\n{text}\n)" for name, text in {**needed, "result": result}.items()]
     return "WITH " + ",\n".join(parts) + "\nSELECT * FROM result"
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.reshape import rows_per_condition
 from tillbook.plans import dashboard, reports
-from tillbook.plans.enrichment import with_name_and_region
+from tillbook.plans.enrichment import with_customer_fields
 from tillbook.queries.core import monthly_revenue
 from tillbook.queries.shop import Shop, presented
-from tillbook.sources.scratch import materialize
 
 DEFAULT_RANGES = (("2023-03", "2024-02"), ("2024-07", ""), ("", "2022-06"), ("2024-05", "2023-05"))
 DEFAULT_TERMS = (" MAR ", "\N{LATIN CAPITAL LETTER E WITH ACUTE}", "%", " ")
@@ -36,8 +35,8 @@ def customer_search(
 def sort_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spending customer's place by name, by region downwards, by spend and by churn flag."""
     shop = Shop(spark, data_dir)
-    summary = materialize(shop.customer_summary, "customer-summary")
-    spenders = with_name_and_region(reports.spenders(summary), shop.customers).select(
+    summary, customers = shop.ranking_summary, shop.customers_with("name", "region")
+    spenders = with_customer_fields(reports.spenders(summary), customers, "name").select(
         "customer_id", "name", "region", "total_spend", reports.is_churned(summary).alias("churned")
     )
     orders = {

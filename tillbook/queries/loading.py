@@ -1,14 +1,13 @@
 """Loading delivered files, and keeping stored tables up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.jobs import intake, merges
 from tillbook.jobs.order_store import MonthlyOrderStore
-from tillbook.jobs.parallel import side_by_side
-from tillbook.plans import changes, cleaning, deliveries, reports
-from tillbook.queries.shop import Shop, presented, scratch_table
-from tillbook.sources.scratch import scratch_path
+from tillbook.operators.parallel import side_by_side
+from tillbook.plans import changes, cleaning, deliveries
+from tillbook.plans.ledger import RevenueLedger
+from tillbook.queries.shop import Shop, job_folder, job_table, presented
 from tillbook.sources.tables import CUSTOMER_FIELDS, read_table
 
 
@@ -17,85 +16,84 @@ def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return presented(deliveries.check_files(read_table(spark, data_dir, "export_files")))
 
 
-def order_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_file_scan(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """The records of all usable order files, with the file and place that each came from."""
     files = read_table(spark, data_dir, "export_files")
-    return presented(intake.scan_order_files(files, scratch_table(spark, "rejected-files")))
+    rejected = job_table(spark, state_dir, "rejected-order-files")
+    return presented(intake.scan_order_files(files, rejected))
 
 
-def customer_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_file_load(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """The clean customers of all usable customer files, in source order."""
     files = read_table(spark, data_dir, "export_files")
-    return presented(intake.load_customer_files(files, scratch_table(spark, "rejected-files")))
+    rejected = job_table(spark, state_dir, "rejected-customer-files")
+    return presented(intake.load_customer_files(files, rejected))
 
 
-def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_quarantine(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """The raw orders that cleaning would drop, patch or leave incomplete, and their faults."""
     raw_orders = read_table(spark, data_dir, "raw_orders")
-    return intake.quarantine_orders(raw_orders, scratch_table(spark, "quarantine"))
+    return intake.quarantine_orders(raw_orders, job_table(spark, state_dir, "quarantine"))
 
 
-def monthly_order_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_order_store(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """Store the clean orders by month, reload the latest month, and take stock of the store."""
     orders = Shop(spark, data_dir).orders
-    store = MonthlyOrderStore(spark, scratch_path(spark, "orders-by-month"))
+    store = MonthlyOrderStore(spark, job_folder(spark, state_dir, "orders-by-month"))
     store.load(orders)
     if months := store.months():
-        store.load(orders.where(F.col("order_year_month") == months[-1]))
+        store.load(orders, only_month=months[-1])
     return presented(store.inventory())
 
 
-def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_upsert(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """The stored customers after the further export is merged in, and what happened to each."""
     shop = Shop(spark, data_dir)
-    table = scratch_table(spark, "customers")
-    table.replace(shop.customers)
+    table = job_table(spark, state_dir, "customers")
+    table.start_with(shop.customers)
     merges.merge_customer_export(table, shop.raw("customer_updates"))
     return table.read().select(*CUSTOMER_FIELDS, "is_valid_email", "action")
 
 
-def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_upsert(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """The stored raw orders after the change feed is applied, and what happened to each."""
     shop = Shop(spark, data_dir)
-    table = scratch_table(spark, "orders")
-    table.replace(changes.unchanged_orders(shop.raw("raw_orders")))
-    merges.apply_order_changes(table, shop.raw("order_updates"), scratch_table(spark, "rejects"))
+    table = job_table(spark, state_dir, "orders")
+    table.start_with(changes.unchanged_orders(shop.raw("raw_orders")))
+    rejects = job_table(spark, state_dir, "rejected-changes")
+    merges.apply_order_changes(table, shop.raw("order_updates"), rejects)
     return table.read()
 
 
-def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each published month moves when the orders are cleaned afresh after the change feed."""
+def revenue_restatement(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
+    """How each published month moves once the change feed is applied and amounts are refilled."""
     shop = Shop(spark, data_dir)
-    raw_orders, catalogue = shop.raw("raw_orders"), shop.catalogue
-
-    def monthly_report(raw: DataFrame) -> DataFrame:
-        return reports.monthly_revenue(reports.sales_summary(cleaning.clean_orders(raw), catalogue))
-
-    def changed_orders() -> DataFrame:
-        stored = changes.unchanged_orders(raw_orders)
-        return changes.upsert_orders(stored, shop.raw("order_updates"))
-
-    published = scratch_table(spark, "monthly-revenue")
+    ledger, corrections = side_by_side(
+        spark,
+        RevenueLedger.entries(shop.stated_orders).summed,
+        lambda: changes.ledger_corrections(shop.raw("raw_orders"), shop.raw("order_updates")),
+    )
+    published = job_table(spark, state_dir, "monthly-revenue")
     _, restated = side_by_side(
         spark,
-        lambda: published.replace(monthly_report(raw_orders)),
-        lambda: monthly_report(changed_orders()),
+        lambda: published.start_with(ledger.monthly_report(shop.catalogue)),
+        lambda: ledger.plus(corrections).summed().monthly_report(shop.catalogue),
     )
     return presented(merges.restate_monthly_revenue(published, restated))
 
 
-def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_history(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """Every dated version of each customer in both exports, with its period of validity."""
     shop = Shop(spark, data_dir)
-    table = scratch_table(spark, "customer-history")
-    table.replace(changes.customer_history(shop.customer_versions))
+    table = job_table(spark, state_dir, "customer-history")
+    table.start_with(changes.customer_history(shop.customer_versions))
     merges.merge_into_history(table, shop.raw("customer_updates"))
     return presented(table.read())
 
 
 def regional_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the region that customers were in when they ordered."""
-    orders, history = side_by_side(
-        spark, lambda: Shop(spark, data_dir).orders, lambda: customer_history(spark, data_dir)
-    )
-    return presented(changes.regional_revenue_as_of(orders, history))
+    shop = Shop(spark, data_dir)
+    updates = cleaning.standardize_customers(shop.raw("customer_updates"))
+    history = changes.customer_history(shop.customer_versions, updates)
+    return presented(changes.regional_revenue_as_of(shop.orders, history))

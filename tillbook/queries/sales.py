@@ -14,7 +14,8 @@ def late_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and buyers by month, region and category, with all subtotals."""
     shop = Shop(spark, data_dir)
-    return presented(revenue.revenue_cube(shop.orders, shop.customers, shop.catalogue))
+    customers = shop.customers_with("region")
+    return presented(revenue.revenue_cube(shop.orders, customers, shop.catalogue))
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +24,17 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return presented(revenue.revenue_trend(revenue.category_months(shop.orders, shop.catalogue)))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into volume, price, and products gained and lost."""
+    shop = Shop(spark, data_dir)
+    return presented(revenue.revenue_bridge(shop.orders, shop.catalogue))
+
+
 def rolling_region_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per region, its four-week total and the customers still active."""
     shop = Shop(spark, data_dir)
-    return presented(churn.rolling_region_activity(shop.orders, shop.customers, shop.catalogue))
+    customers = shop.customers_with("region")
+    return presented(churn.rolling_region_activity(shop.orders, customers, shop.catalogue))
 
 
 def status_mix(spark: SparkSession, data_dir: str) -> DataFrame:

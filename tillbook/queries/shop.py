@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType, IntegerType
 from tillbook.operators.imputation import MedianFills
 from tillbook.plans import cleaning, reports
 from tillbook.plans.enrichment import clean_catalogue
-from tillbook.sources.scratch import scratch_path
+from tillbook.sources.scratch import materialize, scratch_path
 from tillbook.sources.stored import VersionedTable
 from tillbook.sources.tables import read_table
 
@@ -34,6 +34,12 @@ class Shop:
         """The latest version of each customer."""
         return cleaning.latest_customers(self.customer_versions)
 
+    def customers_with(self, *fields: str) -> DataFrame:
+        """The customers with only these fields, so that no others are read or shuffled."""
+        needed = dict.fromkeys(["customer_id", "signup_date", "row_order", *fields])
+        latest = cleaning.latest_customers(self.customer_versions.select(*needed))
+        return latest.select("customer_id", *fields)
+
     @cached_property
     def catalogue(self) -> DataFrame:
         return clean_catalogue(self.raw("raw_products"))
@@ -57,14 +63,24 @@ class Shop:
     def customer_summary(self) -> DataFrame:
         return reports.customer_summary(self.orders, self.catalogue)
 
+    @cached_property
+    def ranking_summary(self) -> DataFrame:
+        """The part of the customer summary that rankings read more than once, stored."""
+        return materialize(self.customer_summary.select(*reports.RANKING_COLUMNS), "ranking")
+
     @cached_property
     def customer_spend(self) -> DataFrame:
-        return reports.customer_spend(self.customer_summary, self.customers)
+        return reports.customer_spend(self.customer_summary, self.customers_with("name", "region"))
+
+
+def job_folder(spark: SparkSession, state_dir: str, job: str) -> str:
+    """Where a query keeps its tables: below ``state_dir``, or without one in scratch space."""
+    return f"{state_dir}/{job}" if state_dir else scratch_path(spark, job)
 
 
-def scratch_table(spark: SparkSession, label: str) -> VersionedTable:
-    """A new, empty stored table that lasts until the application ends."""
-    return VersionedTable(spark, scratch_path(spark, label))
+def job_table(spark: SparkSession, state_dir: str, name: str) -> VersionedTable:
+    """A stored table in a :func:`job_folder`."""
+    return VersionedTable(spark, job_folder(spark, state_dir, name))
 
 
 def presented(result: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.queries.shop import Shop, presented
-from tillbook.sources.scratch import materialize, scratch_path
+from tillbook.queries.shop import Shop, job_folder, presented
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import stream_table
 from tillbook.streaming.customers import ActivitySpells, CustomerChurn, LatestCustomers
 from tillbook.streaming.files import FileIntake
@@ -12,72 +12,72 @@ from tillbook.streaming.quality import QualityMonitor
 from tillbook.streaming.revenue import MonthlyRevenue, WeeklyRevenue
 
 
-def stream_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_intake(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """The orders as cleaned on arrival, with unrecoverable ones set aside."""
-    job = OrderIntake(spark, scratch_path(spark, "order-intake"))
+    job = OrderIntake(spark, job_folder(spark, state_dir, "order-intake"))
     return presented(job.catch_up(stream_table(spark, data_dir, "raw_orders")))
 
 
-def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_intake(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """Running totals of the branches' order files, each file loaded once."""
-    job = FileIntake(spark, scratch_path(spark, "file-intake"))
+    job = FileIntake(spark, job_folder(spark, state_dir, "file-intake"))
     return presented(job.catch_up(stream_table(spark, data_dir, "export_files")))
 
 
-def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_revenue(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """The monthly report as kept current through late orders and moving medians."""
-    folder = scratch_path(spark, "monthly-revenue")
+    folder = job_folder(spark, state_dir, "monthly-revenue")
     job = MonthlyRevenue(spark, folder, Shop(spark, data_dir).catalogue)
     return presented(job.catch_up(stream_table(spark, data_dir, "raw_orders")))
 
 
-def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_customers(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """The clean customers as kept current from versions that arrive in any order."""
-    job = LatestCustomers(spark, scratch_path(spark, "latest-customers"))
+    job = LatestCustomers(spark, job_folder(spark, state_dir, "latest-customers"))
     return job.catch_up(stream_table(spark, data_dir, "raw_customers"))
 
 
-def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_state(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """The current state of each changed order."""
-    job = OrderState(spark, scratch_path(spark, "order-state"))
+    job = OrderState(spark, job_folder(spark, state_dir, "order-state"))
     return presented(job.catch_up(stream_table(spark, data_dir, "order_updates")))
 
 
-def stream_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_orders(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """Each order once, although the source sends some again."""
-    job = DistinctOrders(spark, scratch_path(spark, "distinct-orders"))
+    job = DistinctOrders(spark, job_folder(spark, state_dir, "distinct-orders"))
     return presented(job.catch_up(stream_table(spark, data_dir, "raw_orders")))
 
 
-def stream_enriched_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enriched_revenue(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """Stated revenue per week, region and category."""
     shop = Shop(spark, data_dir)
-    customers = materialize(shop.customers, "customers")
-    job = WeeklyRevenue(spark, scratch_path(spark, "weekly-revenue"), customers, shop.catalogue)
+    customers = materialize(shop.customers_with("region"), "customers")
+    job = WeeklyRevenue(spark, job_folder(spark, state_dir, "weekly-revenue"), customers, shop.catalogue)
     return presented(job.catch_up(stream_table(spark, data_dir, "raw_orders")))
 
 
-def stream_customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_churn(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """Each customer's stated spend and churn flag as orders move the clock."""
-    folder = scratch_path(spark, "customer-churn")
+    folder = job_folder(spark, state_dir, "customer-churn")
     job = CustomerChurn(spark, folder, Shop(spark, data_dir).customers)
     return presented(job.catch_up(stream_table(spark, data_dir, "raw_orders")))
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """Fault counts of arriving orders over sliding windows of seven days."""
-    job = QualityMonitor(spark, scratch_path(spark, "quality-monitor"))
+    job = QualityMonitor(spark, job_folder(spark, state_dir, "quality-monitor"))
     return job.catch_up(stream_table(spark, data_dir, "raw_orders"))
 
 
-def stream_refund_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refund_match(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """Completed orders matched with the refunds that follow within 30 days."""
-    job = RefundMatch(spark, scratch_path(spark, "refund-match"))
+    job = RefundMatch(spark, job_folder(spark, state_dir, "refund-match"))
     streams = [stream_table(spark, data_dir, table) for table in ("raw_orders", "order_updates")]
     return presented(job.catch_up(*streams))
 
 
-def stream_activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_activity_spells(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
     """Each customer's spells of activity, which end after more than 90 quiet days."""
-    job = ActivitySpells(spark, scratch_path(spark, "activity-spells"))
+    job = ActivitySpells(spark, job_folder(spark, state_dir, "activity-spells"))
     return presented(job.catch_up(stream_table(spark, data_dir, "raw_orders")))

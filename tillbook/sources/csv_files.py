@@ -1,16 +1,22 @@
 """CSV tables with a header. A table is one file, or a folder of files with the same header."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import column
+from tillbook.functions.csv_text import ends_inside_quotes
 from tillbook.functions.text import null_if_missing
 from tillbook.sources.filesystem import Location
 
+log = logging.getLogger(__name__)
+
 SOURCE_ORDER = "_source_order"
 
+_LARGE_FILE_BYTES = 32 * 2**20
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -41,14 +47,15 @@ def read_csv(
     required: Sequence[str] = (),
     *,
     source_order: bool = False,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read every column as text, by header name, with missing markers as null.
 
     ``source_order`` adds the column ``SOURCE_ORDER``, which sorts as the rows lie in the files.
 
-    Since quoted fields may hold line breaks, each file is read by one task, and a large export
-    should come as many files. If no field holds one, ``multiline=False`` splits large files too.
+    ``multiline`` says whether quoted fields may hold line breaks, in which case each file is read
+    by one task. By default they may, but a file that would hold up the job is first searched for
+    such fields, and is split among many tasks if it has none.
     """
     location = Location(spark, path)
     if not location.exists():
@@ -56,6 +63,8 @@ def read_csv(
     is_folder = location.is_folder()
     if is_folder and Location(spark, f"{path}/_temporary").exists():
         raise UnfinishedOutputError(f"{path} was not written to its end; run its job again")
+    if multiline is None:
+        multiline = not _has_oversized_file(spark, path) or _has_multiline_record(spark, path)
 
     # Without enforceSchema, a file whose header differs from the others fails the read.
     rows = spark.read.csv(path, multiLine=multiline, enforceSchema=not is_folder, **_DIALECT)
@@ -73,6 +82,23 @@ def read_csv(
     return rows.select(*fields)
 
 
+def _has_oversized_file(spark: SparkSession, path: str) -> bool:
+    """True if some file is large, and more than twice one core's share of all files."""
+    size = Location(spark, path).size()
+    limit = max(_LARGE_FILE_BYTES, 2 * size // spark.sparkContext.defaultParallelism)
+    if size <= limit:
+        return False
+    files = spark.read.format("binaryFile").load(path).select("length")
+    return not files.where(F.col("length") > limit).isEmpty()
+
+
+def _has_multiline_record(spark: SparkSession, path: str) -> bool:
+    found = not spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
+    if found:
+        log.warning("%s has line breaks within fields, so its large files cannot be split", path)
+    return found
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder by the rows: with a header, ISO dates and null as an empty field."""
     rows.write.options(timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(

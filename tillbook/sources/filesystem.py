@@ -1,5 +1,7 @@
 """Path operations on whichever file system Spark reads: local, HDFS or an object store."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -26,12 +28,16 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def create_temporary(self) -> None:
-        """Create this folder and have it removed when the application ends.
 
-        The folder must be new, so nothing that existed before can be removed with it.
-        """
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+class TemporaryFolder(Location):
+    """A new folder with a random name, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid4().hex}"
+        super().__init__(spark, self.path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

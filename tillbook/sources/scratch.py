@@ -6,16 +6,20 @@ when the application ends.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.filesystem import Location
+from tillbook.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str] = ContextVar("scope_folder", default="")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,14 +34,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet, valid until the application ends."""
+    """A path that nothing has used yet, valid until the application or the current scope ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
-        folder = f"{shared}/tillbook-{uuid4().hex}"
-        Location(spark, folder).create_temporary()
-        _application_folders[owner] = folder
-    return f"{_application_folders[owner]}/{label}-{uuid4().hex[:12]}"
+        _application_folders[owner] = TemporaryFolder(spark, shared, "tillbook").path
+    return _application_folders[owner]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of a block when it ends, so an endless job does not pile them up."""
+    folder = TemporaryFolder(spark, _application_folder(spark), "scope")
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

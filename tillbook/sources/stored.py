@@ -56,6 +56,11 @@ class AppendTable(_NumberedFolders):
 class VersionedTable(_NumberedFolders):
     """A table that is replaced whole. The next version may be computed from the current one."""
 
+    def start_with(self, rows: DataFrame) -> None:
+        """Store the rows as the first version, unless the table has a version already."""
+        if not self.numbers():
+            self.replace(rows)
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Store the rows as the next version, or as the given one unless that exists."""
         self._write(rows, max(self.numbers(), default=-1) + 1 if version is None else version)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import or_undated
 from tillbook.functions.money import total
+from tillbook.operators.reshape import sums_by
 from tillbook.plans.cleaning import stated_orders
 from tillbook.plans.deliveries import fingerprint, read_records, rejected_files
 from tillbook.sources.stored import AppendTable, MergeTable
-from tillbook.streaming.job import StreamJob, sums_by
+from tillbook.streaming.job import StreamJob
 
 
 class FileIntake(StreamJob):

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.money import MONEY_TOTAL, total
+from tillbook.sources.filesystem import Location
+from tillbook.sources.scratch import scratch_scope
 
 # State that never expires belongs on disk, and only its changes need to be uploaded per batch.
 _STATE_SETTINGS = {
@@ -34,7 +35,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming plan whose batches go to :meth:`store`."""
@@ -55,8 +56,8 @@ class StreamJob(ABC):
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._store_computed if self.stateful else self.store)
+            .option("checkpointLocation", self.checkpoint)
+            .foreachBatch(self._batch_writer())
             .trigger(**trigger)
         )
         with _state_defaults(self.spark):
@@ -67,14 +68,19 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def _store_computed(self, rows: DataFrame, batch: int) -> None:
-        """Computing a batch advances the state, which must happen even if its rows are stored."""
-        rows.persist()
-        try:
-            rows.count()
-            self.store(rows, batch)
-        finally:
-            rows.unpersist()
+    def _batch_writer(self) -> Callable[[DataFrame, int], None]:
+        """The first batch after a stop may be stored already, but must still advance the state."""
+        may_be_stored = self.stateful and Location(self.spark, self.checkpoint).exists()
+
+        def write(rows: DataFrame, batch: int) -> None:
+            nonlocal may_be_stored
+            if may_be_stored:
+                rows.write.format("noop").mode("append").save()
+                may_be_stored = False
+            with scratch_scope(self.spark):
+                self.store(rows, batch)
+
+        return write
 
 
 @contextmanager
@@ -103,17 +109,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
-
-
-def sums_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """The ``combine`` of a stored table that adds up all its other columns per key."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        sums = [
-            total(name).cast(MONEY_TOTAL if kind.startswith("decimal") else "bigint").alias(name)
-            for name, kind in rows.dtypes
-            if name not in keys
-        ]
-        return rows.groupBy(*keys).agg(*sums)
-
-    return combine

@@ -88,7 +88,6 @@ class OrderState(StreamJob):
         return first_arrivals(feed)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.rejects.append(unusable_changes(rows), batch)
         states = (
             standardize_orders(rows)
             .dropna(subset=["order_id"])
@@ -100,7 +99,12 @@ class OrderState(StreamJob):
                 is_completed().alias("ever_completed"),
             )
         )
-        self.orders.merge(states, batch)
+        rows.persist()
+        try:
+            self.rejects.append(unusable_changes(rows), batch)
+            self.orders.merge(states, batch)
+        finally:
+            rows.unpersist()
 
     def result(self) -> DataFrame:
         return self.orders.read()
@@ -132,7 +136,7 @@ class RefundMatch(StreamJob):
             F.col("received_at").alias("sold_at"),
             F.col("amount").alias("sale_amount"),
             self._period().alias("period"),
-            F.pmod(F.hash("received_at", "customer_id", "amount"), F.lit(self.salts)).alias("salt"),
+            F.pmod(F.hash("received_at", F.spark_partition_id()), F.lit(self.salts)).alias("salt"),
         )
         refunds = (
             standardize_orders(feed)

@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.plans.audits import order_faults
+from tillbook.plans.audits import with_fault_flags
 from tillbook.plans.cleaning import is_unrecoverable
 from tillbook.sources.stored import VersionedTable
 from tillbook.streaming.job import StreamJob
 
 _COUNTERS = {
-    "unparsable_dates": "order_date",
-    "unstated_amounts": "amount",
-    "unknown_statuses": "status",
+    "unparsable_dates": "faulty_order_date",
+    "unstated_amounts": "faulty_amount",
+    "unknown_statuses": "faulty_status",
 }
 
 
 class QualityMonitor(StreamJob):
     """Keeps fault counts for windows of ``days`` of arrival time, one starting at each midnight.
 
-    The state and the stored table have one row per calendar day.
+    The state holds one row of counts per day of arrival. Windows are added up from those, so an
+    order is counted once rather than once for every window that it lies in.
     """
 
     output_mode = "complete"
@@ -30,24 +31,31 @@ class QualityMonitor(StreamJob):
         self.windows = VersionedTable(spark, f"{folder}/windows")
 
     def prepare(self, raw_orders: DataFrame) -> DataFrame:
-        faults = order_faults()
-        flags = raw_orders.select(
-            "received_at",
-            is_unrecoverable().alias("unrecoverable"),
-            *[faults[field].alias(counter) for counter, field in _COUNTERS.items()],
+        lost = F.col("lost")
+        return (
+            with_fault_flags(raw_orders)
+            .withColumn("lost", is_unrecoverable())
+            .groupBy(F.col("received_at").cast("date").alias("day"))
+            .agg(
+                F.count("*").alias("rows_received"),
+                F.count_if(lost).alias("unrecoverable"),
+                *[F.count_if(F.col(flag) & ~lost).alias(name) for name, flag in _COUNTERS.items()],
+                F.count_if(F.greatest(lost, *_COUNTERS.values())).alias("faulty"),
+            )
         )
-        lost = F.col("unrecoverable")
-        counts = flags.groupBy(F.window("received_at", f"{self.days} days", "1 day")).agg(
-            F.count("*").alias("rows_received"),
-            F.count_if(lost).alias("unrecoverable"),
-            *[F.count_if(F.col(counter) & ~lost).alias(counter) for counter in _COUNTERS],
-            (F.count_if(F.greatest(lost, *_COUNTERS)) / F.count("*")).alias("faulty_share"),
-        )
-        first_day = F.col("window.start").cast("date").alias("window_start")
-        return counts.select(first_day, "*").drop("window")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.windows.replace(rows, batch)
+        starts = F.explode(F.sequence(F.date_sub("day", self.days - 1), "day"))
+        counts = ["rows_received", "unrecoverable", *_COUNTERS]
+        windows = (
+            rows.withColumn("window_start", starts)
+            .groupBy("window_start")
+            .agg(
+                *[F.sum(name).alias(name) for name in counts],
+                (F.sum("faulty") / F.sum("rows_received")).alias("faulty_share"),
+            )
+        )
+        self.windows.replace(windows, batch)
 
     def result(self) -> DataFrame:
         return self.windows.read()

@@ -3,63 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import total
-from tillbook.jobs.parallel import side_by_side
-from tillbook.operators.imputation import MedianFills
+from tillbook.operators.parallel import side_by_side
+from tillbook.operators.reshape import sums_by
 from tillbook.plans.cleaning import completed, dated, stated_orders
-from tillbook.plans.enrichment import weigh_by_category, weigh_by_listings, with_customers
+from tillbook.plans.enrichment import weigh_by_category, with_customers
+from tillbook.plans.ledger import RevenueLedger, sum_amounts, sum_sales
 from tillbook.sources.stored import MergeTable, VersionedTable
-from tillbook.streaming.job import StreamJob, sums_by
+from tillbook.streaming.job import StreamJob
 
 
 class MonthlyRevenue(StreamJob):
     """Keeps the monthly report exact for all orders so far, although their medians keep moving.
 
-    Orders are not kept. The job stores how often each product has each amount, and per month and
-    product the stated revenue and the number of gaps. After each batch it derives the medians from
-    the first table and prices the gaps of the second, which restates old months as needed.
+    Orders are not kept, only their :class:`RevenueLedger`. After each batch the report is derived
+    from it afresh, which restates old months as needed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame):
         super().__init__(spark, folder)
         self.catalogue = catalogue
-        self.amounts = MergeTable(spark, f"{folder}/amounts", sums_by("product", "value"))
-        self.sales = MergeTable(spark, f"{folder}/sales", sums_by("order_year_month", "product"))
+        self.amounts = MergeTable(spark, f"{folder}/amounts", sum_amounts)
+        self.sales = MergeTable(spark, f"{folder}/sales", sum_sales)
         self.report = VersionedTable(spark, f"{folder}/report")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        orders = stated_orders(rows)
-        amounts = orders.select("product", F.col("amount").alias("value"), F.lit(1).alias("rows"))
-        sales = completed(orders).select(
-            "order_year_month",
-            "product",
-            F.col("amount").alias("stated"),
-            F.col("amount").isNull().cast("int").alias("gaps"),
-        )
+        arrivals = RevenueLedger.entries(stated_orders(rows))
         side_by_side(
             self.spark,
-            lambda: self.amounts.merge(amounts, batch),
-            lambda: self.sales.merge(sales, batch),
-        )
-        self.report.replace(self._current_report(), batch)
-
-    def _current_report(self) -> DataFrame:
-        fills = MedianFills.from_counts(self.amounts.read(), "product")
-        sales = self.sales.read().dropna(subset=["order_year_month"])
-        filled = F.coalesce("median", fills.overall_column(), F.lit(0)) * F.col("gaps")
-        priced = sales.join(fills.by_group.drop("gaps"), "product", "left").withColumn(
-            "amount", F.col("stated") + filled
-        )
-        listings = F.col("listings")
-        return (
-            weigh_by_listings(priced, self.catalogue)
-            .groupBy("order_year_month")
-            .agg(
-                total("revenue").alias("total_revenue"),
-                total(F.col("stated") * listings).alias("stated_revenue"),
-                total(F.col("gaps") * listings).alias("unstated_rows"),
-            )
+            lambda: self.amounts.merge(arrivals.amounts, batch),
+            lambda: self.sales.merge(arrivals.sales, batch),
         )
+        ledger = RevenueLedger(self.amounts.read(), self.sales.read())
+        self.report.replace(ledger.monthly_report(self.catalogue), batch)
 
     def result(self) -> DataFrame:
         return self.report.read()
