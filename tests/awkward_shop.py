@@ -46,8 +46,8 @@ PRODUCTS = [
 NUMBERS = ["10", "10.00", "1e1", " 20 ", "+.5", "7.", "0", "-3", "0.00005", "-0.00015", "1.0001"]
 NUMBERS += ["200", "200.0001", "0.5", "12.345", "1234567.005", "999999999999.9999"]
 NOT_NUMBERS = ["$5", "1,000", "12d", "inf", "1e16", "0x10", "\xa05", "1.2.3", "-", "٣"]
-STATUSES = [*["completed"] * 8, " DONE", "Complete\xa0", "canceled", "Cancelled", "refund", "REFUNDED"]
-STATUSES += ["refunded", "pending", "on hold", "On  Hold", "shipped"]
+STATUSES = [*["completed"] * 8, " DONE", "Complete\xa0", "canceled", "Cancelled", "refund"]
+STATUSES += ["REFUNDED", "refunded", "pending", "on hold", "On  Hold", "shipped"]
 NOT_DATES = ["31/02/2024", "2023-02-29", "1/2/24", "2024-01-05 10:00:00", "0000-01-01", "soon"]
 
 # Days that lie exactly on and just beyond the churn limit from one another.
@@ -102,9 +102,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return pick(ids), pick(NAMES), pick(EMAILS), pick(REGIONS), written_date()
 
     def file_content(dataset: str) -> str:
-        names, fields = (
-            (ORDER_FIELDS, order_fields) if dataset == "orders" else (CUSTOMER_FIELDS, customer_fields)
-        )
+        names = ORDER_FIELDS if dataset == "orders" else CUSTOMER_FIELDS
+        fields = order_fields if dataset == "orders" else customer_fields
         header = chance.sample(names, len(names) - (chance.random() < 0.15))
         header += chance.choice([[], [], ["note"], [header[0]]])
         text = io.StringIO()

@@ -5,16 +5,18 @@ from pyspark.sql import SparkSession
 
 from tillbook.session import build_session
 
+# Tiny inputs end long before the JVM's optimising compiler would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
-        "local[*]",
+        "local[8]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tiny inputs end long before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )

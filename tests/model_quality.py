@@ -50,7 +50,8 @@ def amount_error_ratio(result: pd.DataFrame, data_dir: str) -> float:
     training = orders[(orders.amount > 0) & ~(days_after > 0)]
     tested = result.dropna(subset="stated_amount")
     medians = tested["product"].map(training.groupby("product").amount.median())
-    plain_error = np.log(medians.fillna(training.amount.median()) / tested.stated_amount).abs().mean()
+    plain = medians.fillna(training.amount.median())
+    plain_error = np.log(plain / tested.stated_amount).abs().mean()
     return np.log(tested.predicted_amount / tested.stated_amount).abs().mean() / plain_error
 
 

@@ -73,8 +73,8 @@ def test_orders_without_a_product_form_no_group(spark):
 
 
 def test_dropped_orders_do_not_move_a_median_but_lost_ones_do(spark):
-    rows = [order(None, None, amount="900"), order(amount="30", status="refunded"), order(amount="")]
-    cleaned = clean_orders(frame(spark, "raw_orders", rows))
+    rows = [order(None, None, amount="900"), order(amount="30", status="refunded")]
+    cleaned = clean_orders(frame(spark, "raw_orders", [*rows, order(amount="")]))
     assert tuples(cleaned, "amount") == [(30,), (30,)]
 
 
@@ -179,7 +179,12 @@ def test_a_nameless_customer_counts_as_unmatched(spark):
 
 @pytest.mark.parametrize(
     "first, last, kept",
-    [("2024-02", "2024-03", "23"), ("", "2024-01", "1"), ("2024-03", None, "34"), ("2024-03", "2024-02", "")],
+    [
+        ("2024-02", "2024-03", "23"),
+        ("", "2024-01", "1"),
+        ("2024-03", None, "34"),
+        ("2024-03", "2024-02", ""),
+    ],
 )
 def test_month_ranges_are_inclusive_and_may_be_open(spark, first, last, kept):
     months = frame(spark, "order_year_month string", [(f"2024-0{n}",) for n in "1234"])

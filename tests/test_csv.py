@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.awkward_shop import BYTE_ORDER_MARK
 from tests.support import ARRIVAL, evaluate, frame, tuples
-from tillbook.functions.csv_text import first_record, split_fields, split_records, unquote
+from tillbook.functions.csv_text import (
+    ends_inside_quotes,
+    first_record,
+    split_fields,
+    split_records,
+    unquote,
+)
 from tillbook.jobs.intake import load_customer_files, scan_order_files
 from tillbook.plans.deliveries import check_files, read_records
 from tillbook.sources.csv_files import (
@@ -35,7 +41,7 @@ def split(spark, content: str) -> list[list[str]]:
 
 
 def deliveries(spark, dataset: str, *contents: str):
-    rows = [(n, f"file-{n}.csv", dataset, text, ARRIVAL) for n, text in enumerate(contents, start=1)]
+    rows = [(n, f"file-{n}.csv", dataset, text, ARRIVAL) for n, text in enumerate(contents, 1)]
     return frame(spark, "export_files", rows)
 
 
@@ -150,3 +156,18 @@ def test_source_order_holds_across_the_splits_of_a_large_file(spark, tmp_path):
     rows = read_csv(session, path, source_order=True, multiline=False)
     assert rows.select(F.spark_partition_id()).distinct().count() > 10
     assert tuples(rows.orderBy(SOURCE_ORDER), "n") == [(str(n),) for n in range(5000)]
+
+
+def test_only_an_open_quoted_field_continues_a_line(spark):
+    complete = ["", "a,b", 'Rule 12",b', '"a,""b""",c', '"",""', '"a"b"']
+    continued = ['"', 'a,"b', '"a""', '12","b', '"a","b,c']
+    found = evaluate(spark, ends_inside_quotes(F.col("x")), complete + continued)
+    assert found == [False] * len(complete) + [True] * len(continued)
+
+
+@pytest.mark.parametrize("last_field, is_split", [("a, b", True), ("a\nb", False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, last_field, is_split):
+    content = "n,text\n" + f"1,{'x' * 1000}\n" * 40_000 + f'2,"{last_field}"\n'
+    rows = read_csv(spark, csv_file(tmp_path, content))
+    assert tuples(rows.where("n <> '1'")) == [("2", last_field)]
+    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split

@@ -69,7 +69,8 @@ def test_all_frequent_keys_are_found_and_no_rare_ones(spark, data_dir):
         for value in orders[name].drop_null().to_pylist()
     )
     found = tuples(approximate.frequent_order_keys(spark, data_dir))
-    assert {key for key, rows in counts.items() if rows >= 0.005 * size} <= {row[:2] for row in found}
+    frequent = {key for key, rows in counts.items() if rows >= 0.005 * size}
+    assert frequent <= {row[:2] for row in found}
     for name, value, estimate, total_rows in found:
         assert total_rows == size and counts[name, value] >= 0.004 * size
         assert abs(estimate - counts[name, value]) <= 0.001 * size
@@ -82,11 +83,12 @@ def test_the_audit_sample_covers_every_stratum_and_mirrors_the_orders(spark, dat
     assert Counter(row[:7] for row in sample) <= population
 
     sizes = Counter(row[5:7] for row in population.elements())
-    assert Counter(row[5:7] for row in sample) == {key: math.ceil(n / 50) for key, n in sizes.items()}
+    quotas = {stratum: math.ceil(size / 50) for stratum, size in sizes.items()}
+    assert Counter(row[5:7] for row in sample) == quotas
     assert all(row[7] == sizes[row[5:7]] for row in sample)
 
     for trait in (lambda row: row[1], lambda row: row[2], lambda row: row[4] and row[4].day):
         error = Counter(map(trait, population.elements()))
         for row in sample:
             error[trait(row)] -= row[8]
-        assert all(abs(rows) * len(sample) ** 0.5 <= 2.5 * orders.num_rows for rows in error.values())
+        assert max(map(abs, error.values()), default=0) * len(sample) ** 0.5 <= 2.5 * len(orders)

@@ -4,6 +4,8 @@ import random
 import re
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,7 +35,8 @@ def test_an_email_needs_a_dot_after_its_last_at_sign(spark):
 
 
 def test_only_true_is_a_set_flag(spark):
-    check(spark, text.parse_flag, {"True": True, "true": True, "yes": False, "1": False, None: False})
+    cases = {"True": True, "true": True, "yes": False, "1": False, None: False}
+    check(spark, text.parse_flag, cases)
 
 
 @pytest.mark.parametrize(
@@ -64,10 +67,13 @@ def test_the_status_vocabulary_can_be_replaced(spark):
 
 def test_slashes_put_the_day_first_and_dashes_the_month(spark):
     march = date(2025, 3, 1)
-    cases = dict.fromkeys(["2025-03-01", "01/03/2025", "03-01-2025", "1/3/2025", " 2025-3-1\n"], march)
-    cases |= dict.fromkeys(["31/02/2025", "1/3/25", "2025-03", "2025-03-01 10:00", "0000-01-01", None])
-    check(spark, lambda x: dates.parse_date(x, dates.ORDER_DATE_STYLES), cases | {"2025/03/01": None})
-    check(spark, lambda x: dates.parse_date(x, dates.SIGNUP_DATE_STYLES), cases | {"2025/3/1": march})
+    spellings = ["2025-03-01", "01/03/2025", "03-01-2025", "1/3/2025", " 2025-3-1\n"]
+    no_dates = ["31/02/2025", "1/3/25", "2025-03", "2025-03-01 10:00", "0000-01-01", None]
+    cases = dict.fromkeys(spellings, march) | dict.fromkeys(no_dates)
+    order_date = partial(dates.parse_date, styles=dates.ORDER_DATE_STYLES)
+    signup_date = partial(dates.parse_date, styles=dates.SIGNUP_DATE_STYLES)
+    check(spark, order_date, cases | {"2025/03/01": None})
+    check(spark, signup_date, cases | {"2025/3/1": march})
     check(spark, dates.parse_date, {"2025-03-01": march, "01/03/2025": None})
 
 
@@ -81,7 +87,8 @@ def test_dates_agree_with_strptime(spark):
         return None
 
     parts = ["0", "00", "2", "02", "12", "13", "29", "31", "002", "0001", "1900", "2024", "9999"]
-    texts = [f"{a}{s}{b}{t}{c}" for a in parts for b in parts for c in parts for s, t in ("--", "//", "-/")]
+    separators = ("--", "//", "-/")
+    texts = [f"{a}{s}{b}{t}{c}" for a, b, c in product(parts, repeat=3) for s, t in separators]
     parsed = evaluate(spark, dates.parse_date(F.col("x"), dates.SIGNUP_DATE_STYLES), texts)
     assert parsed == [by_strptime(value) for value in texts]
 
@@ -128,5 +135,5 @@ def test_spellings_of_a_name_have_the_same_words(spark):
     spellings = ["Zoe Dalen", " DALEN, Zoë", 'Zoe "Zo" D\'Alen', "Zoe  Dalen\nc/o Roe"]
     spellings.append("Zoe\N{COMBINING DIAERESIS} Dalen")
     check(spark, names.name_words, dict.fromkeys(spellings, ["zoe", "dalen"]) | {"-": []})
-    endings = {"z.dalen84@a.example": "alen84", "zoe_dalen84+shop@b": "alen84", "zoe@a.example": None}
-    check(spark, names.mailbox_ending, endings)
+    endings = {"z.dalen84@a.example": "alen84", "zoe_dalen84+shop@b": "alen84"}
+    check(spark, names.mailbox_ending, endings | {"zoe@a.example": None})

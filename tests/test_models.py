@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from tests import model_quality as quality
 from tests.awkward_shop import awkward_tables, tables_without_values
-from tests.support import assert_same_table, customer, defined_result, frame, order, tuples, write_shop
+from tests.support import (
+    assert_same_table,
+    customer,
+    defined_result,
+    frame,
+    order,
+    tuples,
+    write_shop,
+)
 from tillbook.models import amounts, customer_outlook, loss_risk
 from tillbook.models.categories import infer_categories
 from tillbook.models.duplicates import probable_duplicates
@@ -25,7 +33,9 @@ from tillbook.plans.enrichment import clean_catalogue
 from tillbook.queries import all_queries, predictions
 from tillbook.queries.shop import Shop
 
-MODELS = {name: query for name, query in all_queries().items() if query.__module__ == predictions.__name__}
+MODELS = {
+    name: query for name, query in all_queries().items() if query.__module__ == predictions.__name__
+}
 SHOPS = ("sample", "awkward", "without_values", "one_order", "empty")
 
 
@@ -37,7 +47,7 @@ def shops(sample_dir, tmp_path_factory) -> dict[str, str]:
         "one_order": {"raw_orders": [order()]},
         "empty": {},
     }
-    folders = {name: write_shop(tmp_path_factory.mktemp(name), **rows) for name, rows in tables.items()}
+    folders = {name: write_shop(tmp_path_factory.mktemp(name), **tables[name]) for name in tables}
     return {"sample": f"{sample_dir}/sf0.01", **folders}
 
 
@@ -50,7 +60,7 @@ def result(spark, large_spark, shops):
         return MODELS[model](session, shops[shop]).toArrow().to_pandas()
 
     with ThreadPoolExecutor(6) as pool:
-        running = {(model, shop): pool.submit(run, model, shop) for shop in shops for model in MODELS}
+        running = {(name, shop): pool.submit(run, name, shop) for shop in shops for name in MODELS}
         yield lambda model, shop="sample": running[model, shop].result()
 
 
@@ -75,7 +85,8 @@ def test_the_forecast_beats_repeating_the_last_month(spark, sample_dir):
 
 
 def test_recommendations_beat_the_best_sellers(result, shops):
-    hits, plain_hits = quality.recommendation_hits(result("product_recommendations"), shops["sample"])
+    rows = result("product_recommendations")
+    hits, plain_hits = quality.recommendation_hits(rows, shops["sample"])
     assert hits > 1.2 * plain_hits
 
 
@@ -96,11 +107,14 @@ def test_lost_orders_get_higher_probabilities(result):
 def test_every_buyer_at_the_cutoff_gets_an_outlook(result, shops, shop):
     orders, days_after = quality.orders_and_days_after_cutoff(shops[shop])
     bought = orders.assign(days=days_after)[orders.status == "completed"]
-    before, after = (bought[when].groupby("customer_id") for when in (bought.days <= 0, bought.days > 0))
+    before = bought[bought.days <= 0].groupby("customer_id")
+    after = bought[bought.days > 0].groupby("customer_id")
 
     churn = result("churn_prediction", shop)
     assert set(zip(churn.customer_id, churn.recency_days, churn.churned)) == {
-        (name, -days, name not in after.groups) for name, days in before.days.max().items() if days >= -90
+        (name, -days, name not in after.groups)
+        for name, days in before.days.max().items()
+        if days >= -90
     }
     assert churn.churn_probability.between(0, 1).all()
 
@@ -163,11 +177,19 @@ def test_categories_and_duplicates_come_with_a_probability(result, shop):
     assert links.probability.between(0.5, 1).all()
 
 
+def predict_churn(orders, _catalogue):
+    return customer_outlook.predict_churn(customer_outlook.buyer_snapshots(orders))
+
+
+def predict_spend(orders, _catalogue):
+    return customer_outlook.predict_spend(customer_outlook.buyer_snapshots(orders))
+
+
 @pytest.mark.parametrize(
     "predict, truth",
     [
-        (lambda o, _: customer_outlook.predict_churn(customer_outlook.buyer_snapshots(o)), ["churned"]),
-        (lambda o, _: customer_outlook.predict_spend(customer_outlook.buyer_snapshots(o)), ["actual_spend"]),
+        (predict_churn, ["churned"]),
+        (predict_spend, ["actual_spend"]),
         (recommend_products, []),
         (amounts.predict_amounts, ["stated_amount"]),
         (loss_risk.predict_order_loss, ["lost"]),
@@ -178,7 +200,8 @@ def test_what_happens_after_the_cutoff_changes_no_prediction(spark, sample_dir,
     shop = Shop(spark, f"{sample_dir}/sf0.001")
     orders = shop.stated_orders
     is_late = F.col("order_date") > cutoff_date(orders)
-    other_future = orders.withColumn("status", F.when(is_late, "refunded").otherwise(F.col("status")))
+    other_status = F.when(is_late, "refunded").otherwise(F.col("status"))
+    other_future = orders.withColumn("status", other_status)
     if predict is not loss_risk.predict_order_loss:
         tripled = (F.col("amount") * F.when(is_late, 3).otherwise(1)).cast("decimal(20,4)")
         other_future = other_future.withColumn("amount", tripled)
@@ -194,7 +217,8 @@ def test_the_price_index_is_the_least_squares_fit(result, shops, shop):
     sold = sold.dropna(subset=["product", "order_year_month"])
     index = result("monthly_price_index", shop).set_index("order_year_month").sort_index()
     assert index.order_rows.to_dict() == sold.order_year_month.value_counts().to_dict()
-    assert index.products.to_dict() == sold.groupby("order_year_month")["product"].nunique().to_dict()
+    products = sold.groupby("order_year_month")["product"].nunique()
+    assert index.products.to_dict() == products.to_dict()
     if len(sold):
         design = pd.get_dummies(sold.order_year_month, dtype=float).assign(log=np.log(sold.amount))
         within = (design - design.groupby(sold["product"]).transform("mean")).to_numpy()
@@ -203,7 +227,8 @@ def test_the_price_index_is_the_least_squares_fit(result, shops, shop):
 
 
 def test_the_price_index_follows_chains_and_is_null_without_one(spark):
-    sales = [("A", 1, 10), ("A", 2, 20), ("B", 2, 7), ("B", 5, 21), ("C", 3, 1), ("C", 4, 9), ("D", 6, 2)]
+    sales = [("A", 1, 10), ("A", 2, 20), ("B", 2, 7), ("B", 5, 21)]
+    sales += [("C", 3, 1), ("C", 4, 9), ("D", 6, 2)]
     rows = [order(product=p, order_date=f"2024-{month}-1", amount=str(x)) for p, month, x in sales]
     index = monthly_price_index(stated_orders(frame(spark, "raw_orders", rows)))
     values = [value for (value,) in tuples(index.orderBy("order_year_month"), "price_index")]
@@ -217,9 +242,9 @@ def test_the_forecast_finds_trend_and_season_and_its_backtest_is_blind(spark):
     rows = [("Toys", month, revenue(month)) for month in range(24240, 24273)]
     rows += [("Toys", month, 1e9) for month in range(24273, 24276)]
     forecast = forecast_revenue(frame(spark, "category string, month int, revenue double", rows))
-    backtest = dict(tuples(forecast.where("role = 'backtest'"), "order_year_month", "forecast_revenue"))
+    backtest = tuples(forecast.where("role = 'backtest'"), "order_year_month", "forecast_revenue")
     expected = {"2022-10": revenue(24273), "2022-11": revenue(24274), "2022-12": revenue(24275)}
-    assert backtest == pytest.approx(expected, rel=0.02)
+    assert dict(backtest) == pytest.approx(expected, rel=0.02)
 
 
 def test_segments_do_not_depend_on_the_layout(spark, sample_dir):
@@ -228,12 +253,14 @@ def test_segments_do_not_depend_on_the_layout(spark, sample_dir):
 
 
 def test_case_and_typos_do_not_change_a_category(spark):
-    listed = [("Oak Lantern", "Lighting"), ("Tin Lantern", "Lighting"), ("Big Lantern", " LIGHTING")]
-    listed += [("Iron Kettle", "Kitchen"), ("Oak Tray", "Kitchen"), ("Tin Tray", "Kitchen")]
+    listed = [("Oak Lantern", "Lighting"), ("Tin Lantern", "Lighting")]
+    listed += [("Big Lantern", " LIGHTING"), ("Iron Kettle", "Kitchen")]
+    listed += [("Oak Tray", "Kitchen"), ("Tin Tray", "Kitchen")]
     catalogue = clean_catalogue(frame(spark, "raw_products", [("P", *row, "1") for row in listed]))
     names = {"New Lantern 3": "Lighting", "NEW LATNERN": "Lighting", "Oak Ketle": "Kitchen"}
     orders = stated_orders(frame(spark, "raw_orders", [order(product=name) for name in names]))
-    assert dict(tuples(infer_categories(orders, catalogue), "product", "predicted_category")) == names
+    predicted = infer_categories(orders, catalogue)
+    assert dict(tuples(predicted, "product", "predicted_category")) == names
 
 
 def test_duplicates_are_found_by_name_but_not_by_a_placeholder(spark, sample_dir):
@@ -261,6 +288,7 @@ def test_accounts_that_share_an_address_are_found_with_the_addresses_hidden(spar
     groups = defined_result("linked_accounts", data_dir).to_pandas()
     pairs = groups[(groups.group_size == 2) & (groups.customer_id != groups.group_id)]
     hidden = Shop(spark, data_dir).raw("raw_customers").withColumn("email", F.lit("hidden"))
-    found = set(tuples(probable_duplicates(standardize_customers(hidden)), "customer_id", "duplicate_of"))
+    links = probable_duplicates(standardize_customers(hidden))
+    found = set(tuples(links, "customer_id", "duplicate_of"))
     assert len(found & set(zip(pairs.customer_id, pairs.group_id))) >= 0.6 * len(pairs)
     assert len(found) <= 0.1 * len(groups)

@@ -31,7 +31,8 @@ def edit_distance(one: str, other: str) -> int:
     for index, letter in enumerate(one, start=1):
         above, row = row, [index]
         for place, other_letter in enumerate(other):
-            row.append(min(above[place] + (letter != other_letter), above[place + 1] + 1, row[-1] + 1))
+            replaced = above[place] + (letter != other_letter)
+            row.append(min(replaced, above[place + 1] + 1, row[-1] + 1))
     return row[-1]
 
 
@@ -74,7 +75,8 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(large_spark, hot_ke
 
 
 def test_latest_per_key_keeps_a_whole_row_and_lets_nulls_lose(spark):
-    rows = [("a", 2, "new", None), ("a", 1, "old", "x"), ("a", None, "none", "y"), (None, None, "z", "z")]
+    rows = [("a", 2, "new", None), ("a", 1, "old", "x"), ("a", None, "none", "y")]
+    rows.append((None, None, "z", "z"))
     table = frame(spark, "key string, version int, name string, note string", rows)
     table = table.withColumnRenamed("name", "odd.`name")
     latest = latest_per_key(table, ["key"], ["version"], rows=F.count("*"))
@@ -144,7 +146,8 @@ def test_components_follow_a_long_chain_and_a_large_star(spark, chance):
 
 
 def test_members_are_connected_through_their_keys(spark):
-    memberships = [("a", "1"), ("b", "1"), ("b", "2"), ("c", "2"), ("d", "3"), ("d", "3"), ("e", "a")]
+    memberships = [("a", "1"), ("b", "1"), ("b", "2"), ("c", "2")]
+    memberships += [("d", "3"), ("d", "3"), ("e", "a")]
     components = shared_key_components(frame(spark, "member string, key string", memberships))
     assert groups_of(components) == {frozenset("abc")}
 
@@ -168,7 +171,8 @@ def test_the_edit_distance_join_misses_no_pair(spark, chance, limit):
 
 def test_one_slip_covers_typos_and_swapped_neighbours(spark):
     texts = ["marten", "martin", "marteen", "maren", "matren", "morton"]
-    pairs = one_slip_apart(frame(spark, "key string, text string", zip(texts, texts)), "key", "text")
+    table = frame(spark, "key string, text string", zip(texts, texts))
+    pairs = one_slip_apart(table, "key", "text")
     assert {other for key, other in tuples(pairs) if key == "marten"} == set(texts[1:5])
 
 

@@ -8,13 +8,15 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_shop import awkward_tables
-from tests.support import defined_result, tuples, write_shop
+from tests.support import add_file, assert_same_table, defined_result, order, tuples, write_shop
 from tillbook.cli import main
 from tillbook.jobs import publishing, refresh
-from tillbook.jobs.report_files import REPORTS
+from tillbook.jobs.report_files import REPORTS, read_reports, write_report
 from tillbook.plans.dashboard import View
 from tillbook.queries.published import report_json_export
-from tillbook.sources.csv_files import EmptyFileError, MissingColumnsError
+from tillbook.queries.shop import presented
+from tillbook.sources.csv_files import EmptyFileError, MissingColumnsError, write_csv
+from tillbook.sources.tables import read_table
 
 CLEAN_TABLES = ("customers_clean", "orders_clean")
 
@@ -46,9 +48,10 @@ def write_export(folder: Path) -> str:
 
 
 def stored(processed: Path, name: str) -> list[dict]:
-    """A written table as the standard library reads it."""
+    """A written table as the standard library reads it. A report must be one plain file."""
+    path = processed / f"{name}.csv"
     rows = []
-    for part in sorted((processed / f"{name}.csv").glob("part-*")):
+    for part in [path] if name in REPORTS else sorted(path.glob("part-*")):
         with part.open(encoding="utf-8", newline="") as lines:
             rows += csv.DictReader(lines)
     return rows
@@ -69,11 +72,10 @@ def processed(spark, tmp_path_factory) -> Path:
 
 
 def test_clean_tables_keep_extra_columns_and_break_ties_by_place_in_the_file(processed):
-    customers = {row["customer_id"]: list(row.values()) for row in stored(processed, "customers_clean")}
-    assert customers == {
-        "C1": ['Vale, "Ada"\nc/o É\\', "C1", "a@shop.example", "North", "2023-01-05", "gold", "true"],
-        "C2": ["Bo Marsh", "C2", "bo", "Unknown", "", "", "false"],
-    }
+    assert sorted(list(row.values()) for row in stored(processed, "customers_clean")) == [
+        ["Bo Marsh", "C2", "bo", "Unknown", "", "", "false"],
+        ['Vale, "Ada"\nc/o É\\', "C1", "a@shop.example", "North", "2023-01-05", "gold", "true"],
+    ]
     assert sorted(list(row.values()) for row in stored(processed, "orders_clean")) == [
         ["O1", "C1", "Lamp", "10.0050", "2024-01-15", "completed", "1", "2024-01"],
         ["O2", "C1", "Lamp", "20.0025", "2024-06-20", "completed", "2", "2024-06"],
@@ -93,7 +95,7 @@ def test_reports_are_written_in_their_own_order(processed):
 
 def test_a_run_after_a_stop_leaves_what_an_undisturbed_run_does(spark, processed, tmp_path, caplog):
     damaged = shutil.copytree(processed, tmp_path / "processed")
-    shutil.rmtree(damaged / "top_customers.csv")
+    (damaged / "top_customers.csv").unlink()
     # Made-up remains of a write that was cut off.
     (damaged / "orders_clean.csv" / "_temporary").mkdir()
     (damaged / "orders_clean.csv" / "part-99.csv").write_text('order_id,cus\nO9,"C')
@@ -110,6 +112,42 @@ def test_a_run_after_a_stop_leaves_what_an_undisturbed_run_does(spark, processed
     assert "1 orders match no product" in caplog.messages
 
 
+def test_a_report_that_fails_leaves_the_earlier_one_in_place(spark, processed, tmp_path):
+    folder = shutil.copytree(processed, tmp_path / "processed")
+    broken = spark.range(1, numPartitions=1).selectExpr(
+        "'2024-01' AS order_year_month", "int(raise_error('a made-up failure')) AS total_revenue"
+    )
+    with pytest.raises(Exception, match="a made-up failure"):
+        write_report(broken, str(folder), "monthly_revenue")
+    assert all_outputs(folder) == all_outputs(processed)
+    assert not list(folder.glob("_staging*"))
+
+
+@pytest.mark.parametrize("tables", [awkward_tables(), {}], ids=["awkward", "empty"])
+def test_passing_through_files_changes_no_count_or_report(any_spark, tmp_path, tables):
+    data_dir, raw_dir = write_shop(tmp_path, 2, **tables), str(tmp_path / "raw")
+    for name in EXPORT:
+        write_csv(read_table(any_spark, data_dir, f"raw_{name}"), f"{raw_dir}/{name}.csv")
+
+    quality, audit = refresh.run_refresh(any_spark, raw_dir, str(tmp_path / "processed"))
+
+    assert_same_table(quality.toArrow(), defined_result("quality_report", data_dir))
+    assert [audit.asDict()] == defined_result("unmatched_audit", data_dir).to_pylist()
+    for name, report in read_reports(any_spark, str(tmp_path / "processed")).items():
+        assert_same_table(presented(report).toArrow(), defined_result(name, data_dir))
+
+
+def test_control_totals_are_measured_on_the_files(spark, processed):
+    assert sorted(tuples(presented(refresh.control_totals(spark, str(processed))))) == [
+        ("category_performance", 2, 2, 1230.0075),
+        ("customers_clean", 2, 2, None),
+        ("monthly_revenue", 3, 3, 1230.0075),
+        ("orders_clean", 4, 4, 1260.0075),
+        ("regional_analysis", 2, 2, 1230.0075),
+        ("top_customers", 2, 2, 1230.0075),
+    ]
+
+
 def test_the_steps_take_their_options_from_the_command_line(spark, tmp_path):
     folders = ["--raw-dir", write_export(tmp_path / "raw"), "--processed-dir", str(tmp_path)]
     assert main(["clean", *folders, "--keep-customer-order"]) == 0
@@ -132,7 +170,8 @@ def test_bad_text_in_stored_orders_becomes_null(spark, processed, tmp_path):
 
 @pytest.mark.parametrize("table", EXPORT)
 @pytest.mark.parametrize(
-    "content, error", [(None, FileNotFoundError), ("", EmptyFileError), ("a\n", MissingColumnsError)]
+    "content, error",
+    [(None, FileNotFoundError), ("", EmptyFileError), ("a\n", MissingColumnsError)],
 )
 def test_a_bad_input_stops_the_refresh_before_it_writes(spark, tmp_path, table, content, error):
     for name, text in {**EXPORT, table: content}.items():
@@ -144,10 +183,11 @@ def test_a_bad_input_stops_the_refresh_before_it_writes(spark, tmp_path, table,
 
 
 def test_each_report_is_exported_as_json_lines(processed, tmp_path):
-    assert main(["export-json", "--processed-dir", str(processed), "--json-dir", str(tmp_path)]) == 0
-    assert {folder.name for folder in tmp_path.iterdir()} == {f"{name}.jsonl" for name in REPORTS}
-    (part,) = (tmp_path / "regional_analysis.jsonl").glob("part-*")
-    assert [list(json.loads(line).values()) for line in part.read_text().splitlines()] == [
+    folders = ["--processed-dir", str(processed), "--json-dir", str(tmp_path)]
+    assert main(["export-json", *folders]) == 0
+    assert {file.name for file in tmp_path.glob("[!.]*")} == {f"{name}.jsonl" for name in REPORTS}
+    lines = (tmp_path / "regional_analysis.jsonl").read_text().splitlines()
+    assert [list(json.loads(line).values()) for line in lines] == [
         ["North", 1, 2, 30.0075, 30.0075],
         ["Unknown", 1, 2, 1200, 1200],
     ]
@@ -168,7 +208,8 @@ def test_json_records_give_back_the_report_rows(spark, tmp_path):
 
 
 def test_nothing_is_published_if_a_report_is_absent(spark, processed, tmp_path, caplog):
-    partial = shutil.copytree(processed, tmp_path / "partial", ignore=shutil.ignore_patterns("regional*"))
+    partial = shutil.copytree(processed, tmp_path / "partial")
+    (partial / "regional_analysis.csv").unlink()
     target = tmp_path / "json"
     assert main(["export-json", "--processed-dir", str(partial), "--json-dir", str(target)]) == 1
     assert "regional_analysis.csv" in caplog.text and not target.exists()
@@ -194,3 +235,17 @@ def test_queries_can_be_listed_and_run(spark, sample_dir, capsys):
     assert "Completed revenue per month." in capsys.readouterr().out
     assert main(["query", "date_format_audit", "--data-dir", f"{sample_dir}/sf0.001"]) == 0
     assert "D/M/Y" in capsys.readouterr().out
+
+
+def test_a_query_with_a_state_folder_goes_on_from_its_last_run(spark, tmp_path):
+    data_dir = write_shop(tmp_path, raw_orders=[order("O1")])
+    folders = ["--data-dir", data_dir, "--state-dir", str(tmp_path / "state")]
+    assert main(["query", "stream_order_intake", *folders]) == 0
+
+    add_file(tmp_path, "raw_orders", [order("O2")])
+    (tmp_path / "raw_orders.parquet" / "part-0.parquet").unlink()
+    assert main(["query", "stream_order_intake", *folders, "--output", f"{tmp_path}/out"]) == 0
+    assert sorted(tuples(spark.read.parquet(f"{tmp_path}/out"), "order_id")) == [("O1",), ("O2",)]
+
+    with pytest.raises(SystemExit):
+        main(["query", "monthly_revenue", *folders])

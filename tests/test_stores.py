@@ -3,6 +3,7 @@
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from tests.awkward_shop import awkward_tables
 from tests.support import frame, order, tuples
 from tillbook.jobs import merges
 from tillbook.jobs.order_store import MonthlyOrderStore
+from tillbook.operators.parallel import side_by_side
 from tillbook.plans import changes
 from tillbook.plans.cleaning import clean_customers, standardize_customers, stated_orders
-from tillbook.sources.scratch import materialize, shared_folder
+from tillbook.sources.scratch import materialize, scratch_scope, shared_folder
 from tillbook.sources.stored import AppendTable, MergeTable, VersionedTable
 
 
@@ -38,6 +40,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    outer = materialize(spark.range(3), "outer")
+    with scratch_scope(spark):
+        (inner,) = side_by_side(spark, lambda: materialize(outer, "inner"))
+        files = [Path(urlparse(file).path) for file in inner.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outer.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -121,7 +133,8 @@ def test_a_restatement_drops_removed_months(spark, table):
     schema = "order_year_month string, total_revenue int"
     table.replace(frame(spark, schema, [("2024-01", 0), ("2024-02", 5), ("2024-03", 7)]))
     restated = [("2024-02", 5), ("2024-03", 4), ("2024-04", 0)]
-    assert sorted(tuples(merges.restate_monthly_revenue(table, frame(spark, schema, restated)))) == [
+    moves = merges.restate_monthly_revenue(table, frame(spark, schema, restated))
+    assert sorted(tuples(moves)) == [
         ("2024-01", 0, 0, 0, "removed"),
         ("2024-02", 5, 5, 0, "same"),
         ("2024-03", 7, 4, -3, "changed"),

@@ -1,4 +1,4 @@
-"""Each stream, fed in several batches and interrupted, must end where its definition in SQL does."""
+"""Each stream, fed in batches and interrupted, must end where its definition in SQL does."""
 
 import random
 from concurrent.futures import ThreadPoolExecutor
@@ -145,10 +145,22 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     feed = Feed(spark, tmp_path, "stream_distinct_orders")
     job = feed.job()
     query = job.start(*feed.streams(), every="0 seconds")
+    first = [order("O1"), order(None)]
+    second = [order("O1", amount="1e1"), order(None), order("O2")]
     try:
-        for rows in ([order("O1"), order(None)], [order("O1", amount="1e1"), order(None), order("O2")]):
+        for rows in (first, second):
             add_file(tmp_path, "raw_orders", rows)
             query.processAllAvailable()
     finally:
         query.stop()
-    assert tuples(job.result().orderBy("order_id"), "order_id") == [(None,), (None,), ("O1",), ("O2",)]
+    passed = tuples(job.result().orderBy("order_id"), "order_id")
+    assert passed == [(None,), (None,), ("O1",), ("O2",)]
+
+
+def test_a_stream_leaves_no_scratch_tables_behind(spark, tmp_path):
+    def scratch_files() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    before = scratch_files()
+    Feed(spark, tmp_path, "stream_monthly_revenue").deliver(order(), order(amount=None))
+    assert scratch_files() == before

@@ -79,7 +79,8 @@ def _export_json(spark: SparkSession, options: argparse.Namespace) -> None:
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Filter, search, sort and format the stored reports."""
     descending = options.direction and options.direction == "desc"
-    view = View(options.first_month, options.last_month, options.search, options.sort_by, descending)
+    months = options.first_month, options.last_month
+    view = View(*months, options.search, options.sort_by, descending)
     _deliver(publishing.dashboard_extract(spark, options.processed_dir, view), options)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import fold
 
-# Lower-case Latin, Greek and Cyrillic letters that are a plain letter with accents, and that letter.
+# Accented lower-case Latin, Greek and Cyrillic letters, each with its plain letter.
 _PLAIN_LETTERS = {
     letter: unicodedata.normalize("NFD", letter)[0]
     for letter in map(chr, range(0xC0, 0x500))

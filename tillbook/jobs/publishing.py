@@ -9,6 +9,7 @@ from tillbook.jobs.report_files import REPORTS, Layout, read_reports
 from tillbook.operators.parallel import side_by_side
 from tillbook.operators.reshape import union_labelled
 from tillbook.plans.dashboard import View, panels
+from tillbook.sources.filesystem import single_file
 
 
 def json_records(report: DataFrame, layout: Layout) -> DataFrame:
@@ -32,7 +33,8 @@ def export_json(spark: SparkSession, processed_dir: str, json_dir: str) -> DataF
     }
 
     def write(name: str) -> None:
-        exports[name].select("record").write.mode("overwrite").text(f"{json_dir}/{name}.jsonl")
+        with single_file(spark, json_dir, f"{name}.jsonl") as path:
+            exports[name].select("record").write.text(path)
 
     side_by_side(spark, *[partial(write, name) for name in exports])
     return union_labelled(exports, "report")

@@ -14,6 +14,7 @@ from tillbook.operators.ordering import as_report
 from tillbook.operators.parallel import side_by_side
 from tillbook.operators.reshape import union_labelled
 from tillbook.sources.csv_files import SOURCE_ORDER, read_csv, write_csv
+from tillbook.sources.filesystem import single_file
 
 
 @dataclass(frozen=True)
@@ -57,8 +58,9 @@ def csv_path(folder: str, table: str) -> str:
 
 
 def write_report(report: DataFrame, processed_dir: str, name: str) -> None:
-    """Store a report in its own order, without its positions."""
-    write_csv(report.select(*REPORTS[name].columns), csv_path(processed_dir, name))
+    """Store a report as one plain file that any tool can open: in order, without positions."""
+    with single_file(report.sparkSession, processed_dir, f"{name}.csv") as path:
+        write_csv(report.select(*REPORTS[name].columns), path)
 
 
 def read_report(spark: SparkSession, processed_dir: str, name: str) -> DataFrame:

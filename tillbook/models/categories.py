@@ -82,11 +82,12 @@ def _most_likely(words: DataFrame, counts: DataFrame) -> DataFrame:
     """
     names, is_size = F.col("names"), F.col("word") == _ANY_NAME
     all_names = counts.where(is_size).agg(F.sum(names)).scalar()
-    evidence = counts.withColumn("overall", F.sum(names).over(Window.partitionBy("word"))).select(
+    overall_share = F.sum(names).over(Window.partitionBy("word")) / all_names
+    evidence = counts.select(
         "word",
         "category",
         F.when(is_size, names).alias("size"),
-        F.when(~is_size, F.log1p(names / F.col("overall") * all_names / _PRIOR_NAMES)).alias("gain"),
+        F.when(~is_size, F.log1p(names / overall_share / _PRIOR_NAMES)).alias("gain"),
     )
     one_name = Window.partitionBy("product")
     size = F.max("size")

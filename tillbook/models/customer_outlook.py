@@ -22,7 +22,7 @@ _TRAINING_LAGS = (HORIZON_DAYS, 4 * HORIZON_DAYS)
 
 
 def buyer_snapshots(stated: DataFrame) -> DataFrame:
-    """Each buyer's history and next 91 days, as of ``lag`` days before the cutoff, in one shuffle."""
+    """Each buyer's history and next 91 days, as of ``lag`` days before the cutoff."""
     age = F.col("age")
     is_past, is_next = age >= 0, age.between(-HORIZON_DAYS, -1)
     was_bought = is_completed() & is_past
@@ -83,9 +83,10 @@ def predict_spend(snapshots: DataFrame) -> DataFrame:
     chance = fit_probability(training, _features(), spends)
     size = fit_mean(training.where(spends), _features(), log_size(F.col("next_spend")))
     largest_seen = training.agg(log_size(F.max("next_spend"))).scalar()
+    plausible_size = F.least(F.greatest(size, F.lit(0)), largest_seen)
     return snapshots.where(F.col("lag") == 0).select(
         "customer_id",
         "past_spend",
         F.col("next_spend").alias("actual_spend"),
-        F.expm1(chance * F.least(F.greatest(size, F.lit(0)), largest_seen)).alias("predicted_spend"),
+        F.expm1(chance * plausible_size).alias("predicted_spend"),
     )

@@ -19,6 +19,7 @@ from tillbook.models.linear import sigmoid
 from tillbook.operators.components import shared_key_components
 from tillbook.operators.joins import lookup
 from tillbook.operators.latest import latest_per_key
+from tillbook.operators.parallel import side_by_side
 from tillbook.operators.reshape import records
 from tillbook.operators.similarity import one_slip_apart
 from tillbook.plans.cleaning import identified
@@ -52,7 +53,19 @@ def probable_duplicates(versions: DataFrame, min_probability: float = 0.5) -> Da
         .withColumn("name_key", F.unhex(F.md5(F.array_join("words", ""))))
     )
     profiles = materialize(profiles, "profiles")
-    named = profiles.where(F.size("words") > 0)
+    addresses = profiles.where("is_valid_email").select("customer_id", "email")
+    likely, groups = side_by_side(
+        versions.sparkSession,
+        lambda: _likely_links(profiles.where(F.size("words") > 0), min_probability),
+        lambda: shared_key_components(addresses),
+    )
+    tie_breaks = ["duplicate_of", "name", "duplicate_name", "name_match", "also_agrees"]
+    unlinked = _not_yet_linked(likely, groups)
+    return latest_per_key(unlinked, ["customer_id"], ["probability", *tie_breaks])
+
+
+def _likely_links(named: DataFrame, min_probability: float) -> DataFrame:
+    """Each account with every earlier one that a name and a clue make likely enough, stored."""
     names = named.groupBy("name_key").agg(
         F.min("words").alias("words"), F.count_distinct("customer_id").alias("accounts")
     )
@@ -71,22 +84,20 @@ def probable_duplicates(versions: DataFrame, min_probability: float = 0.5) -> Da
         .transform(lookup, _clue_weights(clues, accounts), ["also_agrees", "clue"])
     )
     log_odds = math.log(_DUPLICATE_SHARE / accounts) + F.col("name_weight") + F.col("clue_weight")
-    likely = links.select(
+    name_match = F.when(F.col("name_key") == F.col("other"), "same").otherwise("similar")
+    weighed = links.select(
         "customer_id",
         F.col("first.customer_id").alias("duplicate_of"),
         "name",
         F.col("first.name").alias("duplicate_name"),
-        F.when(F.col("name_key") == F.col("other"), "same").otherwise("similar").alias("name_match"),
+        name_match.alias("name_match"),
         "also_agrees",
         F.round(sigmoid(log_odds), 6).alias("probability"),
-    ).where(F.col("probability") >= min_probability)
-    unlinked = _not_yet_linked(materialize(likely, "likely-links"), profiles)
-    return latest_per_key(unlinked, ["customer_id"], ["probability", *likely.columns[1:-1]])
+    )
+    return materialize(weighed.where(F.col("probability") >= min_probability), "likely-links")
 
 
-def _not_yet_linked(links: DataFrame, profiles: DataFrame) -> DataFrame:
-    addresses = profiles.where("is_valid_email").select("customer_id", "email")
-    groups = shared_key_components(addresses)
+def _not_yet_linked(links: DataFrame, groups: DataFrame) -> DataFrame:
     return (
         lookup(links, groups.toDF("customer_id", "own_group"), ["customer_id"])
         .transform(lookup, groups.toDF("duplicate_of", "other_group"), ["duplicate_of"])

@@ -26,9 +26,10 @@ def forecast_revenue(months: DataFrame, horizon: int = 3) -> DataFrame:
     month, origin = F.col("month"), F.col("origin")
     last = F.col("last_month")
     origins = [{"role": "backtest", "origin": last - horizon}, {"role": "future", "origin": last}]
-    series = months.withColumn("last_month", F.max(month).over(Window.partitionBy("category")))
-    series = materialize(
-        series.select("category", month, F.col("revenue").cast("double"), records(origins)), "series"
+    series = (
+        months.withColumn("last_month", F.max(month).over(Window.partitionBy("category")))
+        .select("category", month, F.col("revenue").cast("double"), records(origins))
+        .transform(materialize, "series")
     )
     history = series.where(month <= origin).withColumn("season", month % 12)
     seasons = _seasonal_indexes(history)

@@ -61,7 +61,7 @@ def predict_order_loss(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def _features(base_rate: float, in_records: bool) -> list[Column]:
-    """An order that is itself ``in_records`` is taken out of them, so it cannot give itself away."""
+    """An order that is ``in_records`` is taken out of them, so it cannot give itself away."""
     own_loss, own_order = (F.col("lost").cast("int"), 1) if in_records else (0, 0)
 
     def rate(key: str, broader: Column) -> Column:

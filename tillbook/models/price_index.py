@@ -2,9 +2,9 @@
 
 The logarithm of an amount is a product effect plus a month effect, fitted by least squares. Given
 the month effects, a product's effect is just its mean residual, so the products can be eliminated.
-What remains is one linear equation per month, solved by conjugate gradients. A step is one pass over
-a table with a row per product, and returns one number per month: neither the products nor a matrix
-of months are ever gathered.
+What remains is one linear equation per month, solved by conjugate gradients. A step is one pass
+over a table with a row per product, and returns one number per month: neither the products nor a
+matrix of months are ever gathered.
 """
 
 from collections.abc import Callable

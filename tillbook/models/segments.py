@@ -42,7 +42,9 @@ def _standardized(rows: DataFrame, values: list[Column]) -> list[Column]:
 
     The moments are rounded, since their last digits depend on the order of summation.
     """
-    moments = [F.array(F.round(F.avg(value), 8), F.round(F.stddev_pop(value), 8)) for value in values]
+    moments = [
+        F.array(F.round(F.avg(value), 8), F.round(F.stddev_pop(value), 8)) for value in values
+    ]
     return [
         (value - mean) / deviation if deviation else F.lit(0.0)
         for value, (mean, deviation) in zip(values, rows.agg(*moments).first())

@@ -36,7 +36,7 @@ def linked_account_spend(
     groups: DataFrame, orders: DataFrame, customers: DataFrame, days: int = CHURN_DAYS
 ) -> DataFrame:
     """Spend and churn per group. A member is falsely churned if another one is still buying."""
-    members = churn_flags_with_spend(orders, identified(customers), days).join(groups, "customer_id")
+    members = churn_flags_with_spend(orders, customers, days).join(groups, "customer_id")
     all_churned = F.bool_and("churned")
     return members.groupBy("group_id", "group_size").agg(
         F.max_by("customer_id", F.struct("signup_date", "row_order")).alias("main_customer_id"),

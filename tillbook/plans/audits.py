@@ -72,14 +72,22 @@ def amount_outliers(stated: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFram
     """The orders whose stated amount is over ``factor`` times above or below the product median."""
     counts = materialize(value_counts(stated, "amount", ["product"]), "value-counts")
     amount, median = F.col("amount"), F.col("median")
-    medians = materialize(group_medians(counts, "product").where(median > 0).drop("gaps"), "medians")
-    direction = F.when(amount > median * factor, "high").when(amount * factor < median, "low")
+    bounds = (
+        group_medians(counts, "product")
+        .where(median > 0)
+        .select("product", median, (median * factor).alias("high"), (median / factor).alias("low"))
+    )
+    direction = F.when(amount > F.col("high"), "high").when(amount < F.col("low"), "low")
     orders = stated.select("order_id", "customer_id", "product", "status", "amount")
     return (
-        lookup(orders, medians, ["product"], "inner")
+        lookup(orders, materialize(bounds, "bounds"), ["product"], "inner")
         .where(direction.isNotNull())
-        .withColumns({"ratio": ratio(amount, median), "direction": direction})
-        .withColumnRenamed("median", "product_median")
+        .select(
+            *orders.columns,
+            median.alias("product_median"),
+            ratio(amount, median).alias("ratio"),
+            direction.alias("direction"),
+        )
     )
 
 

@@ -144,7 +144,11 @@ def rolling_region_activity(
             "leaves": is_counted & is_inactive(day, F.lead(day).over(in_order), days),
         }
     )
-    purchase = {"report_date": day, "sold": F.col("revenue"), "change": F.col("arrives").cast("int")}
+    purchase = {
+        "report_date": day,
+        "sold": F.col("revenue"),
+        "change": F.col("arrives").cast("int"),
+    }
     expiry = {
         "report_date": F.date_add(day, days + 1),
         "sold": None,

@@ -1,4 +1,4 @@
-"""From raw exports to clean customers and orders. Columns that a rule does not name pass through."""
+"""From raw exports to clean customers and orders. Columns that no rule names pass through."""
 
 from collections.abc import Sequence
 

@@ -134,12 +134,13 @@ def rfm_scores(buyers: DataFrame) -> DataFrame:
         "frequency_score": F.col("order_rows"),
         "spend_score": F.col("spend"),
     }
-    scores = side_by_side(buyers.sparkSession, *[partial(_score, buyers, m) for m in merits.values()])
+    searches = [partial(_score, buyers, merit) for merit in merits.values()]
+    scores = side_by_side(buyers.sparkSession, *searches)
     return buyers.withColumns(dict(zip(merits, scores, strict=True)))
 
 
 def _score(buyers: DataFrame, merit: Column) -> Column:
-    """At least r buyers are worse exactly if the r-th worst is, so four values replace a ranking."""
+    """At least r buyers are worse exactly if the r-th worst is, so four values replace a sort."""
     counts = buyers.select(merit.alias("value"), F.lit(1).alias("rows"))
     thresholds = values_at_ranks(
         counts, lambda n: [-(-level * n // RFM_LEVELS) for level in range(1, RFM_LEVELS)]
@@ -147,7 +148,9 @@ def _score(buyers: DataFrame, merit: Column) -> Column:
     return sum(((merit > threshold).cast("int") for threshold in thresholds), F.lit(1))
 
 
-def purchase_intervals(orders: DataFrame, customers: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
+def purchase_intervals(
+    orders: DataFrame, customers: DataFrame, days: int = CHURN_DAYS
+) -> DataFrame:
     """Each buyer's purchase days, the gaps between them and the wait after signing up.
 
     Orders are reduced to distinct days first, so the calendar bounds a customer's window.

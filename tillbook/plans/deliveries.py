@@ -22,7 +22,7 @@ def fingerprint() -> Column:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Add the ``header`` names (null for an empty file), and the ``required`` and ``absent`` ones."""
+    """Add the ``header`` names (null for an empty file), the ``required`` and the ``absent``."""
     required = F.coalesce(
         *[
             F.when(F.col("dataset") == dataset, F.lit(sorted(names)))

@@ -35,7 +35,7 @@ def product_performance(stated: DataFrame, fills: MedianFills, catalogue: DataFr
             F.col("product").alias("product_name"),
             or_unknown(F.col("category")).alias("category"),
             "list_price",
-            *[F.coalesce(name, F.lit(0)).alias(name) for name in ("order_rows", "buyers", "revenue")],
+            *[F.zeroifnull(name).alias(name) for name in ("order_rows", "buyers", "revenue")],
             "last_sold",
             ratio(F.col("mean_stated"), F.col("list_price")).alias("price_ratio"),
         )

@@ -57,9 +57,10 @@ class CountedCleaning:
         for name in _profiled(self.traced.columns):
             counts["nulls_after", name] = F.count_if(is_kept & column(name).isNull())
 
-        labels = zip(*[(self.dataset, *key) for key in counts], strict=True)
-        fields = [*(constant(label, "array<string>") for label in labels), F.array(*counts.values())]
-        return F.arrays_zip(*fields).cast(f"array<struct<{REPORT_SCHEMA}>>").alias("lines")
+        keys = [(self.dataset, metric, name) for metric, name in counts]
+        labels = [constant(texts, "array<string>") for texts in zip(*keys, strict=True)]
+        lines = F.arrays_zip(*labels, F.array(*counts.values()))
+        return lines.cast(f"array<struct<{REPORT_SCHEMA}>>").alias("lines")
 
 
 def counted_customers(

@@ -95,8 +95,8 @@ def best_known_customers(versions: DataFrame) -> DataFrame:
         "email": F.col("is_valid_email"),
         "region": F.col("region") != UNKNOWN,
     }
-    age = ("signup_date", "row_order")
-    best = [F.max_by(name, F.struct(usable, *age)).alias(name) for name, usable in is_usable.items()]
+    recency = ("signup_date", "row_order")
+    best = [F.max_by(name, F.struct(is_usable[name], *recency)).alias(name) for name in is_usable]
     merged = (
         joinable_customers(identified(versions))
         .groupBy("customer_id")
@@ -104,7 +104,7 @@ def best_known_customers(versions: DataFrame) -> DataFrame:
             *best,
             F.min("signup_date").alias("first_signup_date"),
             F.count("*").alias("versions"),
-            F.max_by(F.struct(*is_usable), F.struct(*age)).alias("latest"),
+            F.max_by(F.struct(*is_usable), F.struct(*recency)).alias("latest"),
         )
     )
     differing = [F.when(~F.col(name).eqNullSafe(F.col("latest")[name]), name) for name in is_usable]

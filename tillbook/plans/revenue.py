@@ -7,7 +7,7 @@ from tillbook.functions.dates import month_label, month_number, or_undated
 from tillbook.functions.money import ratio, total
 from tillbook.functions.statuses import CANCELLED, COMPLETED, PENDING, REFUNDED, is_lost
 from tillbook.operators.imputation import MedianFills
-from tillbook.operators.reshape import constant_rows, fill_series, records, union_all
+from tillbook.operators.reshape import constant_rows, fill_series, union_all
 from tillbook.plans.cleaning import completed, dated, is_unrecoverable, standardize_orders
 from tillbook.plans.enrichment import weigh_by_category, weigh_by_listings, with_customer_fields
 from tillbook.sources.scratch import materialize
@@ -101,12 +101,12 @@ def revenue_bridge(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
         after.alias("before"),
         F.col("orders_after").alias("orders_before"),
     )
-    sides = [F.sum(name).alias(name) for name in ("before", "orders_before", "after", "orders_after")]
+    sides = ("before", "orders_before", "after", "orders_after")
     at_old_prices = before * F.col("orders_after") / F.col("orders_before")
     return (
         union_all([cells, carried_over])
         .groupBy("product", month)
-        .agg(*sides)
+        .agg(*[F.sum(name).alias(name) for name in sides])
         .groupBy(month_label(month).alias("order_year_month"))
         .agg(
             total(before).alias("previous_revenue"),
@@ -190,15 +190,13 @@ def revenue_reconciliation(raw: DataFrame, fills: MedianFills, catalogue: DataFr
         "undated": (is_kept & ~is_dated, enriched_rows, revenue),
         "monthly": (is_kept & is_dated, enriched_rows, revenue),
     }
-    totals = weigh_by_listings(groups, catalogue).agg(
-        *[
-            F.struct(total(count, where).alias("rows"), total(money, where).alias("sum")).alias(name)
-            for name, (where, count, money) in stages.items()
-        ]
-    )
-    return totals.select(
-        records(
-            {"stage": name, "order_rows": F.col(name)["rows"], "amount": F.col(name)["sum"]}
-            for name in stages
+    lines = [
+        F.struct(
+            F.lit(stage).alias("stage"),
+            total(count, where).alias("order_rows"),
+            total(money, where).alias("amount"),
         )
-    )
+        for stage, (where, count, money) in stages.items()
+    ]
+    totals = weigh_by_listings(groups, catalogue).agg(F.array(*lines).alias("lines"))
+    return totals.select(F.inline("lines"))

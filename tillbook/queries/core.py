@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans import churn, quality, reports
 from tillbook.plans.cleaning import CLEAN_CUSTOMER_COLUMNS, CLEAN_ORDER_COLUMNS
-from tillbook.plans.enrichment import enrich_orders, with_customers
+from tillbook.plans.enrichment import enrich_orders, with_customers, with_products
 from tillbook.queries.shop import Shop, presented
 
 
@@ -33,6 +33,12 @@ def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def orders_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean order with each matching catalogue row, for work that needs no customer."""
+    shop = Shop(spark, data_dir)
+    return presented(with_products(shop.orders.drop("received_at"), shop.catalogue))
+
+
 def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean order with its customer and each matching catalogue row."""
     shop = Shop(spark, data_dir)

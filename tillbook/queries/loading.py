@@ -73,7 +73,7 @@ def revenue_restatement(spark: SparkSession, data_dir: str, state_dir: str = "")
         RevenueLedger.entries(shop.stated_orders).summed,
         lambda: changes.ledger_corrections(shop.raw("raw_orders"), shop.raw("order_updates")),
     )
-    published = job_table(spark, state_dir, "monthly-revenue")
+    published = job_table(spark, state_dir, "published-revenue")
     _, restated = side_by_side(
         spark,
         lambda: published.start_with(ledger.monthly_report(shop.catalogue)),

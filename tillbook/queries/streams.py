@@ -53,7 +53,8 @@ def stream_enriched_revenue(spark: SparkSession, data_dir: str, state_dir: str =
     """Stated revenue per week, region and category."""
     shop = Shop(spark, data_dir)
     customers = materialize(shop.customers_with("region"), "customers")
-    job = WeeklyRevenue(spark, job_folder(spark, state_dir, "weekly-revenue"), customers, shop.catalogue)
+    folder = job_folder(spark, state_dir, "weekly-revenue")
+    job = WeeklyRevenue(spark, folder, customers, shop.catalogue)
     return presented(job.catch_up(stream_table(spark, data_dir, "raw_orders")))
 
 

@@ -1,5 +1,7 @@
 """Path operations on whichever file system Spark reads: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,7 +11,9 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -28,6 +32,13 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def move_to(self, target: str) -> None:
+        """Rename this file in one step, taking the place of a file that has the name already."""
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        files = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        files.rename(self._path, self._hadoop.Path(target), options)
+
 
 class TemporaryFolder(Location):
     """A new folder with a random name, removed at the latest when the application ends."""
@@ -41,3 +52,19 @@ class TemporaryFolder(Location):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+@contextmanager
+def single_file(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """Yield a path to write one partition to; its part file then becomes ``<folder>/<name>``.
+
+    A reader sees the earlier file until the new one is complete.
+    """
+    staging = TemporaryFolder(spark, folder, "_staging")
+    output = f"{staging.path}/output"
+    try:
+        yield output
+        (part,) = [file for file in Location(spark, output).children() if file.startswith("part-")]
+        Location(spark, f"{output}/{part}").move_to(f"{folder}/{name}")
+    finally:
+        staging.remove()

@@ -2,7 +2,7 @@
 
 Spark records the input of a batch in the checkpoint before it runs, and runs it again under the
 same number after a stop. The stored tables ignore a number that they already have. Together that
-neither loses nor doubles a row. No job sets a watermark, since no row may be dropped for being late.
+neither loses nor doubles a row. No job sets a watermark, since late rows must not be dropped.
 """
 
 from abc import ABC, abstractmethod

@@ -120,7 +120,7 @@ class RefundMatch(StreamJob):
 
     stateful = True
 
-    def __init__(self, spark: SparkSession, folder: str, days: int = 30, salts: int = 4):
+    def __init__(self, spark: SparkSession, folder: str, days: int = 30, salts: int = 8):
         super().__init__(spark, folder)
         self.days = days
         self.salts = salts
