@@ -1,4 +1,4 @@
-"""The cleaning and reporting rules on a few rows each, with results worked out by hand."""
+"""The cleaning and reporting rules on a few made-up rows each, with results worked out by hand."""
 
 from datetime import date
 from decimal import Decimal

@@ -1,4 +1,4 @@
-"""Reading and formatting single fields."""
+"""Reading and formatting single fields. All names and addresses are made up."""
 
 import random
 import re

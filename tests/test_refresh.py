@@ -193,8 +193,9 @@ def test_each_report_is_exported_as_json_lines(processed, tmp_path):
     ]
 
 
-def test_json_records_give_back_the_report_rows(spark, tmp_path):
-    data_dir = write_shop(tmp_path, **awkward_tables())
+@pytest.mark.parametrize("tables", [awkward_tables(), {}], ids=["awkward", "empty"])
+def test_json_records_give_back_the_report_rows(spark, tmp_path, tables):
+    data_dir = write_shop(tmp_path, **tables)
     exported = report_json_export(spark, data_dir).collect()
     for name, layout in REPORTS.items():
         expected = {row.pop("position"): row for row in defined_result(name, data_dir).to_pylist()}

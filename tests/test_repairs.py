@@ -1,4 +1,4 @@
-"""Proposed repairs and explanations of revenue, on cases worked out by hand."""
+"""Proposed repairs and explanations of revenue, on made-up cases worked out by hand."""
 
 from datetime import date, datetime
 

@@ -82,8 +82,12 @@ def upsert_orders(stored: DataFrame, changes: DataFrame) -> DataFrame:
     twice or out of order. No text is cleaned.
     """
     latest = latest_changes(changes)
+    incoming_no = F.col("incoming_no")
+    incoming = latest.select("order_id", F.col("change_no").alias("incoming_no"))
+    marked = lookup(stored, incoming, ["order_id"])
+    kept = marked.where(incoming_no.isNull() | (F.col("change_no") >= incoming_no))
     known = (
-        lookup(stored, latest.select("order_id"), ["order_id"], "left_semi")
+        marked.where(incoming_no.isNotNull())
         .groupBy("order_id")
         .agg(F.max("change_no").alias("stored_no"), F.lit("updated").alias("action"))
     )
@@ -91,15 +95,8 @@ def upsert_orders(stored: DataFrame, changes: DataFrame) -> DataFrame:
         latest.join(known, "order_id", "left")
         .where(F.col("stored_no").isNull() | (F.col("stored_no") < F.col("change_no")))
         .fillna({"action": "inserted"})
-        .drop("stored_no")
-    )
-    incoming = latest.select("order_id", F.col("change_no").alias("incoming_no"))
-    kept = (
-        lookup(stored, incoming, ["order_id"])
-        .where(F.col("incoming_no").isNull() | (F.col("change_no") >= F.col("incoming_no")))
-        .drop("incoming_no")
     )
-    return kept.unionByName(applied)
+    return kept.drop("incoming_no").unionByName(applied.drop("stored_no"))
 
 
 def status_transitions(raw_orders: DataFrame, changes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.parallel import side_by_side
 from tillbook.plans import estimates
 from tillbook.queries.shop import Shop, job_table, presented
 
@@ -31,4 +32,7 @@ def frequent_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 2% audit sample of clean orders that covers every month and status."""
-    return presented(estimates.audit_sample(Shop(spark, data_dir).orders))
+    shop = Shop(spark, data_dir)
+    stated = shop.stated_orders
+    sample, fills = side_by_side(spark, lambda: estimates.audit_sample(stated), lambda: shop.fills)
+    return presented(fills.apply(sample, "amount"))

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs share their cleaning stages, so generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A plan is described again after every stage, which is slow in the default detail.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -27,6 +27,7 @@ SCHEMAS = {
 
 # By default a stream skips files whose time stamp is a week behind the newest one.
 _FOREVER = "36500d"
+_BATCH_BYTES_PER_CORE = 2**29
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -35,11 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 2**33
+    spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of its files, about ``batch_bytes`` of them per batch.
 
-    Files that are added to the table's folder later are picked up as they land.
+    By default a batch is large enough to keep every core busy. Files that are added to the table's
+    folder later are picked up as they land.
     """
     name = f"{table}.parquet"
     location = Location(spark, f"{data_dir}/{name}")
@@ -47,5 +49,6 @@ def stream_table(
         raise FileNotFoundError(f"No such table: {data_dir}/{name}")
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     path = f"{data_dir}/{name}" if location.is_folder() else f"{data_dir}/{{{name}}}"
+    batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     return reader.option("maxFileAge", _FOREVER).parquet(path)
