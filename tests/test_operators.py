@@ -134,12 +134,13 @@ def test_medians_are_exact_for_dense_huge_and_tied_values(any_spark, chance):
     assert found == [everything[index] for index in (0, 3, 699, -4, -1)]
 
 
-def test_components_follow_a_long_chain_and_a_large_star(spark, chance):
-    chain = chance.sample(range(300), 300)
+@pytest.mark.parametrize("length", [300, 5000])
+def test_components_follow_a_long_chain_and_a_large_star(any_spark, chance, length):
+    chain = chance.sample(range(-length, 0), length)
     links = [*zip(chain, chain[1:]), *((1000, n) for n in range(1001, 3000))]
     links += [(5000, 5001), (5001, 5000), (5001, 5002), (5002, 5000), (6000, 6000)]
-    assert groups_of(connected_components(frame(spark, "a int, b int", links))) == {
-        frozenset(range(300)),
+    assert groups_of(connected_components(frame(any_spark, "a int, b int", links))) == {
+        frozenset(chain),
         frozenset(range(1000, 3000)),
         frozenset(range(5000, 5003)),
     }

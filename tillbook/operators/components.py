@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize
 
+# For this many edges, starting the jobs of further passes would cost far more than the work.
+_LAST_EDGES = 500
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns of non-null nodes.
@@ -15,17 +18,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass every node moves to whichever of its neighbours and itself has the lowest hash. The
     graph shrinks by a constant factor, so the passes grow only with the logarithm of the longest
-    chain. A hub is handled by an aggregation and a skew-safe lookup, never by listing its
-    neighbours. Each pass is stored, so a lost executor repeats at most one of them.
+    chain. Each hash function serves two passes: a hub takes the lowest hash around it in the first,
+    and so draws in all its neighbours in the second. It is handled by an aggregation and a
+    skew-safe lookup, never by listing them. Each pass is stored, so a lost executor repeats at most
+    one of them.
     """
     edges = _store_edges(links.toDF("a", "b"))
     passes = []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
+    while edges.count() > _LAST_EDGES:
+        leaders = materialize(_leaders(edges, seed=len(passes) // 2), "leaders")
         passes.append(leaders)
         edges = _store_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
 
-    labels = passes.pop() if passes else edges.toDF("node", "leader")
+    labels = materialize(_label_last_edges(edges), "labels")
     while passes:
         labels = materialize(_follow(passes.pop(), "leader", labels), "labels")
     return labels.withColumnRenamed("leader", "component")
@@ -34,18 +39,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 def shared_key_components(memberships: DataFrame) -> DataFrame:
     """The components of members that shared keys connect, from columns of member and key.
 
-    Members are linked to the first member of each of their keys, not to one another, so a key with
-    n members makes n links.
+    Members are linked to one member of each of their keys, not to one another, so a key with n
+    members makes n links. That member is the one which the first pass prefers anyway.
     """
     memberships = memberships.toDF("member", "key")
-    shared = (
+    priority = _priority("member", seed=0)
+    hubs = (
         memberships.groupBy("key")
-        .agg(F.min("member").alias("first"), F.max("member").alias("last"))
+        .agg(F.min(priority).alias("first"), F.max(priority).alias("last"))
         .where(F.col("first") != F.col("last"))
-        .drop("last")
+        .select("key", F.col("first.node").alias("hub"))
     )
-    links = lookup(memberships, materialize(shared, "shared-keys"), ["key"], "inner")
-    return connected_components(links.select("member", "first"))
+    links = lookup(memberships, materialize(hubs, "hubs"), ["key"], "inner")
+    return connected_components(links.select("member", "hub"))
+
+
+def _priority(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
 
 def _store_edges(edges: DataFrame) -> DataFrame:
@@ -54,17 +64,28 @@ def _store_edges(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-
     return (
-        edges.withColumn("lower", F.least(priority("a"), priority("b")))
+        edges.withColumn("lower", F.least(_priority("a", seed), _priority("b", seed)))
         .select(F.explode(F.array("a", "b")).alias("node"), "lower")
         .groupBy("node")
         .agg(F.min("lower")["node"].alias("leader"))
     )
 
 
+def _label_last_edges(edges: DataFrame) -> DataFrame:
+    """Each ``node`` and its final ``leader``: every edge in turn unites the groups of its ends."""
+
+    def unite(groups: Column, ends: Column) -> Column:
+        touched = F.filter(groups, lambda group: F.arrays_overlap(group, ends))
+        others = F.filter(groups, lambda group: ~F.arrays_overlap(group, ends))
+        return F.array_append(others, F.array_union(ends, F.flatten(touched)))
+
+    listed = edges.agg(F.collect_list(F.array("a", "b")).alias("edges"))
+    no_groups = F.array().cast(listed.schema["edges"].dataType.simpleString())
+    groups = listed.select(F.explode(F.aggregate("edges", no_groups, unite)).alias("group"))
+    return groups.select(F.explode("group").alias("node"), F.array_min("group").alias("leader"))
+
+
 def _follow(rows: DataFrame, node: str, leaders: DataFrame) -> DataFrame:
     """Replace the column ``node`` by its leader, where it has one."""
     moved = lookup(rows, leaders.toDF(node, "_leader"), [node])

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # A broadcast that spares a fact table its shuffle pays off at a larger size than most.
 _LOOKUP_ALLOWANCE = 4
+# Building a broadcast takes many times the table's stored size in memory.
+_HEAP_SHARE = 0.01
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -17,8 +19,11 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """True if a lookup table is small enough to go to every executor: 40 MB by default."""
-    return _estimated_bytes(table) <= _LOOKUP_ALLOWANCE * _broadcast_threshold(table.sparkSession)
+    """True if a lookup table may go to every executor: up to 40 MB by default, given the memory."""
+    spark = table.sparkSession
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    limit = min(_LOOKUP_ALLOWANCE * _broadcast_threshold(spark), _HEAP_SHARE * heap)
+    return _estimated_bytes(table) <= limit
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
