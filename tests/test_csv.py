@@ -167,7 +167,7 @@ def test_only_an_open_quoted_field_continues_a_line(spark):
 
 @pytest.mark.parametrize("last_field, is_split", [("a, b", True), ("a\nb", False)])
 def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, last_field, is_split):
-    content = "n,text\n" + f"1,{'x' * 1000}\n" * 40_000 + f'2,"{last_field}"\n'
+    content = "n,text\n" + f"1,{'x' * 1000}\n" * 20_000 + f'2,"{last_field}"\n'
     rows = read_csv(spark, csv_file(tmp_path, content))
     assert tuples(rows.where("n <> '1'")) == [("2", last_field)]
     assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split

@@ -156,6 +156,37 @@ def test_the_steps_take_their_options_from_the_command_line(spark, tmp_path):
     assert [row["churned"] for row in stored(tmp_path, "top_customers")] == ["false"]
 
 
+def test_a_rules_file_replaces_date_styles_and_spellings(spark, tmp_path):
+    rules = tmp_path / "rules.toml"
+    rules.write_text('order_date_styles = ["M/D/Y"]\n[status_spellings]\ncompleted = ["done"]')
+    folders = ["--raw-dir", write_export(tmp_path / "raw"), "--processed-dir", str(tmp_path)]
+    assert main(["clean", *folders, "--rules", str(rules)]) == 0
+    assert [(row["order_date"], row["status"]) for row in stored(tmp_path, "orders_clean")] == [
+        ("", "completed"),
+        ("", "completed"),
+        ("2024-01-02", "pending"),
+        ("", "refunded"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "rule, complaint",
+    [
+        ('order_date_styles = ["Y-M/D"]', "is no date style"),
+        ('signup_date_styles = "Y-M-D"', "is no date style"),
+        ('status_spellings.shipped = ["sent"]', "is none of the statuses"),
+        ('status_spellings.completed = ["Paid"]', "lower-case"),
+        ("date_styles = []", "date_styles"),
+    ],
+)
+def test_a_faulty_rule_is_refused_before_anything_runs(tmp_path, capsys, rule, complaint):
+    (tmp_path / "rules.toml").write_text(rule)
+    folders = ["--raw-dir", str(tmp_path), "--processed-dir", str(tmp_path)]
+    with pytest.raises(SystemExit):
+        main(["clean", *folders, "--rules", str(tmp_path / "rules.toml")])
+    assert complaint in capsys.readouterr().err
+
+
 def test_bad_text_in_stored_orders_becomes_null(spark, processed, tmp_path):
     shutil.copytree(processed / "customers_clean.csv", tmp_path / "customers_clean.csv")
     # Edited by hand on purpose.

@@ -4,6 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,7 @@ from tillbook.functions.dates import CHURN_DAYS
 from tillbook.jobs import publishing, refresh
 from tillbook.plans.dashboard import SORT_COLUMNS, View
 from tillbook.plans.reports import TOP_CUSTOMERS
+from tillbook.plans.rules import STANDARD_RULES, CleaningRules
 from tillbook.queries import all_queries
 from tillbook.session import build_session
 from tillbook.sources.csv_files import CsvError
@@ -40,35 +43,29 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean the customer and order exports and log their quality."""
-    refresh.run_cleaning(
-        spark,
-        options.raw_dir,
-        options.processed_dir,
-        keep_customer_order=options.keep_customer_order,
-    )
+    refresh.run_cleaning(spark, options.raw_dir, options.processed_dir, _refresh_options(options))
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the four reports from the clean tables."""
-    refresh.run_analysis(
-        spark,
-        options.raw_dir,
-        options.processed_dir,
-        top=options.top,
-        churn_days=options.churn_days,
-    )
+    refresh.run_analysis(spark, options.raw_dir, options.processed_dir, _refresh_options(options))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean, then analyse."""
-    refresh.run_refresh(
-        spark,
-        options.raw_dir,
-        options.processed_dir,
-        keep_customer_order=options.keep_customer_order,
-        top=options.top,
-        churn_days=options.churn_days,
-    )
+    refresh.run_refresh(spark, options.raw_dir, options.processed_dir, _refresh_options(options))
+
+
+def _refresh_options(options: argparse.Namespace) -> refresh.RefreshOptions:
+    names = [field.name for field in fields(refresh.RefreshOptions) if field.name in options]
+    return refresh.RefreshOptions(**{name: getattr(options, name) for name in names})
+
+
+def _rules_file(path: str) -> CleaningRules:
+    try:
+        return CleaningRules.from_toml(Path(path).read_text("utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path}: {error}") from error
 
 
 def _export_json(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,6 +115,12 @@ def _parser() -> argparse.ArgumentParser:
     analyze = command("analyze", _analyze, "raw", "processed")
     both = command("refresh", _refresh, "raw", "processed")
     for subparser in (clean, both):
+        subparser.add_argument(
+            "--rules",
+            type=_rules_file,
+            default=STANDARD_RULES,
+            help="a TOML file with the shop's own date styles and status spellings",
+        )
         subparser.add_argument(
             "--keep-customer-order", action="store_true", help="write customers in export order"
         )

@@ -23,8 +23,8 @@ SPELLINGS = {
 
 
 def known_status(text: Column, spellings: Mapping[str, Sequence[str]] = SPELLINGS) -> Column:
-    """The status that the text spells, or null if it is no known spelling."""
-    meanings = {word: status for status, words in spellings.items() for word in words}
+    """The status that the text names or spells, or null if it is no known spelling."""
+    meanings = {word: status for status, words in spellings.items() for word in (status, *words)}
     looked_up = F.try_element_at(constant(meanings, "map<string,string>"), fold(text))
     # Most rows already spell their status the standard way and need no folding.
     return F.when(text.isin(*spellings), text).otherwise(looked_up)

@@ -8,6 +8,7 @@ never shuffled row by row.
 """
 
 import logging
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -20,6 +21,7 @@ from tillbook.operators.parallel import side_by_side
 from tillbook.operators.reshape import constant_rows, union_all
 from tillbook.plans import quality, reports
 from tillbook.plans.enrichment import clean_catalogue
+from tillbook.plans.rules import STANDARD_RULES, CleaningRules
 from tillbook.sources.csv_files import SOURCE_ORDER, read_csv, write_csv
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
@@ -27,32 +29,38 @@ from tillbook.sources.tables import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELD
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class RefreshOptions:
+    """How to clean and report. Keeping the customers in export order costs a sort."""
+
+    rules: CleaningRules = STANDARD_RULES
+    keep_customer_order: bool = False
+    top: int = reports.TOP_CUSTOMERS
+    churn_days: int = CHURN_DAYS
+
+
+DEFAULTS = RefreshOptions()
+
+
 def run_refresh(
-    spark: SparkSession,
-    raw_dir: str,
-    processed_dir: str,
-    *,
-    keep_customer_order: bool = False,
-    top: int = reports.TOP_CUSTOMERS,
-    churn_days: int = CHURN_DAYS,
+    spark: SparkSession, raw_dir: str, processed_dir: str, options: RefreshOptions = DEFAULTS
 ) -> tuple[DataFrame, Row]:
     """Clean, then analyse; return the quality report and the match audit.
 
     The catalogue is checked first, so that a bad input leaves all earlier outputs as they were.
     """
     _read_catalogue(spark, raw_dir)
-    report = run_cleaning(spark, raw_dir, processed_dir, keep_customer_order=keep_customer_order)
-    return report, run_analysis(spark, raw_dir, processed_dir, top=top, churn_days=churn_days)
+    report = run_cleaning(spark, raw_dir, processed_dir, options)
+    return report, run_analysis(spark, raw_dir, processed_dir, options)
 
 
 def run_cleaning(
-    spark: SparkSession, raw_dir: str, processed_dir: str, *, keep_customer_order: bool = False
+    spark: SparkSession, raw_dir: str, processed_dir: str, options: RefreshOptions = DEFAULTS
 ) -> DataFrame:
     """Write ``customers_clean`` and ``orders_clean``, and return the quality report.
 
     Both inputs are checked before anything is written. Ties between versions of a customer go by a
-    ``row_order`` column if the export has one, else by place in the files. ``keep_customer_order``
-    writes the customers in that order, at the price of a sort.
+    ``row_order`` column if the export has one, else by place in the files.
     """
     customers, orders = side_by_side(
         spark,
@@ -61,8 +69,8 @@ def run_cleaning(
     )
     customer_lines, order_lines = side_by_side(
         spark,
-        lambda: _write_clean(_counted_customers(customers, keep_customer_order), processed_dir),
-        lambda: _write_clean(quality.counted_orders(orders), processed_dir),
+        lambda: _write_clean(_counted_customers(customers, options), processed_dir),
+        lambda: _write_clean(quality.counted_orders(orders, options.rules), processed_dir),
     )
     lines = customer_lines + order_lines
     for dataset, metric, column_name, value in lines:
@@ -72,12 +80,14 @@ def run_cleaning(
     return constant_rows(spark, [line.asDict() for line in lines], quality.REPORT_SCHEMA)
 
 
-def _counted_customers(raw: DataFrame, keep_order: bool) -> quality.CountedCleaning:
+def _counted_customers(raw: DataFrame, options: RefreshOptions) -> quality.CountedCleaning:
     order = [SOURCE_ORDER]
     if "row_order" in raw.columns:
         raw = raw.withColumn("row_order", F.col("row_order").try_cast("bigint"))
         order.insert(0, "row_order")
-    return quality.counted_customers(raw, order, keep_order=keep_order)
+    return quality.counted_customers(
+        raw, order, options.rules, keep_order=options.keep_customer_order
+    )
 
 
 def _write_clean(cleaning: quality.CountedCleaning, processed_dir: str) -> list[Row]:
@@ -88,12 +98,7 @@ def _write_clean(cleaning: quality.CountedCleaning, processed_dir: str) -> list[
 
 
 def run_analysis(
-    spark: SparkSession,
-    raw_dir: str,
-    processed_dir: str,
-    *,
-    top: int = reports.TOP_CUSTOMERS,
-    churn_days: int = CHURN_DAYS,
+    spark: SparkSession, raw_dir: str, processed_dir: str, options: RefreshOptions = DEFAULTS
 ) -> Row:
     """Write the four reports from the stored clean tables, and return the match audit."""
     tables = side_by_side(
@@ -102,7 +107,7 @@ def run_analysis(
         lambda: read_csv(spark, csv_path(processed_dir, "customers_clean"), CUSTOMER_FIELDS),
         lambda: _read_catalogue(spark, raw_dir),
     )
-    audit = store_reports(*tables, processed_dir, top=top, churn_days=churn_days)
+    audit = store_reports(*tables, processed_dir, options)
     log.info("%d orders match no named customer", audit.unmatched_customers)
     log.info("%d orders match no product", audit.unmatched_products)
     return audit
@@ -125,9 +130,7 @@ def store_reports(
     customers: DataFrame,
     catalogue: DataFrame,
     processed_dir: str,
-    *,
-    top: int = reports.TOP_CUSTOMERS,
-    churn_days: int = CHURN_DAYS,
+    options: RefreshOptions = DEFAULTS,
 ) -> Row:
     """Write the four reports with one pass over the orders, and return the match audit."""
     orders = orders.select(*ORDER_FIELDS, "order_year_month")
@@ -138,9 +141,10 @@ def store_reports(
         write_report(reports.regional_analysis(regions), processed_dir, "regional_analysis")
         return reports.unmatched_audit(regions).first()
 
+    top = reports.top_customers(summary, customers, options.top, options.churn_days)
     others = {
         "monthly_revenue": reports.monthly_revenue(sales),
-        "top_customers": reports.top_customers(summary, customers, top, churn_days),
+        "top_customers": top,
         "category_performance": reports.category_performance(sales),
     }
     writes = [partial(write_report, rows, processed_dir, name) for name, rows in others.items()]

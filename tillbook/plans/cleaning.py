@@ -6,18 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import column
-from tillbook.functions.dates import (
-    ORDER_DATE_STYLES,
-    SIGNUP_DATE_STYLES,
-    parse_stripped_date,
-    year_month,
-)
+from tillbook.functions.dates import parse_stripped_date, year_month
 from tillbook.functions.money import parse_number
 from tillbook.functions.statuses import is_completed, normalize_status
 from tillbook.functions.text import is_missing, is_valid_email, null_if_missing, or_unknown, strip
 from tillbook.operators.imputation import MedianFills
 from tillbook.operators.latest import latest_per_key
 from tillbook.operators.reshape import computed_once
+from tillbook.plans.rules import STANDARD_RULES, CleaningRules
 from tillbook.sources.tables import CUSTOMER_FIELDS, ORDER_FIELDS
 
 CLEAN_CUSTOMER_COLUMNS = (*CUSTOMER_FIELDS, "is_valid_email", "row_order")
@@ -36,16 +32,14 @@ def strip_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: strip(column(name)) for name in names})
 
 
-def standardize_customers(
-    raw: DataFrame, date_styles: Sequence[str] = SIGNUP_DATE_STYLES
-) -> DataFrame:
+def standardize_customers(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Clean the fields of every customer version. Bad emails and dates drop no row."""
     stripped = strip_columns(markers_to_null(raw), ["name", "email", "region", "signup_date"])
     return stripped.withColumns(
         {
             "email": F.lower("email"),
             "region": or_unknown(F.col("region")),
-            "signup_date": parse_stripped_date(F.col("signup_date"), date_styles),
+            "signup_date": parse_stripped_date(F.col("signup_date"), rules.signup_date_styles),
             "is_valid_email": is_valid_email(F.col("email")),
         }
     )
@@ -61,9 +55,13 @@ def latest_customers(
     return latest_per_key(rows, ["customer_id"], ["signup_date", *source_order], **measures)
 
 
-def clean_customers(raw: DataFrame, source_order: Sequence[str] = ("row_order",)) -> DataFrame:
+def clean_customers(
+    raw: DataFrame,
+    source_order: Sequence[str] = ("row_order",),
+    rules: CleaningRules = STANDARD_RULES,
+) -> DataFrame:
     """One standardised row per customer ID."""
-    return latest_customers(standardize_customers(raw), source_order)
+    return latest_customers(standardize_customers(raw, rules), source_order)
 
 
 def is_unrecoverable() -> Column:
@@ -71,12 +69,12 @@ def is_unrecoverable() -> Column:
     return is_missing(F.col("order_id")) & is_missing(F.col("customer_id"))
 
 
-def standardize_orders(raw: DataFrame, date_styles: Sequence[str] = ORDER_DATE_STYLES) -> DataFrame:
+def standardize_orders(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Clean the fields of every order, row by row. ``amount`` is the stated number or null."""
     parsed = {
         "amount": parse_number(F.col("amount")),
-        "order_date": parse_stripped_date(F.col("order_date"), date_styles),
-        "status": normalize_status(F.col("status")),
+        "order_date": parse_stripped_date(F.col("order_date"), rules.order_date_styles),
+        "status": normalize_status(F.col("status"), rules.status_spellings),
     }
     free_text = [name for name, kind in raw.dtypes if kind == "string" and name not in parsed]
     return (
@@ -86,9 +84,9 @@ def standardize_orders(raw: DataFrame, date_styles: Sequence[str] = ORDER_DATE_S
     )
 
 
-def stated_orders(raw: DataFrame) -> DataFrame:
+def stated_orders(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The recoverable orders, standardised but with no amount filled. Works on streams too."""
-    return standardize_orders(raw.where(~is_unrecoverable()))
+    return standardize_orders(raw.where(~is_unrecoverable()), rules)
 
 
 def amount_fills(stated: DataFrame) -> MedianFills:
@@ -96,9 +94,9 @@ def amount_fills(stated: DataFrame) -> MedianFills:
     return MedianFills.learn(stated, "product", "amount")
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The recoverable orders, repeats included, with missing amounts filled by exact medians."""
-    stated = stated_orders(raw)
+    stated = stated_orders(raw, rules)
     return amount_fills(stated).apply(stated, "amount")
 
 

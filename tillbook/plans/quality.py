@@ -15,6 +15,7 @@ from tillbook.functions.columns import column, constant
 from tillbook.functions.money import total
 from tillbook.functions.text import is_missing
 from tillbook.plans import cleaning
+from tillbook.plans.rules import STANDARD_RULES, CleaningRules
 from tillbook.sources.csv_files import SOURCE_ORDER
 
 REPORT_SCHEMA = "dataset string, metric string, column_name string, value bigint"
@@ -64,7 +65,11 @@ class CountedCleaning:
 
 
 def counted_customers(
-    raw: DataFrame, source_order: Sequence[str] = ("row_order",), *, keep_order: bool = False
+    raw: DataFrame,
+    source_order: Sequence[str] = ("row_order",),
+    rules: CleaningRules = STANDARD_RULES,
+    *,
+    keep_order: bool = False,
 ) -> CountedCleaning:
     """Clean customers, sorted into ``source_order`` if that is to be kept.
 
@@ -72,7 +77,7 @@ def counted_customers(
     """
     null_counts = [F.sum(F.col("_raw_nulls")[i]) for i in range(len(_profiled(raw.columns)))]
     traced = cleaning.latest_customers(
-        cleaning.standardize_customers(_with_raw_nulls(raw)),
+        cleaning.standardize_customers(_with_raw_nulls(raw), rules),
         source_order,
         _raw_rows=F.count("*"),
         _raw_nulls=F.array(*null_counts),
@@ -84,11 +89,12 @@ def counted_customers(
     return CountedCleaning("customers", "duplicates_removed", raw.columns, traced)
 
 
-def counted_orders(raw: DataFrame) -> CountedCleaning:
+def counted_orders(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> CountedCleaning:
     """Clean orders. Unparsable dates include missing ones, but not those of dropped orders."""
-    fills = cleaning.amount_fills(cleaning.stated_orders(raw))
+    fills = cleaning.amount_fills(cleaning.stated_orders(raw, rules))
+    standardized = cleaning.standardize_orders(_with_raw_nulls(raw), rules)
     is_kept = F.col("order_id").isNotNull() | F.col("customer_id").isNotNull()
-    traced = fills.apply(cleaning.standardize_orders(_with_raw_nulls(raw)), "amount").withColumns(
+    traced = fills.apply(standardized, "amount").withColumns(
         {
             "_raw_rows": F.lit(1),
             "_unparsable_dates": (is_kept & F.col("order_date").isNull()).cast("int"),

@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 SOURCE_ORDER = "_source_order"
 
-_LARGE_FILE_BYTES = 32 * 2**20
+_LARGE_FILE_BYTES = 8 * 2**20
 
 _DIALECT = {
     "header": True,
