@@ -128,6 +128,8 @@ def test_fields_are_text_and_markers_are_null(spark, tmp_path, content):
 def test_each_unusable_input_has_its_own_error_that_names_the_path(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.csv"):
         read_csv(spark, str(tmp_path / "absent.csv"))
+    with pytest.raises(EmptyFileError, match=tmp_path.name):
+        read_csv(spark, str(tmp_path))
     for content in ("", "\n\n"):
         with pytest.raises(EmptyFileError, match="table.csv"):
             read_csv(spark, csv_file(tmp_path, content))

@@ -164,3 +164,15 @@ def test_a_stream_leaves_no_scratch_tables_behind(spark, tmp_path):
     before = scratch_files()
     Feed(spark, tmp_path, "stream_monthly_revenue").deliver(order(), order(amount=None))
     assert scratch_files() == before
+
+
+@pytest.mark.parametrize("configured", [None, "3"])
+def test_state_is_divided_by_the_cores_unless_the_session_decides(spark, tmp_path, configured):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(setting)
+    if configured:
+        session.conf.set(setting, configured)
+    Feed(session, tmp_path, "stream_quality_monitor").deliver(order())
+    stores = list((tmp_path / "job" / "checkpoint" / "state" / "0").glob("[0-9]*"))
+    assert len(stores) == int(configured or spark.sparkContext.defaultParallelism)
+    assert session.conf.get(setting, None) == configured

@@ -28,7 +28,7 @@ def churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance per region that a buyer is back within so many days, to judge the churn limit."""
+    """The chance per region that a buyer is back within so many days, to check the churn limit."""
     shop = Shop(spark, data_dir)
     return presented(churn.return_curve(shop.stated_orders, shop.customers_with("region")))
 

@@ -63,13 +63,16 @@ def read_csv(
     is_folder = location.is_folder()
     if is_folder and Location(spark, f"{path}/_temporary").exists():
         raise UnfinishedOutputError(f"{path} was not written to its end; run its job again")
+    size = location.size()
+    if size == 0:
+        raise EmptyFileError(f"{path} is empty")
     if multiline is None:
-        multiline = not _has_oversized_file(spark, path) or _has_multiline_record(spark, path)
+        multiline = not _has_oversized_file(spark, path, size) or _has_multiline_record(spark, path)
 
     # Without enforceSchema, a file whose header differs from the others fails the read.
     rows = spark.read.csv(path, multiLine=multiline, enforceSchema=not is_folder, **_DIALECT)
     if not rows.columns:
-        raise EmptyFileError(f"{path} is empty")
+        raise EmptyFileError(f"{path} has only blank lines")
     absent = [name for name in required if name not in rows.columns]
     if absent:
         raise MissingColumnsError(f"{path} lacks the columns: {', '.join(absent)}")
@@ -82,9 +85,8 @@ def read_csv(
     return rows.select(*fields)
 
 
-def _has_oversized_file(spark: SparkSession, path: str) -> bool:
-    """True if some file is large, and more than twice one core's share of all files."""
-    size = Location(spark, path).size()
+def _has_oversized_file(spark: SparkSession, path: str, size: int) -> bool:
+    """True if some file is large, and more than twice one core's share of the table's size."""
     limit = max(_LARGE_FILE_BYTES, 2 * size // spark.sparkContext.defaultParallelism)
     if size <= limit:
         return False

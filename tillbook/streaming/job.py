@@ -24,6 +24,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_FEWEST_CLUSTER_PARTITIONS = 200
 
 
 class StreamJob(ABC):
@@ -86,9 +87,10 @@ class StreamJob(ABC):
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, while a query copies them."""
-    applied = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
     for key in applied:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -96,6 +98,13 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. The number is fixed for good, so a cluster that may yet grow gets a minimum."""
+    context = spark.sparkContext
+    minimum = 1 if context.master.startswith("local") else _FEWEST_CLUSTER_PARTITIONS
+    return max(context.defaultParallelism, minimum)
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each different row once, in the batch that first brings it. Needs the update output mode.
 
