@@ -60,15 +60,18 @@ def test_lookup_matches_nulls_and_keeps_every_pair(any_spark, chance, how):
     assert Counter(tuples(joined)) == Counter(expected[how])
 
 
+@pytest.mark.parametrize("is_counted", [False, True])
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(large_spark, hot_key):
+def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(large_spark, hot_key, is_counted):
     session = large_spark.newSession()
     for setting in ("autoBroadcastJoinThreshold", "adaptive.coalescePartitions.enabled"):
         session.conf.set(f"spark.sql.{setting}", large_spark.conf.get(f"spark.sql.{setting}"))
     session.conf.set("spark.sql.shuffle.partitions", "16")
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key")
     facts = session.range(90_000, numPartitions=32).select(key)
-    joined = lookup(facts, session.range(90_000).toDF("key").withColumn("value", F.lit(1)), ["key"])
+    table = session.range(90_000).toDF("key").withColumn("value", F.lit(1))
+    counts = facts.withColumn("rows", F.lit(1)) if is_counted else None
+    joined = lookup(facts, table, ["key"], key_counts=counts)
     sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 90_000
     assert max(sizes) < 2 * 90_000 / 16

@@ -21,11 +21,13 @@ class MedianFills:
     overall median, which is that of the column after the first fill, not that of the stated values.
 
     ``by_group`` has the key, its ``median`` and the number of ``gaps`` that this median fills.
+    ``gap_counts`` has the ``rows`` with a gap for all keys, also those without a median.
     """
 
     key: str
     by_group: DataFrame
     overall: Decimal | None
+    gap_counts: DataFrame
 
     @classmethod
     def learn(cls, rows: DataFrame, key: str, value: str) -> "MedianFills":
@@ -37,7 +39,8 @@ class MedianFills:
         """Find the fills from stored value counts, in which a key and value may repeat."""
         by_group = materialize(group_medians(counts, key), "medians")
         filled = by_group.where(F.col("gaps") > 0).select("median", "gaps")
-        return cls(key, by_group, median(counts.select("value", "rows").union(filled)))
+        overall = median(counts.select("value", "rows").union(filled))
+        return cls(key, by_group, overall, counts.where(F.col("value").isNull()))
 
     def overall_column(self) -> Column:
         """The overall median as a constant of the values' type."""
@@ -51,8 +54,7 @@ class MedianFills:
         else:
             # The join needs a shuffle, which only the rows with a gap have to go through.
             has_gap = F.col(value).isNull()
-            matched = lookup(rows.where(has_gap), medians, [self.key]).unionByName(
-                rows.where(~has_gap), allowMissingColumns=True
-            )
+            gaps = lookup(rows.where(has_gap), medians, [self.key], key_counts=self.gap_counts)
+            matched = gaps.unionByName(rows.where(~has_gap), allowMissingColumns=True)
         filled = matched.withColumn(value, F.coalesce(value, "_median", self.overall_column()))
         return filled.select(*map(column, rows.columns))

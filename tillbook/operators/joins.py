@@ -27,11 +27,19 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """Join skewed ``facts`` to a ``table`` with few rows per key, null matching null.
 
     A table that passes the size check is broadcast. Beyond that size, one pass over the keys finds
     the hot ones, and their facts are spread over several tasks that each get the matching rows.
+    That pass is saved if stored ``key_counts`` already give the number of fact ``rows`` per key.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -41,7 +49,8 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     if is_small(facts):
         return null_safe_join(facts, table, keys, how)
 
-    hot_keys = _hot_keys(facts, keys)
+    shares = _sketched_shares(facts, keys) if key_counts is None else _shares(key_counts, keys)
+    hot_keys = _hot_keys(shares)
 
     def with_pieces(rows: DataFrame) -> DataFrame:
         is_hot = F.xxhash64(*keys) == F.col("_key_hash")
@@ -58,14 +67,25 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the hot keys, stored so that both sides of the join see the same estimates."""
+def _sketched_shares(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     share = F.col("approx_rows") / F.col("total_rows")
-    pieces = F.ceil(share * shuffle_partitions(facts.sparkSession) / _PIECE_SIZE).cast("int")
-    hot = heavy_hitters(facts, F.xxhash64(*keys), _HOT_SHARE)
-    return materialize(
-        hot.select(F.col("value").alias("_key_hash"), pieces.alias("_pieces")), "hot-keys"
+    frequent = heavy_hitters(facts, F.xxhash64(*keys), _HOT_SHARE)
+    return frequent.select(F.col("value").alias("_key_hash"), share.alias("share"))
+
+
+def _shares(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    per_key = key_counts.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(
+        F.sum("rows").alias("rows")
     )
+    return per_key.withColumn("share", F.col("rows") / key_counts.agg(F.sum("rows")).scalar())
+
+
+def _hot_keys(shares: DataFrame) -> DataFrame:
+    """The hashes of the hot keys, stored so that both sides of the join see the same pieces."""
+    share = F.col("share")
+    pieces = F.ceil(share * shuffle_partitions(shares.sparkSession) / _PIECE_SIZE).cast("int")
+    hot = shares.where(share >= _HOT_SHARE).select("_key_hash", pieces.alias("_pieces"))
+    return materialize(hot, "hot-keys")
 
 
 def suffix_shared_columns(
