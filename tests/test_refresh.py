@@ -176,6 +176,7 @@ def test_a_rules_file_replaces_date_styles_and_spellings(spark, tmp_path):
         ('signup_date_styles = "Y-M-D"', "is no date style"),
         ('status_spellings.shipped = ["sent"]', "is none of the statuses"),
         ('status_spellings.completed = ["Paid"]', "lower-case"),
+        ("order_date_styles = []", "need a date style"),
         ("date_styles = []", "date_styles"),
     ],
 )

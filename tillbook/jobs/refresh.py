@@ -3,8 +3,8 @@
 The raw folder holds ``customers.csv``, ``orders.csv`` and ``products.csv``. Every output depends on
 the inputs alone and replaces its predecessor, so after a stop the job is simply run again.
 
-The orders are read three times in all (for the medians, to be cleaned, and for the reports) and are
-never shuffled row by row.
+As long as the catalogue and the product medians can be broadcast, the orders are parsed three times
+(for the medians, to be cleaned, and for the reports) and are never shuffled row by row.
 """
 
 import logging

@@ -21,6 +21,8 @@ class CleaningRules:
     status_spellings: Mapping[str, Sequence[str]] = field(default_factory=SPELLINGS.copy)
 
     def __post_init__(self):
+        if not self.order_date_styles or not self.signup_date_styles:
+            raise ValueError("Orders and signups each need a date style")
         for style in (*self.order_date_styles, *self.signup_date_styles):
             if not re.fullmatch(r".(\W).\1.", style) or set(style[::2]) != set("YMD"):
                 raise ValueError(f"{style!r} is no date style")
