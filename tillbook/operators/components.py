@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,11 @@ from tillbook.sources.scratch import materialize
 _LAST_EDGES = 500
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame,
+    last_edges: int = _LAST_EDGES,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns of non-null nodes.
 
     Returns ``node`` and ``component`` for every node that is linked to another. The label is some
@@ -22,15 +28,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     and so draws in all its neighbours in the second. It is handled by an aggregation and a
     skew-safe lookup, never by listing them. Each pass is stored, so a lost executor repeats at most
     one of them.
+
+    Once at most ``last_edges`` are left, ``finish`` gives each of their ``node``s its ``leader`` in
+    one step. The default uses built-in expressions, whose time is quadratic in the edges.
     """
     edges = _store_edges(links.toDF("a", "b"))
     passes = []
-    while edges.count() > _LAST_EDGES:
+    while edges.count() > last_edges:
         leaders = materialize(_leaders(edges, seed=len(passes) // 2), "leaders")
         passes.append(leaders)
         edges = _store_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
 
-    labels = materialize(_label_last_edges(edges), "labels")
+    labels = materialize((finish or _label_last_edges)(edges), "labels")
     while passes:
         labels = materialize(_follow(passes.pop(), "leader", labels), "labels")
     return labels.withColumnRenamed("leader", "component")

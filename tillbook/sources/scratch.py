@@ -6,7 +6,7 @@ when the application ends.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -64,3 +64,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like :func:`materialize`, but free the scratch tables that ``build`` wrote on its way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
