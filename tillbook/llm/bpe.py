@@ -5,9 +5,13 @@ Vocabularies come as JSON files of the ``tokenizers`` library, in one of two lay
 - *byte level*: white space is part of the tokens, and decoding restores the text exactly;
 - *word ends*: text is composed and lower-cased, white space is dropped and the last token of a
   word is marked. Decoding lists the tokens with a space between them.
+
+All merging and decoding is done here. Characters that Unicode added lately are classed differently
+from version to version, so that library's own rules cut the rare words that have one into pieces.
 """
 
 import json
+import re
 import unicodedata
 from collections.abc import Iterator
 from pathlib import Path
@@ -16,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +33,7 @@ _BYTE_LEVEL_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 # The steps of each layout: normalizers, pre-tokenizers and decoders.
 _BYTE_LEVEL = ([], ["ByteLevel"], ["ByteLevel"])
 _WORD_ENDS = (["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"], [])
+_LINE = re.compile(".*")
 
 
 class Tokenizer:
@@ -40,6 +46,9 @@ class Tokenizer:
         # Words are split as one text, in which a line feed ends each of them.
         piece = splitters[0]["pattern"]["Regex"] + r"|\n" if self._word_ends else _BYTE_LEVEL_PIECE
         self._piece = regex.compile(piece)
+        library = tokenizers.Tokenizer.from_file(path)
+        self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
+        self._recent = _recent_character()
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
@@ -96,7 +105,21 @@ class Tokenizer:
                 specials[len(pieces)] = self._special_ids[part]
                 pieces.append("")
             else:
-                pieces += self._piece.findall(_folded(part) if self._word_ends else part)
+                pieces += self._pieces(part)
+
+    def _pieces(self, text: str) -> list[str]:
+        if not self._word_ends:
+            return self._rare_pieces(text) if self._recent.search(text) else self._piece.findall(text)
+        pieces, done = [], 0
+        while recent := self._recent.search(text, done):
+            start = text.rfind("\n", 0, recent.start()) + 1
+            pieces += self._piece.findall(_folded(text[done:start]))
+            done = _LINE.match(text, start).end()
+            pieces += self._rare_pieces(self._normalizer.normalize_str(text[start:done]))
+        return pieces + self._piece.findall(_folded(text[done:]))
+
+    def _rare_pieces(self, text: str) -> list[str]:
+        return [text[start:end] for _, (start, end) in self._pre_tokenizer.pre_tokenize_str(text)]
 
     def _piece_ids(self, pieces: pa.Array | list[str], specials: dict[int, int]) -> pa.ListArray:
         coded = pa.array(pieces, pa.string()).dictionary_encode()
@@ -168,6 +191,13 @@ def _byte_letters() -> list[str]:
     return [chr(byte if byte in printable else next(spare)) for byte in range(256)]
 
 
+def _recent_character() -> re.Pattern:
+    """Matches any character that was not in the basic plane of Unicode 3.2."""
+    letters = map(chr, range(0x10000))
+    settled = "".join(one for one in letters if unicodedata.ucd_3_2_0.category(one) != "Cn")
+    return re.compile(f"[^{re.escape(settled)}]")
+
+
 def _folded(text: str) -> str:
     """Composed and lower-cased letter by letter, so a capital sigma never becomes a final one."""
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()

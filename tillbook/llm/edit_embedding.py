@@ -13,6 +13,7 @@ from tillbook.llm.words import code_points, mix
 # The coins repeat after so many steps, and characters share them if their lowest bytes are equal.
 _PERIOD = 512
 _CLASSES = 256
+_CONTEXT = 3
 _CELLS_AT_ONCE = 2**16
 _LONGEST_WALK = 2**40
 
@@ -44,7 +45,8 @@ class EditEmbedding:
 
         Each sampled step is uniform over the whole walk, and two walks sample the same step unless
         the longer one's lies beyond the shorter's end. So samples differ about as often as the two
-        embeddings do, whatever their lengths.
+        embeddings do, whatever their lengths. The bits are taken from the character together with
+        the two before it, since unrelated texts often agree in a single letter.
         """
         letters, offsets = code_points(texts)
         filled = np.flatnonzero(np.diff(offsets))
@@ -54,9 +56,12 @@ class EditEmbedding:
             left_at = np.cumsum(stays, dtype=np.int64)
             first_step = left_at[starts] - stays[starts]
             steps = self.sampled_steps(walk, left_at[ends - 1] - first_step)
-            written = letters[np.searchsorted(left_at, first_step[:, None] + steps, "right")]
-            salts = mix(np.arange(self.samples) + walk * self.samples)
-            result[filled, walk] = mix(mix(steps << 21 | written) + salts) >> np.uint64(60)
+            places = np.searchsorted(left_at, first_step[:, None] + steps, "right")
+            written = np.zeros(places.shape, np.uint64)
+            for back in range(_CONTEXT):
+                written = written << 21 | letters[np.maximum(places - back, starts[:, None])]
+            salts = mix(steps * self.samples + np.arange(self.samples))
+            result[filled, walk] = mix(written + salts) >> 60
         return result.reshape(len(texts), self.walks * self.samples)
 
     def sampled_steps(self, walk: int, lengths: np.ndarray) -> np.ndarray:

@@ -36,6 +36,8 @@ _FURNITURE_WORDS = frozenset(
 _MAIN_WORDS = frozenset("article content entry main post story".split())
 _MODIFIERS = frozenset("category has is no tag with without".split())
 
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
+_MARKUP_START = re.compile(r"<[A-Za-z!?/]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -79,8 +81,11 @@ class Block:
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks of a page, in order. Missing and stray end tags are tolerated."""
     reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    # Any number of eight digits is no character, and Python refuses to read much longer ones.
+    reader.feed(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html))
+    # As in a browser, a tag or comment that the page leaves unfinished is not text.
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.blocks
 
