@@ -28,6 +28,7 @@ from tillbook.sources.csv_files import (
     read_csv,
     write_csv,
 )
+from tillbook.sources.csv_records import UnclosedQuoteError
 from tillbook.sources.stored import VersionedTable
 
 AWKWARD_CHARACTERS = 'a,"\\ \t\r\n#\'é😀'
@@ -50,6 +51,17 @@ def csv_file(folder, content: str, name: str = "table.csv") -> str:
     return str(folder / name)
 
 
+def with_splits_of(spark, size: int):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    return session
+
+
+def in_file_order(spark, path: str) -> list[tuple]:
+    rows = read_csv(spark, path, source_order=True).collect()
+    return [row[:-1] for row in sorted(rows, key=lambda row: row[SOURCE_ORDER])]
+
+
 @settings(max_examples=40, deadline=None, derandomize=True, database=None)
 @given(
     records=st.lists(st.lists(st.text(AWKWARD_CHARACTERS, max_size=5), min_size=1), max_size=8),
@@ -144,18 +156,60 @@ def test_a_header_alone_is_an_empty_table(spark, tmp_path):
     assert tuples(read_csv(spark, csv_file(tmp_path, "a,b\n"), ["a"])) == []
 
 
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     csv_file(tmp_path, "a,b\n1,2\n", "first.csv")
-    csv_file(tmp_path, "b,a\n2,1\n", "second.csv")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path)).collect()
+    csv_file(tmp_path, "\nb,note,a\n4,x,3\n", "second.csv")
+    csv_file(tmp_path, "", "third.csv")
+    assert in_file_order(spark, str(tmp_path)) == [("1", "2", None), ("3", "4", "x")]
+
+    csv_file(tmp_path, "a,B\n5,6\n", "third.csv")
+    with pytest.raises(MissingColumnsError, match="third.csv lacks the columns: b"):
+        read_csv(spark, str(tmp_path), ["a", "b"])
+
+
+def test_only_extra_columns_are_renamed_to_be_distinct(spark, tmp_path):
+    rows = read_csv(spark, csv_file(tmp_path, "Status,status,,status\n1,2,3,4\n"), ["status"])
+    assert rows.first().asDict() == {"Status_2": "1", "status": "2", "_c2": "3", "status_3": "4"}
+
+
+@pytest.mark.parametrize(
+    "content, records",
+    [
+        ("id,status\r\nO1,done\nO2,done\n", [("O1", "done"), ("O2", "done")]),
+        ("id,status\nO1,done\r\n\r\nO2,done\r\n", [("O1", "done"), ("O2", "done")]),
+        ("id,status\n   \nO1,a\rb,surplus\n", [("   ", None), ("O1", "a\rb")]),
+        ("id,status\nid,status\n", [("id", "status")]),
+    ],
+)
+def test_small_files_large_files_and_folders_have_the_same_records(spark, tmp_path, content, records):
+    filler = [("O9", "x" * 1000)] * 10_000
+    small = csv_file(tmp_path, content, "a.csv")
+    large = csv_file(tmp_path, content + "".join(f"{a},{b}\n" for a, b in filler), "b.csv")
+    assert in_file_order(spark, small) == records
+    assert in_file_order(spark, large) == records + filler
+    assert in_file_order(spark, str(tmp_path)) == records + records + filler
+
+
+@pytest.mark.parametrize("split_bytes", [23, 150])
+def test_quoted_fields_may_cross_any_number_of_splits(spark, tmp_path, split_bytes):
+    chance = random.Random(split_bytes)
+    fields = ["x", 'Rule 12"', '"a\nb"', '"\r\n\n"', '"""\n,"""', '"c,d"', '",\n"', '"' + "e\n" * 40 + '"']
+    records = [",".join(chance.choices(fields, k=2)) for _ in range(30)]
+    content = '"first\ncolumn",b\n' + "".join(text + chance.choice(["\n", "\r\n"]) for text in records)
+    read = in_file_order(with_splits_of(spark, split_bytes), csv_file(tmp_path, content))
+    assert read == list(map(tuple, csv.reader(io.StringIO(content, newline=""))))[1:]
+
+
+def test_a_file_that_was_cut_off_within_quotes_is_refused(spark, tmp_path):
+    with pytest.raises(UnclosedQuoteError, match="table.csv"):
+        read_csv(spark, csv_file(tmp_path, 'a,b\n1,"open\n2,x\n'))
 
 
 def test_source_order_holds_across_the_splits_of_a_large_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     path = csv_file(tmp_path, "n\n" + "".join(f"{n}\n" for n in range(5000)))
-    rows = read_csv(session, path, source_order=True, multiline=False)
+    rows = read_csv(session, path, source_order=True)
     assert rows.select(F.spark_partition_id()).distinct().count() > 10
     assert tuples(rows.orderBy(SOURCE_ORDER), "n") == [(str(n),) for n in range(5000)]
 
@@ -167,9 +221,9 @@ def test_only_an_open_quoted_field_continues_a_line(spark):
     assert found == [False] * len(complete) + [True] * len(continued)
 
 
-@pytest.mark.parametrize("last_field, is_split", [("a, b", True), ("a\nb", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, last_field, is_split):
+@pytest.mark.parametrize("last_field", ["a, b", "a\nb"])
+def test_a_large_file_is_split_even_if_a_field_spans_lines(spark, tmp_path, last_field):
     content = "n,text\n" + f"1,{'x' * 1000}\n" * 20_000 + f'2,"{last_field}"\n'
     rows = read_csv(spark, csv_file(tmp_path, content))
     assert tuples(rows.where("n <> '1'")) == [("2", last_field)]
-    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    assert max(tuples(rows.groupBy(F.spark_partition_id()).count(), "count")) < (10_000,)

@@ -282,3 +282,17 @@ def test_a_query_with_a_state_folder_goes_on_from_its_last_run(spark, tmp_path):
 
     with pytest.raises(SystemExit):
         main(["query", "monthly_revenue", *folders])
+
+
+def test_mixed_line_endings_lose_no_order_and_no_scratch_table_remains(spark, tmp_path):
+    def scratch_files() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    raw_dir, before = write_export(tmp_path / "raw"), scratch_files()
+    header = "order_id,customer_id,product,amount,order_date,status\r\n"
+    orders = "".join(f"O{number},C1,Lamp,10,2024-01-15,done\n" for number in range(100))
+    Path(raw_dir, "orders.csv").write_bytes((header + orders).encode())
+    _, audit = refresh.run_refresh(spark, raw_dir, str(tmp_path))
+    assert audit.order_rows == 100
+    assert [float(line["total_revenue"]) for line in stored(tmp_path, "monthly_revenue")] == [1000]
+    assert scratch_files() == before

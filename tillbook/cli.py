@@ -16,7 +16,7 @@ from tillbook.plans.reports import TOP_CUSTOMERS
 from tillbook.plans.rules import STANDARD_RULES, CleaningRules
 from tillbook.queries import all_queries
 from tillbook.session import build_session
-from tillbook.sources.csv_files import CsvError
+from tillbook.sources.csv_records import CsvError
 
 log = logging.getLogger("tillbook")
 

@@ -4,7 +4,8 @@ The raw folder holds ``customers.csv``, ``orders.csv`` and ``products.csv``. Eve
 the inputs alone and replaces its predecessor, so after a stop the job is simply run again.
 
 As long as the catalogue and the product medians can be broadcast, the orders are parsed three times
-(for the medians, to be cleaned, and for the reports) and are never shuffled row by row.
+(for the medians, to be cleaned, and for the reports) and are never shuffled row by row. A job frees
+its scratch tables when it ends.
 """
 
 import logging
@@ -23,7 +24,7 @@ from tillbook.plans import quality, reports
 from tillbook.plans.enrichment import clean_catalogue
 from tillbook.plans.rules import STANDARD_RULES, CleaningRules
 from tillbook.sources.csv_files import SOURCE_ORDER, read_csv, write_csv
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.tables import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
 
 log = logging.getLogger(__name__)
@@ -49,9 +50,10 @@ def run_refresh(
 
     The catalogue is checked first, so that a bad input leaves all earlier outputs as they were.
     """
-    _read_catalogue(spark, raw_dir)
-    report = run_cleaning(spark, raw_dir, processed_dir, options)
-    return report, run_analysis(spark, raw_dir, processed_dir, options)
+    with scratch_scope(spark):
+        catalogue = _read_catalogue(spark, raw_dir)
+        report = run_cleaning(spark, raw_dir, processed_dir, options)
+        return report, _analyse(catalogue, processed_dir, options)
 
 
 def run_cleaning(
@@ -62,16 +64,18 @@ def run_cleaning(
     Both inputs are checked before anything is written. Ties between versions of a customer go by a
     ``row_order`` column if the export has one, else by place in the files.
     """
-    customers, orders = side_by_side(
-        spark,
-        lambda: read_csv(spark, csv_path(raw_dir, "customers"), CUSTOMER_FIELDS, source_order=True),
-        lambda: read_csv(spark, csv_path(raw_dir, "orders"), ORDER_FIELDS),
-    )
-    customer_lines, order_lines = side_by_side(
-        spark,
-        lambda: _write_clean(_counted_customers(customers, options), processed_dir),
-        lambda: _write_clean(quality.counted_orders(orders, options.rules), processed_dir),
-    )
+    customer_path, order_path = csv_path(raw_dir, "customers"), csv_path(raw_dir, "orders")
+    with scratch_scope(spark):
+        customers, orders = side_by_side(
+            spark,
+            lambda: read_csv(spark, customer_path, CUSTOMER_FIELDS, source_order=True),
+            lambda: read_csv(spark, order_path, ORDER_FIELDS),
+        )
+        customer_lines, order_lines = side_by_side(
+            spark,
+            lambda: _write_clean(_counted_customers(customers, options), processed_dir),
+            lambda: _write_clean(quality.counted_orders(orders, options.rules), processed_dir),
+        )
     lines = customer_lines + order_lines
     for dataset, metric, column_name, value in lines:
         log.info("%s: %s = %d", dataset, f"{metric} {column_name}".strip(), value)
@@ -101,13 +105,18 @@ def run_analysis(
     spark: SparkSession, raw_dir: str, processed_dir: str, options: RefreshOptions = DEFAULTS
 ) -> Row:
     """Write the four reports from the stored clean tables, and return the match audit."""
-    tables = side_by_side(
+    with scratch_scope(spark):
+        return _analyse(_read_catalogue(spark, raw_dir), processed_dir, options)
+
+
+def _analyse(catalogue: DataFrame, processed_dir: str, options: RefreshOptions) -> Row:
+    spark = catalogue.sparkSession
+    orders, customers = side_by_side(
         spark,
         lambda: _read_clean_orders(spark, processed_dir),
         lambda: read_csv(spark, csv_path(processed_dir, "customers_clean"), CUSTOMER_FIELDS),
-        lambda: _read_catalogue(spark, raw_dir),
     )
-    audit = store_reports(*tables, processed_dir, options)
+    audit = store_reports(orders, customers, catalogue, processed_dir, options)
     log.info("%d orders match no named customer", audit.unmatched_customers)
     log.info("%d orders match no product", audit.unmatched_products)
     return audit

@@ -1,22 +1,20 @@
-"""CSV tables with a header. A table is one file, or a folder of files with the same header."""
+"""CSV tables with a header. A table is one file, or a folder of files that each have a header."""
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import column
-from tillbook.functions.csv_text import ends_inside_quotes
+from tillbook.functions.csv_text import ends_inside_quotes, split_fields, unquote
 from tillbook.functions.text import null_if_missing
+from tillbook.operators.joins import lookup
+from tillbook.operators.reshape import computed_once, constant_rows
+from tillbook.sources.csv_records import PLACE, CsvError, as_records, join_continued, read_lines
 from tillbook.sources.filesystem import Location
 
-log = logging.getLogger(__name__)
-
 SOURCE_ORDER = "_source_order"
 
-_LARGE_FILE_BYTES = 8 * 2**20
-
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -24,9 +22,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-
-class CsvError(ValueError):
-    """A CSV table exists but cannot be used."""
+# A name as a header writes it, and how often that header has had it before.
+_Heading = tuple[str, int]
 
 
 class EmptyFileError(CsvError):
@@ -42,63 +39,104 @@ class UnfinishedOutputError(CsvError):
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    required: Sequence[str] = (),
-    *,
-    source_order: bool = False,
-    multiline: bool | None = None,
+    spark: SparkSession, path: str, required: Sequence[str] = (), *, source_order: bool = False
 ) -> DataFrame:
-    """Read every column as text, by header name, with missing markers as null.
+    """Read every column as text, by each file's own header, with missing markers as null.
 
-    ``source_order`` adds the column ``SOURCE_ORDER``, which sorts as the rows lie in the files.
+    A column or field that a file or record lacks is null, and surplus fields are dropped. An extra
+    column whose name is taken, in any case, gets the suffix ``_2``. ``source_order`` adds the
+    column ``SOURCE_ORDER``, which sorts as the rows lie in the files.
 
-    ``multiline`` says whether quoted fields may hold line breaks, in which case each file is read
-    by one task. By default they may, but a file that would hold up the job is first searched for
-    such fields, and is split among many tasks if it has none.
+    Files of any size are split among tasks. They are scanned once now, so every error is raised
+    by this call. If headers differ or fields span lines, the records are also stored.
     """
     location = Location(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"No such file: {path}")
-    is_folder = location.is_folder()
-    if is_folder and Location(spark, f"{path}/_temporary").exists():
+    if location.is_folder() and Location(spark, f"{path}/_temporary").exists():
         raise UnfinishedOutputError(f"{path} was not written to its end; run its job again")
-    size = location.size()
-    if size == 0:
+    lines = read_lines(spark, path)
+    first = as_records(lines).select("file", "text", _values(F.col("text")).alias("names")).first()
+    if first is None:
         raise EmptyFileError(f"{path} is empty")
-    if multiline is None:
-        multiline = not _has_oversized_file(spark, path, size) or _has_multiline_record(spark, path)
-
-    # Without enforceSchema, a file whose header differs from the others fails the read.
-    rows = spark.read.csv(path, multiLine=multiline, enforceSchema=not is_folder, **_DIALECT)
-    if not rows.columns:
-        raise EmptyFileError(f"{path} has only blank lines")
-    absent = [name for name in required if name not in rows.columns]
-    if absent:
-        raise MissingColumnsError(f"{path} lacks the columns: {', '.join(absent)}")
-
-    fields = [null_if_missing(column(name)).alias(name) for name in rows.columns]
-    if source_order:
-        row = F.monotonically_increasing_id().alias("row")
-        place = F.struct("_metadata.file_path", "_metadata.file_block_start", row)
-        fields.append(place.alias(SOURCE_ORDER))
-    return rows.select(*fields)
-
-
-def _has_oversized_file(spark: SparkSession, path: str, size: int) -> bool:
-    """True if some file is large, and more than twice one core's share of the table's size."""
-    limit = max(_LARGE_FILE_BYTES, 2 * size // spark.sparkContext.defaultParallelism)
-    if size <= limit:
-        return False
-    files = spark.read.format("binaryFile").load(path).select("length")
-    return not files.where(F.col("length") > limit).isEmpty()
-
-
-def _has_multiline_record(spark: SparkSession, path: str) -> bool:
-    found = not spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
-    if found:
-        log.warning("%s has line breaks within fields, so its large files cannot be split", path)
-    return found
+
+    if _is_uniform(as_records(lines), first.text):
+        headings = _headings(first.file, first.names, required)
+        records = as_records(lines).where(F.col("text") != first.text)
+        places = [F.lit(place) for place in range(len(headings))]
+    else:
+        headings, records = _bind_each_file(as_records(join_continued(lines)), required)
+        places = [F.col("places")[place] for place in range(len(headings))]
+
+    quoted = records.withColumn("fields", computed_once(split_fields(F.col("text")))).select(
+        F.struct(*PLACE).alias(SOURCE_ORDER),
+        *[F.get("fields", place).alias(f"field{number}") for number, place in enumerate(places)],
+    )
+    fields = [
+        null_if_missing(unquote(F.col(f"field{number}"))).alias(name)
+        for number, name in enumerate(_column_names(headings, required))
+    ]
+    return quoted.select(*fields, *[SOURCE_ORDER] * source_order)
+
+
+def _values(record: Column) -> Column:
+    return F.transform(split_fields(record), unquote)
+
+
+def _is_uniform(lines: DataFrame, header: str) -> bool:
+    """True if no field spans lines, and every file has this line first and nowhere else."""
+    is_header = F.col("text") == header
+    # Per split the aggregates are plain numbers, for which the lines need not be sorted.
+    splits = lines.groupBy("file", "split").agg(
+        F.min("row").eqNullSafe(F.min(F.when(is_header, F.col("row")))).alias("starts_with_it"),
+        F.count_if(is_header).alias("headers"),
+        F.count_if(ends_inside_quotes(F.col("text"))).alias("continued"),
+    )
+    is_plain = (F.sum("headers") == 1) & (F.sum("continued") == 0)
+    files = splits.groupBy("file").agg((F.min_by("starts_with_it", "split") & is_plain).alias("fits"))
+    return files.where(~F.col("fits")).isEmpty()
+
+
+def _bind_each_file(records: DataFrame, required: Sequence[str]) -> tuple[list[_Heading], DataFrame]:
+    """The headings of all files, and the other records with their file's ``places`` for them."""
+    first = F.min(F.struct("split", "row", "text"))
+    headers = records.groupBy("file").agg(first["split"], first["row"], _values(first["text"]))
+    headers = [
+        (file, split, row, _headings(file, names, required))
+        for file, split, row, names in sorted(headers.collect())
+    ]
+    headings = list(dict.fromkeys(heading for *_, own in headers for heading in own))
+    layouts = [
+        {
+            "file": file,
+            "header": {"split": split, "row": row},
+            "places": [own.index(heading) if heading in own else None for heading in headings],
+        }
+        for file, split, row, own in headers
+    ]
+    schema = "file:string,header:struct<split:bigint,row:bigint>,places:array<int>"
+    bound = lookup(records, constant_rows(records.sparkSession, layouts, schema), ["file"])
+    return headings, bound.where(F.struct("split", "row") != F.col("header"))
+
+
+def _headings(file: str, names: Sequence[str], required: Sequence[str]) -> list[_Heading]:
+    if absent := [name for name in required if name not in names]:
+        raise MissingColumnsError(f"{file} lacks the columns: {', '.join(absent)}")
+    return [(name, names[:place].count(name)) for place, name in enumerate(names)]
+
+
+def _column_names(headings: Iterable[_Heading], required: Sequence[str]) -> list[str]:
+    """Names that differ in more than case, since Spark ignores it. Required ones stay as they are."""
+    taken = {name.lower() for name in (*required, SOURCE_ORDER)}
+    names = []
+    for place, (written, repeats) in enumerate(headings):
+        name = stem = written or f"_c{place}"
+        suffixes = count(2)
+        while name.lower() in taken and (repeats or written not in required):
+            name = f"{stem}_{next(suffixes)}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
