@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import awkward_tables
-from tests.support import frame, order, tuples
+from tests.support import frame, order, tuples, write_shop
 from tillbook.jobs import merges
 from tillbook.jobs.order_store import MonthlyOrderStore
 from tillbook.operators.parallel import side_by_side
 from tillbook.plans import changes
 from tillbook.plans.cleaning import clean_customers, standardize_customers, stated_orders
+from tillbook.queries.loading import revenue_restatement
 from tillbook.sources.scratch import materialize, scratch_scope, shared_folder
 from tillbook.sources.stored import AppendTable, MergeTable, VersionedTable
 
@@ -78,6 +79,33 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert resumed.read().count() == 4
 
 
+def test_many_small_batches_are_read_from_few_folders(spark, tmp_path):
+    writer = AppendTable(spark, str(tmp_path), pack_size=3)
+    for batch in [*range(9), 8, *range(9, 22)]:
+        writer.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    rows = AppendTable(spark, str(tmp_path), pack_size=3).read()
+    assert sorted(tuples(rows)) == [(batch,) for batch in range(22)]
+    folders = {str(Path(urlparse(file).path).parent) for file in rows.inputFiles()}
+    assert len(folders) == 4
+    assert len(writer.obsolete_folders()) == 27 and folders.isdisjoint(writer.obsolete_folders())
+
+
+def test_rejects_of_all_feeds_are_kept_once(spark, table, tmp_path):
+    rejects = VersionedTable(spark, str(tmp_path / "rejects"))
+    table.start_with(changes.unchanged_orders(frame(spark, "raw_orders", [order()])))
+    for number in (1, 2, 2):
+        feed = frame(spark, "order_updates", [(number, *order(order_id=None))])
+        merges.apply_order_changes(table, feed, rejects)
+    assert sorted(tuples(rejects.read(), "change_no")) == [(1,), (2,)]
+
+
+def test_a_repeated_restatement_keeps_its_baseline(spark, tmp_path):
+    shop = write_shop(tmp_path, raw_orders=[order()], order_updates=[(1, *order(amount="30"))])
+    for _ in range(2):
+        moved = revenue_restatement(spark, shop, str(tmp_path / "state"))
+        assert tuples(moved) == [("2024-01", 10, 30, 20, "changed")]
+
+
 def test_small_batches_are_visible_at_once_but_rewrite_a_large_table_rarely(spark, tmp_path):
     def reopened() -> MergeTable:
         def combine(rows):

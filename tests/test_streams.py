@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import awkward_tables
 from tests.support import (
+    ARRIVAL,
     add_file,
     assert_same_table,
     customer,
@@ -141,6 +143,43 @@ def test_a_stranger_s_order_churns_a_silent_customer(spark, tmp_path):
     assert tuples(feed.deliver(later), "customer_id", "churned") == [("C1", True)]
 
 
+def test_a_resumed_churn_stream_includes_new_customers(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "stream_customer_churn", raw_customers=[customer(1)])
+    assert tuples(feed.deliver(order(customer_id="C2")), "customer_id") == [("C1",)]
+    add_file(tmp_path, "raw_customers", [customer(2, "C2")])
+    result = tuples(feed.deliver(order(customer_id="C2")), "customer_id", "stated_spend", "churned")
+    assert sorted(result) == [("C1", 0, True), ("C2", 20, False)]
+
+
+def test_a_refund_matches_from_the_sale_until_720_hours_later(spark, tmp_path):
+    def refund(number: int, **delay) -> tuple:
+        return number, *order(status="refund", received_at=ARRIVAL + timedelta(**delay))
+
+    refunds = [refund(1, microseconds=-1), refund(2), refund(3, hours=720), refund(3, hours=720)]
+    refunds.append(refund(4, hours=720, microseconds=1))
+    feed = Feed(spark, tmp_path, "stream_refund_match", order_updates=refunds)
+    matches = feed.deliver(order(), order(status="pending"), order("O2"))
+    assert sorted(tuples(matches, "order_id", "change_no")) == [("O1", 2), ("O1", 3)]
+
+
+@pytest.mark.parametrize("query", STREAMS)
+def test_a_folder_without_files_gives_an_empty_result(spark, tmp_path, query):
+    feed = Feed(spark, tmp_path / "shop", query)
+    for name in feed.streamed:
+        (tmp_path / f"{name}.parquet").mkdir()
+    result = feed.job().catch_up(*[stream_table(spark, str(tmp_path), n) for n in feed.streamed])
+    assert result.columns == defined_result(query, feed.data_dir).column_names
+    assert result.isEmpty()
+
+
+def test_a_stream_that_began_without_files_takes_its_first_batch(spark, tmp_path):
+    (tmp_path / "raw_orders.parquet").mkdir()
+    job = ActivitySpells(spark, str(tmp_path / "job"))
+    assert job.catch_up(stream_table(spark, str(tmp_path), "raw_orders")).isEmpty()
+    add_file(tmp_path, "raw_orders", [order()])
+    assert job.catch_up(stream_table(spark, str(tmp_path), "raw_orders")).count() == 1
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     feed = Feed(spark, tmp_path, "stream_distinct_orders")
     job = feed.job()

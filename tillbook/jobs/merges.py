@@ -25,16 +25,21 @@ def merge_into_history(history: VersionedTable, raw_updates: DataFrame) -> None:
 
 
 def apply_order_changes(orders: VersionedTable, feed: DataFrame, rejects: VersionedTable) -> None:
-    """Apply a change feed to the stored raw orders; ``rejects`` gets its changes without an ID."""
+    """Apply a change feed to the stored raw orders.
+
+    Its changes without an order ID join those of earlier feeds in ``rejects``, each one once.
+    """
+    unusable = changes.unusable_changes(feed)
+    if rejects.numbers():
+        unusable = rejects.read().unionByName(unusable)
     side_by_side(
         feed.sparkSession,
-        lambda: rejects.replace(changes.unusable_changes(feed)),
+        lambda: rejects.replace(unusable.distinct()),
         lambda: orders.replace(changes.upsert_orders(orders.read(), feed)),
     )
 
 
 def restate_monthly_revenue(published: VersionedTable, report: DataFrame) -> DataFrame:
-    """Replace the published monthly report by a new one, and return how each month moved."""
-    before = published.read()
+    """Replace the published monthly report, and return how each month moved since the first."""
     published.replace(report)
-    return changes.compare_monthly_revenue(before, published.read())
+    return changes.compare_monthly_revenue(published.read_first(), published.read())

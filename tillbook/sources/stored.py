@@ -5,11 +5,15 @@ Every write goes to a numbered folder of its own and counts only once Spark has
 """
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.filesystem import Location
 
+# Batches are packed together only while the result is at most one file of this size.
+_PACK_BYTES = 2**29
+
 
 class _NumberedFolders:
     def __init__(self, spark: SparkSession, path: str):
@@ -22,35 +26,76 @@ class _NumberedFolders:
         return f"{self.path}/{number:08d}"
 
     def numbers(self) -> list[int]:
-        """The numbers of the finished folders, ascending."""
-        names = Location(self.spark, self.path).children()
-        for number in {int(name) for name in names if name.isdigit()} - self._finished:
-            if Location(self.spark, f"{self.folder(number)}/_SUCCESS").exists():
-                self._finished.add(number)
+        """The numbers of the finished folders, ascending. The writer has to list them only once."""
+        if self._schema is None:
+            names = Location(self.spark, self.path).children()
+            listed = {int(name) for name in names if name.removeprefix("-").isdigit()}
+            for number in listed - self._finished:
+                if Location(self.spark, f"{self.folder(number)}/_SUCCESS").exists():
+                    self._finished.add(number)
         return sorted(self._finished)
 
     def _write(self, rows: DataFrame, number: int) -> None:
         if number not in self.numbers():
             rows.write.parquet(self.folder(number), mode="overwrite")
+            self._finished.add(number)
         self._schema = rows.schema
 
-    def _read(self, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*map(self.folder, numbers))
+        return reader.parquet(*folders)
 
 
 class AppendTable(_NumberedFolders):
-    """A table that grows by numbered batches."""
+    """A table that grows by numbered batches, which must ascend.
+
+    Every ``pack_size`` small batches are packed into one file, which is a batch of a second such
+    table. The folders that a reader opens thus grow with the logarithm of the batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, pack_size: int = 16):
+        super().__init__(spark, path)
+        self._pack_size = pack_size
+
+    @cached_property
+    def _packs(self) -> "AppendTable":
+        return AppendTable(self.spark, f"{self.path}/packed", self._pack_size)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows, unless this batch has been added before."""
         self._write(rows, batch)
+        pack, place = divmod(batch, self._pack_size)
+        if place == self._pack_size - 1:
+            folders = [self.folder(n) for n in self.numbers() if n // self._pack_size == pack]
+            size = sum(Location(self.spark, folder).size() for folder in folders)
+            if len(folders) > 1 and size <= _PACK_BYTES:
+                self._packs.append(self._read(folders).coalesce(1), pack)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        return self._read(self.numbers() if batches is None else batches)
+        return self._read(self._needed() if batches is None else list(map(self.folder, batches)))
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that new readers no longer need, for a retention policy to remove."""
+        if not (numbers := self.numbers()):
+            return []
+        # The last batch may be written again after a stop, and must then be found.
+        absorbed = set(map(self.folder, numbers[:-1])) - set(self._needed())
+        return sorted(absorbed) + self._packs.obsolete_folders()
+
+    def _needed(self) -> list[str]:
+        return [folder for folder, _ in self._cover()]
+
+    def _cover(self) -> list[tuple[str, range]]:
+        """The fewest folders that hold each batch once, and the batches in each."""
+        if not (numbers := self.numbers()):
+            return []
+        size = self._pack_size
+        packs = [(at, range(own.start * size, own.stop * size)) for at, own in self._packs._cover()]
+        loose = [n for n in numbers if not any(n in batches for _, batches in packs)]
+        return packs + [(self.folder(n), range(n, n + 1)) for n in loose]
 
 
 class VersionedTable(_NumberedFolders):
@@ -67,7 +112,11 @@ class VersionedTable(_NumberedFolders):
 
     def read(self) -> DataFrame:
         """The current version. The result stays valid when later versions are stored."""
-        return self._read(self.numbers()[-1:])
+        return self._read([self.folder(version) for version in self.numbers()[-1:]])
+
+    def read_first(self) -> DataFrame:
+        """The oldest version that is still stored."""
+        return self._read([self.folder(version) for version in self.numbers()[:1]])
 
     def obsolete_folders(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to remove."""
@@ -96,7 +145,7 @@ class MergeTable:
         self._combine = combine
         self._max_waiting = max_waiting
         self._snapshots = VersionedTable(spark, f"{path}/snapshots")
-        self._batches = AppendTable(spark, f"{path}/batches")
+        self._batches = _NumberedFolders(spark, f"{path}/batches")
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Merge the rows in, unless this batch has been merged before. Batches must ascend."""
@@ -108,7 +157,7 @@ class MergeTable:
         elif self._snapshot_is_due():
             self._snapshots.replace(self._combine(self._parts().unionByName(rows)), batch)
         else:
-            self._batches.append(self._combine(rows), batch)
+            self._batches._write(self._combine(rows), batch)
 
     def read(self) -> DataFrame:
         """The table's content after all merged batches."""
@@ -124,8 +173,8 @@ class MergeTable:
         return [batch for batch in self._batches.numbers() if batch > snapshot]
 
     def _parts(self) -> DataFrame:
-        snapshot, waiting = self._snapshots.read(), self._waiting()
-        return snapshot.unionByName(self._batches.read(waiting)) if waiting else snapshot
+        snapshot, waiting = self._snapshots.read(), list(map(self._batches.folder, self._waiting()))
+        return snapshot.unionByName(self._batches._read(waiting)) if waiting else snapshot
 
     def _snapshot_is_due(self) -> bool:
         waiting = [self._batches.folder(batch) for batch in self._waiting()]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import CHURN_DAYS, is_inactive
 from tillbook.functions.money import MONEY_TOTAL, total
 from tillbook.functions.statuses import is_completed
-from tillbook.operators.reshape import union_all
+from tillbook.operators.joins import null_safe_join
 from tillbook.plans.churn import join_spells
 from tillbook.plans.cleaning import (
     CLEAN_CUSTOMER_COLUMNS,
@@ -41,44 +41,47 @@ class LatestCustomers(StreamJob):
 
 
 class CustomerChurn(StreamJob):
-    """Keeps the stated spend and the churn flag of a fixed table of clean ``customers``.
+    """Keeps the stated spend and the churn flag of a table of clean ``customers``.
 
-    Any order can move the clock and so churn a silent customer. The flags are therefore set anew
-    whenever the stored rows are combined, rather than only for the customers of a batch.
+    What is stored is the activity of every ID that has ordered. The customers are joined to it
+    when the result is read, so the job may be resumed with more of them. The flags are set then
+    too, since any order can move the clock and so churn a silent customer.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, customers: DataFrame, days: int = CHURN_DAYS
     ):
         super().__init__(spark, folder)
-        self.known = customers.select("customer_id", F.lit(True).alias("is_known"))
+        self.customers = customers.select("customer_id")
         self.days = days
-        self.accounts = MergeTable(spark, f"{folder}/accounts", self._sum_and_flag)
+        self.accounts = MergeTable(spark, f"{folder}/accounts", self._per_customer)
 
-    def _sum_and_flag(self, activity: DataFrame) -> DataFrame:
-        today = activity.agg(F.max("last_order_date")).scalar()
-        accounts = activity.groupBy("customer_id").agg(
-            F.bool_or("is_known").alias("is_known"),
+    @staticmethod
+    def _per_customer(activity: DataFrame) -> DataFrame:
+        return activity.groupBy("customer_id").agg(
             total("stated_spend").cast(MONEY_TOTAL).alias("stated_spend"),
             F.max("last_completed_order_date").alias("last_completed_order_date"),
             F.max("last_order_date").alias("last_order_date"),
         )
-        churned = is_inactive(F.col("last_completed_order_date"), today, self.days)
-        return accounts.withColumn("churned", churned)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         activity = stated_orders(rows).select(
             "customer_id",
-            F.lit(False).alias("is_known"),
             F.when(is_completed(), F.col("amount")).alias("stated_spend"),
             F.when(is_completed(), F.col("order_date")).alias("last_completed_order_date"),
             F.col("order_date").alias("last_order_date"),
-            F.lit(None).cast("boolean").alias("churned"),
         )
-        self.accounts.merge(union_all([activity, self.known]) if batch == 0 else activity, batch)
+        self.accounts.merge(activity, batch)
 
     def result(self) -> DataFrame:
-        return self.accounts.read().where("is_known").drop("is_known", "last_order_date")
+        accounts = self.accounts.read()
+        today = accounts.agg(F.max("last_order_date")).scalar()
+        return null_safe_join(self.customers, accounts, ["customer_id"]).select(
+            "customer_id",
+            F.zeroifnull("stated_spend").alias("stated_spend"),
+            "last_completed_order_date",
+            is_inactive(F.col("last_completed_order_date"), today, self.days).alias("churned"),
+        )
 
 
 class ActivitySpells(StreamJob):

@@ -6,7 +6,7 @@ neither loses nor doubles a row. No job sets a watermark, since late rows must n
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _FEWEST_CLUSTER_PARTITIONS = 200
+_LANES = 4096
+# An empty batch with this number gives the tables their columns before any input has come.
+_BEFORE_FIRST_BATCH = -1
 
 
 class StreamJob(ABC):
@@ -65,8 +68,11 @@ class StreamJob(ABC):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process all input that has arrived, and return the result."""
+        """Process all input that has arrived, which may be none yet, and return the result."""
         self.start(*streams).awaitTermination()
+        if not Location(self.spark, f"{self.checkpoint}/commits").children():
+            with scratch_scope(self.spark):
+                self.store(_no_rows(self.prepare(*streams)), _BEFORE_FIRST_BATCH)
         return self.result()
 
     def _batch_writer(self) -> Callable[[DataFrame, int], None]:
@@ -105,16 +111,21 @@ def _state_partitions(spark: SparkSession) -> int:
     return max(context.defaultParallelism, minimum)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each different row once, in the batch that first brings it. Needs the update output mode.
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each value of the keys, in the batch that first brings it.
 
-    ``dropDuplicates`` would send every copy of a row to one task. This aggregation combines copies
-    before the shuffle. It tells batches apart by their time stamp, which is kept in the checkpoint.
+    The state holds a 128-bit digest of the keys. Copies are first dropped within each of many
+    lanes, so that no task receives all the copies of a row.
     """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*keys)), 256).substr(1, 32))
     return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+        stream.withColumns({"_digest": digest, "_lane": F.spark_partition_id() % _LANES})
+        .dropDuplicates(["_digest", "_lane"])
+        .dropDuplicates(["_digest"])
+        .drop("_digest", "_lane")
     )
+
+
+def _no_rows(stream: DataFrame) -> DataFrame:
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
+    return stream.sparkSession.range(0).select(*nulls)

@@ -44,7 +44,6 @@ class DistinctOrders(StreamJob):
     Orders without an order ID cannot be recognised as repeats, and all pass.
     """
 
-    output_mode = "update"
     stateful = True
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -54,7 +53,7 @@ class DistinctOrders(StreamJob):
     def prepare(self, raw_orders: DataFrame) -> DataFrame:
         orders = stated_orders(raw_orders).select(*ORDER_FIELDS)
         has_id = F.col("order_id").isNotNull()
-        return first_arrivals(orders.where(has_id)).unionByName(orders.where(~has_id))
+        return first_arrivals(orders.where(has_id), ORDER_FIELDS).unionByName(orders.where(~has_id))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.orders.append(rows, batch)
@@ -66,7 +65,6 @@ class DistinctOrders(StreamJob):
 class OrderState(StreamJob):
     """Keeps the latest change of each order, from a feed with late and repeated changes."""
 
-    output_mode = "update"
     stateful = True
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -85,7 +83,7 @@ class OrderState(StreamJob):
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return first_arrivals(feed)
+        return first_arrivals(feed, ["order_id", "change_no"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
         states = (
