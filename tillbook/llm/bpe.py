@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.merge_tree import MergeRules
 from tillbook.llm.tables import text_or_empty, with_computed
 from tillbook.llm.words import as_lists, offsets_of, split_words, utf8_bytes
+from tillbook.operators.reshape import computed_once
 
 # How byte-level vocabularies split a text into pieces; their files do not state it.
 _BYTE_LEVEL_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -68,6 +69,11 @@ class Tokenizer:
         } | {number: token.encode() for token, number in self._special_ids.items()}
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
 
+    @property
+    def size(self) -> int:
+        """One more than the highest token ID."""
+        return len(self._spellings)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token IDs of non-null texts. Each distinct word and piece is merged only once."""
         if not self._word_ends:
@@ -141,12 +147,17 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     A null text is empty and has no tokens. Special tokens that stand in a text become their IDs,
     and none is added. Every row is encoded by itself, so IDs and repeated rows make no difference.
     """
+    # IDs leave Python in 16 bits where they fit, so that a batch's result is smaller than its text.
+    narrow = tokenizer.size <= 2**16
+    kind, dtype = ("smallint", np.int16) if narrow else ("int", np.int32)
 
     def encode(texts: pa.Array) -> list:
         ids = tokenizer.encode(texts)
-        return [ids, ids.value_lengths()]
+        return [as_lists(ids.values.to_numpy().astype(dtype), ids.offsets), ids.value_lengths()]
 
-    return with_computed(docs, text_or_empty(), encode, "token_ids array<int>, n_tokens long")
+    rows = with_computed(docs, text_or_empty(), encode, f"token_ids array<{kind}>, n_tokens long")
+    widened = F.transform("token_ids", lambda bits: bits.cast("int").bitwiseAND(0xFFFF))
+    return rows.withColumn("token_ids", computed_once(widened)) if narrow else rows
 
 
 def decoded_text(tokenizer: Tokenizer, token_ids: str = "token_ids") -> Column:

@@ -1,6 +1,7 @@
 """Ready-made jobs on a folder of the Parquet tables ``documents``, ``pages`` and ``labels``."""
 
 import os
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -99,10 +100,15 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encode_texts(docs, tokenizer).select(
         "doc_id",
         "n_tokens",
-        F.sha2(F.arrow_udf(_little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_text(tokenizer), 256).alias("decoded_sha256"),
+        F.arrow_udf(_id_checksums, "string")("token_ids").alias("ids_sha256"),
+        F.arrow_udf(_text_checksums, "string")(bpe.decoded_text(tokenizer)).alias("decoded_sha256"),
     )
 
 
-def _little_endian(ids: pa.Array) -> pa.Array:
-    return pa.array([np.asarray(own.values, "<u4").tobytes() for own in ids], pa.binary())
+def _id_checksums(ids: pa.Array) -> pa.Array:
+    return pa.array([sha256(np.asarray(own.values, "<u4")).hexdigest() for own in ids], pa.string())
+
+
+def _text_checksums(texts: pa.Array) -> pa.Array:
+    """Chained to the decoding, this spares the decoded texts the way back to the JVM."""
+    return pa.array([sha256(text.as_buffer()).hexdigest() for text in texts], pa.string())

@@ -11,13 +11,15 @@ from pyspark.sql.types import StructType
 from tillbook.functions.columns import column
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 3 * 2**20
 
 
 def bound_batches(spark: SparkSession) -> None:
     """Hand text to Python a few megabytes at a time, unless the session has a limit of its own.
 
-    The arrays made from a batch take some twenty times its size, outside the executor's heap.
+    The arrays made from a batch take some twenty times its size, outside the executor's heap. And
+    a result should fit a socket's send buffer: a worker that has to wait for room there while its
+    receive buffer is full can stall for good on recent Linux kernels.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
