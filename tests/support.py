@@ -1,9 +1,10 @@
 """Building input tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -130,3 +131,22 @@ def _same_value(got, wanted) -> bool:
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as plain tuples in the DataFrame's order."""
     return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
+
+
+def work_of(spark: SparkSession, build: Callable[[], DataFrame]) -> dict[str, int]:
+    """The jobs that building and computing a result takes, and what they read and shuffle."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        build().write.format("noop").mode("append").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    numbers = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    metrics = ("inputRecords", "outputRecords", "shuffleWriteRecords", "shuffleWriteBytes")
+    totals = {name: sum(getattr(stage, name)() for stage in stages) for name in metrics}
+    return {"jobs": len(jobs), **totals}

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from tillbook.queries import core
+from tests.support import work_of
+from tillbook.queries import all_queries, core
+from tillbook.sources.tables import read_table
 
 REPORTS = ("monthly_revenue", "top_customers", "category_performance", "regional_analysis")
 
@@ -45,3 +47,15 @@ def test_cleaning_orders_shuffles_no_order(plan):
 def test_beyond_the_size_limit_only_the_hot_keys_are_broadcast(plan, large_spark, query):
     broadcasts = re.findall(r"\) BroadcastExchange\nInput .*", plan(query, large_spark))
     assert broadcasts and all("_key_hash" in columns for columns in broadcasts)
+
+
+@pytest.mark.parametrize(
+    "query, most_read, most_shuffled",
+    [("order_loss_risk", 11, 4.8), ("learned_amount_imputation", 9.4, 7.2)],
+)
+def test_models_do_not_repeat_their_joins(large_spark, sample_dir, query, most_read, most_shuffled):
+    folder = f"{sample_dir}/sf0.01"
+    orders = read_table(large_spark, folder, "raw_orders").count()
+    work = work_of(large_spark, lambda: all_queries()[query](large_spark, folder))
+    assert work["inputRecords"] <= most_read * orders
+    assert work["shuffleWriteRecords"] <= most_shuffled * orders

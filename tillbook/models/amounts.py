@@ -9,14 +9,16 @@ misplaced decimal point hardly moves it. The medians are sketches that merge map
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import constant
+from tillbook.functions.dates import month_number
 from tillbook.functions.text import fold
 from tillbook.models.holdout import cutoff_date
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import KeyCensus, null_safe_join
 from tillbook.sources.scratch import materialize
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "product", "order_date")
 
-# The effects in the order of fitting. One learnt from this many orders is trusted by half.
+# An effect that is learnt from this many orders is trusted by half.
 _HALF_TRUST_ORDERS = {"month": 5.0, "customer_id": 0.25, "item": 5.0}
 
 
@@ -27,26 +29,28 @@ def predict_amounts(stated: DataFrame, catalogue: DataFrame) -> DataFrame:
     orders take the price level of the cutoff's month.
     """
     orders = stated.select(*_ORDER_COLUMNS, "amount", fold(F.col("product")).alias("item"))
-    orders = materialize(orders, "orders")
-    cutoff = cutoff_date(orders)
-    orders = orders.withColumn("month", F.trunc(F.least("order_date", cutoff), "month"))
+    census = KeyCensus(orders, ["item", "customer_id"], F.max("order_date").alias("order_date"))
+    cutoff = cutoff_date(census.counts("item"))
+    orders = orders.withColumn("month", month_number(F.least("order_date", cutoff)))
     amount = F.col("amount")
     is_late = F.coalesce(F.col("order_date") > cutoff, F.lit(False))
     training = orders.where((amount > 0) & ~is_late)
     wanted = orders.where(amount.isNull() | ((amount > 0) & is_late))
 
-    levels = materialize(_price_levels(training, catalogue), "price-levels")
-    typical = training.agg(_median(F.log(amount))).first()[0]
-    start = F.lit(None).cast("double") if typical is None else F.coalesce("level", F.lit(typical))
-    training, wanted = (
-        lookup(rows, levels, ["item"]).withColumn("estimate", start) for rows in (training, wanted)
-    )
-    for key, half_trust in _HALF_TRUST_ORDERS.items():
-        trust = F.count("*") / (F.count("*") + half_trust)
-        effect = (_median(F.log(amount) - F.col("estimate")) * trust).alias("effect")
-        effects = materialize(training.groupBy(key).agg(effect), "effects")
-        training, wanted = (_add_effect(rows, effects, key) for rows in (training, wanted))
-    return wanted.select(
+    def estimated(rows: DataFrame, start: Column, **effects: DataFrame) -> DataFrame:
+        rows = rows.withColumn("estimate", start)
+        for key, table in effects.items():
+            improved = F.col("estimate") + F.zeroifnull("effect")
+            rows = census.lookup(rows, table, key).withColumn("estimate", improved).drop("effect")
+        return rows
+
+    start, levels = _price_levels(training, catalogue)
+    start += _by_month(_effects(estimated(training, start, item=levels), "month"))
+    buyers = _effects(estimated(training, start, item=levels), "customer_id")
+    buyers = materialize(buyers, "effects")
+    sales = _effects(estimated(training, start, item=levels, customer_id=buyers), "item")
+    items = levels.union(sales).groupBy("item").agg(F.sum("effect").alias("effect"))
+    return estimated(wanted, start, item=materialize(items, "effects"), customer_id=buyers).select(
         *_ORDER_COLUMNS, amount.alias("stated_amount"), F.exp("estimate").alias("predicted_amount")
     )
 
@@ -55,17 +59,37 @@ def _median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5, 200)
 
 
-def _price_levels(training: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The logarithm of each item's list price, or else of its median amount."""
+def _price_levels(training: DataFrame, catalogue: DataFrame) -> tuple[Column, DataFrame]:
+    """The logarithm of the typical amount, and each item's ``effect`` on it.
+
+    An item's level is its list price, or else its median amount.
+    """
+    medians = training.rollup("item").agg(
+        _median(F.log("amount")).alias("level"), (F.grouping("item") == 1).alias("is_overall")
+    )
+    medians = materialize(medians, "median-amounts")
+    typical = medians.where("is_overall").agg(F.max("level")).first()[0]
+    typical = F.lit(typical).cast("double")
     listed = (
         catalogue.where((F.col("unit_price") > 0) & F.col("product_name").isNotNull())
         .groupBy(fold(F.col("product_name")).alias("item"))
         .agg(F.log(F.min("unit_price")).alias("level"))
     )
-    unlisted = lookup(training, listed, ["item"], "left_anti")
-    return listed.union(unlisted.groupBy("item").agg(_median(F.log("amount"))))
+    sold = medians.where("NOT is_overall").drop("is_overall")
+    levels = listed.union(null_safe_join(sold, listed, ["item"], "left_anti"))
+    effects = levels.select("item", (F.col("level") - typical).alias("effect"))
+    return typical, materialize(effects, "price-levels")
+
+
+def _effects(training: DataFrame, key: str) -> DataFrame:
+    trust = F.count("*") / (F.count("*") + _HALF_TRUST_ORDERS[key])
+    effect = _median(F.log("amount") - F.col("estimate")) * trust
+    return training.groupBy(key).agg(effect.alias("effect"))
 
 
-def _add_effect(rows: DataFrame, effects: DataFrame, key: str) -> DataFrame:
-    improved = F.col("estimate") + F.zeroifnull("effect")
-    return lookup(rows, effects, [key]).withColumn("estimate", improved).drop("effect")
+def _by_month(effects: DataFrame) -> Column:
+    """The effect of an order's month. The calendar bounds the months, so they need no join."""
+    known = dict(effects.dropna().collect())
+    first, last = min(known, default=0), max(known, default=0)
+    listed = constant([known.get(month) for month in range(first, last + 1)], "array<double>")
+    return F.zeroifnull(F.get(listed, F.col("month") - first))

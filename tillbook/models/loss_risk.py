@@ -13,7 +13,8 @@ from tillbook.functions.statuses import PENDING, is_lost
 from tillbook.functions.text import fold
 from tillbook.models.holdout import cutoff_date
 from tillbook.models.linear import fit_probability, logit
-from tillbook.operators.joins import lookup
+from tillbook.operators.imputation import MedianFills
+from tillbook.operators.joins import KeyCensus
 from tillbook.plans.enrichment import listed_products
 from tillbook.sources.scratch import materialize
 
@@ -23,28 +24,42 @@ _RESULT_COLUMNS = ("order_id", "customer_id", "product", "amount", "order_date",
 _PRIOR_ORDERS = {"category": 50, "product": 40, "customer_id": 8}
 
 
-def predict_order_loss(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The orders after the cutoff, with ``lost`` (null while pending) and ``loss_probability``."""
-    categories = listed_products(catalogue).select(
-        "product", fold(F.col("category")).alias("category")
-    )
+def predict_order_loss(
+    orders: DataFrame, catalogue: DataFrame, fills: MedianFills | None = None
+) -> DataFrame:
+    """The orders after the cutoff, with ``lost`` (null while pending) and ``loss_probability``.
+
+    Given ``fills``, missing amounts are filled, by the lookup that products need anyway.
+    """
     outcomes = orders.withColumn("lost", F.when(F.col("status") != PENDING, is_lost()))
-    rows = materialize(lookup(outcomes.select(*_RESULT_COLUMNS), categories, ["product"]), "orders")
+    rows = outcomes.select(*_RESULT_COLUMNS)
     cutoff = cutoff_date(rows)
-    settled = rows.where((F.col("order_date") <= cutoff) & F.col("lost").isNotNull())
+    is_settled = (F.col("order_date") <= cutoff) & F.col("lost").isNotNull()
+    settled = rows.where(is_settled)
 
-    record = F.struct(F.count_if("lost").alias("losses"), F.count("*").alias("orders"))
-    overall = settled.agg(record).first()[0]
-    base_rate = (overall.losses + 1) / (overall.orders + 2)
+    census = KeyCensus(
+        rows,
+        ["product", "customer_id"],
+        F.count_if(is_settled & F.col("lost")).alias("losses"),
+        F.count_if(is_settled).alias("orders"),
+    )
+    products = census.counts("product")
+    losses, settled_orders = products.agg(F.sum("losses"), F.sum("orders")).first()
+    base_rate = ((losses or 0) + 1) / ((settled_orders or 0) + 2)
+    if fills:
+        medians = fills.by_group.where(F.col("gaps") > 0).select("product", "median")
+        products = products.join(medians, "product", "left")
+    buyers = census.counts("customer_id").where(F.col("orders") > 0)
     track_records = {
-        key: materialize(settled.groupBy(key).agg(record.alias(f"{key}_record")), "loss-records")
-        for key in _PRIOR_ORDERS
+        "product": materialize(_product_records(products, catalogue), "loss-records"),
+        "customer_id": buyers.select("customer_id", _record("customer_id")),
     }
 
     def with_records(some_orders: DataFrame) -> DataFrame:
         for key, table in track_records.items():
-            some_orders = lookup(some_orders, table, [key])
-        return some_orders
+            some_orders = census.lookup(some_orders, table, key)
+        substitutes = ("median", fills.overall_column()) if fills else ()
+        return some_orders.withColumn("amount", F.coalesce("amount", *substitutes))
 
     # Rounded features take a bounded number of values, so the iterations of the fit are cheap.
     rounded = [F.round(feature * 5) / 5 for feature in _features(base_rate, in_records=True)]
@@ -60,6 +75,22 @@ def predict_order_loss(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def _record(key: str) -> Column:
+    return F.struct("losses", "orders").alias(f"{key}_record")
+
+
+def _product_records(products: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each product's own record beside that of its category, so that orders need one lookup."""
+    listed = listed_products(catalogue).select("product", fold(F.col("category")).alias("category"))
+    products = materialize(products.join(listed, "product", "left"), "product-losses")
+    # Categories are few enough to be the lines of a report. As an array, a null one is a valid key.
+    category = F.array("category").alias("key")
+    sums = products.groupBy(category).agg(*[F.sum(n).alias(n) for n in ("losses", "orders")])
+    records = sums.agg(F.map_from_entries(F.collect_list(F.struct("key", _record("category")))))
+    both = products.withColumn("category_record", records.scalar()[F.array("category")])
+    return both.select("*", _record("product")).drop("category", "rows", "losses", "orders")
+
+
 def _features(base_rate: float, in_records: bool) -> list[Column]:
     """An order that is ``in_records`` is taken out of them, so it cannot give itself away."""
     own_loss, own_order = (F.col("lost").cast("int"), 1) if in_records else (0, 0)

@@ -1,8 +1,8 @@
 """Equi-joins in which null matches null and no key can overload a task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frequent import heavy_hitters
@@ -44,13 +44,57 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
+
+    def find_hot_keys() -> DataFrame:
+        shares = _sketched_shares(facts, keys) if key_counts is None else _shares(key_counts, keys)
+        return _hot_keys(shares)
+
+    return _lookup(facts, table, keys, how, find_hot_keys)
+
+
+class KeyCensus:
+    """The ``rows`` and ``more`` aggregates per value of each of several keys, from one stored pass.
+
+    It serves a chain of lookups, in which the search for each one's hot keys would otherwise repeat
+    all the joins before it.
+    """
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str], *more: Column):
+        by = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys]).alias("_by")
+        grouped = facts.groupingSets([[key] for key in keys], *keys)
+        self._table = materialize(grouped.agg(by, F.count("*").alias("rows"), *more), "key-census")
+        self._keys = set(keys)
+        self._hot_keys: dict[str, DataFrame] = {}
+
+    def counts(self, key: str) -> DataFrame:
+        """One row per value of the key."""
+        return self._table.where(F.col("_by") == key).drop("_by", *self._keys - {key})
+
+    def lookup(self, facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        """A left :func:`lookup` for some or all of the counted facts."""
+        return _lookup(facts, table, [key], "left", lambda: self._find_hot_keys(key))
+
+    def _find_hot_keys(self, key: str) -> DataFrame:
+        if key not in self._hot_keys:
+            share = F.col("rows") / self.counts(key).agg(F.sum("rows")).scalar()
+            shares = self.counts(key).withColumns({"_key_hash": F.xxhash64(key), "share": share})
+            self._hot_keys[key] = _hot_keys(shares)
+        return self._hot_keys[key]
+
+
+def _lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    find_hot_keys: Callable[[], DataFrame],
+) -> DataFrame:
     if fits_broadcast(table):
         return null_safe_join(facts, F.broadcast(table), keys, how)
     if is_small(facts):
         return null_safe_join(facts, table, keys, how)
 
-    shares = _sketched_shares(facts, keys) if key_counts is None else _shares(key_counts, keys)
-    hot_keys = _hot_keys(shares)
+    hot_keys = find_hot_keys()
 
     def with_pieces(rows: DataFrame) -> DataFrame:
         is_hot = F.xxhash64(*keys) == F.col("_key_hash")

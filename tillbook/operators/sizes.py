@@ -21,8 +21,7 @@ def is_small(rows: DataFrame) -> bool:
 def fits_broadcast(table: DataFrame) -> bool:
     """True if a lookup table may go to every executor: up to 40 MB by default, given the memory."""
     spark = table.sparkSession
-    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    limit = min(_LOOKUP_ALLOWANCE * _broadcast_threshold(spark), _HEAP_SHARE * heap)
+    limit = min(_LOOKUP_ALLOWANCE * _broadcast_threshold(spark), _HEAP_SHARE * _least_heap(spark))
     return _estimated_bytes(table) <= limit
 
 
@@ -37,3 +36,10 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _least_heap(spark: SparkSession) -> int:
+    """A broadcast is built in this JVM, and then held by every executor."""
+    context = spark._jsc.sc()
+    own = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return own if context.isLocal() else min(own, context.executorMemory() * 2**20)

@@ -68,7 +68,7 @@ def learned_amount_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_loss_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each order of the last 91 days is to end cancelled or refunded."""
     shop = Shop(spark, data_dir)
-    return presented(loss_risk.predict_order_loss(shop.orders, shop.catalogue))
+    return presented(loss_risk.predict_order_loss(shop.stated_orders, shop.catalogue, shop.fills))
 
 
 def probable_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
