@@ -12,6 +12,8 @@ from tillbook.operators.sizes import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 _COPIES_PER_BLOCK = 65_536
+# Rows with up to this many copies are found without knowing that they have any.
+_FEW_COPIES = 3
 
 
 def stratified_sample(
@@ -21,27 +23,29 @@ def stratified_sample(
 
     Adds ``stratum_rows`` and the ``weight`` that scales a drawn row up to its stratum.
 
-    Every row gets a ticket, a hash of its content and of its number among identical rows, and the
-    lowest tickets win. Only tickets that have a chance are sorted (Meng, "Scalable Simple Random
-    Sampling and Stratified Sampling", ICML 2013).
+    A row's content hashes to a number u from 0 to 1. Its c copies get the evenly spaced tickets
+    (u + i) / c, and the lowest tickets win. Only tickets that have a chance are sorted (Meng,
+    "Scalable Simple Random Sampling and Stratified Sampling", ICML 2013). A row has none unless u
+    is small or c is large, so all other rows are dropped before any of their columns is shuffled.
     """
     fields = [column(name) for name in rows.columns]
-    size = F.col("stratum_rows")
+    size, copies = F.col("stratum_rows"), F.col("_copies")
     quota = F.ceil(size / one_in)
     # The chance that fewer tickets than the quota lie below this limit is less than 10^-21.
     limit = (quota + 10 * F.sqrt(quota) + 100) / size
+    digest = F.xxhash64(F.lit(seed), *fields, *[field.isNull() for field in fields])
+    luck = digest / 2.0**64 + 0.5
 
-    def ticket(copy: Column) -> Column:
-        nulls = [field.isNull() for field in fields]
-        return F.xxhash64(F.lit(seed), *fields, *nulls, copy.cast("bigint")) / 2.0**64 + 0.5
-
-    sizes = materialize(rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows")), "strata")
-    distinct = rows.groupBy(*fields).agg(F.count("*").alias("_copies"))
+    digested = rows.withColumn("_digest", digest)
+    sizes, much_copied = _census(digested, strata)
     contenders = (
-        lookup(distinct, sizes, strata)
-        .where((F.col("_copies") > 1) | (ticket(F.lit(1)) < limit))
-        .transform(_one_row_per_copy)
-        .withColumn("_ticket", ticket(F.col("_copy")))
+        lookup(lookup(digested, sizes, strata), much_copied, ["_digest"])
+        .where((luck < _FEW_COPIES * limit) | F.col("_is_much_copied"))
+        .groupBy(*fields, size)
+        .agg(F.count("*").alias("_copies"))
+        .where(luck / copies < limit)
+        .transform(_one_row_per_copy, F.least(copies, F.ceil(limit * copies)))
+        .withColumn("_ticket", (luck + F.col("_copy")) / copies)
         .where(F.col("_ticket") < limit)
     )
     ranked = with_position(contenders, [*strata, "_ticket", *fields], "_position")
@@ -53,13 +57,23 @@ def stratified_sample(
     )
 
 
-def _one_row_per_copy(distinct: DataFrame) -> DataFrame:
-    """Number the copies of each row, in blocks that spread a huge group over all tasks."""
-    first, copies = F.col("_first"), F.col("_copies")
-    last = F.least(first + _COPIES_PER_BLOCK - 1, copies)
+def _census(digested: DataFrame, strata: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """From one pass, the size of each stratum and the digests that more than a few rows have."""
+    size, is_stratum = F.col("stratum_rows"), F.isnull("_digest")
+    counts = digested.groupingSets([list(strata), ["_digest"]], *strata, "_digest")
+    counts = counts.agg(F.count("*").alias("stratum_rows")).where(is_stratum | (size > _FEW_COPIES))
+    counts = materialize(counts, "strata")
+    much_copied = counts.where(~is_stratum).select("_digest", F.lit(True).alias("_is_much_copied"))
+    return counts.where(is_stratum).drop("_digest"), much_copied
+
+
+def _one_row_per_copy(distinct: DataFrame, wanted: Column) -> DataFrame:
+    """Number so many copies of each row from 0, in blocks that spread a huge group out."""
+    first = F.col("_first")
+    last = F.least(first + _COPIES_PER_BLOCK, wanted) - 1
     blocks = distinct.withColumn(
-        "_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BLOCK)))
+        "_first", F.explode(F.sequence(F.lit(0), wanted - 1, F.lit(_COPIES_PER_BLOCK)))
     )
     tasks = shuffle_partitions(distinct.sparkSession)
     spread = blocks.repartition(tasks, *map(column, blocks.columns))
-    return spread.withColumn("_copy", F.explode(F.sequence(first, last))).drop("_first", "_copies")
+    return spread.withColumn("_copy", F.explode(F.sequence(first, last))).drop("_first")

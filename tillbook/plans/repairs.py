@@ -12,9 +12,11 @@ from tillbook.functions.text import UNKNOWN, fold
 from tillbook.operators.imputation import MedianFills
 from tillbook.operators.joins import lookup
 from tillbook.operators.reshape import computed_once
+from tillbook.operators.sizes import fits_broadcast
 from tillbook.plans.audits import OUTLIER_FACTOR
 from tillbook.plans.cleaning import completed, dated, identified
 from tillbook.plans.enrichment import joinable_customers, weigh_by_listings
+from tillbook.sources.scratch import materialize
 
 
 def swapped_order_dates(stated: DataFrame, usual_delay_days: int = 1) -> DataFrame:
@@ -117,20 +119,40 @@ def adjusted_revenue(stated: DataFrame, fills: MedianFills, catalogue: DataFrame
     ``catalogue_repeats`` counts orders again for each further listing of their product.
     ``resent_orders`` are further copies of an order that agree in its ID and all cleaned fields.
     ``decimal_slips`` is what amounts far above their product's median add beyond that median.
+
+    Only hashes of the order IDs go through a large shuffle. An order whose ID occurs once is then
+    added to its month in place. If too many IDs repeat to broadcast them, all orders are compared.
     """
-    amount, median, copies = F.col("amount"), F.col("median"), F.col("copies")
-    orders = (
-        fills.apply(dated(completed(stated)), "amount")
-        .groupBy("order_id", "customer_id", "product", amount, "order_date", "order_year_month")
-        .agg(F.count("*").alias("copies"))
+    id_hash = F.xxhash64("order_id")
+    sales = fills.apply(dated(completed(stated)), "amount").withColumn("id_hash", id_hash)
+    counts = completed(stated).groupBy(id_hash.alias("id_hash")).count()
+    repeated = materialize(counts.where(F.col("count") > 1), "repeated-ids")
+    may_repeat = F.isnotnull("order_id")
+    if fits_broadcast(repeated):
+        sales, may_repeat = lookup(sales, repeated, ["id_hash"]), may_repeat & F.isnotnull("count")
+
+    amount, median = F.col("amount"), F.col("median")
+    slip = F.when((median > 0) & (amount > median * OUTLIER_FACTOR), amount - median)
+    order = F.when(may_repeat, F.struct("order_id", "customer_id", "product", amount, "order_date"))
+    groups = (
+        weigh_by_listings(lookup(sales, fills.by_group, ["product"]), catalogue)
+        .groupBy("order_year_month", order.alias("order"))
+        .agg(
+            total("revenue").alias("revenue"),
+            total(amount).alias("amount"),
+            total(slip).alias("slip"),
+            F.max(amount).alias("one_amount"),
+            F.max(slip).alias("one_slip"),
+        )
+    )
+    genuine, slips = (
+        total(F.when(F.isnull("order"), F.col(name)).otherwise(F.col(f"one_{name}")))
+        for name in ("amount", "slip")
     )
-    orders = weigh_by_listings(lookup(orders, fills.by_group, ["product"]), catalogue)
-    genuine = F.when(F.col("order_id").isNull(), copies).otherwise(1)
-    is_slip = (median > 0) & (amount > median * OUTLIER_FACTOR)
-    return orders.groupBy("order_year_month").agg(
-        total(F.col("revenue") * copies).alias("published_revenue"),
-        total((F.col("revenue") - amount) * copies).alias("catalogue_repeats"),
-        total(amount * (copies - genuine)).alias("resent_orders"),
-        total((amount - median) * genuine, where=is_slip).alias("decimal_slips"),
-        total(F.when(is_slip, median).otherwise(amount) * genuine).alias("adjusted_revenue"),
+    return groups.groupBy("order_year_month").agg(
+        total("revenue").alias("published_revenue"),
+        (total("revenue") - total(amount)).alias("catalogue_repeats"),
+        (total(amount) - genuine).alias("resent_orders"),
+        slips.alias("decimal_slips"),
+        (genuine - slips).alias("adjusted_revenue"),
     )

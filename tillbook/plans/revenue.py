@@ -16,8 +16,9 @@ from tillbook.sources.scratch import materialize
 def revenue_cube(orders: DataFrame, customers: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Completed revenue, orders and buyers for every subset of month, region and category.
 
-    A null dimension means all. Subtotals are first formed per customer, which turns the distinct
-    count of buyers into a plain count. A customer has one region, so regions simply add up.
+    A null dimension means all. Each customer's first cell of a month, of a category and overall is
+    marked, which turns the distinct counts of buyers into plain counts. A customer has one region,
+    so regions simply add up.
     """
     month, region, category = "order_year_month", "region", "category"
     sums = [total(name).alias(name) for name in ("total_revenue", "number_of_orders")]
@@ -29,21 +30,27 @@ def revenue_cube(orders: DataFrame, customers: DataFrame, catalogue: DataFrame)
             total("listings", where=F.col("order_id").isNotNull()).alias("number_of_orders"),
         )
     )
-    subsets = [[month, category], [month], [category], []]
-    regional = (
+    # These are the keys by which the null-safe join has partitioned the cells already.
+    own = Window.partitionBy(F.coalesce("customer_id", F.lit("")), F.isnull("customer_id"))
+    earlier_month, earlier_category = (F.lag(by).over(own.orderBy(by)) for by in (month, category))
+    is_first = {
+        "in_cell": F.lit(True),
+        "in_month": ~earlier_month.eqNullSafe(F.col(month)),
+        "in_category": ~earlier_category.eqNullSafe(F.col(category)),
+        "overall": earlier_month.isNull(),
+    }
+    has_id = F.isnotnull("customer_id")
+    finest = (
         with_customer_fields(cells, customers)
-        .groupingSets(
-            [["customer_id", region, *subset] for subset in subsets],
-            *("customer_id", region, month, category),
-        )
-        .agg(*sums)
+        .withColumns(is_first)
         .groupBy(month, region, category)
-        .agg(*sums, F.count("customer_id").alias("buyers"))
+        .agg(*sums, *[F.count_if(has_id & F.col(name)).alias(name) for name in is_first])
     )
-    also_all_regions = regional.withColumn(region, F.explode(F.array(region, F.lit(None))))
+    buyers = F.array(*map(F.sum, is_first))[2 * F.grouping(month) + F.grouping(category)]
+    cube = finest.cube(month, region, category).agg(*sums, buyers.alias("buyers"))
     empty_grand_total = constant_rows(orders.sparkSession, [{"buyers": 0}], "buyers bigint")
     return (
-        union_all([also_all_regions, empty_grand_total])
+        union_all([cube, empty_grand_total])
         .groupBy(month, region, category)
         .agg(*sums, F.sum("buyers").alias("buyers"))
     )
