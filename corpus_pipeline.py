@@ -31,7 +31,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     cleaned = remove_repeated_chunks(_beside_originals(docs))
     emptied = (F.col("n_removed_chunks") > 0) & (F.col("text") == "")
-    return unpacked(cleaned.where(~emptied), text=F.col("text"), n_chars=F.length("text").cast("long"))
+    length = F.length("text").cast("long")
+    return unpacked(cleaned.where(~emptied), text=F.col("text"), n_chars=length)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

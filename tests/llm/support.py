@@ -62,11 +62,11 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def components(count: int, linked: Callable[[int, int], bool]) -> list[int]:
-    """For each number the smallest that links lead to, by trying all pairs."""
-    labels = list(range(count))
-    for first, second in combinations(range(count), 2):
-        if labels[first] != labels[second] and linked(first, second):
+def components(items: Sequence, linked: Callable[[object, object], bool]) -> list[int]:
+    """For each item the place of the first that links lead to, by trying all pairs."""
+    labels = list(range(len(items)))
+    for first, second in combinations(range(len(items)), 2):
+        if labels[first] != labels[second] and linked(items[first], items[second]):
             low, high = sorted((labels[first], labels[second]))
             labels = [low if label == high else label for label in labels]
     return labels

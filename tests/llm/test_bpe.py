@@ -23,7 +23,9 @@ from tillbook.llm.queries import read_corpus_table, token_digests
 from tillbook.llm.words import as_lists, offsets_of
 
 WORD_ENDS, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "\n", "aa", "Σ", "e\u0301"]
+SPECIAL = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = st.sampled_from([*SPECIAL, "'s", "'LL", " ", "\n", "aa", "Σ", "e\u0301"])
+TEXTS = st.lists(FRAGMENTS | st.text(max_size=4), max_size=8).map("".join)
 
 
 @cache
@@ -45,11 +47,12 @@ def test_the_tree_always_takes_the_leftmost_lowest_rank():
     while len(ranks) < 40:
         known = 3 + len(ranks) // 3
         ranks.setdefault((chance.randrange(known), chance.randrange(known)), len(ranks))
-    pieces = [chance.choices(range(3), k=size) for size in [*range(140), 256, 257, 700]] + [[0] * 33]
+    pieces = [chance.choices(range(3), k=size) for size in [*range(140), 256, 257, 700]]
+    pieces.append([0] * 33)
 
     def merged(symbols: list[int]) -> list[int]:
-        while found := [(ranks[pair], at) for at, pair in enumerate(pairwise(symbols)) if pair in ranks]:
-            rank, at = min(found)
+        while ranks.keys() & (pairs := list(pairwise(symbols))):
+            rank, at = min((ranks[pair], at) for at, pair in enumerate(pairs) if pair in ranks)
             symbols = [*symbols[:at], 3 + rank, *symbols[at + 2 :]]
         return symbols
 
@@ -61,7 +64,7 @@ def test_the_tree_always_takes_the_leftmost_lowest_rank():
 
 @pytest.mark.parametrize("name", [WORD_ENDS, BYTE_LEVEL])
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=8).map("".join), max_size=5))
+@given(st.lists(TEXTS, max_size=5))
 def test_any_text_is_encoded_and_decoded_like_the_library(name, texts):
     assert_like_the_library(name, texts)
 
@@ -70,7 +73,8 @@ def test_any_text_is_encoded_and_decoded_like_the_library(name, texts):
 def test_every_character_of_the_first_two_planes_is_treated_like_the_library(name):
     letters = [chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000]
     words = [f"a{letter}\u0323b" for letter in letters]
-    assert_like_the_library(name, [" ".join(words[at : at + 64]) for at in range(0, len(words), 64)])
+    texts = [" ".join(words[at : at + 64]) for at in range(0, len(words), 64)]
+    assert_like_the_library(name, texts)
 
 
 def test_null_and_unknown_ids_decode_to_nothing():

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, documents, prose, values, with_clashes
 from tests.support import frame
 from tillbook.llm import classifier
-from tillbook.llm.classifier import Features, Training, classify, train_classifier
+from tillbook.llm.classifier import Training, classify, train_classifier
 from tillbook.llm.queries import quality_scores, read_corpus_table
+from tillbook.llm.subwords import Features
 
-QUICK = Training(workers=2, rounds=2, steps=300)
+QUICK = Training(workers=2, passes=2, steps=300)
 
 
 def labels(session, rows):
@@ -29,7 +30,8 @@ def test_scoring_and_training_see_the_same_average():
 
 
 def test_a_word_is_itself_and_its_character_ngrams():
-    (rows, shares), (other_rows, _) = Features(ngram_lengths=(3,)).examples(pa.array(["café", "cafe"]))
+    trigrams = Features(ngram_lengths=(3,))
+    (rows, shares), (other_rows, _) = trigrams.examples(pa.array(["café", "cafe"]))
     # The end of text, the word, and <ca, caf, afé, fé>.
     assert shares.tolist() == pytest.approx([1 / 6] * 6)
     assert len(set(rows) & set(other_rows)) == 3
@@ -37,9 +39,9 @@ def test_a_word_is_itself_and_its_character_ngrams():
 
 def test_subwords_tell_three_classes_of_unseen_words_apart(session):
     endings = ["ung", "ción", "ness"]
-    texts = [" ".join(f"{word}{n}{endings[n % 3]}" for word in prose(n, 20).split()) for n in range(150)]
+    texts = [prose(n, 20).replace(" ", f"{n}{endings[n % 3]} ") for n in range(150)]
     docs, known = documents(session, texts), labels(session, [(n, n % 3) for n in range(90)])
-    model = train_classifier(docs, known, Training(classes=3, workers=2, rounds=2, steps=300))
+    model = train_classifier(docs, known, Training(classes=3, workers=2, passes=2, steps=300))
     probabilities = np.array(values(classify(docs, model), "probabilities"))
     assert probabilities.sum(axis=1) == pytest.approx(1)
     assert probabilities.argmax(axis=1)[90:].tolist() == [n % 3 for n in range(90, 150)]
@@ -71,7 +73,8 @@ def test_the_query_is_accurate_on_labels_that_it_never_saw(session, sample_dir,
 
     monkeypatch.setattr(classifier, "train_classifier", train)
     folder = f"{sample_dir}/sf0.01"
-    scores = quality_scores(session, folder).join(read_corpus_table(session, folder, "labels"), "doc_id")
+    truth = read_corpus_table(session, folder, "labels")
+    scores = quality_scores(session, folder).join(truth, "doc_id")
     assert seen and all(zlib.crc32(str(number).encode()) % 5 for number in seen)
     right = F.avg((F.col("predicted") == F.col("quality")).cast("int"))
     accuracy = dict(scores.where("held_out").groupBy("quality").agg(right).collect())

@@ -58,10 +58,11 @@ def test_the_edit_distance_is_that_of_the_full_table(first, second, limit):
 def test_likeness_falls_with_the_edits(session):
     text, other = prose(1, 2000), prose(2, 2000)
     variants = [text, f"?{text}", with_typos(text, 10, 0), text[:5000] + other[:5000], other, None]
-    printer, pairs = Fingerprinter(), frame(session, "a string, b string", [(text, b) for b in variants])
+    printer = Fingerprinter()
+    pairs = frame(session, "a string, b string", [(text, variant) for variant in variants])
     printed = pairs.select(*(printer.fingerprint(F.col(side)).alias(side) for side in "ab"))
-    likeness = [row[0] for row in printed.select(printer.likeness(F.col("a"), F.col("b"))).collect()]
-    same, shifted, typos, half, unrelated, null = likeness
+    likeness = printed.select(printer.likeness(F.col("a"), F.col("b"))).collect()
+    same, shifted, typos, half, unrelated, null = (row[0] for row in likeness)
     assert same == 1 and shifted > 0.9 and typos > 0.65 and 0.35 < half < 0.65
     assert 0 <= unrelated < 0.2 and 0 <= null < 0.1
 

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, prose, with_clashes
 from tests.support import tuples
+from tillbook.llm.__main__ import main
 from tillbook.llm.licenses import scan_licenses, standard_templates
 from tillbook.llm.queries import license_findings, read_corpus_table
 from tillbook.llm.token_automaton import TokenAutomaton, words_of
 
 # Templates over one-letter words, each with the regular expression that means the same.
+WORDS = [("a", "a"), ("b", "b"), ("<<var;words=0-2>>", ".{0,2}"), ("<<var;words=2-3>>", ".{2,3}")]
 PARTS = st.recursive(
-    st.sampled_from([("a", "a"), ("b", "b"), ("<<var;words=0-2>>", ".{0,2}"), ("<<var;words=2-3>>", ".{2,3}")]),
-    lambda parts: st.tuples(parts, parts).map(lambda two: (f"{two[0][0]} {two[1][0]}", two[0][1] + two[1][1]))
-    | parts.map(lambda part: (f"<<beginOptional>>{part[0]}<<endOptional>>", f"(?:{part[1]})?")),
+    st.sampled_from(WORDS),
+    lambda parts: st.one_of(
+        st.builds(lambda one, two: (f"{one[0]} {two[0]}", one[1] + two[1]), parts, parts),
+        st.builds(lambda one: (f"<<beginOptional>>{one[0]}<<endOptional>>", f"({one[1]})?"), parts),
+    ),
     max_leaves=5,
 )
 
@@ -37,7 +41,9 @@ def test_the_automaton_finds_what_a_regular_expression_does(before, after, lette
     assert {match.end: match.start for match in found} == longest
 
 
-@pytest.mark.parametrize("template", ["<<var>>", "a <<beginOptional>> b", "a <<endOptional>>", "a <<b>>"])
+@pytest.mark.parametrize(
+    "template", ["<<var>>", "a <<beginOptional>> b", "a <<endOptional>>", "a <<b>>"]
+)
 def test_broken_templates_are_refused(template):
     with pytest.raises(ValueError, match="emplate 0"):
         TokenAutomaton([template])
@@ -71,7 +77,8 @@ def test_optional_and_replaceable_wording_may_vary(session):
 
 
 def test_odd_rows_match_the_sql(session):
-    texts = ["CC-BY-NC cc_by_nc cc by ncé", "under the MİT license", f"{prose(1, 99_000)} Apache License, Version 2"]
+    long = f"{prose(1, 99_000)} Apache License, Version 2"
+    texts = ["CC-BY-NC cc_by_nc cc by ncé", "under the MİT license", long]
     docs = documents(session, [*ODD_TEXTS, *texts, *texts], [None] * len(ODD_TEXTS) + [1, 2, 3] * 2)
     found = scan_licenses(with_clashes(docs, "labels", "Score"))
     joined = found.withColumn("base_labels", F.array_join("base_labels", ","))
@@ -83,3 +90,9 @@ def test_odd_rows_match_the_sql(session):
 def test_the_query_matches_its_sql(session, corpus_dir):
     docs = read_corpus_table(session, corpus_dir)
     assert_matches_sql(license_findings(session, corpus_dir), "license_phrases", documents=docs)
+
+
+def test_the_command_line_stores_a_row_per_document(session, corpus_dir, tmp_path):
+    main(["license_findings", "--data-dir", corpus_dir, "--output", str(tmp_path / "found")])
+    stored = session.read.parquet(str(tmp_path / "found"))
+    assert stored.count() == read_corpus_table(session, corpus_dir).count()

@@ -17,12 +17,14 @@ SENTENCE = "The keeper of the lighthouse wrote in his log that the storm had com
 PROSE = " ".join([SENTENCE] * 3)
 KEYWORDS = " ".join(["lighthouse tours tickets souvenirs harbour parking"] * 3)
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">All the news</a></ul>'
+SCRAPS = re.findall(r"</?\w+>|.", "<p></p><a><li><tr><td><svg></div><main><h1><br><>![]-&#x1; /")
 
 main_blocks = BlockRules().main_blocks
 
 
 def test_the_first_pass_goes_by_length_links_and_stop_words():
-    page = f'<p>{PROSE}<p>{SENTENCE}<p>Brief.<p>{KEYWORDS}<p><a href="/">{PROSE}</a><p>&copy; {SENTENCE}'
+    link, notice = f'<a href="/">{PROSE}</a>', f"&copy; {SENTENCE}"
+    page = "<p>".join([PROSE, SENTENCE, "Brief.", KEYWORDS, link, notice])
     labels = [BlockRules().first_pass(block, in_article=False) for block in read_blocks(page)]
     assert labels == [Label.GOOD, Label.NEAR_GOOD, Label.SHORT, Label.BAD, Label.BAD, Label.BAD]
 
@@ -38,11 +40,14 @@ def test_short_blocks_inherit_from_their_neighbours_on_a_page_without_hints():
 
 def test_marked_furniture_goes_even_if_it_is_good_prose():
     page = (
-        f'<body class="has-sidebar"><header><h1>Site</h1></header><div id="cookieNotice">{PROSE}</div>'
-        f'<article><header><h1><a href="/">Storm</a></h1></header><p>Yes.<div class="ad">{PROSE}</div>'
+        '<body class="has-sidebar"><header><h1>Site</h1></header>'
+        f'<div id="cookieNotice">{PROSE}</div>'
+        '<article><header><h1><a href="/">Storm</a></h1></header>'
+        f'<p>Yes.<div class="ad">{PROSE}</div>'
         f'<p>No.<p class="share-bar">Share<p>{KEYWORDS}<h2>Related</h2>{LINKS}'
         f'<section class="comments"><article>{PROSE}</article></section></article>'
-        f"<div>{SENTENCE}</div><aside>{PROSE}</aside><form><p>{PROSE}</form><footer>{PROSE}</footer>"
+        f"<div>{SENTENCE}</div><aside>{PROSE}</aside>"
+        f"<form><p>{PROSE}</form><footer>{PROSE}</footer>"
     )
     assert main_blocks(page) == ["Storm", "Yes.", "No.", KEYWORDS]
 
@@ -51,7 +56,7 @@ def test_marked_furniture_goes_even_if_it_is_good_prose():
     "page",
     [
         f"<form>{LINKS}<h1>Storm</h1><p>{PROSE}</form>",
-        f'<div class="sidebar-layout"><article><h1>Storm</h1>{PROSE}</article><aside>Ads</aside></div>',
+        f'<div class="sidebar-layout"><article><h1>Storm</h1>{PROSE}</article><aside>Ads',
         f'<h1>Storm</h1><div class="entry-content">{PROSE}</div><div>{SENTENCE}</div>',
         f"<div><h1>Storm</h1><p>{PROSE}</div><div><article>A teaser</article></div>",
     ],
@@ -76,7 +81,7 @@ def test_unfinished_markup_at_the_end_is_no_text(end):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from(re.findall(r"<.*?>|.", "<p></p><a><li><tr><td><svg></div><main><h1><br><>![]-&#x1; /"))))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(parts):
     assert all(block == " ".join(block.split()) != "" for block in main_blocks("".join(parts)))
 
@@ -84,7 +89,7 @@ def test_no_markup_is_too_broken(parts):
 def test_null_long_and_repeated_pages_clashing_columns_and_empty_tables(session):
     long = "<article>" + f"<div><b>{SENTENCE}" * 20_000
     huge_reference = f"<article>&#{'9' * 5000};"
-    rows = frame(session, "html string", [(None,), ("",), (LINKS,), (long,), (long,), (huge_reference,)])
+    rows = frame(session, "html string", zip([None, "", LINKS, long, long, huge_reference]))
     found = extract_main_text(with_clashes(rows, "text", "N_CHARS"))
     text = "\n\n".join([SENTENCE] * 20_000)
     expected = [("", 0)] * 3 + [(text, len(text))] * 2 + [("\ufffd", 1)]

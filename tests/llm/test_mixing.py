@@ -37,7 +37,8 @@ def drawn(session) -> dict:
 
 
 def test_the_exponent_meets_the_entropy_unless_that_repeats_too_much():
-    assert entropy(weights(Mixture(0.9, max_epochs=99).exponent(SIZES, SOURCES))) == pytest.approx(0.9)
+    free = weights(Mixture(0.9, max_epochs=99).exponent(SIZES, SOURCES))
+    assert entropy(free) == pytest.approx(0.9)
     limited = weights(Mixture(0.9, max_epochs=3).exponent(SIZES, SOURCES))
     assert limited[0] * 100_000 / 1_000 == pytest.approx(3) and entropy(limited) < 0.9
     assert Mixture(0.1).exponent(SIZES, SOURCES) == 1

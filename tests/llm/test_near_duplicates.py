@@ -33,8 +33,8 @@ def shingles(text: str | None, width: int) -> set[tuple]:
 
 def all_pairs_groups(texts: list, width: int) -> list[tuple]:
     sets = [shingles(text, width) for text in texts]
-    labels = components(len(sets), lambda a, b: 0 < 80 * len(sets[a] | sets[b]) <= 100 * len(sets[a] & sets[b]))
-    return [(number, len(sets[number]), label, number == label) for number, label in enumerate(labels)]
+    labels = components(sets, lambda a, b: 0 < 80 * len(a | b) <= 100 * len(a & b))
+    return [(n, len(sets[n]), label, n == label) for n, label in enumerate(labels)]
 
 
 def test_the_join_finds_exactly_the_pairs_within_the_radius(session):
@@ -50,9 +50,10 @@ def test_the_join_finds_exactly_the_pairs_within_the_radius(session):
 
     nodes = [bytes([number]) for number in range(len(signatures))]
     rows = session.createDataFrame(pa.table({"node": nodes, "signature": signatures}))
-    found = dict(tuples(hamming_components(rows, shared_buckets(rows, index), index), "node", "component"))
+    joined = hamming_components(rows, shared_buckets(rows, index), index)
+    found = dict(tuples(joined, "node", "component"))
     labels = [found.get(node, node) for node in nodes]
-    expected = components(len(nodes), lambda a, b: sum(x != y for x, y in zip(signatures[a], signatures[b])) <= 7)
+    expected = components(signatures, lambda a, b: sum(x != y for x, y in zip(a, b)) <= 7)
     assert [labels.index(label) for label in labels] == expected
     assert 20 < len(set(expected)) < 120
 
@@ -69,7 +70,9 @@ def test_a_large_group_of_copies_takes_linear_work_in_small_tiles(session):
 
         return matches
 
-    members = session.range(5000).selectExpr("1L AS group", "100L AS blocks", "binary(string(id)) AS node", "id AS payload")
+    members = session.range(5000).selectExpr(
+        "1L AS group", "100L AS blocks", "binary(string(id)) AS node", "id AS payload"
+    )
     found = linked_components(members, compare)
     assert tuples(found.groupBy("component").count(), "count") == [(5000,)]
     assert comparisons.value < 3 * 5000
@@ -77,7 +80,7 @@ def test_a_large_group_of_copies_takes_linear_work_in_small_tiles(session):
 
 def test_signatures_estimate_the_similarity():
     texts = [text for n in range(200) for text in (prose(n, 300), reworded(prose(n, 300), 7, n))]
-    signatures = np.array([list(signature) for signature in Similarity().sketch(pa.array(texts))[2]])
+    signatures = np.array(list(map(list, Similarity().sketch(pa.array(texts))[2])))
     sets = [shingles(text, 5) for text in texts]
     exact = [len(a & b) / len(a | b) for a, b in zip(sets[::2], sets[1::2])]
     errors = (signatures[::2] == signatures[1::2]).mean(axis=1) - exact
@@ -113,7 +116,8 @@ def test_one_row_of_each_group_stays_even_if_ids_repeat_or_lack(session):
     texts = [one, one, one, reworded(one, 1, 0), two, three, three, None, None]
     kept = drop_near_duplicates(with_clashes(documents(session, texts, ids), "repeat"))
     expected = [(4, one), (4, two), (None, three), (1, None), (2, None)]
-    assert Counter(tuples(kept, "doc_id", "text", "repeat")) == Counter((*row, "mine") for row in expected)
+    found = tuples(kept, "doc_id", "text", "repeat")
+    assert Counter(found) == Counter((*row, "mine") for row in expected)
 
 
 def test_an_empty_table_has_no_groups(session):

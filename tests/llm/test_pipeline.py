@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, reworded, with_clashes
@@ -25,8 +26,8 @@ PLANTED = {
 
 def test_every_stage_takes_effect_and_run_applies_them_all(session, tmp_path):
     texts = {number: prose(number) for number in range(60)} | PLANTED
-    rows = [(n, text, "en", "web" if n < 100 else "books", len(text or "")) for n, text in texts.items()]
-    docs = frame(session, DOCUMENTS, rows)
+    source = F.when(F.col("doc_id") < 100, "web").otherwise("books")
+    docs = documents(session, texts.values(), texts).withColumn("source", source)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     results = []
     for name, stage in corpus_pipeline.STAGES:
@@ -47,7 +48,7 @@ def test_every_stage_takes_effect_and_run_applies_them_all(session, tmp_path):
     assert sorted(corpus_pipeline.run(session, str(tmp_path)).collect()) == sorted(results[4])
 
 
-@pytest.mark.parametrize("number, rows_left", list(enumerate([6, 24, 11, 18, 24])))
+@pytest.mark.parametrize("number, rows_left", list(enumerate([6, 24, 12, 18, 24])))
 def test_each_stage_takes_odd_rows_clashing_columns_and_empty_tables(session, number, rows_left):
     _, stage = corpus_pipeline.STAGES[number]
     unnamed = frame(session, DOCUMENTS, [(None, prose(3), None, None, None)])

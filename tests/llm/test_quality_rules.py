@@ -1,8 +1,8 @@
 """Word measures, the Kneser-Ney model and perplexity bands."""
 
-import math
 from collections import Counter
 from itertools import pairwise
+from statistics import geometric_mean
 
 import numpy as np
 import pytest
@@ -48,18 +48,17 @@ def plain_model(texts: list[str], min_count: int):
 
 
 @pytest.mark.parametrize("min_count, broadcast_pairs", [(1, 10**6), (3, 10**6), (1, 20), (3, 0)])
-def test_perplexity_follows_the_definition_wherever_pairs_are_stored(session, min_count, broadcast_pairs):
+def test_perplexity_follows_the_definition_wherever_pairs_lie(session, min_count, broadcast_pairs):
     texts = [*TRAINING[:5], prose("unseen", 30), "never seen words"]
     model = kneser_ney.train(documents(session, [*TRAINING, None, " "]), min_count, broadcast_pairs)
     assert len(model.common.value[1]) <= broadcast_pairs
     assert (model.rare is None) == (broadcast_pairs == 10**6)
 
     probability = plain_model(TRAINING, min_count)
-    expected = [
-        math.exp(-np.mean([math.log(probability(*pair)) for pair in pairwise([None, *text.split(), None])]))
-        for text in texts
-    ]
-    *found, empty = values(kneser_ney.perplexities(documents(session, [*texts, ""]), model), "perplexity")
+    steps = ([probability(*pair) for pair in pairwise([None, *t.split(), None])] for t in texts)
+    expected = [1 / geometric_mean(own) for own in steps]
+    scored = kneser_ney.perplexities(documents(session, [*texts, ""]), model)
+    *found, empty = values(scored, "perplexity")
     assert found == pytest.approx(expected, rel=1e-6) and empty is None
 
 
@@ -70,9 +69,10 @@ def test_too_few_counts_give_fixed_discounts():
 def test_both_limits_reject_and_each_language_has_its_own(session):
     # The junk is made up for the test.
     junk = [" ".join(f"{word}{n}###" for n, word in enumerate(prose(0, 200).split())), "la " * 200]
-    english = documents(session, [*(prose(n, 200) for n in range(60)), *[prose("copy", 200)] * 6, *junk])
+    clean = [prose(n, 200) for n in range(60)] + [prose("copy", 200)] * 6
+    english = documents(session, clean + junk)
     rare_words = [" ".join(f"q{n}x{place}" for place in range(200)) for n in range(5)]
-    other = documents(session, rare_words, range(100, 105)).withColumn("lang", F.lit(None).cast("string"))
+    other = documents(session, rare_words, range(100, 105)).withColumn("lang", F.lit(None))
     rules = QualityRules(max_repeat_percent=100)
     verdicts = {row.doc_id: row for row in judge_documents(english.union(other), rules).collect()}
     assert {number for number, row in verdicts.items() if not row.kept} == {66, 67}
@@ -83,9 +83,11 @@ def test_both_limits_reject_and_each_language_has_its_own(session):
 
 def test_odd_rows_match_the_sql_and_a_given_band_holds(session):
     at_limit = "a b c d e " + " ".join(map(str, range(40))) + " a b c d e"
-    texts = [*ODD_TEXTS, at_limit, at_limit.replace(" 39", ""), "a a a a a a", prose(1, 60_000), at_limit]
+    beyond = at_limit.replace(" 39", "")
+    texts = [*ODD_TEXTS, at_limit, beyond, "a a a a a a", prose(1, 60_000), at_limit]
     docs = documents(session, texts, [None, *range(len(texts) - 2), 8])
-    judged = judge_documents(with_clashes(docs, "kept", "n_words"), QualityRules(bands={"en": (0, 1)}))
+    rules = QualityRules(bands={"en": (0, 1)})
+    judged = judge_documents(with_clashes(docs, "kept", "n_words"), rules)
     assert_matches_sql(judged, "word_measures", documents=docs)
     assert judged.where("kept").isEmpty() and not judged.where("NOT base_failed").isEmpty()
 

@@ -8,7 +8,7 @@ from tillbook.llm.queries import SITE_RULES, read_corpus_table, url_verdicts
 from tillbook.llm.url_filter import Rule, Vocabulary, judge_urls
 
 BY_RULE = {
-    "https://WWW.Example.COM/en/a?x=/#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+    "http://WWW.Example.COM/en/#/?": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
     "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),
     "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
     "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
@@ -49,7 +49,7 @@ def test_one_strict_or_several_distinct_soft_terms_block(session):
 
 
 def test_an_own_vocabulary_reports_its_overlapping_hits(session):
-    vocabulary = Vocabulary(strict=["Bad"], soft={"a-b": 2.0, "b-c": 0.25, "c": 0.25}, min_soft_terms=3)
+    vocabulary = Vocabulary(["Bad"], {"a-b": 2.0, "b-c": 0.25, "c": 0.25}, min_soft_terms=3)
     judged = judge_urls(pages(session, ["a-b-c", "a-b", "bad"]), vocabulary=vocabulary)
     assert tuples(judged, "verdict", "strict_terms", "soft_terms", "soft_weight") == [
         ("block", [], ["a-b", "b-c", "c"], 2.5),

@@ -63,10 +63,10 @@ class Tokenizer:
         self._rules = MergeRules(np.array(merges, np.int64).reshape(-1, 3))
 
         as_bytes = {ord(letter): byte for byte, letter in enumerate(letters)}
-        spellings = {
-            number: token.encode() if self._word_ends else token.translate(as_bytes).encode("latin-1")
-            for token, number in ids.items()
-        } | {number: token.encode() for token, number in self._special_ids.items()}
+        spellings = {number: token.encode() for token, number in (ids | self._special_ids).items()}
+        if not self._word_ends:
+            for token in ids.keys() - self._special_ids.keys():
+                spellings[ids[token]] = token.translate(as_bytes).encode("latin-1")
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
 
     @property
@@ -91,7 +91,8 @@ class Tokenizer:
         is_end = pc.equal(pieces, "\n")
         ends = np.flatnonzero(is_end.to_numpy(zero_copy_only=False)) + 1
         piece_ids = self._piece_ids(pc.if_else(is_end, "", pieces), specials)
-        return _concatenated(_concatenated(piece_ids, np.append(0, ends)).take(words.indices), offsets)
+        word_ids = _concatenated(piece_ids, np.append(0, ends))
+        return _concatenated(word_ids.take(words.indices), offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list. IDs that are null or not in the vocabulary are skipped."""
@@ -102,7 +103,7 @@ class Tokenizer:
         if tokens.null_count:
             offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
         joined = pc.binary_join(as_lists(tokens.drop_null(), offsets), b" " * self._word_ends)
-        return pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.string())
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _split(self, text: str, pieces: list[str], specials: dict[int, int]) -> None:
         """Append the text's pieces. A special token is an empty one, with its ID noted by place."""
@@ -115,7 +116,8 @@ class Tokenizer:
 
     def _pieces(self, text: str) -> list[str]:
         if not self._word_ends:
-            return self._rare_pieces(text) if self._recent.search(text) else self._piece.findall(text)
+            split = self._rare_pieces if self._recent.search(text) else self._piece.findall
+            return split(text)
         pieces, done = [], 0
         while recent := self._recent.search(text, done):
             start = text.rfind("\n", 0, recent.start()) + 1

@@ -8,99 +8,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.subwords import Example, Features
 from tillbook.llm.tables import text_or_empty, with_computed
-from tillbook.llm.words import (
-    code_points,
-    hash_strings,
-    hash_windows,
-    list_sums,
-    mix,
-    ranges,
-    split_words,
-    window_starts,
-)
 from tillbook.sources.scratch import materialize, scratch_scope
 
-# Two rows are reserved: one that every text has, and one for any word said twice in a row.
-_END_OF_TEXT, _DOUBLED_WORD, _RESERVED = range(3)
 _TEXTS_AT_ONCE = 128
 
-Example = tuple[np.ndarray, np.ndarray]
-"""The distinct rows of a document, and the share of its features that each stands for."""
-
-
-@dataclass(frozen=True)
-class Features:
-    """How a text is hashed into ``buckets`` rows. N-grams see a word as ``<word>``."""
-
-    buckets: int = 2**17
-    ngram_lengths: tuple[int, ...] = (2, 3, 4)
-
-    def average(self, texts: pa.Array, table: np.ndarray) -> np.ndarray:
-        """For each text, the mean of its rows of ``table``. Each distinct word is summed once."""
-        words, offsets = split_words(texts)
-        coded = words.dictionary_encode()
-        numbers, hashes = coded.indices.to_numpy(), hash_strings(coded.dictionary)
-        rows, row_offsets = self._word_rows(coded.dictionary, hashes)
-        pair_rows, pair_offsets = self._pair_rows(hashes[numbers], offsets)
-
-        def total(values: np.ndarray) -> np.ndarray:
-            of_words = list_sums(list_sums(values[rows], row_offsets, float)[numbers], offsets, float)
-            return of_words + list_sums(values[pair_rows], pair_offsets, float) + values[_END_OF_TEXT]
-
-        sizes = list_sums(np.diff(row_offsets)[numbers], offsets) + np.diff(pair_offsets) + 1
-        return np.column_stack([total(values) for values in table.T]) / sizes[:, None]
-
-    def examples(self, texts: pa.Array) -> list[Example]:
-        """The same features text by text, as training needs them."""
-        words, offsets = split_words(texts)
-        coded = words.dictionary_encode()
-        numbers, hashes = coded.indices.to_numpy(), hash_strings(coded.dictionary)
-        rows, row_offsets = self._word_rows(coded.dictionary, hashes)
-        pair_rows, pair_offsets = self._pair_rows(hashes[numbers], offsets)
-        sizes = np.diff(row_offsets)
-
-        examples = []
-        for own, pairs in zip(np.split(numbers, offsets[1:-1]), np.split(pair_rows, pair_offsets[1:-1])):
-            features = [rows[ranges(row_offsets[own], sizes[own])], pairs, np.int32([_END_OF_TEXT])]
-            distinct, counts = np.unique(np.concatenate(features), return_counts=True)
-            examples.append((distinct, (counts / counts.sum()).astype(np.float32)))
-        return examples
-
-    def _rows(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % np.uint64(self.buckets - _RESERVED)).astype(np.int32) + _RESERVED
-
-    def _word_rows(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of each word, its own and those of its n-grams, and their offsets."""
-        letters, offsets = code_points(pc.binary_join_element_wise("<", words.cast(pa.string()), ">", ""))
-        letters = mix(letters)
-        windows = {length: window_starts(offsets, length) for length in self.ngram_lengths}
-        row_offsets = sum((cuts for _, cuts in windows.values()), np.arange(len(words) + 1))
-        rows = np.empty(row_offsets[-1], np.int32)
-        rows[row_offsets[:-1]] = self._rows(hashes)
-        free = row_offsets[:-1] + 1
-        for length, (starts, cuts) in windows.items():
-            rows[ranges(free, np.diff(cuts))] = self._rows(hash_windows(letters, starts, length))
-            free += np.diff(cuts)
-        return rows, row_offsets
-
-    def _pair_rows(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts, pair_offsets = window_starts(offsets, 2)
-        rows = self._rows(hash_windows(hashes, starts, 2))
-        rows[hashes[starts] == hashes[starts + 1]] = _DOUBLED_WORD
-        return rows, pair_offsets
-
 
 @dataclass(frozen=True)
 class Training:
     """How the classifier is fitted.
 
     ``max_examples`` bounds the sample of labelled documents, which is chosen by a hash of the ID.
-    It is dealt to ``workers`` tasks. In each of ``rounds`` they all take ``steps`` of stochastic
+    It is dealt to ``workers`` tasks. In each of ``passes`` they all take ``steps`` of stochastic
     gradient descent from the same model, and their models are averaged.
     """
 
@@ -108,7 +31,7 @@ class Training:
     classes: int = 2
     dimensions: int = 8
     workers: int = 6
-    rounds: int = 3
+    passes: int = 3
     steps: int = 4_000
     learning_rate: float = 0.3
     seed: int = 0
@@ -142,8 +65,8 @@ def train_classifier(
     model = Classifier(features, embeddings, output / np.linalg.norm(output, axis=0))
     with scratch_scope(spark):
         sample = materialize(_sample(docs, labels, training), "examples")
-        for number in range(0 if sample.isEmpty() else training.rounds):
-            model = _train_round(sample, model, training, number)
+        for done in range(0 if sample.isEmpty() else training.passes):
+            model = _train_pass(sample, model, training, done)
     return model
 
 
@@ -181,44 +104,41 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     )
 
 
-def _train_round(sample: DataFrame, model: Classifier, training: Training, number: int) -> Classifier:
+def _train_pass(sample: DataFrame, model: Classifier, training: Training, done: int) -> Classifier:
     def descend(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("doc_id")
-        worker = rows["worker"][0].as_py()
+        worker, labels = rows["worker"][0].as_py(), rows["label"].to_pylist()
         batches = rows.to_batches(_TEXTS_AT_ONCE)
         examples = [one for batch in batches for one in model.features.examples(batch["text"])]
-        random = np.random.default_rng([training.seed, number, worker])
+        random = np.random.default_rng([training.seed, done, worker])
         epochs = range(-(-training.steps // len(examples)))
         order = np.concatenate([random.permutation(len(examples)) for _ in epochs])
-        progress = (number + np.arange(training.steps) / training.steps) / training.rounds
+        progress = (done + np.arange(training.steps) / training.steps) / training.passes
 
-        embeddings, output = model.embeddings.copy(), model.output.copy()
-        labels = rows["label"].to_pylist()
+        own = Classifier(model.features, model.embeddings.copy(), model.output.copy())
         for example, rate in zip(order, (training.learning_rate * (1 - progress)).tolist()):
-            _step(embeddings, output, examples[example], labels[example], rate)
-        weights = np.concatenate([embeddings.ravel(), output.ravel()])
-        return pa.table({"worker": [worker], "examples": [len(rows)], "weights": [weights.tobytes()]})
+            _step(own, examples[example], labels[example], rate)
+        weights = np.vstack([own.embeddings, own.output.T]).tobytes()
+        return pa.table({"worker": [worker], "examples": [len(rows)], "weights": [weights]})
 
     shards = sample.repartitionById(training.workers, "worker").groupBy("worker")
-    fitted = sorted(shards.applyInArrow(descend, "worker long, examples long, weights binary").collect())
+    fitted = shards.applyInArrow(descend, "worker long, examples long, weights binary").collect()
     total = sum(row.examples for row in fitted)
-    mean = sum(np.frombuffer(row.weights, np.float32) * (row.examples / total) for row in fitted)
-    embeddings, output = np.split(mean, [model.embeddings.size])
-    return Classifier(
-        model.features, embeddings.reshape(model.embeddings.shape), output.reshape(model.output.shape)
-    )
+    parts = (np.frombuffer(row.weights, "f4") * (row.examples / total) for row in sorted(fitted))
+    mean = sum(parts).reshape(-1, training.dimensions)
+    return Classifier(model.features, mean[: -training.classes], mean[-training.classes :].T)
 
 
-def _step(embeddings: np.ndarray, output: np.ndarray, example: Example, label: int, rate: float) -> None:
+def _step(model: Classifier, example: Example, label: int, rate: float) -> None:
     """Descend the cross-entropy of one document, in place."""
-    rows, shares = example
-    vectors = embeddings.take(rows, axis=0)
+    (rows, shares), output = example, model.output
+    vectors = model.embeddings.take(rows, axis=0)
     document = shares @ vectors
     error = _softmax(document @ output)
     error[label] -= 1
     # Both steps are normalised, so that long and short documents move the model equally far.
     direction = output @ error / max(1.0, np.square(output).sum() / output.shape[1])
-    embeddings[rows] = vectors - np.outer(shares * (rate / (shares @ shares)), direction)
+    model.embeddings[rows] = vectors - np.outer(shares * (rate / (shares @ shares)), direction)
     output -= np.outer(document * (rate / (1 + document @ document)), error)
 
 

@@ -37,8 +37,8 @@ class EditEmbedding:
             ahead += 1
             waiting &= ~np.roll(self.moves_on, -ahead, axis=1)
         walk, step, _ = np.indices(stays.shape, sparse=True)
-        self._stays = stays.ravel()
-        self._next = ((walk * _PERIOD + (step + stays) % _PERIOD) * _CLASSES).astype(np.int32).ravel()
+        left_in = (walk * _PERIOD + (step + stays) % _PERIOD) * _CLASSES
+        self._stays, self._next = stays.ravel(), left_in.astype(np.int32).ravel()
 
     def sample(self, texts: pa.Array) -> np.ndarray:
         """For each non-null text ``walks * samples`` numbers below 16; all zero for an empty one.
@@ -117,7 +117,8 @@ def edit_distance(first: str, second: str, limit: int) -> int | None:
     reach = {0: -1}
     for edits in range(limit + 1):
         spare = limit - edits
-        lowest, highest = max(-edits, -len(first), goal - spare), min(edits, len(second), goal + spare)
+        lowest = max(-edits, -len(first), goal - spare)
+        highest = min(edits, len(second), goal + spare)
         before, reach = reach, {}
         for diagonal in range(lowest, highest + 1):
             replaced, deleted, inserted = (before.get(diagonal + side, -2) for side in (0, 1, -1))

@@ -39,7 +39,7 @@ class Fingerprinter:
         return self.walks * self.bands_per_walk * self.band_digits
 
     def fingerprint(self, text: Column) -> Column:
-        """The fingerprint of a whole text. Equal texts have equal ones, and null counts as empty."""
+        """The fingerprint of a whole text. Equal texts have equal ones; null counts as empty."""
         embedding = EditEmbedding(self.walks, self.digits // self.walks, self.seed)
 
         def embed(texts: pa.Array) -> pa.Array:
@@ -56,9 +56,9 @@ class Fingerprinter:
 
     def bands(self, fingerprint: Column) -> Column:
         """The keys of a fingerprint's bands."""
-        starts = F.sequence(F.lit(1), F.lit(self.digits), F.lit(self.band_digits))
         return F.transform(
-            starts, lambda start: F.xxhash64(start, F.substring(fingerprint, start, self.band_digits))
+            F.sequence(F.lit(1), F.lit(self.digits), F.lit(self.band_digits)),
+            lambda start: F.xxhash64(start, F.substring(fingerprint, start, self.band_digits)),
         )
 
     def shared_bands(self, first: Column, second: Column) -> Column:
@@ -69,7 +69,7 @@ class Fingerprinter:
 def with_fingerprints(docs: DataFrame, fingerprinter: Fingerprinter = Fingerprinter()) -> DataFrame:
     """Add the ``fingerprint`` of each ``text``, without a shuffle. A null text counts as empty."""
     bound_batches(docs.sparkSession)
-    return docs.withColumn("fingerprint", fingerprinter.fingerprint(F.col("text")))
+    return docs.withColumn("fingerprint", fingerprinter.fingerprint(text_or_empty()))
 
 
 def verified_distance(first: Column, second: Column, max_edits: int) -> Column:

@@ -18,8 +18,14 @@ _UNSEEN_TAGS = frozenset(
 )
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
 # Elements that end when one of their kind begins beside them.
-_SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"),
-             "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_SIBLINGS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Elements, ARIA roles and words of class names that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -170,17 +176,19 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
     element = Element(tag, parent.zone, _HEADINGS.get(tag, parent.heading))
     element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
     is_block = tag in _BLOCK_TAGS
-    element.box, element.container = (element, parent.box) if is_block else (parent.box, parent.container)
+    element.box = element if is_block else parent.box
+    element.container = parent.box if is_block else parent.container
 
     is_page_header = (tag == "header" or "header" in names) and parent.zone == UNMARKED
     is_marked = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or names & _FURNITURE_WORDS
     # Within a paragraph or listing, a class such as "comment" only styles some of its words.
     is_styling = not is_block and parent.box is not None and parent.box.tag in ("p", "pre")
-    element.furniture = element if (is_page_header or is_marked) and not is_styling else parent.furniture
+    is_furniture = (is_page_header or is_marked) and not is_styling
+    element.furniture = element if is_furniture else parent.furniture
 
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         element.zone = ARTICLE
-    elif element.furniture is not element and (tag == "main" or role == "main" or names & _MAIN_WORDS):
+    elif not is_furniture and (tag == "main" or role == "main" or names & _MAIN_WORDS):
         element.zone = max(MAIN, parent.zone)
     element.unseen = parent.unseen or tag in _UNSEEN_TAGS or _is_hidden(attributes)
     return element

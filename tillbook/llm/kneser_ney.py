@@ -16,11 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.counting import ShardedCounter, Tally, sum_by_key
-from tillbook.llm.tables import by_shuffle, packed, text_or_empty, unpacked, with_computed
+from tillbook.llm.tables import by_shuffle, text_or_empty, unpacked, with_computed
 from tillbook.llm.words import as_lists, hash_words, list_sums, offsets_of
 from tillbook.operators.sizes import shuffle_partitions
 from tillbook.sources.scratch import materialize
@@ -119,9 +119,9 @@ def perplexities(docs: DataFrame, model: BigramModel) -> DataFrame:
         ask = ~found & has_shards
         return [np.diff(offsets), total, as_lists(pairs[ask], offsets_of(ask)[offsets])]
 
-    rows = packed(docs.withColumn("perplexity", F.lit(None)), text=text_or_empty())
-    rows = rows.withColumn("doc", F.col("doc").dropFields("text").withField("perplexity", F.lit(0.0)))
-    rows = with_computed(rows, F.col("text"), score, "steps long, total long, open array<long>")
+    others = F.struct("*").withField("perplexity", F.lit(0.0)).dropFields("text")
+    rows = docs.select(others.alias("doc"), "text")
+    rows = with_computed(rows, text_or_empty(), score, "steps long, total long, open array<long>")
     if has_shards:
         asker = F.monotonically_increasing_id()
         rows = materialize(rows.drop("text").withColumn("asker", asker), "open-pairs")
@@ -140,7 +140,7 @@ def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(docs: DataFrame, min_count: int) -> DataFrame:
-    """``kind``, ``key`` and ``count``. One shuffle sums the pairs, the next what follows from them."""
+    """``kind``, ``key`` and ``count``. One shuffle sums the pairs, the next their statistics."""
     texts = docs.select(text_or_empty().alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     needed = min(text_bytes // _TEXT_BYTES_PER_SHARD, _MOST_SHARDS)
@@ -214,7 +214,7 @@ def _split_by_count(pairs: DataFrame, room: int) -> tuple[int, int]:
     return least, below
 
 
-def _shard_of(shards: int):
+def _shard_of(shards: int) -> Column:
     return F.pmod(F.hash("key"), F.lit(shards)).alias("shard")
 
 
@@ -226,7 +226,7 @@ def _store_shards(weighted: DataFrame, shards: int) -> DataFrame:
 
 
 def _ask_shards(rows: DataFrame, model: BigramModel) -> DataFrame:
-    """Per ``asker``, the ``gain`` of its ``open`` pairs. Each shard's arrays precede its questions."""
+    """Per ``asker``, the ``gain`` of its ``open`` pairs. A task gets its shard's arrays first."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, weights = np.zeros(0, np.int64), np.zeros(0, np.int32)

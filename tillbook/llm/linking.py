@@ -5,6 +5,7 @@ that it has connected already, and returns at most one link per member.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ def in_blocks(members: DataFrame, block_load: int) -> DataFrame:
 
 
 def distinct_groups(buckets: DataFrame) -> DataFrame:
-    """Of one-block groups with the same nodes, keep one. Takes ``group``, ``blocks`` and ``node``."""
+    """Of one-block groups with the same nodes, keep one: ``group``, ``blocks`` and ``node``."""
     blocks = F.col("blocks")
     nodes = F.sort_array(F.collect_list("node")).alias("nodes")
     group = F.when(blocks == 1, F.xxhash64("nodes")).otherwise(F.col("group")).alias("group")
@@ -106,13 +107,13 @@ def _outsiders_beside_all(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _link_tiles(placed: DataFrame, comparer: Comparer) -> DataFrame:
-    """Link each member to its ``root``, the first of those in its tile that it is connected with."""
+    """Link each member to its ``root``, the first in its tile that it is connected with."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, cuts in _whole_tiles(batches):
             payloads = batch["payload"]
             roots = np.concatenate(
-                [start + _roots(payloads[start:end], comparer) for start, end in zip(cuts, cuts[1:])]
+                [start + _roots(payloads[start:end], comparer) for start, end in pairwise(cuts)]
             )
             links = batch.select(["group", "blocks", "node"])
             links = links.append_column("root", batch["node"].take(roots))

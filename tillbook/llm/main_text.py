@@ -140,7 +140,7 @@ def _nearest_decided(labels: Sequence[Label], places: Iterable[int]) -> list[int
 
 
 def _marked_article(blocks: list[Block]) -> list[Block]:
-    """The most firmly marked blocks, if they hold a third of the prose or a title with some text."""
+    """The most firmly marked blocks, if they hold a third of the prose, or a title and text."""
 
     def prose(some: list[Block]) -> float:
         return sum(len(block.text) * (1 - block.link_density) for block in some)

@@ -8,8 +8,8 @@ With the default index, two sets that are exactly 80% alike fall outside the rad
 10,000 times, and sets that are 85% alike once in twenty million.
 """
 
-import hashlib
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +60,7 @@ class Similarity:
         sets = self.shingle_sets(texts)
         return [
             [len(shingles) for shingles in sets],
-            [hashlib.sha256(shingles).digest()[:16] if len(shingles) else None for shingles in sets],
+            [sha256(shingles).digest()[:16] if len(shingles) else None for shingles in sets],
             [_signature(shingles, factors) if len(shingles) else None for shingles in sets],
         ]
 

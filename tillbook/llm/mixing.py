@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.tables import packed, unpacked
 from tillbook.operators.joins import lookup, null_safe_join
+from tillbook.operators.reshape import computed_once
 from tillbook.sources.scratch import materialize, materialize_alone
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -72,9 +73,9 @@ def mix_sources(
     """
     tokens = F.regexp_count("text", F.lit(_WORD)) if tokens is None else tokens
     ticket = F.xxhash64(F.lit(mixture.seed), "doc_id", "text")
-    rows = packed(docs, source=F.col("source"), ticket=ticket, counted=F.array(tokens.cast("long")))
-    # Behind a generator the tokens are counted once, not again for the filter.
-    rows = rows.withColumn("n_tokens", F.explode("counted")).where(F.col("n_tokens") > 0)
+    counted = computed_once(tokens.cast("long"))
+    rows = packed(docs, source=F.col("source"), ticket=ticket, n_tokens=counted)
+    rows = rows.where(F.col("n_tokens") > 0)
     plan = materialize_alone(docs.sparkSession, lambda: _plan(rows, mixture), "mixture")
 
     last_epoch = F.col("full_epochs")
@@ -148,7 +149,8 @@ def _plan(rows: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _budgets(ledger: DataFrame, mixture: Mixture) -> DataFrame:
     size = F.col("source_tokens")
-    totals = materialize(ledger.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens")), "totals")
+    totals = ledger.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"))
+    totals = materialize(totals, "source-totals")
     # However many sources there are, n tokens allow fewer than sqrt(2 n) different sizes.
     histogram = totals.groupBy(size).count().toArrow().sort_by("source_tokens")
     sizes, sources = (values.to_numpy() for values in histogram.columns)

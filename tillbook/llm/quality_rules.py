@@ -78,7 +78,8 @@ def keep_good_documents(
 ) -> DataFrame:
     """The rows that :func:`judge_documents` keeps, with all their columns."""
     rejected = _verdicts(docs, rules, model).where(~F.col("kept")).select("row").distinct()
-    return unpacked(packed(docs, row=row_key("lang")).join(by_shuffle(rejected), "row", "left_anti"))
+    rows = packed(docs, row=row_key("lang"))
+    return unpacked(rows.join(by_shuffle(rejected), "row", "left_anti"))
 
 
 def _verdicts(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import bpe, classifier, minhash
+from tillbook.llm.fingerprints import edited_copy_groups
 from tillbook.llm.licenses import scan_licenses
 from tillbook.llm.line_chunks import remove_repeated_chunks
 from tillbook.llm.main_text import extract_main_text
@@ -67,12 +68,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash.near_duplicate_groups(read_corpus_table(spark, data_dir), similarity)
 
 
+def edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the groups of those that are a few keystrokes apart."""
+    return edited_copy_groups(read_corpus_table(spark, data_dir))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, learned without a held-out fifth of the IDs."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    model = classifier.train_classifier(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    model = classifier.train_classifier(docs, labels.selectExpr("doc_id", "quality AS label"))
     score = F.col("probabilities")[1]
     return classifier.classify(docs, model).select(
         "doc_id",

@@ -112,8 +112,8 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
     )
 
     def fits(rule: Column) -> Column:
-        subdomain = F.col("host").endswith(F.concat(F.lit("."), rule["host"]))
-        return ((F.col("host") == rule["host"]) | subdomain) & F.col("path").startswith(rule["path"])
+        host, domain = (F.concat(F.lit("."), name) for name in (F.col("host"), rule["host"]))
+        return host.endswith(domain) & F.col("path").startswith(rule["path"])
 
     return F.get(F.filter(listed, fits), 0)
 

@@ -72,7 +72,7 @@ def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """What lies between ASCII white space in non-null texts, and the offsets of each text's words."""
+    """What lies between ASCII white space in non-null texts, and each text's offsets."""
     pieces = pc.ascii_split_whitespace(texts)
     is_word = pc.binary_length(pieces.values).to_numpy() > 0
     return pieces.values.filter(is_word), offsets_of(is_word)[pieces.offsets.to_numpy()]
