@@ -181,7 +181,7 @@ def test_only_extra_columns_are_renamed_to_be_distinct(spark, tmp_path):
         ("id,status\nid,status\n", [("id", "status")]),
     ],
 )
-def test_small_files_large_files_and_folders_have_the_same_records(spark, tmp_path, content, records):
+def test_small_files_large_files_and_folders_read_alike(spark, tmp_path, content, records):
     filler = [("O9", "x" * 1000)] * 10_000
     small = csv_file(tmp_path, content, "a.csv")
     large = csv_file(tmp_path, content + "".join(f"{a},{b}\n" for a, b in filler), "b.csv")
@@ -193,9 +193,11 @@ def test_small_files_large_files_and_folders_have_the_same_records(spark, tmp_pa
 @pytest.mark.parametrize("split_bytes", [23, 150])
 def test_quoted_fields_may_cross_any_number_of_splits(spark, tmp_path, split_bytes):
     chance = random.Random(split_bytes)
-    fields = ["x", 'Rule 12"', '"a\nb"', '"\r\n\n"', '"""\n,"""', '"c,d"', '",\n"', '"' + "e\n" * 40 + '"']
+    long = '"' + "e\n" * 40 + '"'
+    fields = ["x", 'Rule 12"', '"a\nb"', '"\r\n\n"', '"""\n,"""', '"c,d"', '",\n"', long]
     records = [",".join(chance.choices(fields, k=2)) for _ in range(30)]
-    content = '"first\ncolumn",b\n' + "".join(text + chance.choice(["\n", "\r\n"]) for text in records)
+    content = '"first\ncolumn",b\n'
+    content += "".join(text + chance.choice(["\n", "\r\n"]) for text in records)
     read = in_file_order(with_splits_of(spark, split_bytes), csv_file(tmp_path, content))
     assert read == list(map(tuple, csv.reader(io.StringIO(content, newline=""))))[1:]
 

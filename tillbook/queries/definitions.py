@@ -3,6 +3,8 @@
 The SQL follows the business rules word for word and ignores scale: it builds the enriched orders,
 sorts whole groups and compares all pairs. ``sql/<query>.sql`` may name the views in ``sql/views``
 and use the snippets in ``sql/snippets``, written ``{snippet argument}``.
+
+No job uses these files. They are read from a source checkout, and are not installed.
 """
 
 import re

@@ -92,12 +92,13 @@ def _is_uniform(lines: DataFrame, header: str) -> bool:
         F.count_if(is_header).alias("headers"),
         F.count_if(ends_inside_quotes(F.col("text"))).alias("continued"),
     )
-    is_plain = (F.sum("headers") == 1) & (F.sum("continued") == 0)
-    files = splits.groupBy("file").agg((F.min_by("starts_with_it", "split") & is_plain).alias("fits"))
-    return files.where(~F.col("fits")).isEmpty()
+    fits = F.min_by("starts_with_it", "split") & (F.sum("headers") == 1) & (F.sum("continued") == 0)
+    return splits.groupBy("file").agg(fits.alias("fits")).where("NOT fits").isEmpty()
 
 
-def _bind_each_file(records: DataFrame, required: Sequence[str]) -> tuple[list[_Heading], DataFrame]:
+def _bind_each_file(
+    records: DataFrame, required: Sequence[str]
+) -> tuple[list[_Heading], DataFrame]:
     """The headings of all files, and the other records with their file's ``places`` for them."""
     first = F.min(F.struct("split", "row", "text"))
     headers = records.groupBy("file").agg(first["split"], first["row"], _values(first["text"]))
@@ -126,7 +127,7 @@ def _headings(file: str, names: Sequence[str], required: Sequence[str]) -> list[
 
 
 def _column_names(headings: Iterable[_Heading], required: Sequence[str]) -> list[str]:
-    """Names that differ in more than case, since Spark ignores it. Required ones stay as they are."""
+    """Names that differ in more than case, which Spark ignores. Required ones do not change."""
     taken = {name.lower() for name in (*required, SOURCE_ORDER)}
     names = []
     for place, (written, repeats) in enumerate(headings):
