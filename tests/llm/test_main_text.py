@@ -38,6 +38,14 @@ def test_short_blocks_inherit_from_their_neighbours_on_a_page_without_hints():
     assert main_blocks(page) == ["Storm", PROSE, "It passed.", PROSE, "The end."]
 
 
+def test_the_element_with_the_title_and_most_prose_is_the_article():
+    page = (
+        f"<div><h1>Site</h1>Since 1999</div><div><h1>Storm</h1><p>{KEYWORDS}<p>{PROSE}<p>Yes."
+        f"{LINKS}<div><p>Imprint</div></div><div><p>{PROSE}</div>"
+    )
+    assert main_blocks(page) == ["Storm", KEYWORDS, PROSE, "Yes."]
+
+
 def test_marked_furniture_goes_even_if_it_is_good_prose():
     page = (
         '<body class="has-sidebar"><header><h1>Site</h1></header>'

@@ -66,6 +66,8 @@ class Element:
     """The block element around that."""
     furniture: "Element | None" = None
     """The nearest element that is marked as a menu, advert or the like."""
+    titled: "Element | None" = None
+    """The outermost element below the body in which a first-level heading has come before."""
     wraps_article: bool = False
 
 
@@ -190,6 +192,9 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
         element.zone = ARTICLE
     elif not is_furniture and (tag == "main" or role == "main" or names & _MAIN_WORDS):
         element.zone = max(MAIN, parent.zone)
+    if tag == "h1" and parent.tag not in ("", "html", "body"):
+        parent.titled = parent.titled or parent
+    element.titled = parent.titled
     element.unseen = parent.unseen or tag in _UNSEEN_TAGS or _is_hidden(attributes)
     return element
 

@@ -5,10 +5,12 @@ leaves short blocks, and longer ones with few stop words, undecided. In the seco
 inherit from their nearest decided neighbours.
 
 Markup sets the scene for both. Blocks within menus, adverts and the like are left out beforehand.
-If the page marks its article, only that is judged, more leniently, and its edges count as good.
+If the page marks its article, only that is judged, more leniently, and its edges count as good. An
+element that holds the title and most of the prose is taken for the article too.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -59,11 +61,8 @@ class BlockRules:
 
     def main_blocks(self, html: str) -> list[str]:
         """The texts of the blocks that belong to the page's article, in order."""
-        blocks = [block for block in read_blocks(html) if not block.is_furniture]
-        article = _marked_article(blocks)
-        blocks = article or blocks
-        labels = [self.first_pass(block, bool(article)) for block in blocks]
-        kept = second_pass(blocks, labels, bool(article))
+        blocks, in_article = _narrowed([one for one in read_blocks(html) if not one.is_furniture])
+        kept = second_pass(blocks, list(map(self.first_pass, blocks, in_article)), in_article)
         return [block.text for block, is_kept in zip(blocks, kept) if is_kept]
 
     def first_pass(self, block: Block, in_article: bool) -> Label:
@@ -100,7 +99,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     return with_computed(pages, text_or_empty("html"), extract, schema)
 
 
-def second_pass(blocks: Sequence[Block], labels: Sequence[Label], in_article: bool) -> list[bool]:
+def second_pass(
+    blocks: Sequence[Block], labels: Sequence[Label], in_article: Sequence[bool]
+) -> list[bool]:
     """Whether each block is good.
 
     An undecided block follows its nearest decided neighbours if they agree. If they differ, a
@@ -113,18 +114,18 @@ def second_pass(blocks: Sequence[Block], labels: Sequence[Label], in_article: bo
     earlier = _nearest_decided(labels, places)
     later = _nearest_decided(labels, reversed(places))[::-1]
 
-    def is_good(place: int | None) -> bool:
-        return in_article if place is None else labels[place] is Label.GOOD
-
     def inherit(place: int, before: int | None, after: int | None) -> bool:
-        element = blocks[place].element
-        if in_article and (labels[place] is Label.NEAR_GOOD or element.heading == 1):
+        element, inside = blocks[place].element, in_article[place]
+        good_before, good_after = (
+            inside if side is None else labels[side] is Label.GOOD for side in (before, after)
+        )
+        if inside and (labels[place] is Label.NEAR_GOOD or element.heading == 1):
             return True
-        if is_good(before) == is_good(after) or element.heading:
-            return is_good(after)
-        if in_article or labels[place] is Label.NEAR_GOOD:
+        if good_before == good_after or element.heading:
+            return good_after
+        if inside or labels[place] is Label.NEAR_GOOD:
             return True
-        neighbour = blocks[before if is_good(before) else after].element
+        neighbour = blocks[before if good_before else after].element
         return neighbour.container is element.container and not blocks[place].link_density
 
     return [inherit(*around) for around in zip(places, earlier, later)]
@@ -139,18 +140,32 @@ def _nearest_decided(labels: Sequence[Label], places: Iterable[int]) -> list[int
     return nearest
 
 
-def _marked_article(blocks: list[Block]) -> list[Block]:
-    """The most firmly marked blocks, if they hold a third of the prose, or a title and text."""
+def _narrowed(blocks: list[Block]) -> tuple[list[Block], list[bool]]:
+    """The blocks that can be the article, and for each whether the markup says that it is."""
+    if marked := _marked_article(blocks):
+        return marked, [True] * len(marked)
+    shares = Counter()
+    for block in blocks:
+        shares[block.element.titled] += _prose([block])
+    for titled, share in shares.items():
+        if titled is not None and 2 * share > shares.total():
+            own = [block for block in blocks if block.element.titled is titled]
+            return own, [titled in (block.element.box, block.element.container) for block in own]
+    return blocks, [False] * len(blocks)
 
-    def prose(some: list[Block]) -> float:
-        return sum(len(block.text) * (1 - block.link_density) for block in some)
 
+def _marked_article(blocks: list[Block]) -> list[Block]:
+    """The most firmly marked blocks, if they hold a third of the prose, or a title and text."""
     for zone in (ARTICLE, MAIN):
         places = [place for place, block in enumerate(blocks) if block.element.zone >= zone]
         marked = [blocks[place] for place in places]
         has_title = any(block.element.heading == 1 for block in marked)
-        if marked and (3 * prose(marked) >= prose(blocks) or (has_title and len(marked) > 1)):
+        if marked and (3 * _prose(marked) >= _prose(blocks) or (has_title and len(marked) > 1)):
             above = blocks[: places[0]][-1:]
             title = [block for block in above if block.element.heading == 1 and not has_title]
             return title + marked
     return []
+
+
+def _prose(blocks: list[Block]) -> float:
+    return sum(len(block.text) * (1 - block.link_density) for block in blocks)
