@@ -4,8 +4,6 @@ Each stage takes the documents that the one before it kept, and is stored before
 so a lost executor costs a part of one stage at most.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,11 +61,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``<sf_dir>/documents.parquet``."""
-    docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to ``<sf_dir>/documents.parquet``. Each frees the table before its own."""
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir)
+        name, stage = STAGES[stages - 1]
+        return materialize_alone(spark, lambda: stage(spark, after(stages - 1), sf_dir), name)
+
+    return after(len(STAGES))
 
 
 def _beside_originals(docs: DataFrame) -> DataFrame:
