@@ -6,6 +6,7 @@ true edit distance (Zhang and Zhang, 2017).
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,14 @@ from tillbook.llm.copies import distinct_nodes, with_component_ids, with_texts
 from tillbook.llm.edit_embedding import EditEmbedding, edit_distance
 from tillbook.llm.linking import Matcher, distinct_groups, in_blocks, linked_components
 from tillbook.llm.tables import bound_batches, row_key, text_or_empty
+from tillbook.llm.words import code_points, hash_windows, mix, owners, window_starts
 from tillbook.sources.scratch import materialize, materialize_alone
 
 _HEX_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 _CHANCE = 1 / 16
 # A task verifies two blocks of so many characters, where a text counts as at least the second.
 _BLOCK_CHARS, _LEAST_CHARS = 1_000_000, 4_000
+_GRAM, _GRAM_BINS = 2, 1024
 
 
 @dataclass(frozen=True)
@@ -94,12 +97,6 @@ def edited_copy_groups(
     own. Null and empty texts are linked with nothing, and repeated rows get the same answer.
     """
 
-    def compare(payloads: pa.Array) -> Matcher:
-        texts = payloads.to_pylist()
-        return lambda member, others: np.array(
-            [edit_distance(texts[member], texts[other], max_edits) is not None for other in others]
-        )
-
     def build() -> DataFrame:
         text = text_or_empty()
         sketches = with_fingerprints(docs.select("doc_id", "text"), fingerprinter).select(
@@ -113,7 +110,26 @@ def edited_copy_groups(
         band = F.explode(fingerprinter.bands(F.col("fingerprint"))).alias("group")
         buckets = distinct_groups(in_blocks(nodes.select(band, "node", "load"), _BLOCK_CHARS))
         members = with_texts(materialize(buckets, "buckets"), nodes, docs)
-        labelled = with_component_ids(sketches, nodes, linked_components(members, compare))
+        components = linked_components(members, partial(_within_edits, max_edits))
+        labelled = with_component_ids(sketches, nodes, components)
         return labelled.select("doc_id", "fingerprint", "component_id", "kept")
 
     return materialize_alone(docs.sparkSession, build, "edited-copies")
+
+
+def _within_edits(max_edits: int, payloads: pa.Array) -> Matcher:
+    """An edit takes away and adds only a few letter pairs, so their counts rule out most texts."""
+    texts = payloads.to_pylist()
+    letters, offsets = code_points(payloads)
+    starts, cuts = window_starts(offsets, _GRAM)
+    bins = (hash_windows(mix(letters), starts, _GRAM) % _GRAM_BINS).astype(np.int64)
+    counts = np.bincount(owners(cuts) * _GRAM_BINS + bins, minlength=len(texts) * _GRAM_BINS)
+    counts = counts.reshape(len(texts), _GRAM_BINS)
+
+    def matches(member: int, others: np.ndarray) -> np.ndarray:
+        found = np.abs(counts[others] - counts[member]).sum(axis=1) <= 2 * _GRAM * max_edits
+        for place in np.flatnonzero(found):
+            found[place] = edit_distance(texts[member], texts[others[place]], max_edits) is not None
+        return found
+
+    return matches
