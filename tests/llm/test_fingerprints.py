@@ -6,12 +6,11 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, values, with_clashes
 from tests.support import frame, tuples
 from tillbook.llm.edit_embedding import EditEmbedding, edit_distance
-from tillbook.llm.fingerprints import Fingerprinter, edited_copy_groups, with_fingerprints
+from tillbook.llm.fingerprints import edited_copy_groups, with_fingerprints
 from tillbook.llm.words import code_points
 
 EMBEDDING = EditEmbedding(walks=3, samples=200, seed=1)
@@ -58,11 +57,11 @@ def test_the_edit_distance_is_that_of_the_full_table(first, second, limit):
 def test_likeness_falls_with_the_edits(session):
     text, other = prose(1, 2000), prose(2, 2000)
     variants = [text, f"?{text}", with_typos(text, 10, 0), text[:5000] + other[:5000], other, None]
-    printer = Fingerprinter()
-    pairs = frame(session, "a string, b string", [(text, variant) for variant in variants])
-    printed = pairs.select(*(printer.fingerprint(F.col(side)).alias(side) for side in "ab"))
-    likeness = printed.select(printer.likeness(F.col("a"), F.col("b"))).collect()
-    same, shifted, typos, half, unrelated, null = (row[0] for row in likeness)
+    pairs = frame(session, "text string, b string", [(text, variant) for variant in variants])
+    compared = with_fingerprints(pairs, against=["b"], max_edits=5).collect()
+    assert [row.b_edit_distance for row in compared] == [0, 1, None, None, None, None]
+    assert (compared[0].b_shared_bands, compared[4].b_shared_bands) == (24, 0)
+    same, shifted, typos, half, unrelated, null = (row.near_b for row in compared)
     assert same == 1 and shifted > 0.9 and typos > 0.65 and 0.35 < half < 0.65
     assert 0 <= unrelated < 0.2 and 0 <= null < 0.1
 

@@ -5,6 +5,7 @@ Runs of its digits are bands: texts that share one are candidates, and are then
 true edit distance (Zhang and Zhang, 2017).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import column
 from tillbook.llm.copies import distinct_nodes, with_component_ids, with_texts
 from tillbook.llm.edit_embedding import EditEmbedding, edit_distance
 from tillbook.llm.linking import Matcher, distinct_groups, in_blocks, linked_components
-from tillbook.llm.tables import bound_batches, row_key, text_or_empty
+from tillbook.llm.tables import row_key, text_or_empty, with_computed
 from tillbook.llm.words import code_points, hash_windows, mix, owners, window_starts
 from tillbook.sources.scratch import materialize, materialize_alone
 
@@ -41,15 +43,9 @@ class Fingerprinter:
         """The length of a fingerprint."""
         return self.walks * self.bands_per_walk * self.band_digits
 
-    def fingerprint(self, text: Column) -> Column:
-        """The fingerprint of a whole text. Equal texts have equal ones; null counts as empty."""
-        embedding = EditEmbedding(self.walks, self.digits // self.walks, self.seed)
-
-        def embed(texts: pa.Array) -> pa.Array:
-            digits = _HEX_DIGITS[embedding.sample(texts.fill_null(""))]
-            return pa.array([row.tobytes() for row in digits], pa.string())
-
-        return F.arrow_udf(embed, "string")(text)
+    def embedding(self) -> EditEmbedding:
+        """The walks whose samples are the digits."""
+        return EditEmbedding(self.walks, self.digits // self.walks, self.seed)
 
     def likeness(self, first: Column, second: Column) -> Column:
         """From 0 to 1, the share of equal digits of two fingerprints beyond what chance gives."""
@@ -64,26 +60,48 @@ class Fingerprinter:
             lambda start: F.xxhash64(start, F.substring(fingerprint, start, self.band_digits)),
         )
 
-    def shared_bands(self, first: Column, second: Column) -> Column:
-        """How many bands two fingerprints have in common; one makes their texts candidates."""
-        return F.size(F.array_intersect(self.bands(first), self.bands(second)))
-
-
-def with_fingerprints(docs: DataFrame, fingerprinter: Fingerprinter = Fingerprinter()) -> DataFrame:
-    """Add the ``fingerprint`` of each ``text``, without a shuffle. A null text counts as empty."""
-    bound_batches(docs.sparkSession)
-    return docs.withColumn("fingerprint", fingerprinter.fingerprint(text_or_empty()))
-
 
-def verified_distance(first: Column, second: Column, max_edits: int) -> Column:
-    """The edit distance of two texts; null if it is above ``max_edits`` or either text is null."""
+def with_fingerprints(
+    docs: DataFrame,
+    fingerprinter: Fingerprinter = Fingerprinter(),
+    against: Sequence[str] = (),
+    max_edits: int = 16,
+) -> DataFrame:
+    """Add the ``fingerprint`` of each whole ``text``, without a shuffle.
 
-    def verify(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        pairs = zip(firsts.to_pylist(), seconds.to_pylist())
-        distances = [None if None in pair else edit_distance(*pair, max_edits) for pair in pairs]
-        return pa.array(distances, pa.int32())
+    Equal texts have equal fingerprints, and a null text counts as empty. For each further text
+    column ``x`` that is named in ``against``, it also adds:
 
-    return F.arrow_udf(verify, "int")(first, second)
+    - ``x_fingerprint``, and ``near_x``, the likeness of the two fingerprints;
+    - ``x_shared_bands``, of which one makes the texts candidates;
+    - ``x_edit_distance`` for candidates that are at most ``max_edits`` apart, else null.
+    """
+    embedding, band_digits = fingerprinter.embedding(), fingerprinter.band_digits
+
+    def compare(rows: pa.StructArray) -> list:
+        texts, *others = rows.flatten()
+        coded = pa.concat_arrays([texts, *others]).dictionary_encode()
+        samples = embedding.sample(coded.dictionary)[coded.indices.to_numpy()]
+        own, *theirs = np.split(samples, 1 + len(others))
+        results = [_as_hex(own)]
+        for other, digits in zip(others, theirs):
+            shared = (own == digits).reshape(len(rows), -1, band_digits).all(axis=2).sum(axis=1)
+            distances = [
+                edit_distance(first.as_py(), second.as_py(), max_edits) if bands else None
+                for first, second, bands in zip(texts, other, shared)
+            ]
+            results += [_as_hex(digits), shared, distances]
+        return results
+
+    schema = "fingerprint string" + "".join(
+        f", `{name}_fingerprint` string, `{name}_shared_bands` long, `{name}_edit_distance` long"
+        for name in against
+    )
+    texts = F.struct(*[text_or_empty(name).alias(name) for name in ("text", *against)])
+    own = F.col("fingerprint")
+    return with_computed(docs, texts, compare, schema).withColumns(
+        {f"near_{x}": fingerprinter.likeness(own, column(f"{x}_fingerprint")) for x in against}
+    )
 
 
 def edited_copy_groups(
@@ -117,6 +135,10 @@ def edited_copy_groups(
     return materialize_alone(docs.sparkSession, build, "edited-copies")
 
 
+def _as_hex(samples: np.ndarray) -> list[bytes]:
+    return [digits.tobytes() for digits in _HEX_DIGITS[samples]]
+
+
 def _within_edits(max_edits: int, payloads: pa.Array) -> Matcher:
     """An edit takes away and adds only a few letter pairs, so their counts rule out most texts."""
     texts = payloads.to_pylist()
