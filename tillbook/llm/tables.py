@@ -56,11 +56,9 @@ def text_or_empty(name: str = "text") -> Column:
 
 def row_key(*more: str) -> Column:
     """Tells documents apart even if IDs repeat or are null. Sorts by ``doc_id``, nulls last."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.col("doc_id"),
-        F.xxhash64(text_or_empty(), *more).alias("content"),
-    )
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text", *more))
+    # This is the type that a stored key has, so joins need no cast and keep their partitioning.
+    return key.cast("struct<unnamed:boolean,doc_id:bigint,content:bigint>")
 
 
 def by_shuffle(per_document: DataFrame) -> DataFrame:
