@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.tables import by_shuffle, packed, row_key, unpacked
+from tillbook.operators.reshape import computed_once
 from tillbook.sources.scratch import materialize
 
 # Blank lines stay with the line before them.
 _LINE_BREAK = r"\n(?=[ \t\r]*+[^\n])"
 _BLANK = " \t\r\n"
-_SPANS = "array<struct<start:int,lines:int>>"
+# A span of lines is one number: its first line, from 0, times this, plus its number of lines.
+SPAN_BASE = 2**32
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_chars: int = 20) -> DataFrame:
@@ -56,7 +58,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_chars: int = 20
 
 
 def with_chunk_spans(rows: DataFrame, text: Column, window: int) -> DataFrame:
-    """Add the ``lines`` of the text and the ``spans`` of its chunks: ``start`` from 0, and ``lines``."""
+    """Add the ``lines`` of the text, and the ``spans`` of its chunks."""
     count = F.size("lines")
 
     def rolling_hash(_, line: Column) -> Column:
@@ -74,7 +76,7 @@ def with_chunk_spans(rows: DataFrame, text: Column, window: int) -> DataFrame:
 
     def span(end: Column, number: Column) -> Column:
         start = F.coalesce(F.get("ends", number - 1), F.lit(0))
-        return F.struct(start.alias("start"), (end - start).alias("lines"))
+        return start * SPAN_BASE + (end - start)
 
     steps = {
         "lines": F.split(text, _LINE_BREAK),
@@ -84,44 +86,64 @@ def with_chunk_spans(rows: DataFrame, text: Column, window: int) -> DataFrame:
         "spans": F.transform("ends", span),
     }
     for name, value in steps.items():
-        # A generator keeps the optimizer from folding an array into the loop that indexes it.
-        rows = rows.withColumn(name, F.explode(F.array(value)))
+        rows = rows.withColumn(name, computed_once(value))
     return rows.drop("hashes", "rolled", "ends")
 
 
-def _chunk() -> Column:
-    lines = F.slice("lines", F.col("span.start") + 1, F.col("span.lines"))
+def _start(span: Column) -> Column:
+    return F.shiftright(span, SPAN_BASE.bit_length() - 1).cast("int")
+
+
+def _size(span: Column) -> Column:
+    return (span % SPAN_BASE).cast("int")
+
+
+def _chunk(span: Column) -> Column:
+    lines = F.slice("lines", _start(span) + 1, _size(span))
     return F.rtrim(F.array_join(lines, "\n"), F.lit(_BLANK))
 
 
+def _chunk_hash(chunk: Column) -> Column:
+    return F.xxhash64(chunk)
+
+
 def _suspects(rows: DataFrame, window: int, min_chars: int) -> DataFrame:
     """Per ``row``, the spans of its chunks whose hash occurs more than once."""
+    text = F.col("chunk")
     chunks = (
         with_chunk_spans(rows, F.col("doc.text"), window)
-        .select("row", "lines", F.explode("spans").alias("span"))
-        .where((F.col("span.lines") > 1) & (F.length(_chunk()) >= min_chars))
-        .select("row", "span", F.xxhash64(_chunk()).alias("hash"))
+        .select("row", _one_row_per_chunk("spans"))
+        .where((_size(F.col("span")) > 1) & (F.length(text) >= min_chars))
+        .select("row", "span", _chunk_hash(text).alias("hash"))
     )
     chunks = materialize(chunks, "chunk-hashes")
     repeated = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     # Stored, both sides are plain shuffles, among which Spark can split a hot hash.
-    suspects = chunks.join(by_shuffle(materialize(repeated, "repeated-hashes")), "hash", "left_semi")
+    repeated = by_shuffle(materialize(repeated, "repeated-hashes"))
+    suspects = chunks.join(repeated, "hash", "left_semi")
     return suspects.groupBy("row").agg(F.collect_set("span").alias("suspects"))
 
 
 def _first_occurrences(marked: DataFrame) -> DataFrame:
     """Per ``row``, the suspects that are the first with their bytes."""
     return (
-        marked.select("row", "variant", "lines", F.explode("suspects").alias("span"))
-        .groupBy(_chunk().cast("binary"))
+        marked.select("row", "variant", _one_row_per_chunk("suspects"))
+        .groupBy(F.col("chunk").cast("binary"))
         .agg(F.min(F.struct("row", "variant", "span")).alias("first"))
         .groupBy("first.row")
         .agg(F.collect_list(F.struct("first.variant", "first.span")).alias("firsts"))
     )
 
 
+def _one_row_per_chunk(spans: str) -> Column:
+    """Chunks are cut out before they become rows, so that no row carries all lines of its text."""
+    return F.inline(
+        F.transform(spans, lambda span: F.struct(span.alias("span"), _chunk(span).alias("chunk")))
+    )
+
+
 def _or_none(spans: Column) -> Column:
-    return F.coalesce(spans, F.array().cast(_SPANS))
+    return F.coalesce(spans, F.array().cast("array<bigint>"))
 
 
 def _without_removed() -> Column:
@@ -129,8 +151,8 @@ def _without_removed() -> Column:
 
     def gap(end: Column, number: Column) -> Column:
         before = F.get("removed", number - 1)
-        start = F.coalesce(before["start"] + before["lines"], F.lit(0))
+        start = F.coalesce(_start(before) + _size(before), F.lit(0))
         return F.slice("lines", start + 1, end - start)
 
-    ends = F.concat("removed.start", F.array(F.size("lines")))
+    ends = F.concat(F.transform("removed", _start), F.array(F.size("lines")))
     return F.array_join(F.flatten(F.transform(ends, gap)), "\n")
