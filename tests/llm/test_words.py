@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, words_of
 from tillbook.llm.counting import ShardedCounter
-from tillbook.llm.tables import BATCH_BYTES_SETTING, bound_batches
+from tillbook.llm.tables import BATCH_BYTES_SETTING, bound_batches, text_or_empty, with_computed
 from tillbook.llm.words import as_lists, hash_strings, split_words
 
 
@@ -21,7 +21,8 @@ def test_words_are_split_at_ascii_white_space_only(texts):
 
 
 def test_only_equal_strings_have_equal_hashes():
-    strings = [text or "" for text in ODD_TEXTS] + ["a" * n + "\0" * m for n in range(20) for m in range(3)]
+    strings = [text or "" for text in ODD_TEXTS]
+    strings += ["a" * n + "\0" * m for n in range(20) for m in range(3)]
     strings += ["12345678abcdefgh", "abcdefgh12345678"]
     hashes = hash_strings(pa.array(strings)).tolist()
     assert len(set(hashes)) == len(set(strings))
@@ -50,3 +51,10 @@ def test_a_batch_limit_of_the_session_is_respected(spark):
     own.conf.set(BATCH_BYTES_SETTING, "1000")
     bound_batches(own)
     assert own.conf.get(BATCH_BYTES_SETTING) == "1000"
+
+
+def test_bytes_that_are_no_utf8_reach_python_replaced(session):
+    # The text is damaged on purpose.
+    damaged = session.sql("SELECT CAST(x'61FF62' AS string) AS text")
+    seen = with_computed(damaged, text_or_empty(), lambda texts: [texts.to_pylist()], "seen string")
+    assert seen.select("seen").first().seen == "a\ufffdb"

@@ -34,7 +34,7 @@ def other_names(rows: DataFrame, names: Iterable[str]) -> list[str]:
 def with_computed(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], schema: str
 ) -> DataFrame:
-    """Add the columns of ``schema``; ``compute`` gives one array for each from a batch of values."""
+    """Add the columns of ``schema``; ``compute`` makes an array for each from a batch."""
     bound_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))
@@ -50,8 +50,8 @@ def with_computed(
 
 
 def text_or_empty(name: str = "text") -> Column:
-    """The text column, with null as the empty text."""
-    return F.coalesce(column(name), F.lit(""))
+    """The text column, with null as the empty text and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column(name)), F.lit(""))
 
 
 def row_key(*more: str) -> Column:
@@ -77,6 +77,7 @@ def packed(docs: DataFrame, **working: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """Undo :func:`packed`. Each of ``results`` replaces the column of its name, or is appended."""
-    columns = {name.lower(): F.col("doc")[name].alias(name) for name in rows.select("doc.*").columns}
+    names = rows.schema["doc"].dataType.names
+    columns = {name.lower(): F.col("doc")[name].alias(name) for name in names}
     columns |= {name.lower(): value.alias(name) for name, value in results.items()}
     return rows.select(*columns.values())
