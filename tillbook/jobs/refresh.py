@@ -65,16 +65,17 @@ def run_cleaning(
     ``row_order`` column if the export has one, else by place in the files.
     """
     customer_path, order_path = csv_path(raw_dir, "customers"), csv_path(raw_dir, "orders")
+    rules = options.rules
     with scratch_scope(spark):
         customers, orders = side_by_side(
             spark,
             lambda: read_csv(spark, customer_path, CUSTOMER_FIELDS, source_order=True),
-            lambda: read_csv(spark, order_path, ORDER_FIELDS),
+            lambda: quality.counted_orders(read_csv(spark, order_path, ORDER_FIELDS), rules),
         )
         customer_lines, order_lines = side_by_side(
             spark,
             lambda: _write_clean(_counted_customers(customers, options), processed_dir),
-            lambda: _write_clean(quality.counted_orders(orders, options.rules), processed_dir),
+            lambda: _write_clean(orders, processed_dir),
         )
     lines = customer_lines + order_lines
     for dataset, metric, column_name, value in lines:
@@ -111,12 +112,12 @@ def run_analysis(
 
 def _analyse(catalogue: DataFrame, processed_dir: str, options: RefreshOptions) -> Row:
     spark = catalogue.sparkSession
-    orders, customers = side_by_side(
+    summaries, customers = side_by_side(
         spark,
-        lambda: _read_clean_orders(spark, processed_dir),
+        lambda: _summaries(_read_clean_orders(spark, processed_dir), catalogue),
         lambda: read_csv(spark, csv_path(processed_dir, "customers_clean"), CUSTOMER_FIELDS),
     )
-    audit = store_reports(orders, customers, catalogue, processed_dir, options)
+    audit = _write_reports(*summaries, customers, processed_dir, options)
     log.info("%d orders match no named customer", audit.unmatched_customers)
     log.info("%d orders match no product", audit.unmatched_products)
     return audit
@@ -142,9 +143,20 @@ def store_reports(
     options: RefreshOptions = DEFAULTS,
 ) -> Row:
     """Write the four reports with one pass over the orders, and return the match audit."""
-    orders = orders.select(*ORDER_FIELDS, "order_year_month")
-    sales, summary = reports.stored_summaries(orders, catalogue)
+    return _write_reports(*_summaries(orders, catalogue), customers, processed_dir, options)
 
+
+def _summaries(orders: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return reports.stored_summaries(orders.select(*ORDER_FIELDS, "order_year_month"), catalogue)
+
+
+def _write_reports(
+    sales: DataFrame,
+    summary: DataFrame,
+    customers: DataFrame,
+    processed_dir: str,
+    options: RefreshOptions,
+) -> Row:
     def write_regions() -> Row:
         regions = materialize(reports.region_summary(summary, customers), "region-summary")
         write_report(reports.regional_analysis(regions), processed_dir, "regional_analysis")
@@ -157,7 +169,7 @@ def store_reports(
         "category_performance": reports.category_performance(sales),
     }
     writes = [partial(write_report, rows, processed_dir, name) for name, rows in others.items()]
-    audit, *_ = side_by_side(orders.sparkSession, write_regions, *writes)
+    audit, *_ = side_by_side(sales.sparkSession, write_regions, *writes)
     return audit
 
 

@@ -63,11 +63,12 @@ def read_csv(
     if _is_uniform(as_records(lines), first.text):
         headings = _headings(first.file, first.names, required)
         records = as_records(lines).where(F.col("text") != first.text)
-        places = [F.lit(place) for place in range(len(headings))]
     else:
         headings, records = _bind_each_file(as_records(join_continued(lines)), required)
-        places = [F.col("places")[place] for place in range(len(headings))]
 
+    places = range(len(headings))
+    if "places" in records.columns:
+        places = [F.col("places")[place] for place in places]
     quoted = records.withColumn("fields", computed_once(split_fields(F.col("text")))).select(
         F.struct(*PLACE).alias(SOURCE_ORDER),
         *[F.get("fields", place).alias(f"field{number}") for number, place in enumerate(places)],
@@ -99,25 +100,20 @@ def _is_uniform(lines: DataFrame, header: str) -> bool:
 def _bind_each_file(
     records: DataFrame, required: Sequence[str]
 ) -> tuple[list[_Heading], DataFrame]:
-    """The headings of all files, and the other records with their file's ``places`` for them."""
-    first = F.min(F.struct("split", "row", "text"))
-    headers = records.groupBy("file").agg(first["split"], first["row"], _values(first["text"]))
-    headers = [
-        (file, split, row, _headings(file, names, required))
-        for file, split, row, names in sorted(headers.collect())
-    ]
-    headings = list(dict.fromkeys(heading for *_, own in headers for heading in own))
+    """The headings of all files, and the other records. Unless all headers are the same, these
+    get their file's ``places`` for the headings."""
+    firsts = records.where("is_header").select("file", _values(F.col("text")))
+    headers = {file: _headings(file, names, required) for file, names in sorted(firsts.collect())}
+    headings = list(dict.fromkeys(heading for own in headers.values() for heading in own))
+    rows = records.where("NOT is_header")
+    if all(own == headings for own in headers.values()):
+        return headings, rows
     layouts = [
-        {
-            "file": file,
-            "header": {"split": split, "row": row},
-            "places": [own.index(heading) if heading in own else None for heading in headings],
-        }
-        for file, split, row, own in headers
+        {"file": file, "places": [own.index(one) if one in own else None for one in headings]}
+        for file, own in headers.items()
     ]
-    schema = "file:string,header:struct<split:bigint,row:bigint>,places:array<int>"
-    bound = lookup(records, constant_rows(records.sparkSession, layouts, schema), ["file"])
-    return headings, bound.where(F.struct("split", "row") != F.col("header"))
+    layouts = constant_rows(records.sparkSession, layouts, "file:string,places:array<int>")
+    return headings, lookup(rows, layouts, ["file"])
 
 
 def _headings(file: str, names: Sequence[str], required: Sequence[str]) -> list[_Heading]:

@@ -10,7 +10,7 @@ Lines and records have the columns of ``PLACE``, by which they sort as they lie
 
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.csv_text import ends_inside_quotes
@@ -20,6 +20,8 @@ from tillbook.sources.scratch import materialize
 
 PLACE = ("file", "split", "row")
 
+_EMPTY_LINES = ("", "\r")
+
 
 class CsvError(ValueError):
     """A CSV table exists but cannot be used."""
@@ -43,35 +45,42 @@ def as_records(lines: DataFrame) -> DataFrame:
     """The records among lines of which none is continued."""
     text = F.col("text")
     content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.where(~text.isin("", "\r")).withColumn("text", content)
+    return lines.where(~text.isin(*_EMPTY_LINES)).withColumn("text", content)
 
 
 def join_continued(lines: DataFrame) -> DataFrame:
     """Join the lines that quoted fields span. Only the splits that have such fields are shuffled.
 
-    The result reads stored tables, so its places are the same in every scan.
+    The result reads stored tables, so its places are the same in every scan. The first record of
+    each file is marked by ``is_header``.
     """
     text = F.col("text")
     stays = ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))
     flagged = lines.withColumns({"opens": ends_inside_quotes(text), "stays": stays})
     flagged = materialize(flagged, "csv-lines")
     schema = "file:string,split:bigint,begun_in:bigint,head_end:bigint"
-    splits = constant_rows(lines.sparkSession, _affected_splits(flagged), schema)
+    summaries = _split_summaries(flagged)
+    splits = constant_rows(lines.sparkSession, _affected_splits(summaries), schema)
 
     # The first lines of a split go to the split in which their record began.
     is_head = F.col("row") <= F.coalesce("head_end", "row")
     home = F.coalesce(F.when(is_head, F.col("begun_in")), "split")
     affected = lookup(flagged, splits, PLACE[:2], "inner").withColumn("home", home)
     others = lookup(flagged, splits, PLACE[:2], "left_anti").select(*PLACE, "text")
-    return others.unionByName(materialize(_joined(affected), "csv-records"))
+    records = others.unionByName(materialize(_joined(affected), "csv-records"))
 
+    # No two stored lines have the same row, so the rows alone name the headers.
+    headers = {own.file: own.first_row for own in reversed(summaries) if own.first_row is not None}
+    listed = ", ".join(map(str, headers.values()))
+    return records.withColumn("is_header", F.expr(f"row IN ({listed})"))
 
-def _affected_splits(lines: DataFrame) -> list[dict]:
-    """The splits with continued lines. For one that starts within quotes, ``begun_in`` is the
-    split where that record begins, and ``head_end`` its last row here, if it ends here."""
+
+def _split_summaries(lines: DataFrame) -> list[Row]:
+    """What each split does to the quoting, in the order of the files."""
     opens, stays, row = F.col("opens"), F.col("stays"), F.col("row")
     # A line with equal flags settles the state, and one that opens but does not stay flips it.
     summaries = lines.groupBy("file", "split").agg(
+        F.min(F.when(~F.col("text").isin(*_EMPTY_LINES), row)).alias("first_row"),
         F.bool_or(opens).alias("any_opens"),
         F.min(F.when(~stays, row)).alias("head_end"),
         F.max(F.when(opens == stays, row).otherwise(-1)).alias("settled_at"),
@@ -80,9 +89,14 @@ def _affected_splits(lines: DataFrame) -> list[dict]:
     )
     later_flips = F.filter("flips", lambda flip: flip > F.col("settled_at"))
     summaries = summaries.withColumn("flipped", F.size(later_flips) % 2 == 1).drop("flips")
+    return sorted(summaries.collect())
 
+
+def _affected_splits(summaries: list[Row]) -> list[dict]:
+    """The splits with continued lines. For one that starts within quotes, ``begun_in`` is the
+    split where that record begins, and ``head_end`` its last row here, if it ends here."""
     affected = []
-    for file, splits in groupby(sorted(summaries.collect()), lambda summary: summary.file):
+    for file, splits in groupby(summaries, lambda summary: summary.file):
         begun_in = None
         for own in splits:
             starts_inside = begun_in is not None
