@@ -146,3 +146,24 @@ def test_the_reconciliation_accounts_for_every_fill_and_repeat(run):
         "undated": (2, 200),
         "monthly": (4, 85),
     }
+
+
+def test_the_backlog_follows_change_numbers_and_ages_from_the_first_row(run):
+    def on(day: int, order_id: str | None, status: str, amount: str | None = "10") -> tuple:
+        return order(order_id, amount=amount, status=status, received_at=ARRIVAL + timedelta(day))
+
+    # At one arrival time the first status counts, and then the lowest stated amount.
+    orders = [on(0, "A", "on hold", amount) for amount in (None, "7", "5")]
+    orders += [on(0, "A", "refunded"), on(0, "B", "pending"), on(0, "B", "done")]
+    orders += [on(1, None, "pending"), on(4, "A", "pending"), on(4, "C", "?", None)]
+    changes = [(2, *on(2, "A", "done")), (1, *on(3, "A", "pending")), (3, *on(9, "A", "pending"))]
+    assert run("pending_backlog", raw_orders=orders, order_updates=changes * 2) == sorted(
+        [
+            (date(2025, 1, 1), 1, 5, 1, 0, 0),
+            (date(2025, 1, 3), 0, 0, 0, 1, None),
+            (date(2025, 1, 4), 0, 0, 0, 0, None),
+            (date(2025, 1, 5), 1, 0, 1, 0, 0),
+            (date(2025, 1, 10), 2, 10, 1, 0, 7),
+        ],
+        key=str,
+    )

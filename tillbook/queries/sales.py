@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans import changes, churn, products, revenue
+from tillbook.plans import backlog, changes, churn, products, revenue
 from tillbook.queries.shop import Shop, presented
 
 
@@ -49,6 +49,12 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.status_transitions(shop.raw("raw_orders"), shop.raw("order_updates"))
 
 
+def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending orders at the end of each day: their number, value, age, inflow and outflow."""
+    shop = Shop(spark, data_dir)
+    return presented(backlog.pending_backlog(shop.raw("raw_orders"), shop.raw("order_updates")))
+
+
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogue product ranked by revenue within its category."""
     shop = Shop(spark, data_dir)
