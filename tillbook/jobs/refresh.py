@@ -9,10 +9,11 @@ its scratch tables when it ends.
 """
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import CHURN_DAYS, parse_date
@@ -53,7 +54,7 @@ def run_refresh(
     with scratch_scope(spark):
         catalogue = _read_catalogue(spark, raw_dir)
         report = run_cleaning(spark, raw_dir, processed_dir, options)
-        return report, _analyse(catalogue, processed_dir, options)
+        return report, analyse_stored(catalogue, processed_dir, options)
 
 
 def run_cleaning(
@@ -64,13 +65,26 @@ def run_cleaning(
     Both inputs are checked before anything is written. Ties between versions of a customer go by a
     ``row_order`` column if the export has one, else by place in the files.
     """
-    customer_path, order_path = csv_path(raw_dir, "customers"), csv_path(raw_dir, "orders")
-    rules = options.rules
+    return clean_exports(
+        spark,
+        lambda: read_csv(spark, csv_path(raw_dir, "customers"), CUSTOMER_FIELDS, source_order=True),
+        lambda: read_csv(spark, csv_path(raw_dir, "orders"), ORDER_FIELDS),
+        processed_dir,
+        options,
+    )
+
+
+def clean_exports(
+    spark: SparkSession,
+    read_customers: Callable[[], DataFrame],
+    read_orders: Callable[[], DataFrame],
+    processed_dir: str,
+    options: RefreshOptions = DEFAULTS,
+) -> DataFrame:
+    """:func:`run_cleaning` for raw rows from any source. Customers need a ``SOURCE_ORDER``."""
     with scratch_scope(spark):
         customers, orders = side_by_side(
-            spark,
-            lambda: read_csv(spark, customer_path, CUSTOMER_FIELDS, source_order=True),
-            lambda: quality.counted_orders(read_csv(spark, order_path, ORDER_FIELDS), rules),
+            spark, read_customers, lambda: quality.counted_orders(read_orders(), options.rules)
         )
         customer_lines, order_lines = side_by_side(
             spark,
@@ -107,17 +121,23 @@ def run_analysis(
 ) -> Row:
     """Write the four reports from the stored clean tables, and return the match audit."""
     with scratch_scope(spark):
-        return _analyse(_read_catalogue(spark, raw_dir), processed_dir, options)
+        return analyse_stored(_read_catalogue(spark, raw_dir), processed_dir, options)
+
 
+def analyse_stored(
+    catalogue: DataFrame, processed_dir: str, options: RefreshOptions, **subtotals: Column
+) -> Row:
+    """:func:`run_analysis` for a clean catalogue from any source.
 
-def _analyse(catalogue: DataFrame, processed_dir: str, options: RefreshOptions) -> Row:
+    Each of ``subtotals`` is a condition on the orders, whose revenue the reports then show apart.
+    """
     spark = catalogue.sparkSession
     summaries, customers = side_by_side(
         spark,
-        lambda: _summaries(_read_clean_orders(spark, processed_dir), catalogue),
+        lambda: _summaries(_read_clean_orders(spark, processed_dir), catalogue, **subtotals),
         lambda: read_csv(spark, csv_path(processed_dir, "customers_clean"), CUSTOMER_FIELDS),
     )
-    audit = _write_reports(*summaries, customers, processed_dir, options)
+    audit = _write_reports(*summaries, customers, processed_dir, options, list(subtotals))
     log.info("%d orders match no named customer", audit.unmatched_customers)
     log.info("%d orders match no product", audit.unmatched_products)
     return audit
@@ -146,8 +166,11 @@ def store_reports(
     return _write_reports(*_summaries(orders, catalogue), customers, processed_dir, options)
 
 
-def _summaries(orders: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return reports.stored_summaries(orders.select(*ORDER_FIELDS, "order_year_month"), catalogue)
+def _summaries(
+    orders: DataFrame, catalogue: DataFrame, **subtotals: Column
+) -> tuple[DataFrame, DataFrame]:
+    needed = orders.withColumns(subtotals).select(*ORDER_FIELDS, "order_year_month", *subtotals)
+    return reports.stored_summaries(needed, catalogue, **{name: F.col(name) for name in subtotals})
 
 
 def _write_reports(
@@ -156,19 +179,23 @@ def _write_reports(
     customers: DataFrame,
     processed_dir: str,
     options: RefreshOptions,
+    subtotals: Sequence[str] = (),
 ) -> Row:
+    def write(name: str, report: DataFrame) -> None:
+        write_report(report, processed_dir, name, subtotals)
+
     def write_regions() -> Row:
-        regions = materialize(reports.region_summary(summary, customers), "region-summary")
-        write_report(reports.regional_analysis(regions), processed_dir, "regional_analysis")
+        regions = materialize(reports.region_summary(summary, customers, subtotals), "regions")
+        write("regional_analysis", reports.regional_analysis(regions, subtotals))
         return reports.unmatched_audit(regions).first()
 
-    top = reports.top_customers(summary, customers, options.top, options.churn_days)
+    top = reports.top_customers(summary, customers, options.top, options.churn_days, subtotals)
     others = {
-        "monthly_revenue": reports.monthly_revenue(sales),
+        "monthly_revenue": reports.monthly_revenue(sales, subtotals),
         "top_customers": top,
-        "category_performance": reports.category_performance(sales),
+        "category_performance": reports.category_performance(sales, subtotals),
     }
-    writes = [partial(write_report, rows, processed_dir, name) for name, rows in others.items()]
+    writes = [partial(write, name, report) for name, report in others.items()]
     audit, *_ = side_by_side(sales.sparkSession, write_regions, *writes)
     return audit
 

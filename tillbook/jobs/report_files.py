@@ -1,6 +1,6 @@
 """The four reports as stored CSV: their layout, and reading them back with their types."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -57,36 +57,46 @@ def csv_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.csv"
 
 
-def write_report(report: DataFrame, processed_dir: str, name: str) -> None:
-    """Store a report as one plain file that any tool can open: in order, without positions."""
+def write_report(
+    report: DataFrame, processed_dir: str, name: str, subtotals: Sequence[str] = ()
+) -> None:
+    """Store a report as one plain file that any tool can open: in order, without positions.
+
+    ``subtotals`` come last, so a reader that does not know them finds the usual layout.
+    """
     with single_file(report.sparkSession, processed_dir, f"{name}.csv") as path:
-        write_csv(report.select(*REPORTS[name].columns), path)
+        write_csv(report.select(*REPORTS[name].columns, *subtotals), path)
 
 
-def read_report(spark: SparkSession, processed_dir: str, name: str) -> DataFrame:
+def read_report(
+    spark: SparkSession, processed_dir: str, name: str, subtotals: Sequence[str] = ()
+) -> DataFrame:
     """A stored report with its types, and with each line's ``position`` in the file."""
     layout = REPORTS[name]
+    columns = [*layout.columns, *subtotals]
     readers: dict[str | None, Callable[[Column], Column]] = {
-        layout.total: lambda text: parse_number(text, MONEY_TOTAL),
+        **dict.fromkeys([layout.total, *subtotals], lambda text: parse_number(text, MONEY_TOTAL)),
         layout.average: lambda text: parse_number(text, DecimalType(38, 12)),
         "number_of_orders": lambda text: text.try_cast("bigint"),
         "number_of_customers": lambda text: text.try_cast("bigint"),
         "churned": parse_flag,
     }
-    lines = read_csv(spark, csv_path(processed_dir, name), layout.columns, source_order=True)
+    lines = read_csv(spark, csv_path(processed_dir, name), columns, source_order=True)
     typed = lines.withColumns(
-        {field: readers[field](F.col(field)) for field in layout.columns if field in readers}
+        {field: readers[field](F.col(field)) for field in columns if field in readers}
     )
-    return as_report(typed, [SOURCE_ORDER]).select(*layout.columns, "position")
+    return as_report(typed, [SOURCE_ORDER]).select(*columns, "position")
 
 
-def read_reports(spark: SparkSession, processed_dir: str) -> dict[str, DataFrame]:
+def read_reports(
+    spark: SparkSession, processed_dir: str, subtotals: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """All four stored reports. If one is absent this fails with its name and returns none."""
-    reads = [partial(read_report, spark, processed_dir, name) for name in REPORTS]
+    reads = [partial(read_report, spark, processed_dir, name, subtotals) for name in REPORTS]
     return dict(zip(REPORTS, side_by_side(spark, *reads), strict=True))
 
 
-def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
+def stack_reports(reports: Mapping[str, DataFrame], subtotals: Sequence[str] = ()) -> DataFrame:
     """The lines of all four reports in one table, with null where a report lacks a column."""
     lines = {}
     for name, report in reports.items():
@@ -102,6 +112,7 @@ def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
         "name",
         "region",
         "total",
+        *subtotals,
         "average",
         "number_of_orders",
         "number_of_customers",

@@ -1,5 +1,7 @@
 """Merging later exports and change feeds into what is already stored."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,12 +169,23 @@ def customer_history(versions: DataFrame, updates: DataFrame | None = None) -> D
 
 def extend_customer_history(history: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge standardised updates in. Only the customers whom they name get new periods."""
+    named = _dated_versions(updates).select("customer_id").distinct()
+    others = history.join(named, "customer_id", "left_anti")
+    return others.unionByName(revised_periods(history, updates))
+
+
+def revised_periods(
+    history: DataFrame, updates: DataFrame, lasting: Sequence[str] = ()
+) -> DataFrame:
+    """The whole new history of the customers who have a dated update.
+
+    A version keeps the ``lasting`` columns of the history even if an update replaces its values.
+    They are null for a new version.
+    """
     arrivals = _dated_versions(updates)
     named = arrivals.select("customer_id").distinct()
     affected = _in_export_order(history.join(named, "customer_id", "left_semi"), arrivals)
-    return history.join(named, "customer_id", "left_anti").unionByName(
-        _with_periods(affected, ["is_update", "row_order"])
-    )
+    return _with_periods(affected, ["is_update", "row_order"], lasting)
 
 
 def _dated_versions(versions: DataFrame) -> DataFrame:
@@ -182,15 +195,19 @@ def _dated_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def _with_periods(versions: DataFrame, source_order: list[str]) -> DataFrame:
+def _with_periods(
+    versions: DataFrame, source_order: list[str], lasting: Sequence[str] = ()
+) -> DataFrame:
     """One version per day is kept before the window, so the calendar bounds a customer's rows."""
     in_order = Window.partitionBy("customer_id").orderBy("valid_from")
-    return latest_per_key(versions, ["customer_id", "valid_from"], source_order).select(
+    kept = {name: F.max(name) for name in lasting}
+    return latest_per_key(versions, ["customer_id", "valid_from"], source_order, **kept).select(
         "customer_id",
         "valid_from",
         F.lead("valid_from").over(in_order).alias("valid_to"),
         F.row_number().over(in_order).alias("version_no"),
         *_VERSION_FIELDS,
+        *lasting,
     )
 
 

@@ -21,6 +21,16 @@ def fingerprint() -> Column:
     return F.unhex(F.sha2(F.concat(F.sha2("content", 256), "file_name"), 256))
 
 
+def first_deliveries(files: DataFrame) -> DataFrame:
+    """The files without those that repeat the dataset, name and content of an earlier one.
+
+    Only digests are compared. While the IDs of the repeats can be broadcast, no content moves.
+    """
+    firsts = files.groupBy("dataset", fingerprint()).agg(F.min("file_id").alias("file_id"))
+    repeats = files.select("file_id").join(firsts, "file_id", "left_anti")
+    return files.join(materialize(repeats, "repeated-files"), "file_id", "left_anti")
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     """Add the ``header`` names (null for an empty file), the ``required`` and the ``absent``."""
     required = F.coalesce(

@@ -3,8 +3,13 @@
 They are defined on the enriched orders but never build that table. Map-side aggregations reduce
 the orders first: :func:`sales_summary` per month and category, and :func:`customer_summary` per
 customer. Customers are joined only afterwards, when even the busiest account is one row.
+
+A summary may also hold ``subtotals``: the revenue of some of its orders, such as those of one sales
+channel. A report shows those that it is given the names of, beside its total.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +43,7 @@ def spend_order() -> list[Column]:
     return [F.desc("total_spend"), F.asc_nulls_last("customer_id")]
 
 
-def _measures() -> list[Column]:
+def _measures(**subtotals: Column) -> list[Column]:
     """What a summary says about its orders. Spark computes only what a report goes on to use."""
     is_sale, has_id = is_completed(), F.col("order_id").isNotNull()
     return [
@@ -52,6 +57,7 @@ def _measures() -> list[Column]:
         total(F.col("listings") - F.col("stock_numbers")).alias("unmatched_products"),
         F.max(F.when(is_sale, F.col("order_date"))).alias("last_completed_order_date"),
         F.max("order_date").alias("last_order_date"),
+        *[total("revenue", where=is_sale & part).alias(name) for name, part in subtotals.items()],
     ]
 
 
@@ -65,12 +71,17 @@ def customer_summary(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
     return weigh_by_category(orders, catalogue).groupBy("customer_id").agg(*_measures())
 
 
-def stored_summaries(orders: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sales summary and the customer summary, computed now in one pass over the orders."""
+def stored_summaries(
+    orders: DataFrame, catalogue: DataFrame, **subtotals: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The sales summary and the customer summary, computed now in one pass over the orders.
+
+    Each of ``subtotals`` is the condition that its orders meet.
+    """
     both = weigh_by_category(orders, catalogue).groupingSets(
         [_SALES_KEYS, ["customer_id"]], *_SALES_KEYS, "customer_id"
     )
-    both = materialize(both.agg(*_measures()), "order-summaries")
+    both = materialize(both.agg(*_measures(**subtotals)), "order-summaries")
     is_sales_line = F.col("category").isNotNull()
     return (
         both.where(is_sales_line & (F.col("completed_rows") > 0)).drop("customer_id"),
@@ -78,7 +89,13 @@ def stored_summaries(orders: DataFrame, catalogue: DataFrame) -> tuple[DataFrame
     )
 
 
-def region_summary(summary: DataFrame, customers: DataFrame) -> DataFrame:
+def _sums(names: Sequence[str]) -> list[Column]:
+    return [total(name).alias(name) for name in names]
+
+
+def region_summary(
+    summary: DataFrame, customers: DataFrame, subtotals: Sequence[str] = ()
+) -> DataFrame:
     """A customer summary and the customers, with or without orders, summed per region.
 
     Orders of unknown customers fall in ``Unknown`` without adding customers there.
@@ -92,18 +109,19 @@ def region_summary(summary: DataFrame, customers: DataFrame) -> DataFrame:
         F.count("member").alias("number_of_customers"),
         total("clean_rows", where=F.col("name").isNull()).alias("unmatched_customers"),
         total("clean_rows", where=F.col("region").isNull()).alias("orders_without_customer_row"),
-        *[total(name).alias(name) for name in sums],
+        *_sums([*sums, *subtotals]),
     )
 
 
-def monthly_revenue(sales: DataFrame) -> DataFrame:
+def monthly_revenue(sales: DataFrame, subtotals: Sequence[str] = ()) -> DataFrame:
     """Completed revenue per month, oldest first. Undated orders are left out."""
     month = "order_year_month"
-    months = sales.groupBy(month).agg(total("total_spend").alias("total_revenue"))
+    revenue = total("total_spend").alias("total_revenue")
+    months = sales.groupBy(month).agg(revenue, *_sums(subtotals))
     return as_report(months.withColumn(month, computed_once(F.col(month))).dropna(), [month])
 
 
-def category_performance(sales: DataFrame) -> DataFrame:
+def category_performance(sales: DataFrame, subtotals: Sequence[str] = ()) -> DataFrame:
     """Completed revenue, mean amount and orders per category, highest revenue first.
 
     Orders without an ID count in the revenue and the mean, but not in the number of orders.
@@ -112,11 +130,12 @@ def category_performance(sales: DataFrame) -> DataFrame:
         total("total_spend").alias("total_revenue"),
         exact_mean(total("total_spend"), total("priced_rows")).alias("average_order_value"),
         total("completed_orders").alias("number_of_orders"),
+        *_sums(subtotals),
     )
     return as_report(categories, [F.desc("total_revenue"), "category"])
 
 
-def regional_analysis(regions: DataFrame) -> DataFrame:
+def regional_analysis(regions: DataFrame, subtotals: Sequence[str] = ()) -> DataFrame:
     """Customers, orders of any status, completed revenue and revenue per customer, by region."""
     per_head = exact_mean(F.col("total_spend"), F.col("number_of_customers"))
     lines = regions.select(
@@ -125,6 +144,7 @@ def regional_analysis(regions: DataFrame) -> DataFrame:
         "number_of_orders",
         F.col("total_spend").alias("total_revenue"),
         F.coalesce(per_head, F.lit(0)).alias("average_revenue_per_customer"),
+        *subtotals,
     )
     return as_report(lines, ["region"])
 
@@ -148,13 +168,14 @@ def top_customers(
     customers: DataFrame,
     count: int = TOP_CUSTOMERS,
     churn_days: int = CHURN_DAYS,
+    subtotals: Sequence[str] = (),
 ) -> DataFrame:
     """The ``count`` highest spenders with their churn flag. Ties add no rows."""
     top = spenders(summary).orderBy(*spend_order()).limit(count)
     wanted = null_safe_join(customers, top.select("customer_id"), ["customer_id"], "left_semi")
     churned = is_churned(summary, churn_days).alias("churned")
     lines = with_customer_fields(top, wanted, "name").select(
-        "customer_id", "name", "region", "total_spend", churned
+        "customer_id", "name", "region", "total_spend", churned, *subtotals
     )
     return as_report(lines, spend_order())
 
@@ -180,5 +201,5 @@ def unmatched_audit(regions: DataFrame) -> DataFrame:
     counts = ("unmatched_customers", "orders_without_customer_row", "unmatched_products")
     return regions.agg(
         total("clean_rows").alias("order_rows"),
-        *[total(name).alias(name) for name in ("enriched_rows", *counts)],
+        *_sums(["enriched_rows", *counts]),
     )

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs import intake, merges
+from tillbook.jobs.consolidated import BRANCH_TOTAL, run_consolidated_refresh
 from tillbook.jobs.order_store import MonthlyOrderStore
+from tillbook.jobs.report_files import read_reports, stack_reports
+from tillbook.jobs.sales_mart import SalesMart
 from tillbook.operators.parallel import side_by_side
 from tillbook.plans import changes, cleaning, deliveries
+from tillbook.plans.consolidation import CompanyExports
 from tillbook.plans.ledger import RevenueLedger
 from tillbook.queries.shop import Shop, job_folder, job_table, presented
-from tillbook.sources.tables import CUSTOMER_FIELDS, read_table
+from tillbook.sources.tables import CUSTOMER_FIELDS, ORDER_FIELDS, SCHEMAS, read_table
 
 
 def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +101,23 @@ def regional_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = cleaning.standardize_customers(shop.raw("customer_updates"))
     history = changes.customer_history(shop.customer_versions, updates)
     return presented(changes.regional_revenue_as_of(shop.orders, history))
+
+
+def sales_mart_load(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
+    """The sales mart's facts with their dimensions, after the further customers are merged in."""
+    shop = Shop(spark, data_dir)
+    mart = SalesMart(spark, job_folder(spark, state_dir, "sales-mart"))
+    if not mart.is_loaded():
+        mart.load(shop.orders, shop.customer_versions, shop.catalogue)
+    mart.apply_customer_updates(shop.raw("customer_updates"))
+    members = ("customer_key", "valid_from", "region", "product_key", "category")
+    return presented(mart.read().select(*ORDER_FIELDS, *members))
+
+
+def consolidated_refresh(spark: SparkSession, data_dir: str, state_dir: str = "") -> DataFrame:
+    """The four reports on all exports, feeds and branch files, with the branches' part of each."""
+    exports = CompanyExports(**{table: read_table(spark, data_dir, table) for table in SCHEMAS})
+    processed_dir = job_folder(spark, state_dir, "consolidated")
+    run_consolidated_refresh(exports, processed_dir)
+    stored = read_reports(spark, processed_dir, [BRANCH_TOTAL])
+    return presented(stack_reports(stored, [BRANCH_TOTAL]))

@@ -110,9 +110,10 @@ class VersionedTable(_NumberedFolders):
         """Store the rows as the next version, or as the given one unless that exists."""
         self._write(rows, max(self.numbers(), default=-1) + 1 if version is None else version)
 
-    def read(self) -> DataFrame:
-        """The current version. The result stays valid when later versions are stored."""
-        return self._read([self.folder(version) for version in self.numbers()[-1:]])
+    def read(self, version: int | None = None) -> DataFrame:
+        """The given version, or the current one. It stays valid when later ones are stored."""
+        wanted = [number for number in self.numbers() if version in (None, number)]
+        return self._read([self.folder(number) for number in wanted[-1:]])
 
     def read_first(self) -> DataFrame:
         """The oldest version that is still stored."""
