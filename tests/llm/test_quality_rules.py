@@ -81,6 +81,15 @@ def test_both_limits_reject_and_each_language_has_its_own(session):
     assert verdicts[100].perplexity > verdicts[66].max_perplexity
 
 
+def test_common_markup_is_rejected_but_a_symbol_in_prose_is_not(session):
+    # The menus and the damaged texts are made up for the test.
+    menus = [" | ".join(prose(n, 100).split()) for n in range(100, 106)]
+    damaged = ["*** ".join(prose(n, 200).split()) for n in range(106, 112)]
+    clean = [f"# {prose(n, 100)} & $5 C# <b> 10% {prose(-n - 1, 100)}" for n in range(60)]
+    verdicts = judge_documents(documents(session, [*clean, *menus, *damaged]))
+    assert values(verdicts.where("NOT base_failed"), "kept") == [True] * 60 + [False] * 12
+
+
 def test_odd_rows_match_the_sql_and_a_given_band_holds(session):
     at_limit = "a b c d e " + " ".join(map(str, range(40))) + " a b c d e"
     beyond = at_limit.replace(" 39", "")

@@ -5,6 +5,9 @@
 ``P(w)`` grows with the number of different words that ``w`` follows. Each order has three
 discounts ``D``, for counts of one, two and more. Words are known by a hash, their slot.
 
+Markup is outside the vocabulary, and is as unlikely as a word never seen. A model of the corpus
+itself would otherwise find menus and tables very fluent, since their separators repeat.
+
 The model is stored so that the log-probability of a text is a plain sum. Each word adds
 ``log P(w) + log backoff(w)``, and each pair that the model knows adds what it gains over backing
 off. Pairs can therefore be looked up wherever they are stored, and the parts added up afterwards.
@@ -15,21 +18,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.counting import ShardedCounter, Tally, sum_by_key
 from tillbook.llm.tables import by_shuffle, text_or_empty, unpacked, with_computed
-from tillbook.llm.words import as_lists, hash_words, list_sums, offsets_of
+from tillbook.llm.words import as_lists, hash_strings, list_sums, offsets_of, split_words
 from tillbook.operators.sizes import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 SLOT_BITS = 20
 SLOTS = 2**SLOT_BITS
+# A word is markup if it is nothing but these symbols, or has so many of them at its ends.
+SYMBOLS = "#*$%&|<>"
+MARKUP_SYMBOLS = 3
 
-# The slot that stands before the first word of a text and after its last.
-_BOUNDARY = 0
+# The slot that stands at both ends of a text, that of all markup, and the first one of words.
+_BOUNDARY, _MARKUP, _FIRST_WORD = range(3)
 _PAIR_BITS = 2 * SLOT_BITS
 # What a count is of. The kind stands in the bits above the pair or slot.
 _PAIR, _CONTEXT, _CONTINUATION, _PAIRS_WITH_COUNT = range(4)
@@ -56,7 +63,7 @@ class BigramModel:
 
 
 def train(docs: DataFrame, min_count: int = 5, broadcast_pairs: int = 4_000_000) -> BigramModel:
-    """Count every pair of every text, and estimate the model.
+    """Count every pair of every text, but for those with markup, and estimate the model.
 
     Pairs seen fewer than ``min_count`` times enter all totals and discounts, but leave their
     probability to the backoff, so a text cannot vouch for itself. ``broadcast_pairs`` bounds the
@@ -132,13 +139,20 @@ def perplexities(docs: DataFrame, model: BigramModel) -> DataFrame:
 
 def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's pairs, with the two at its ends, and their offsets."""
-    hashes, offsets = hash_words(texts)
-    sizes = np.diff(offsets)
-    slots = (hashes % np.uint64(SLOTS - 1)).astype(np.int64) + 1
+    words, offsets = split_words(texts)
+    sizes, coded = np.diff(offsets), words.dictionary_encode()
+    slots = _slots(coded.dictionary)[coded.indices.to_numpy()]
     chain = np.append(_BOUNDARY, np.insert(slots, offsets[1:][sizes > 0], _BOUNDARY))
     return chain[:-1] << SLOT_BITS | chain[1:], offsets_of(sizes + (sizes > 0))
 
 
+def _slots(words: pa.Array) -> np.ndarray:
+    hashed = (hash_strings(words) % np.uint64(SLOTS - _FIRST_WORD)).astype(np.int64)
+    whole = pc.binary_length(words).to_numpy()
+    bare = pc.binary_length(pc.ascii_trim(words, SYMBOLS)).to_numpy()
+    return np.where((bare == 0) | (whole - bare >= MARKUP_SYMBOLS), _MARKUP, _FIRST_WORD + hashed)
+
+
 def _count(docs: DataFrame, min_count: int) -> DataFrame:
     """``kind``, ``key`` and ``count``. One shuffle sums the pairs, the next their statistics."""
     texts = docs.select(text_or_empty().alias("text"))
@@ -149,7 +163,9 @@ def _count(docs: DataFrame, min_count: int) -> DataFrame:
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
         for batch in batches:
-            yield np.unique(_pairs(batch["text"])[0].view(np.uint64), return_counts=True)
+            pairs, counts = np.unique(_pairs(batch["text"])[0].view(np.uint64), return_counts=True)
+            of_words = (pairs // SLOTS != _MARKUP) & (pairs % SLOTS != _MARKUP)
+            yield pairs[of_words], counts[of_words]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
         pairs, counts = by_pair.gather(batches)

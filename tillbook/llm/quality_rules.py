@@ -16,7 +16,7 @@ from tillbook.llm.words import hash_windows, hash_words, list_sums, mix, owners,
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize, materialize_alone
 
-SYMBOLS = b"#*$%&|<>"
+SYMBOLS = kneser_ney.SYMBOLS.encode()
 REPEAT_WINDOW = 5
 
 _WHITE_SPACE = b" \t\n\v\f\r"
