@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -20,11 +21,13 @@ from tillbook.functions.csv_text import (
 )
 from tillbook.jobs.intake import load_customer_files, scan_order_files
 from tillbook.plans.deliveries import check_files, read_records
+from tillbook.sources import csv_files
 from tillbook.sources.csv_files import (
     SOURCE_ORDER,
     EmptyFileError,
     MissingColumnsError,
     UnfinishedOutputError,
+    read_back_csv,
     read_csv,
     write_csv,
 )
@@ -122,6 +125,23 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path):
     assert tuples(read, "a", "b", "c") == rows
 
 
+def test_written_files_are_bounded_and_read_back_as_any_file_reads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_RECORDS_PER_FILE", 4000)
+    chance, path = random.Random(1), str(tmp_path / "out")
+    pieces = [*AWKWARD_CHARACTERS, "\r\n", "\0", "\x85", "\u2028", BYTE_ORDER_MARK, "NA"]
+    fields = ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(30_000)]
+    rows = [*zip(fields[::2], fields[1::2]), (None, None), ('say "hi",\n' * 20_000, "long")]
+    write_csv(frame(spark, "a string, b string", rows).toDF("a", "b.c").coalesce(1), path)
+
+    markers = ("", "NA", "#NA")
+    expected = Counter(tuple(None if text in markers else text for text in row) for row in rows)
+    for read in (read_back_csv, read_csv):
+        assert Counter(tuples(read(spark, path, ["b.c"]))) == expected
+        with pytest.raises(MissingColumnsError, match="lacks the columns: d"):
+            read(spark, path, ["d"])
+    assert len(read_back_csv(spark, path).inputFiles()) == 4
+
+
 @pytest.mark.parametrize(
     "content",
     [

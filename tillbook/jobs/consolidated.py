@@ -14,7 +14,8 @@ from tillbook.operators.reshape import union_labelled
 from tillbook.plans import deliveries
 from tillbook.plans.consolidation import BRANCH, CompanyExports, all_customers, all_orders
 from tillbook.plans.enrichment import clean_catalogue
-from tillbook.sources.csv_files import write_csv
+from tillbook.plans.quality import CountedCleaning, counted_customers, counted_orders
+from tillbook.sources.csv_files import SOURCE_ORDER, read_back_csv, write_csv
 from tillbook.sources.scratch import scratch_scope
 
 BRANCH_TOTAL = "branch_total"
@@ -33,21 +34,26 @@ def run_consolidated_refresh(
     with scratch_scope(spark):
         files = deliveries.first_deliveries(exports.export_files)
 
-        def clean() -> DataFrame:
-            return refresh.clean_exports(
-                spark,
-                lambda: all_customers(exports.raw_customers, exports.customer_updates, files),
-                lambda: all_orders(exports.raw_orders, exports.order_updates, files),
-                processed_dir,
-                options,
-            )
+        def customers() -> CountedCleaning:
+            raw = all_customers(exports.raw_customers, exports.customer_updates, files)
+            keep_order = options.keep_customer_order
+            return counted_customers(raw, [SOURCE_ORDER], options.rules, keep_order=keep_order)
 
-        quality, _ = side_by_side(spark, clean, lambda: _list_rejected(files, processed_dir))
+        def orders() -> CountedCleaning:
+            raw = all_orders(exports.raw_orders, exports.order_updates, files)
+            return counted_orders(raw, options.rules)
+
+        *cleanings, _ = side_by_side(
+            spark, customers, orders, lambda: _list_rejected(files, processed_dir)
+        )
+        quality = refresh.write_clean_tables(spark, cleanings, processed_dir)
         catalogue = clean_catalogue(exports.raw_products)
-        subtotals = {BRANCH_TOTAL: F.col("source") == BRANCH}
-        return quality, refresh.analyse_stored(catalogue, processed_dir, options, **subtotals)
+        branches = {BRANCH_TOTAL: F.col("source") == BRANCH}
+        audit = refresh.analyse_stored(catalogue, processed_dir, options, read_back_csv, **branches)
+        return quality, audit
 
 
 def _list_rejected(files: DataFrame, processed_dir: str) -> None:
-    rejected = {name: deliveries.rejected_files(files, name) for name in deliveries.REQUIRED_COLUMNS}
+    datasets = deliveries.REQUIRED_COLUMNS
+    rejected = {name: deliveries.rejected_files(files, name) for name in datasets}
     write_csv(union_labelled(rejected, "dataset"), csv_path(processed_dir, "rejected_files"))

@@ -24,12 +24,14 @@ from tillbook.operators.reshape import constant_rows, union_all
 from tillbook.plans import quality, reports
 from tillbook.plans.enrichment import clean_catalogue
 from tillbook.plans.rules import STANDARD_RULES, CleaningRules
-from tillbook.sources.csv_files import SOURCE_ORDER, read_csv, write_csv
+from tillbook.sources.csv_files import SOURCE_ORDER, read_back_csv, read_csv, write_csv
 from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.tables import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
 
 log = logging.getLogger(__name__)
 
+CsvReader = Callable[[SparkSession, str, Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class RefreshOptions:
@@ -49,12 +51,14 @@ def run_refresh(
 ) -> tuple[DataFrame, Row]:
     """Clean, then analyse; return the quality report and the match audit.
 
-    The catalogue is checked first, so that a bad input leaves all earlier outputs as they were.
+    All three inputs are checked first, so that a bad one leaves the earlier outputs as they were.
     """
     with scratch_scope(spark):
-        catalogue = _read_catalogue(spark, raw_dir)
-        report = run_cleaning(spark, raw_dir, processed_dir, options)
-        return report, analyse_stored(catalogue, processed_dir, options)
+        catalogue, *cleanings = side_by_side(
+            spark, lambda: _read_catalogue(spark, raw_dir), *_cleaners(spark, raw_dir, options)
+        )
+        report = write_clean_tables(spark, cleanings, processed_dir)
+        return report, analyse_stored(catalogue, processed_dir, options, read_back_csv)
 
 
 def run_cleaning(
@@ -65,33 +69,39 @@ def run_cleaning(
     Both inputs are checked before anything is written. Ties between versions of a customer go by a
     ``row_order`` column if the export has one, else by place in the files.
     """
-    return clean_exports(
-        spark,
-        lambda: read_csv(spark, csv_path(raw_dir, "customers"), CUSTOMER_FIELDS, source_order=True),
-        lambda: read_csv(spark, csv_path(raw_dir, "orders"), ORDER_FIELDS),
-        processed_dir,
-        options,
-    )
+    with scratch_scope(spark):
+        cleanings = side_by_side(spark, *_cleaners(spark, raw_dir, options))
+        return write_clean_tables(spark, cleanings, processed_dir)
+
+
+def _cleaners(
+    spark: SparkSession, raw_dir: str, options: RefreshOptions
+) -> list[Callable[[], quality.CountedCleaning]]:
+    """For each export, an action that checks it and prepares its cleaning."""
+
+    def customers() -> quality.CountedCleaning:
+        raw = read_csv(spark, csv_path(raw_dir, "customers"), CUSTOMER_FIELDS, source_order=True)
+        order = [SOURCE_ORDER]
+        if "row_order" in raw.columns:
+            raw = raw.withColumn("row_order", F.col("row_order").try_cast("bigint"))
+            order.insert(0, "row_order")
+        return quality.counted_customers(
+            raw, order, options.rules, keep_order=options.keep_customer_order
+        )
 
+    def orders() -> quality.CountedCleaning:
+        raw = read_csv(spark, csv_path(raw_dir, "orders"), ORDER_FIELDS)
+        return quality.counted_orders(raw, options.rules)
 
-def clean_exports(
-    spark: SparkSession,
-    read_customers: Callable[[], DataFrame],
-    read_orders: Callable[[], DataFrame],
-    processed_dir: str,
-    options: RefreshOptions = DEFAULTS,
+    return [customers, orders]
+
+
+def write_clean_tables(
+    spark: SparkSession, cleanings: Sequence[quality.CountedCleaning], processed_dir: str
 ) -> DataFrame:
-    """:func:`run_cleaning` for raw rows from any source. Customers need a ``SOURCE_ORDER``."""
-    with scratch_scope(spark):
-        customers, orders = side_by_side(
-            spark, read_customers, lambda: quality.counted_orders(read_orders(), options.rules)
-        )
-        customer_lines, order_lines = side_by_side(
-            spark,
-            lambda: _write_clean(_counted_customers(customers, options), processed_dir),
-            lambda: _write_clean(orders, processed_dir),
-        )
-    lines = customer_lines + order_lines
+    """Write the clean tables side by side, and log and return their quality report."""
+    writes = [partial(_write_clean, cleaning, processed_dir) for cleaning in cleanings]
+    lines = [line for own in side_by_side(spark, *writes) for line in own]
     for dataset, metric, column_name, value in lines:
         log.info("%s: %s = %d", dataset, f"{metric} {column_name}".strip(), value)
         if metric == "unparsable_dates" and value:
@@ -99,16 +109,6 @@ def clean_exports(
     return constant_rows(spark, [line.asDict() for line in lines], quality.REPORT_SCHEMA)
 
 
-def _counted_customers(raw: DataFrame, options: RefreshOptions) -> quality.CountedCleaning:
-    order = [SOURCE_ORDER]
-    if "row_order" in raw.columns:
-        raw = raw.withColumn("row_order", F.col("row_order").try_cast("bigint"))
-        order.insert(0, "row_order")
-    return quality.counted_customers(
-        raw, order, options.rules, keep_order=options.keep_customer_order
-    )
-
-
 def _write_clean(cleaning: quality.CountedCleaning, processed_dir: str) -> list[Row]:
     """Write a clean table, and return its lines of the quality report."""
     observation = Observation()
@@ -125,17 +125,22 @@ def run_analysis(
 
 
 def analyse_stored(
-    catalogue: DataFrame, processed_dir: str, options: RefreshOptions, **subtotals: Column
+    catalogue: DataFrame,
+    processed_dir: str,
+    options: RefreshOptions,
+    read: CsvReader = read_csv,
+    **subtotals: Column,
 ) -> Row:
     """:func:`run_analysis` for a clean catalogue from any source.
 
-    Each of ``subtotals`` is a condition on the orders, whose revenue the reports then show apart.
+    A job that has just written the clean tables can ``read`` them back unchecked. Each of
+    ``subtotals`` is a condition on the orders, whose revenue the reports then show apart.
     """
     spark = catalogue.sparkSession
     summaries, customers = side_by_side(
         spark,
-        lambda: _summaries(_read_clean_orders(spark, processed_dir), catalogue, **subtotals),
-        lambda: read_csv(spark, csv_path(processed_dir, "customers_clean"), CUSTOMER_FIELDS),
+        lambda: _summaries(_read_clean_orders(spark, processed_dir, read), catalogue, **subtotals),
+        lambda: read(spark, csv_path(processed_dir, "customers_clean"), CUSTOMER_FIELDS),
     )
     audit = _write_reports(*summaries, customers, processed_dir, options, list(subtotals))
     log.info("%d orders match no named customer", audit.unmatched_customers)
@@ -143,10 +148,10 @@ def analyse_stored(
     return audit
 
 
-def _read_clean_orders(spark: SparkSession, processed_dir: str) -> DataFrame:
+def _read_clean_orders(spark: SparkSession, processed_dir: str, read: CsvReader) -> DataFrame:
     """The stored orders typed again; text that is no number or no ISO date becomes null."""
     path = csv_path(processed_dir, "orders_clean")
-    return read_csv(spark, path, [*ORDER_FIELDS, "order_year_month"]).withColumns(
+    return read(spark, path, [*ORDER_FIELDS, "order_year_month"]).withColumns(
         {"amount": parse_number(F.col("amount")), "order_date": parse_date(F.col("order_date"))}
     )
 
@@ -201,7 +206,7 @@ def _write_reports(
 
 
 def control_totals(spark: SparkSession, processed_dir: str) -> DataFrame:
-    """Records, distinct keys and summed money of each of the six outputs, read from its files."""
+    """Records, distinct keys and summed money of the six outputs, as a refresh has left them."""
     outputs = {
         "customers_clean": ("customer_id", None),
         "orders_clean": ("order_id", "amount"),
@@ -211,7 +216,7 @@ def control_totals(spark: SparkSession, processed_dir: str) -> DataFrame:
     def measure(name: str) -> DataFrame:
         key, money = outputs[name]
         summed = total(parse_number(F.col(money), MONEY_TOTAL)) if money else F.lit(None)
-        return read_csv(spark, csv_path(processed_dir, name), [key]).agg(
+        return read_back_csv(spark, csv_path(processed_dir, name), [key]).agg(
             F.lit(name).alias("output_name"),
             F.count("*").alias("row_count"),
             F.count_distinct(key).alias("distinct_keys"),

@@ -31,7 +31,7 @@ class SalesMart:
     def load(self, orders: DataFrame, customer_versions: DataFrame, catalogue: DataFrame) -> None:
         """Fill an empty mart from clean orders, standardised customer rows and the catalogue."""
         if self.is_loaded():
-            raise FileExistsError(f"{self.facts.path} is loaded; another load would change its keys")
+            raise FileExistsError(f"{self.facts.path} is loaded; a new load would change its keys")
         with scratch_scope(self.spark):
             ordered = KeyCensus(orders, ["customer_id", "product"])
             history = customer_history(customer_versions)

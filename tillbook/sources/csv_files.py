@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import column
 from tillbook.functions.csv_text import ends_inside_quotes, split_fields, unquote
 from tillbook.functions.text import null_if_missing
 from tillbook.operators.joins import lookup
@@ -18,9 +19,14 @@ SOURCE_ORDER = "_source_order"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # By default this is NUL, which the parser would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
 }
+# A written part file is about as large as a split, so one task can read it back whole.
+_RECORDS_PER_FILE = 1_000_000
 
 # A name as a header writes it, and how often that header has had it before.
 _Heading = tuple[str, int]
@@ -138,6 +144,17 @@ def _column_names(headings: Iterable[_Heading], required: Sequence[str]) -> list
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder by the rows: with a header, ISO dates and null as an empty field."""
-    rows.write.options(timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(
-        path, mode="overwrite", dateFormat="yyyy-MM-dd", **_DIALECT
-    )
+    rows.write.options(
+        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS", maxRecordsPerFile=_RECORDS_PER_FILE
+    ).csv(path, mode="overwrite", dateFormat="yyyy-MM-dd", **_DIALECT)
+
+
+def read_back_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`read_csv`, for a table that is as :func:`write_csv` left it.
+
+    Its files have one header, one line ending and a bounded number of records. So they need no
+    checking scan, and fields that span lines need no copy and no shuffle.
+    """
+    rows = spark.read.csv(path, multiLine=True, **_DIALECT)
+    names = [name for name, _ in _headings(path, rows.columns, required)]
+    return rows.select(*[null_if_missing(column(name)).alias(name) for name in names])
