@@ -1,6 +1,8 @@
 """Content-defined chunks of lines, and the removal of repeated ones."""
 
 import re
+from collections import defaultdict
+from itertools import pairwise, product
 
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tillbook.llm.line_chunks import SPAN_BASE, remove_repeated_chunks, with_chu
 from tillbook.llm.queries import read_corpus_table, without_repeated_chunks
 
 PASSAGE = prose("passage", 360)
+BLANK = " \t\r\n"
 
 
 def chunks_of(docs) -> list[list[str]]:
@@ -22,23 +25,35 @@ def chunks_of(docs) -> list[list[str]]:
 
 
 def keep_first_chunks(docs) -> list[str]:
-    seen = set()
-
-    def stays(chunk: str) -> bool:
-        content = chunk.rstrip(" \t\r\n")
-        is_new = content not in seen
-        seen.add(content)
-        return is_new or "\n" not in content or len(content) < 20
-
-    return ["\n".join(filter(stays, chunks)) for chunks in chunks_of(docs)]
+    """Grows every pair of equal lines into the longest match, without any chunks."""
+    places, cleaned = defaultdict(list), []
+    for text in values(docs, "text"):
+        lines, gone = re.split(r"\n(?=[ \t\r]*+[^\n])", text), set()
+        for start, line in enumerate(lines):
+            for earlier, at in places[line.rstrip(BLANK)]:
+                run = []
+                for own, other in zip(lines[start:], earlier[at:]):
+                    if own.rstrip(BLANK) == other.rstrip(BLANK):
+                        run.append(own)
+                    if own != other:
+                        break
+                if is_passage("\n".join(run).rstrip(BLANK), len(run)):
+                    gone.update(range(start, start + len(run)))
+            places[line.rstrip(BLANK)].append((lines, start))
+        cleaned.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
+    return cleaned
+
+
+def is_passage(text: str, lines: int) -> bool:
+    return lines > 1 and len(text) >= 20
 
 
 def test_cuts_do_not_move_when_a_passage_is_shifted(session):
     texts = [PASSAGE] + [f"{prose(shift, 12 * shift)}\n{PASSAGE}" for shift in range(1, 6)]
     alone, *shifted = chunked = chunks_of(documents(session, texts))
-    assert ["\n".join(chunks) for chunks in chunked] == texts
+    assert chunked == [list(map("\n".join, pairwise(text.split("\n")))) for text in texts]
     assert len(alone) > 6 and all("\n" in chunk for chunks in chunked for chunk in chunks)
-    assert all(chunks[2 - len(alone) :] == alone[2:] for chunks in shifted)
+    assert all(chunks[-len(alone) :] == alone for chunks in shifted)
 
 
 def test_a_shared_passage_stays_only_in_its_first_document(session):
@@ -47,8 +62,21 @@ def test_a_shared_passage_stays_only_in_its_first_document(session):
     assert first == texts[0]
     for text, original in zip(later, texts[1:]):
         lines, passage = set(text.split("\n")), set(PASSAGE.split("\n"))
-        assert lines >= set(original.split("\n")) - passage
-        assert len(lines & passage) <= len(passage) / 3
+        assert lines == set(original.split("\n")) - passage
+
+
+def test_short_passages_go_whole_among_any_neighbours(session):
+    passages = [prose(f"{size} lines", 12 * size) for size in range(2, 9)]
+    passages += ["\n".join("abcdefghijk"), f"l\nm\nn\n{prose('middle', 12)}\no\np\nq"]
+    too_short = "yes\nno\nperhaps"
+    texts, expected = [], []
+    for passage, copy in product([*passages, too_short], range(4)):
+        above, below = prose((passage, copy), 12 * copy + 12), prose((copy, passage), 24)
+        texts.append(f"{above}\n{passage}\n{below}")
+        goes = copy > 0 and passage != too_short
+        expected.append((f"{above}\n{below}", 1) if goes else (texts[-1], 0))
+    cleaned = remove_repeated_chunks(documents(session, texts)).orderBy("doc_id").collect()
+    assert [(row.text, row.n_removed_chunks) for row in cleaned] == expected
 
 
 def test_the_query_agrees_with_reading_the_chunks_in_order(session, corpus_dir):

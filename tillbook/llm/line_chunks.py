@@ -1,10 +1,13 @@
 """Removing runs of lines that the corpus repeats, with built-in expressions only.
 
-A text is cut after each line whose rolling hash is lower than that of both its neighbours. Cuts
-thus depend on nearby lines alone, and a passage is cut in the same places wherever it stands.
-Chunks have at least two lines, and three on average.
+A passage is a run of whole lines that is long enough to count. The chunks of a text are the
+shortest passage that starts at each line and the shortest that ends there. They overlap, and every
+passage is covered by chunks that lie within it. Removing the lines of all repeated chunks therefore
+removes each repeated passage from its first line to its last, whatever stands around it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +23,12 @@ SPAN_BASE = 2**32
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_chars: int = 20) -> DataFrame:
-    """Keep each chunk only where it first occurs, by ``doc_id`` and then by place in the text.
+    """Keep each passage only where it first occurs, by ``doc_id`` and then by place in the text.
 
-    Returns every row with its ``text`` shortened, and ``n_removed_chunks`` and ``n_removed_chars``.
-    ``window`` is the number of lines in the rolling hash. Chunks of under ``min_chars`` characters
-    stay, and so does a repeated line that stands alone. Hashes only name the suspects: a chunk
-    goes if its bytes, but for trailing white space, equal those of an earlier one.
+    Returns every row with its ``text`` shortened, ``n_removed_chars``, and ``n_removed_chunks``,
+    in which chunks that overlap or touch count as one. A passage has at least ``window`` lines and
+    ``min_chars`` characters, so a repeated line that stands alone stays. Hashes only name the
+    suspects: a chunk goes if its bytes, but for trailing white space, equal an earlier one's.
 
     Null, empty and one-line texts stay as they are; a later copy of a whole text becomes empty.
     Rows without an ID come last, and rows that share one are ordered by a hash of their content.
@@ -46,48 +49,44 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_chars: int = 20
     removed = F.array_except(_or_none(F.col("suspects")), _or_none(own))
     decided = (
         marked.join(by_shuffle(_first_occurrences(marked)), "row", "left")
-        .withColumn("removed", F.sort_array(removed))
+        .withColumn("removed", computed_once(_line_numbers(removed)))
         .withColumn("rest", F.when(F.size("removed") > 0, _without_removed()).otherwise(text))
     )
+    run_starts = F.array_except("removed", F.transform("removed", lambda line: line + 1))
     return unpacked(
         decided,
         text=F.col("rest"),
-        n_removed_chunks=F.size("removed").cast("long"),
+        n_removed_chunks=F.size(run_starts).cast("long"),
         n_removed_chars=F.coalesce(F.length(text) - F.length("rest"), F.lit(0)).cast("long"),
     )
 
 
-def with_chunk_spans(rows: DataFrame, text: Column, window: int) -> DataFrame:
+def with_chunk_spans(rows: DataFrame, text: Column, window: int, min_chars: int = 20) -> DataFrame:
     """Add the ``lines`` of the text, and the ``spans`` of its chunks."""
-    count = F.size("lines")
-
-    def rolling_hash(_, line: Column) -> Column:
-        """A cyclic polynomial: each earlier line's hash is rotated by one more bit."""
-        rolled = F.col("hashes")[line]
-        for age in range(1, window):
-            earlier = F.coalesce(F.get("hashes", line - age), F.lit(0))
-            rotated = F.shiftleft(earlier, age).bitwiseOR(F.shiftrightunsigned(earlier, 64 - age))
-            rolled = rolled.bitwiseXOR(rotated)
-        return rolled
-
-    def cut_after(rolled: Column, line: Column) -> Column:
-        lowest = (rolled < F.get("rolled", line - 1)) & (rolled <= F.get("rolled", line + 1))
-        return F.when(lowest & (line < count - 2), line + 1)
-
-    def span(end: Column, number: Column) -> Column:
-        start = F.coalesce(F.get("ends", number - 1), F.lit(0))
-        return start * SPAN_BASE + (end - start)
-
-    steps = {
-        "lines": F.split(text, _LINE_BREAK),
-        "hashes": F.transform("lines", lambda line: F.xxhash64(F.rtrim(line, F.lit(_BLANK)))),
-        "rolled": F.transform("hashes", rolling_hash),
-        "ends": F.concat(F.array_compact(F.transform("rolled", cut_after)), F.array(count)),
-        "spans": F.transform("ends", span),
-    }
-    for name, value in steps.items():
-        rows = rows.withColumn(name, computed_once(value))
-    return rows.drop("hashes", "rolled", "ends")
+    # Each further line adds a break and a character at least.
+    longer = F.sequence(F.lit(window + 1), F.lit(window + 1 + min_chars // 2))
+
+    def shortest(span_of: Callable[[Column], Column], room: Column) -> Column:
+        def if_passage(size: Column) -> Column:
+            span = span_of(size)
+            return F.when(size <= room, F.when(F.length(_chunk(span)) >= min_chars, span))
+
+        among_longer = F.get(F.array_compact(F.transform(longer, if_passage)), 0)
+        return F.coalesce(if_passage(F.lit(window)), among_longer)
+
+    def starting_at(_, line: Column) -> Column:
+        return shortest(lambda size: _span(line, size), F.size("lines") - line)
+
+    def ending_at(_, line: Column) -> Column:
+        return shortest(lambda size: _span(line + 1 - size, size), line + 1)
+
+    spans = F.concat(*[F.transform("lines", kind) for kind in (starting_at, ending_at)])
+    rows = rows.withColumn("lines", computed_once(F.split(text, _LINE_BREAK)))
+    return rows.withColumn("spans", computed_once(F.array_distinct(F.array_compact(spans))))
+
+
+def _span(start: Column, size: Column) -> Column:
+    return start * SPAN_BASE + size
 
 
 def _start(span: Column) -> Column:
@@ -109,12 +108,10 @@ def _chunk_hash(chunk: Column) -> Column:
 
 def _suspects(rows: DataFrame, window: int, min_chars: int) -> DataFrame:
     """Per ``row``, the spans of its chunks whose hash occurs more than once."""
-    text = F.col("chunk")
     chunks = (
-        with_chunk_spans(rows, F.col("doc.text"), window)
+        with_chunk_spans(rows, F.col("doc.text"), window, min_chars)
         .select("row", _one_row_per_chunk("spans"))
-        .where((_size(F.col("span")) > 1) & (F.length(text) >= min_chars))
-        .select("row", "span", _chunk_hash(text).alias("hash"))
+        .select("row", "span", _chunk_hash(F.col("chunk")).alias("hash"))
     )
     chunks = materialize(chunks, "chunk-hashes")
     repeated = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
@@ -146,13 +143,14 @@ def _or_none(spans: Column) -> Column:
     return F.coalesce(spans, F.array().cast("array<bigint>"))
 
 
-def _without_removed() -> Column:
-    """The ``lines`` before, between and after the ``removed`` spans."""
+def _line_numbers(spans: Column) -> Column:
+    """The lines of all spans, once for each span that has them."""
+    return F.flatten(
+        F.transform(spans, lambda span: F.sequence(_start(span), _start(span) + _size(span) - 1))
+    )
 
-    def gap(end: Column, number: Column) -> Column:
-        before = F.get("removed", number - 1)
-        start = F.coalesce(_start(before) + _size(before), F.lit(0))
-        return F.slice("lines", start + 1, end - start)
 
-    ends = F.concat(F.transform("removed", _start), F.array(F.size("lines")))
-    return F.array_join(F.flatten(F.transform(ends, gap)), "\n")
+def _without_removed() -> Column:
+    """The ``lines`` whose numbers are not among the ``removed``."""
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    return F.array_join(F.transform(kept, lambda line: F.col("lines")[line]), "\n")
