@@ -6,7 +6,7 @@ from itertools import pairwise, product
 
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents, prose, values, with_clashes
+from tests.llm.support import ODD_TEXTS, documents, prose, values, with_clashes, words_of
 from tests.support import tuples
 from tillbook.llm import line_chunks
 from tillbook.llm.line_chunks import SPAN_BASE, remove_repeated_chunks, with_chunk_spans
@@ -45,7 +45,7 @@ def keep_first_chunks(docs) -> list[str]:
 
 
 def is_passage(text: str, lines: int) -> bool:
-    return lines > 1 and len(text) >= 20
+    return (lines > 1 and len(text) >= 20) or len(words_of(text)) > 50
 
 
 def test_cuts_do_not_move_when_a_passage_is_shifted(session):
@@ -79,6 +79,13 @@ def test_short_passages_go_whole_among_any_neighbours(session):
     assert [(row.text, row.n_removed_chunks) for row in cleaned] == expected
 
 
+def test_a_repeated_line_of_over_fifty_words_goes_by_itself(session):
+    long, short = prose("long", 51, 51), prose("short", 50, 50)
+    texts = [long, short, long, short, f"a\n{long} \nb\n{short}\nc"]
+    cleaned = remove_repeated_chunks(documents(session, texts))
+    assert values(cleaned, "text") == [long, short, "", short, f"a\nb\n{short}\nc"]
+
+
 def test_the_query_agrees_with_reading_the_chunks_in_order(session, corpus_dir):
     cleaned = without_repeated_chunks(session, corpus_dir).orderBy("doc_id").collect()
     expected = keep_first_chunks(read_corpus_table(session, corpus_dir))

@@ -21,6 +21,8 @@ PLANTED = {
     106: reworded(ORIGINAL, 2, 0),
     107: ORIGINAL,
     108: None,
+    109: prose("one line", 50, per_line=50),
+    110: prose("one line", 50, per_line=50),
 }
 
 
@@ -37,10 +39,10 @@ def test_every_stage_takes_effect_and_run_applies_them_all(session, tmp_path):
 
     good, lines, distinct, mixed, encoded = ({row.doc_id: row for row in rows} for rows in results)
     assert texts.keys() - good.keys() == {100, 101, 108}
-    assert good.keys() - lines.keys() == {104}
+    assert good.keys() - lines.keys() == {104, 107}
     assert lines[102].text == PLANTED[102]
     assert lines[103].n_chars == len(lines[103].text) < len(PLANTED[103]) - len(PASSAGE) / 2
-    assert lines.keys() - distinct.keys() == {106, 107}
+    assert lines.keys() - distinct.keys() == {106, 110}
     draws = Counter(row.doc_id for row in results[3])
     assert draws[105] > 1 and mixed.keys() < distinct.keys()
     assert Counter(row.doc_id for row in results[4]) == draws

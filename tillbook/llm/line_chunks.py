@@ -4,6 +4,7 @@ A passage is a run of whole lines that is long enough to count. The chunks of a
 shortest passage that starts at each line and the shortest that ends there. They overlap, and every
 passage is covered by chunks that lie within it. Removing the lines of all repeated chunks therefore
 removes each repeated passage from its first line to its last, whatever stands around it.
+A long line is also a chunk by itself.
 """
 
 from collections.abc import Callable
@@ -18,19 +19,22 @@ from tillbook.sources.scratch import materialize
 # Blank lines stay with the line before them.
 _LINE_BREAK = r"\n(?=[ \t\r]*+[^\n])"
 _BLANK = " \t\r\n"
+_WORD = r"\S+"
 # A span of lines is one number: its first line, from 0, times this, plus its number of lines.
 SPAN_BASE = 2**32
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_chars: int = 20) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, window: int = 2, min_chars: int = 20, line_words: int = 50
+) -> DataFrame:
     """Keep each passage only where it first occurs, by ``doc_id`` and then by place in the text.
 
     Returns every row with its ``text`` shortened, ``n_removed_chars``, and ``n_removed_chunks``,
     in which chunks that overlap or touch count as one. A passage has at least ``window`` lines and
-    ``min_chars`` characters, so a repeated line that stands alone stays. Hashes only name the
+    ``min_chars`` characters, or is one line of more than ``line_words`` words. Hashes only name the
     suspects: a chunk goes if its bytes, but for trailing white space, equal an earlier one's.
 
-    Null, empty and one-line texts stay as they are; a later copy of a whole text becomes empty.
+    Null and empty texts stay as they are; a later copy of a text that is a passage becomes empty.
     Rows without an ID come last, and rows that share one are ordered by a hash of their content.
     Rows that are equal in every column are one document, and all get the same result.
 
@@ -38,7 +42,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_chars: int = 20
     """
     rows = packed(docs, row=row_key())
     text = F.col("doc.text")
-    marked = rows.join(by_shuffle(_suspects(rows, window, min_chars)), "row", "left").withColumns(
+    suspects = _suspects(rows, window, min_chars, line_words)
+    marked = rows.join(by_shuffle(suspects), "row", "left").withColumns(
         {
             "lines": F.when(F.isnotnull("suspects"), F.split(text, _LINE_BREAK)),
             "variant": F.when(F.isnotnull("suspects"), F.xxhash64(F.col("doc").cast("string"))),
@@ -61,7 +66,9 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_chars: int = 20
     )
 
 
-def with_chunk_spans(rows: DataFrame, text: Column, window: int, min_chars: int = 20) -> DataFrame:
+def with_chunk_spans(
+    rows: DataFrame, text: Column, window: int, min_chars: int = 20, line_words: int = 50
+) -> DataFrame:
     """Add the ``lines`` of the text, and the ``spans`` of its chunks."""
     # Each further line adds a break and a character at least.
     longer = F.sequence(F.lit(window + 1), F.lit(window + 1 + min_chars // 2))
@@ -80,7 +87,10 @@ def with_chunk_spans(rows: DataFrame, text: Column, window: int, min_chars: int
     def ending_at(_, line: Column) -> Column:
         return shortest(lambda size: _span(line + 1 - size, size), line + 1)
 
-    spans = F.concat(*[F.transform("lines", kind) for kind in (starting_at, ending_at)])
+    def alone(content: Column, line: Column) -> Column:
+        return F.when(F.regexp_count(content, F.lit(_WORD)) > line_words, _span(line, F.lit(1)))
+
+    spans = F.concat(*[F.transform("lines", kind) for kind in (starting_at, ending_at, alone)])
     rows = rows.withColumn("lines", computed_once(F.split(text, _LINE_BREAK)))
     return rows.withColumn("spans", computed_once(F.array_distinct(F.array_compact(spans))))
 
@@ -106,10 +116,10 @@ def _chunk_hash(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
 
-def _suspects(rows: DataFrame, window: int, min_chars: int) -> DataFrame:
+def _suspects(rows: DataFrame, window: int, min_chars: int, line_words: int) -> DataFrame:
     """Per ``row``, the spans of its chunks whose hash occurs more than once."""
     chunks = (
-        with_chunk_spans(rows, F.col("doc.text"), window, min_chars)
+        with_chunk_spans(rows, F.col("doc.text"), window, min_chars, line_words)
         .select("row", _one_row_per_chunk("spans"))
         .select("row", "span", _chunk_hash(F.col("chunk")).alias("hash"))
     )
