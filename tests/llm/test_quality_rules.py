@@ -36,7 +36,7 @@ def plain_model(texts: list[str], min_count: int):
         return {key: count - discount[min(count, 3)] for key, count in counts.items()}
 
     unigrams = {word: mass / len(pairs) for word, mass in discounted(followed).items()}
-    floor = (1 - sum(unigrams.values())) / kneser_ney.SLOTS
+    floor = (1 - sum(unigrams.values())) / kneser_ney.LEAST_VOCABULARY
     kept = {pair: mass for pair, mass in discounted(pairs).items() if pairs[pair] >= min_count}
 
     def probability(context, word) -> float:
@@ -62,6 +62,23 @@ def test_perplexity_follows_the_definition_wherever_pairs_lie(session, min_count
     assert found == pytest.approx(expected, rel=1e-6) and empty is None
 
 
+def test_no_unseen_word_takes_the_counts_of_a_known_one(session):
+    model = kneser_ney.train(documents(session, TRAINING))
+    unseen = documents(session, [f"unseen{n}" for n in range(20_000)])
+    assert len(set(values(kneser_ney.perplexities(unseen, model), "perplexity"))) == 1
+
+
+@pytest.mark.parametrize("broadcast_pairs", [10**6, 5])
+def test_words_in_shards_and_without_codes_score_the_same(session, monkeypatch, broadcast_pairs):
+    training = documents(session, TRAINING)
+    docs = documents(session, [*TRAINING[:5], "", prose("unseen", 30), "never | seen"])
+    expected = values(kneser_ney.perplexities(docs, kneser_ney.train(training, 2)), "perplexity")
+    monkeypatch.setattr(kneser_ney, "_CODES", 9)
+    model = kneser_ney.train(training, 2, broadcast_pairs, broadcast_words=20)
+    assert len(model.common.value[0][0]) <= 20 and model.has_rare == (True, broadcast_pairs == 5)
+    assert values(kneser_ney.perplexities(docs, model), "perplexity") == expected
+
+
 def test_too_few_counts_give_fixed_discounts():
     assert kneser_ney.discounts(np.array([0, 9, 0, 0, 0])).tolist() == [0, 0.5, 1, 1.5]
 

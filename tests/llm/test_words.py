@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, words_of
-from tillbook.llm.counting import ShardedCounter
+from tillbook.llm.counting import ShardedCounter, tally_of
 from tillbook.llm.tables import BATCH_BYTES_SETTING, bound_batches, text_or_empty, with_computed
 from tillbook.llm.words import as_lists, hash_strings, split_words
 
@@ -30,15 +30,15 @@ def test_only_equal_strings_have_equal_hashes():
 
 
 def test_sharded_counts_are_exact_with_a_hot_key(session):
-    counter = ShardedCounter(key_bits=40, shards=5)
+    counter = ShardedCounter(shards=5)
 
     def count(batches):
         for batch in batches:
-            yield batch["key"].to_numpy().astype(np.uint64), np.full(len(batch), 2**33)
+            yield tally_of(*np.divmod(batch["key"].to_numpy(), 100), 2**33)
 
     def as_rows(batches):
-        keys, counts = counter.gather(batches)
-        yield pa.record_batch({"key": keys.astype(np.int64), "count": counts})
+        first, second, counts = counter.gather(batches).view(np.int64)
+        yield pa.record_batch({"key": 100 * first + second, "count": counts})
 
     keys = session.range(30_000).selectExpr("if(id % 3 = 0, 1099511627775, id * id % 9973) AS key")
     totals = counter.scatter(keys, count).mapInArrow(as_rows, "key long, count long").collect()

@@ -1,8 +1,8 @@
-"""Exact counts of integer keys, for tallies that have about one key per word of the corpus.
+"""Counts of pairs of integers, for tallies that have about one pair per word of the corpus.
 
 As Spark rows such a tally would outweigh the corpus. Here each task sums what it has read and
-sends it as sorted runs of gaps between keys, which take about three bytes per key. A hot key is
-one entry of a run like any other.
+sends it as sorted, compressed runs, in which a pair of small numbers takes a few bytes. A hot pair
+is one entry of a run like any other.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -13,22 +13,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillbook.llm.tables import bound_batches
-from tillbook.llm.words import GOLDEN_RATIO
+from tillbook.llm.words import mix
 
-Tally = tuple[np.ndarray, np.ndarray]
-"""Keys (uint64) and their counts (int64)."""
+Tally = np.ndarray
+"""Three rows of uint64: the first numbers of pairs, their second numbers and their counts."""
 
 _BUFFERED_KEYS = 1_500_000
-_UNSCRAMBLE = np.uint64(pow(int(GOLDEN_RATIO), -1, 2**64))
 _RUNS = pa.schema({"shard": pa.int32(), "keys": pa.int32(), "run": pa.binary()})
 
 
 @dataclass(frozen=True)
 class ShardedCounter:
-    """Sums the counts of keys below ``2 ** key_bits``, with one task for each of ``shards``."""
+    """Sums the counts of pairs, with one task for each of ``shards``.
+
+    Pairs with the same first number meet in one task if their second is at most ``together``.
+    """
 
-    key_bits: int
     shards: int
+    together: int = 0
 
     def scatter(
         self, rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], Iterable[Tally]]
@@ -42,36 +44,49 @@ class ShardedCounter:
         return runs.repartitionById(self.shards, "shard")
 
     def gather(self, batches: Iterator[pa.RecordBatch]) -> Tally:
-        """The distinct keys of one partition of :meth:`scatter`, with their total counts."""
+        """The distinct pairs of one partition of :meth:`scatter`, with their total counts."""
         runs = (_unpack(row["keys"], row["run"]) for batch in batches for row in batch.to_pylist())
-        total = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        total = np.zeros((3, 0), np.uint64)
         for tally in _buffered(runs):
-            total = sum_by_key(*_joined([total, tally]))
-        return self._times(total[0], _UNSCRAMBLE), total[1]
-
-    def _times(self, keys: np.ndarray, factor: np.uint64) -> np.ndarray:
-        return keys * factor & np.uint64(2**self.key_bits - 1)
+            total = summed(np.hstack([total, tally]))
+        return total
 
     def _runs(self, tally: Tally) -> pa.RecordBatch:
-        # Scrambled keys are evenly spread, so equal ranges of them make equal shards.
-        keys, counts = sum_by_key(self._times(tally[0], GOLDEN_RATIO), tally[1])
-        width = np.uint64(-(-(2**self.key_bits) // self.shards))
-        cuts = np.searchsorted(keys, np.arange(self.shards + 1, dtype=np.uint64) * width).tolist()
+        first, second, _ = tally = summed(tally)
+        shards = pair_hashes(first, np.maximum(second, self.together)) % self.shards
+        # Large second numbers come last in a run, so as not to break up the zeros of the others.
+        parts = (2 * shards + (second >= 2**32)).astype(np.min_scalar_type(2 * self.shards))
+        order = np.argsort(first)
+        order = order[np.argsort(parts[order], kind="stable")]
+        cuts = np.searchsorted(parts[order], 2 * np.arange(self.shards + 1)).tolist()
         runs = [
-            {"shard": shard, "keys": end - start, "run": _pack(keys[start:end], counts[start:end])}
+            {"shard": shard, "keys": end - start, "run": _pack(tally.take(order[start:end], 1))}
             for shard, (start, end) in enumerate(zip(cuts, cuts[1:]))
             if end > start
         ]
         return pa.RecordBatch.from_pylist(runs, _RUNS)
 
 
-def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> Tally:
-    """The distinct keys in ascending order, each with the sum of its counts."""
+def tally_of(first, second, counts) -> Tally:
+    """A tally from arrays, or from numbers that hold for all its pairs."""
+    return np.stack(np.broadcast_arrays(first, second, counts), dtype=np.uint64, casting="unsafe")
+
+
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """64 bits for each ordered pair."""
+    return mix(mix(first) + second)
+
+
+def summed(tally: Tally) -> Tally:
+    """The pairs with distinct hashes, each with the sum of its counts."""
+    keys = pair_hashes(tally[0], tally[1])
     order = np.argsort(keys)
     keys = keys[order]
     is_first = np.ones(len(keys), bool)
     is_first[1:] = keys[1:] != keys[:-1]
-    return keys[is_first], np.add.reduceat(counts[order], np.flatnonzero(is_first))
+    distinct = tally.take(order[is_first], 1)
+    distinct[2] = np.add.reduceat(tally[2][order], np.flatnonzero(is_first))
+    return distinct
 
 
 def _buffered(tallies: Iterable[Tally]) -> Iterator[Tally]:
@@ -80,24 +95,19 @@ def _buffered(tallies: Iterable[Tally]) -> Iterator[Tally]:
         waiting.append(tally)
         size += len(tally[0])
         if size >= _BUFFERED_KEYS:
-            full, waiting, size = _joined(waiting), [], 0
+            full, waiting, size = np.hstack(waiting), [], 0
             yield full
     if waiting:
-        yield _joined(waiting)
-
-
-def _joined(tallies: list[Tally]) -> Tally:
-    keys, counts = zip(*tallies)
-    return np.concatenate(keys), np.concatenate(counts)
+        yield np.hstack(waiting)
 
 
-def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
+def _pack(tally: Tally) -> bytes:
     """Bytes of equal significance are put side by side, where the zeros among them compress."""
-    numbers = np.column_stack([np.diff(keys, prepend=np.uint64(0)), counts.astype(np.uint64)])
+    numbers = np.column_stack([np.diff(tally[0], prepend=np.uint64(0)), *tally[1:]])
     return pa.compress(numbers.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
 
 
 def _unpack(size: int, run: bytes) -> Tally:
-    planes = np.frombuffer(pa.decompress(run, 16 * size, "zstd"), np.uint8).reshape(16, size)
-    gaps, counts = planes.T.copy().view(np.uint64).T
-    return np.cumsum(gaps), counts.astype(np.int64)
+    planes = np.frombuffer(pa.decompress(run, 24 * size, "zstd"), np.uint8).reshape(24, size)
+    gaps, second, counts = planes.T.copy().view(np.uint64).T
+    return tally_of(np.cumsum(gaps), second, counts)

@@ -3,14 +3,15 @@
     P(w | v) = (c(v, w) - D(c(v, w))) / c(v) + backoff(v) * P(w)
 
 ``P(w)`` grows with the number of different words that ``w`` follows. Each order has three
-discounts ``D``, for counts of one, two and more. Words are known by a hash, their slot.
+discounts ``D``, for counts of one, two and more. Words and pairs are known by 64-bit hashes, and the
+vocabulary grows with the corpus.
 
 Markup is outside the vocabulary, and is as unlikely as a word never seen. A model of the corpus
 itself would otherwise find menus and tables very fluent, since their separators repeat.
 
 The model is stored so that the log-probability of a text is a plain sum. Each word adds
 ``log P(w) + log backoff(w)``, and each pair that the model knows adds what it gains over backing
-off. Pairs can therefore be looked up wherever they are stored, and the parts added up afterwards.
+off. Both can therefore be looked up wherever they are stored, and the parts added up afterwards.
 """
 
 from collections.abc import Iterator
@@ -23,26 +24,29 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.counting import ShardedCounter, Tally, sum_by_key
+from tillbook.llm.counting import ShardedCounter, Tally, pair_hashes, summed, tally_of
 from tillbook.llm.tables import by_shuffle, text_or_empty, unpacked, with_computed
 from tillbook.llm.words import as_lists, hash_strings, list_sums, offsets_of, split_words
 from tillbook.operators.sizes import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
-SLOT_BITS = 20
-SLOTS = 2**SLOT_BITS
+# However small the corpus, its language is taken to have at least so many words.
+LEAST_VOCABULARY = 2**20
 # A word is markup if it is nothing but these symbols, or has so many of them at its ends.
 SYMBOLS = "#*$%&|<>"
 MARKUP_SYMBOLS = 3
 
-# The slot that stands at both ends of a text, that of all markup, and the first one of words.
-_BOUNDARY, _MARKUP, _FIRST_WORD = range(3)
-_PAIR_BITS = 2 * SLOT_BITS
-# What a count is of. The kind stands in the bits above the pair or slot.
-_PAIR, _CONTEXT, _CONTINUATION, _PAIRS_WITH_COUNT = range(4)
-# A counting task gets the pairs of this much text, or else 2 ** 22 of all possible pairs.
+# What is counted for a word: the pairs that it starts, the different words that it follows, and
+# the pairs of the model that it ends and starts. Then the different ones that it starts, by their
+# count. The boundary also holds how many different pairs the corpus has once to four times.
+_KEPT, _SEEN = ("kept_1", "kept_2", "kept_3"), ("seen_1", "seen_2", "seen_3", "seen_4")
+_STATISTICS = ("count", "followed", "ends_kept", "starts_kept", *_KEPT, *_SEEN)
+# In a tally, the numbers after theirs stand for all markup, for both ends of a text, and for words.
+_MARKUP, _BOUNDARY, _FIRST_WORD = range(len(_STATISTICS), len(_STATISTICS) + 3)
+# So many words, chosen from so much text, travel as short codes; all others as their hashes.
+_CODES, _CODE_BOOK_BYTES = 2**19, 2**25
+# A counting task gets the pairs of this much text.
 _TEXT_BYTES_PER_SHARD = 2**24
-_MOST_SHARDS = 2 ** (_PAIR_BITS - 22)
 _PAIRS_PER_SHARD = 2**21
 # Weights are whole multiples of this many nats, so that their sum is the same in any order.
 _WEIGHT_UNIT = 2.0**-24
@@ -50,50 +54,61 @@ _WEIGHT_UNIT = 2.0**-24
 
 @dataclass(frozen=True)
 class BigramModel:
-    """The weights of words and pairs. Pairs lie in sorted arrays of hashes, for binary search.
+    """The weights of words and pairs, in sorted arrays of hashes for binary search.
 
-    ``common`` is broadcast: a weight per slot, and the hashes and weights of a bounded number of
-    the most frequent pairs. ``rare`` has the arrays of all other pairs, one row for each of
-    ``shards``; it is None if there are no others.
+    ``common`` is broadcast: the hashes and weights of a bounded number of the most frequent words,
+    as a tuple, then those of the most frequent pairs. ``rare`` has the arrays of all other words
+    and pairs, one row for each of ``shards``; it is None if there are no others. ``has_rare`` says
+    whether it holds words, and whether pairs. A word's weight is its gain over the ``unseen`` one.
     """
 
     common: Broadcast
     rare: DataFrame | None
     shards: int
+    has_rare: tuple[bool, bool]
+    unseen: int
 
 
-def train(docs: DataFrame, min_count: int = 5, broadcast_pairs: int = 4_000_000) -> BigramModel:
+def train(
+    docs: DataFrame,
+    min_count: int = 5,
+    broadcast_pairs: int = 4_000_000,
+    broadcast_words: int = 4_000_000,
+) -> BigramModel:
     """Count every pair of every text, but for those with markup, and estimate the model.
 
     Pairs seen fewer than ``min_count`` times enter all totals and discounts, but leave their
-    probability to the backoff, so a text cannot vouch for itself. ``broadcast_pairs`` bounds the
-    broadcast, at 12 bytes each, and has no effect on any score. A corpus without words gives the
-    uniform model.
+    probability to the backoff, so a text cannot vouch for itself. ``broadcast_pairs`` and
+    ``broadcast_words`` bound the broadcast, at 12 bytes each, and have no effect on any score. A
+    corpus without words gives the uniform model.
     """
     spark = docs.sparkSession
     counts = materialize(_count(docs, min_count), "pair-counts")
-    pairs = counts.where(F.col("kind") == _PAIR).select("key", "count")
-
-    pair_discounts = discounts(_per_slot(counts.where(F.col("kind") == _PAIRS_WITH_COUNT)))
-    discount = F.lit(pair_discounts.tolist())[F.least("count", F.lit(3))]
-    pairs = pairs.withColumn("mass", F.col("count") - discount)
-    word_weights, spare, unigram = _word_level(counts, pairs, pair_discounts)
-    lower_order = spark.sparkContext.broadcast((spare, unigram))
-
-    def weigh(batch: pa.StructArray) -> list[np.ndarray]:
-        spare, unigram = lower_order.value
-        context, word = np.divmod(batch.field("key").to_numpy(), SLOTS)
-        gain = batch.field("mass").to_numpy() / (spare[context] * unigram[word])
-        return [_in_units(np.log1p(gain))]
-
-    weighted = with_computed(pairs, F.struct("key", "mass"), weigh, "weight int")
-    least_common, n_rare = _split_by_count(pairs, broadcast_pairs)
-    is_common = F.col("count") >= least_common
-    common = weighted.where(is_common).select("key", "weight").toArrow().sort_by("key")
-    arrays = word_weights, common["key"].to_numpy(), common["weight"].to_numpy()
-    shards = max(shuffle_partitions(spark), -(-n_rare // _PAIRS_PER_SHARD))
-    rare = _store_shards(weighted.where(~is_common), shards) if n_rare else None
-    return BigramModel(spark.sparkContext.broadcast(arrays), rare, shards)
+    words, pair_discounts, unseen = _word_level(counts.where(F.isnull("context")))
+    starts = words.where(F.col("starts_kept") > 0).select(F.col("word").alias("context"), "spare")
+    ends = words.where(F.col("ends_kept") > 0).select("word", "unigram")
+    pairs = counts.where(F.isnotnull("context")).select("context", "word", "count")
+
+    def hashed(batch: pa.StructArray) -> list[np.ndarray]:
+        context, word = (part.to_numpy().view(np.uint64) for part in batch.flatten())
+        return [pair_hashes(context, word).view(np.int64)]
+
+    gain = _discounted("count", pair_discounts) / (F.col("spare") * F.col("unigram"))
+    weighted = pairs.join(by_shuffle(starts), "context").join(by_shuffle(ends), "word")
+    weighted = with_computed(weighted, F.struct("context", "word"), hashed, "key long")
+    pair_weights = weighted.select("key", "count", _in_units(F.log1p(gain)).alias("weight"))
+    word_weights = words.select(F.col("word").alias("key"), "count", "weight")
+
+    least_word, rare_words = _split_by_count(words, broadcast_words)
+    least_pair, rare_pairs = _split_by_count(pairs, broadcast_pairs)
+    arrays = _sorted_arrays(word_weights, least_word), *_sorted_arrays(pair_weights, least_pair)
+    others = word_weights.where(F.col("count") < least_word)
+    if rare_pairs:
+        others = others.union(pair_weights.where(F.col("count") < least_pair))
+    shards = max(shuffle_partitions(spark), -(-(rare_words + rare_pairs) // _PAIRS_PER_SHARD))
+    has_rare = rare_words > 0, rare_pairs > 0
+    rare = _store_shards(others, shards) if any(has_rare) else None
+    return BigramModel(spark.sparkContext.broadcast(arrays), rare, shards, has_rare, unseen)
 
 
 def discounts(with_count: np.ndarray) -> np.ndarray:
@@ -113,18 +128,27 @@ def discounts(with_count: np.ndarray) -> np.ndarray:
 def perplexities(docs: DataFrame, model: BigramModel) -> DataFrame:
     """Replace ``text`` by its ``perplexity`` per word and end of text; null if it has no word.
 
-    Frequent pairs are looked up in place. Only the hashes of the others travel to the shards of
-    the model, so no pair can overload one.
+    Frequent words and pairs are looked up in place. Only the hashes of the others travel to the
+    shards of the model, so none can overload one.
     """
     common, has_shards = model.common, model.rare is not None
+    has_rare, unseen = model.has_rare, model.unseen
 
     def score(texts: pa.Array) -> list:
-        word_weights, keys, weights = common.value
-        pairs, offsets = _pairs(texts)
-        found, gains = _search(keys, weights, pairs)
-        total = list_sums(word_weights[pairs % SLOTS], offsets) + list_sums(gains, offsets)
-        ask = ~found & has_shards
-        return [np.diff(offsets), total, as_lists(pairs[ask], offsets_of(ask)[offsets])]
+        known_words, *known_pairs = common.value
+        vocabulary, chain, offsets = _chain(texts)
+        found, gains = _search(*known_words, vocabulary.view(np.int64))
+        contexts, words = vocabulary[chain[:-1]], vocabulary[chain[1:]]
+        pairs = pair_hashes(contexts, words)
+        pair_found, pair_gains = _search(*known_pairs, pairs.view(np.int64))
+        total = list_sums(gains[chain[1:]], offsets) + list_sums(pair_gains, offsets)
+
+        ask_word = ~found[chain[1:]] & (words != _MARKUP) & has_rare[0]
+        ask_pair = ~pair_found & (words != _MARKUP) & (contexts != _MARKUP) & has_rare[1]
+        keys = np.column_stack([words, pairs])[np.column_stack([ask_word, ask_pair])]
+        cuts = offsets_of(ask_word)[offsets] + offsets_of(ask_pair)[offsets]
+        steps = np.diff(offsets)
+        return [steps, total + unseen * steps, as_lists(keys.view(np.int64), cuts)]
 
     others = F.struct("*").withField("perplexity", F.lit(0.0)).dropFields("text")
     rows = docs.select(others.alias("doc"), "text")
@@ -137,91 +161,142 @@ def perplexities(docs: DataFrame, model: BigramModel) -> DataFrame:
     return unpacked(rows, perplexity=F.exp(-_WEIGHT_UNIT * F.try_divide("total", "steps")))
 
 
-def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's pairs, with the two at its ends, and their offsets."""
+def _chain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the different words, the texts as places in these, and the offsets of pairs.
+
+    A boundary stands before and after each text that has words.
+    """
     words, offsets = split_words(texts)
     sizes, coded = np.diff(offsets), words.dictionary_encode()
-    slots = _slots(coded.dictionary)[coded.indices.to_numpy()]
-    chain = np.append(_BOUNDARY, np.insert(slots, offsets[1:][sizes > 0], _BOUNDARY))
-    return chain[:-1] << SLOT_BITS | chain[1:], offsets_of(sizes + (sizes > 0))
+    vocabulary = np.append(_word_hashes(coded.dictionary), np.uint64(_BOUNDARY))
+    end = len(vocabulary) - 1
+    chain = np.append(end, np.insert(coded.indices.to_numpy(), offsets[1:][sizes > 0], end))
+    return vocabulary, chain, offsets_of(sizes + (sizes > 0))
 
 
-def _slots(words: pa.Array) -> np.ndarray:
-    hashed = (hash_strings(words) % np.uint64(SLOTS - _FIRST_WORD)).astype(np.int64)
+def _word_hashes(words: pa.Array) -> np.ndarray:
     whole = pc.binary_length(words).to_numpy()
     bare = pc.binary_length(pc.ascii_trim(words, SYMBOLS)).to_numpy()
-    return np.where((bare == 0) | (whole - bare >= MARKUP_SYMBOLS), _MARKUP, _FIRST_WORD + hashed)
+    return np.where((bare == 0) | (whole - bare >= MARKUP_SYMBOLS), _MARKUP, hash_strings(words))
+
+
+def _code_book(texts: DataFrame, text_bytes: int) -> np.ndarray:
+    """The hash that each code stands for. Codes shrink the shuffles, and change no count."""
+    counter = ShardedCounter(shuffle_partitions(texts.sparkSession))
+    room = _CODES // counter.shards
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
+        for batch in batches:
+            vocabulary, chain, _ = _chain(batch["text"])
+            yield tally_of(vocabulary, 0, np.bincount(chain))[:, vocabulary >= _FIRST_WORD]
+
+    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, _, counts = counter.gather(batches).view(np.int64)
+        best = np.argsort(-counts)[:room]
+        yield pa.record_batch({"word": words[best], "count": counts[best]})
+
+    some = texts.sample(_CODE_BOOK_BYTES / max(text_bytes, _CODE_BOOK_BYTES), seed=0)
+    chosen = counter.scatter(some, count_words).mapInArrow(most_frequent, "word long, count long")
+    words = chosen.toArrow().sort_by([("count", "descending")])["word"].to_numpy()
+    return np.append(np.arange(_FIRST_WORD), words).view(np.uint64)
 
 
 def _count(docs: DataFrame, min_count: int) -> DataFrame:
-    """``kind``, ``key`` and ``count``. One shuffle sums the pairs, the next their statistics."""
+    """Each ``word`` with its statistics, and each pair's ``context``, ``word`` and ``count``.
+
+    One shuffle sums the pairs, the next their statistics.
+    """
     texts = docs.select(text_or_empty().alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    needed = min(text_bytes // _TEXT_BYTES_PER_SHARD, _MOST_SHARDS)
-    shards = max(needed, shuffle_partitions(docs.sparkSession))
-    by_pair, by_kind = ShardedCounter(_PAIR_BITS, shards), ShardedCounter(_PAIR_BITS + 2, shards)
+    shards = max(text_bytes // _TEXT_BYTES_PER_SHARD, shuffle_partitions(docs.sparkSession))
+    by_pair, by_word = ShardedCounter(shards), ShardedCounter(shards, len(_STATISTICS))
+    book = docs.sparkSession.sparkContext.broadcast(_code_book(texts, text_bytes))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
+        hashes, codes = np.sort(book.value), np.argsort(book.value).view(np.uint64)
         for batch in batches:
-            pairs, counts = np.unique(_pairs(batch["text"])[0].view(np.uint64), return_counts=True)
-            of_words = (pairs // SLOTS != _MARKUP) & (pairs % SLOTS != _MARKUP)
-            yield pairs[of_words], counts[of_words]
+            vocabulary, chain, _ = _chain(batch["text"])
+            words = np.where(*_search(hashes, codes, vocabulary), vocabulary)[chain]
+            of_words = (words[:-1] != _MARKUP) & (words[1:] != _MARKUP)
+            yield summed(tally_of(words[:-1][of_words], words[1:][of_words], 1))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
-        pairs, counts = by_pair.gather(batches)
-        once, frequent = np.ones_like(counts), counts >= min_count
-        for kind, (keys, sums) in {
-            _PAIR: (pairs[frequent], counts[frequent]),
-            _CONTEXT: sum_by_key(pairs // SLOTS, counts),
-            _CONTINUATION: sum_by_key(pairs % SLOTS, once),
-            _PAIRS_WITH_COUNT: np.unique(counts[counts <= 4].view(np.uint64), return_counts=True),
-        }.items():
-            yield keys | np.uint64(kind << _PAIR_BITS), sums
+        contexts, words, counts = pairs = by_pair.gather(batches)
+        kind = _STATISTICS.index
+        yield summed(tally_of(contexts, kind("count"), counts))
+        yield summed(tally_of(words, kind("followed"), 1))
+        seen, sizes = np.unique(counts[counts <= len(_SEEN)], return_counts=True)
+        yield tally_of(_BOUNDARY, kind(_SEEN[0]) + seen - 1, sizes)
+        contexts, words, counts = pairs = pairs[:, counts >= min_count]
+        yield pairs
+        yield tally_of(words, kind("ends_kept"), counts)
+        yield tally_of(contexts, kind("starts_kept"), counts)
+        yield tally_of(contexts, kind(_KEPT[0]) + np.minimum(counts, len(_KEPT)) - 1, 1)
+
+    def decoded(words: np.ndarray) -> np.ndarray:
+        last = len(book.value) - 1
+        return np.where(words <= last, book.value[np.minimum(words, last)], words).view(np.int64)
 
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = by_kind.gather(batches)
-        kinds, keys = np.divmod(keys.view(np.int64), 2**_PAIR_BITS)
-        yield pa.record_batch({"kind": kinds, "key": keys, "count": counts})
+        first, second, counts = by_word.gather(batches)
+        is_pair = second >= len(_STATISTICS)
+        words, places = np.unique(first[~is_pair], return_inverse=True)
+        table = np.zeros((len(_STATISTICS), len(words)), np.int64)
+        table[second[~is_pair], places] = counts[~is_pair]
+        yield pa.record_batch([pa.nulls(len(words), pa.int64()), decoded(words), *table], names)
+        pairs = decoded(first[is_pair]), decoded(second[is_pair]), counts[is_pair].view(np.int64)
+        unused = [pa.nulls(is_pair.sum(), pa.int64())] * (len(names) - len(pairs))
+        yield pa.record_batch([*pairs, *unused], names)
+
+    names = ["context", "word", *_STATISTICS]
+    summaries = by_word.scatter(by_pair.scatter(texts, count_pairs), summarise)
+    return summaries.mapInArrow(as_rows, ", ".join(f"{name} long" for name in names))
 
-    summaries = by_kind.scatter(by_pair.scatter(texts, count_pairs), summarise)
-    return summaries.mapInArrow(as_rows, "kind long, key long, count long")
 
+def _word_level(words: DataFrame) -> tuple[DataFrame, np.ndarray, int]:
+    """Add each word's ``weight``, ``unigram`` probability and ``spare`` count for backing off.
+
+    Also returns the discounts of pairs, and the weight of an unseen word.
+    """
+    n_words, n_pairs, *sizes = words.agg(
+        F.count_if(F.col("followed") > 0),
+        *[F.coalesce(F.sum(name), F.lit(0)) for name in ("followed", *_SEEN)],
+        *[F.count_if(F.col("followed") == n) for n in range(5)],
+    ).first()
+    seen, followed = np.array([0, *sizes[:4]]), np.array(sizes[4:])
+    pair_discounts, word_discounts = discounts(seen), discounts(followed)
+    taken = float(word_discounts @ [*followed[:3], n_words - followed[1:3].sum()])
+    vocabulary = max(n_words + int(followed[0]) + 1, LEAST_VOCABULARY)
+    floor = (taken / n_pairs if n_pairs else 1) / vocabulary
+    unseen = round(np.log(floor) / _WEIGHT_UNIT)
+
+    unigram = _discounted("followed", word_discounts) / max(n_pairs, 1) + floor
+    discounted = sum(F.col(name) * share for name, share in zip(_KEPT, pair_discounts[1:].tolist()))
+    spare = F.col("count") - F.col("starts_kept") + discounted
+    backoff = F.coalesce(F.try_divide(spare, F.col("count")), F.lit(1.0))
+    weight = _in_units(F.log(unigram * backoff)) - unseen
+    words = words.withColumns({"weight": weight, "unigram": unigram, "spare": spare})
+    return words, pair_discounts, unseen
 
-def _per_slot(counts: DataFrame) -> np.ndarray:
-    """The ``count`` of each ``key``, from a table that has at most one row per slot."""
-    table = counts.select("key", "count").toArrow()
-    values = np.zeros(SLOTS)
-    values[table["key"].to_numpy()] = table["count"].to_numpy()
-    return values
 
+def _discounted(count: str, by_count: np.ndarray) -> Column:
+    return F.col(count) - F.lit(by_count.tolist())[F.least(count, F.lit(3))]
 
-def _word_level(
-    counts: DataFrame, pairs: DataFrame, pair_discounts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per slot: its weight, the count that it spares for backing off, and its probability."""
-    followed = _per_slot(counts.where(F.col("kind") == _CONTINUATION)).astype(np.int64)
-    taken = discounts(np.bincount(np.minimum(followed, 5), minlength=5))[np.minimum(followed, 3)]
-    unigram = np.full(SLOTS, 1 / SLOTS)
-    if followed.any():
-        unigram = (followed - taken + taken.sum() / SLOTS) / followed.sum()
 
-    capped = F.least("count", F.lit(3))
-    discounted = sum(F.count_if(capped == n) * float(pair_discounts[n]) for n in (1, 2, 3))
-    by_context = pairs.groupBy(F.shiftright("key", SLOT_BITS).alias("key"))
-    totals = _per_slot(counts.where(F.col("kind") == _CONTEXT))
-    spare = totals - _per_slot(by_context.agg((F.sum("count") - discounted).alias("count")))
-    backoff = np.divide(spare, totals, out=np.ones(SLOTS), where=totals > 0)
-    return _in_units(np.log(unigram * backoff)), spare, unigram
+def _in_units(nats: Column) -> Column:
+    return F.rint(nats / _WEIGHT_UNIT).cast("int")
 
 
-def _in_units(nats: np.ndarray) -> np.ndarray:
-    return np.rint(nats / _WEIGHT_UNIT).astype(np.int32)
+def _sorted_arrays(weighted: DataFrame, least_count: int) -> tuple[np.ndarray, np.ndarray]:
+    common = weighted.where(F.col("count") >= least_count).select("key", "weight")
+    table = common.toArrow().sort_by("key")
+    return table["key"].to_numpy(), table["weight"].to_numpy()
 
 
-def _split_by_count(pairs: DataFrame, room: int) -> tuple[int, int]:
-    """A count that at most ``room`` pairs reach, and the number of pairs below it."""
+def _split_by_count(rows: DataFrame, room: int) -> tuple[int, int]:
+    """A count that at most ``room`` rows reach, and the number of rows below it."""
     magnitude = F.length(F.bin("count"))
-    sizes = sorted(pairs.groupBy(magnitude).agg(F.count("*")).collect())
+    sizes = sorted(rows.groupBy(magnitude).agg(F.count("*")).collect())
     least, below, above = 0, 0, sum(size for _, size in sizes)
     for bits, size in sizes:
         if above <= room:
