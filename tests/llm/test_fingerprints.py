@@ -43,15 +43,41 @@ def test_samples_cover_a_walk_evenly_and_agree_between_lengths():
     assert np.array_equal(short == long, long < 900_000)
 
 
-@settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(st.text("abé", max_size=9), st.text("abé", max_size=9), st.integers(0, 9))
-def test_the_edit_distance_is_that_of_the_full_table(first, second, limit):
+def full_table_distance(first: str, second: str) -> int:
     row = list(range(len(second) + 1))
     for number, letter in enumerate(first, 1):
         above, row = row, [number]
         for place, other in enumerate(second):
             row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other)))
-    assert edit_distance(first, second, limit) == (row[-1] if row[-1] <= limit else None)
+    return row[-1]
+
+
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.text("abé", max_size=9), st.text("abé", max_size=9), st.integers(0, 9))
+def test_the_edit_distance_is_that_of_the_full_table(first, second, limit):
+    distance = full_table_distance(first, second)
+    assert edit_distance(first, second, limit) == (distance if distance <= limit else None)
+
+
+def test_large_edit_distances_are_exact_too():
+    for seed in range(40):
+        text = prose(seed, 10 + seed)
+        for other in (with_typos(text, 40, seed), prose(-seed - 1, 30), f"é{text[:20]}😀", ""):
+            distance = full_table_distance(text, other)
+            assert edit_distance(text, other, distance) == distance
+            assert edit_distance(other, text, 1000) == distance
+            assert edit_distance(text, other, distance - 1) is None
+
+
+def test_the_edit_limit_grows_with_the_texts(session):
+    text = prose(1, 500)[:2000]
+    cases = [(text, text + "?" * extra) for extra in (100, 500, 501)]
+    pairs = frame(session, "text string, b string", cases)
+    compared = with_fingerprints(pairs, against=["b"]).collect()
+    assert all(row.b_shared_bands for row in compared)
+    assert [row.b_edit_distance for row in compared] == [100, 500, None]
+    docs = documents(session, [text, text + "?" * 500, text + "!" * 501])
+    assert values(edited_copy_groups(docs), "component_id") == [0, 0, 2]
 
 
 def test_likeness_falls_with_the_edits(session):

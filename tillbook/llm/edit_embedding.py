@@ -16,6 +16,9 @@ _CLASSES = 256
 _CONTEXT = 3
 _CELLS_AT_ONCE = 2**16
 _LONGEST_WALK = 2**40
+# Following diagonals is the faster way up to so many edits, and one more per so many characters.
+_FEW_EDITS, _CHARS_PER_DIAGONAL = 16, 400
+_COLUMNS_PER_LOOK = 64
 
 
 class EditEmbedding:
@@ -106,10 +109,47 @@ def _candidate_steps(samples: int, seed: np.uint64) -> np.ndarray:
 
 
 def edit_distance(first: str, second: str, limit: int) -> int | None:
-    """The Levenshtein distance, or None if it is above ``limit``.
-
-    For each number of edits it follows every diagonal as far as the texts agree (Ukkonen, 1985),
-    so similar texts of any length take few steps.
+    """The Levenshtein distance, or None if it is above ``limit``."""
+    if abs(len(second) - len(first)) > limit:
+        return None
+    few = min(limit, _FEW_EDITS + len(first) // _CHARS_PER_DIAGONAL)
+    distance = _by_diagonals(first, second, few)
+    return _by_bit_vectors(first, second, limit) if distance is None and few < limit else distance
+
+
+def _by_bit_vectors(first: str, second: str, limit: int) -> int | None:
+    """Holds a column of the table as the rows at which it rises and falls (Myers, 1999)."""
+    for _ in range(2):
+        shared = _common_length(first, 0, second, 0)
+        first, second = first[shared:][::-1], second[shared:][::-1]
+    shorter, longer = sorted((first, second), key=len)
+    letters = np.frombuffer(longer.encode("utf-32-le"), "<u4")
+    rows_with = {
+        letter: int.from_bytes(np.packbits(letters == ord(letter), bitorder="little"), "little")
+        for letter in set(shorter)
+    }
+    all_rows = (1 << len(longer)) - 1
+    rises, falls = all_rows, 0
+    distance = surplus = len(longer) - len(shorter)
+    for column, letter in enumerate(shorter, 1):
+        equal = rows_with[letter]
+        free = (((equal & rises) + rises) ^ rises) | equal | falls
+        grown = (falls | (all_rows ^ (free | rises))) << 1 | 1
+        rises = ((rises & free) << 1 | (all_rows ^ (free | grown))) & all_rows
+        falls = grown & free & all_rows
+        if column % _COLUMNS_PER_LOOK == 0 or column == len(shorter):
+            # The table never falls along the diagonal that ends in its last cell.
+            above = (1 << (column + surplus)) - 1
+            distance = column + (rises & above).bit_count() - (falls & above).bit_count()
+            if distance > limit:
+                break
+    return distance if distance <= limit else None
+
+
+def _by_diagonals(first: str, second: str, limit: int) -> int | None:
+    """For each number of edits, follows every diagonal as far as the texts agree (Ukkonen, 1985).
+
+    Similar texts of any length thus take few steps.
     """
     goal = len(second) - len(first)
     if abs(goal) > limit:

@@ -27,6 +27,8 @@ _CHANCE = 1 / 16
 # A task verifies two blocks of so many characters, where a text counts as at least the second.
 _BLOCK_CHARS, _LEAST_CHARS = 1_000_000, 4_000
 _GRAM, _GRAM_BINS = 2, 1024
+# By default, one in so many characters may be edited, and at least the second number of them.
+_CHARS_PER_EDIT, _LEAST_EDITS = 5, 16
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ def with_fingerprints(
     docs: DataFrame,
     fingerprinter: Fingerprinter = Fingerprinter(),
     against: Sequence[str] = (),
-    max_edits: int = 16,
+    max_edits: int | None = None,
 ) -> DataFrame:
     """Add the ``fingerprint`` of each whole ``text``, without a shuffle.
 
@@ -75,6 +77,8 @@ def with_fingerprints(
     - ``x_fingerprint``, and ``near_x``, the likeness of the two fingerprints;
     - ``x_shared_bands``, of which one makes the texts candidates;
     - ``x_edit_distance`` for candidates that are at most ``max_edits`` apart, else null.
+
+    By default ``max_edits`` is a fifth of the longer text's characters, and at least 16.
     """
     embedding, band_digits = fingerprinter.embedding(), fingerprinter.band_digits
 
@@ -87,7 +91,7 @@ def with_fingerprints(
         for other, digits in zip(others, theirs):
             shared = (own == digits).reshape(len(rows), -1, band_digits).all(axis=2).sum(axis=1)
             distances = [
-                edit_distance(first.as_py(), second.as_py(), max_edits) if bands else None
+                _verified(first.as_py(), second.as_py(), max_edits) if bands else None
                 for first, second, bands in zip(texts, other, shared)
             ]
             results += [_as_hex(digits), shared, distances]
@@ -105,12 +109,13 @@ def with_fingerprints(
 
 
 def edited_copy_groups(
-    docs: DataFrame, max_edits: int = 16, fingerprinter: Fingerprinter = Fingerprinter()
+    docs: DataFrame, max_edits: int | None = None, fingerprinter: Fingerprinter = Fingerprinter()
 ) -> DataFrame:
     """For each row its ``doc_id``, ``fingerprint``, ``component_id`` and ``kept``.
 
-    Texts that share a band are linked if they are at most ``max_edits`` apart. Every link is true;
-    the chance of missing one grows with the edits, and falls with the length and with more walks.
+    Texts that share a band are linked if they are at most ``max_edits`` apart: by default a fifth
+    of the longer one's characters, and at least 16. Every link is true; the chance of missing one
+    grows with the edits, and falls with the length and with more walks.
     ``component_id`` is the smallest ID that links lead to, and ``kept`` says that it is the row's
     own. Null and empty texts are linked with nothing, and repeated rows get the same answer.
     """
@@ -139,19 +144,28 @@ def _as_hex(samples: np.ndarray) -> list[bytes]:
     return [digits.tobytes() for digits in _HEX_DIGITS[samples]]
 
 
-def _within_edits(max_edits: int, payloads: pa.Array) -> Matcher:
+def _edit_limit(max_edits: int | None, longer: int | np.ndarray) -> int | np.ndarray:
+    return np.maximum(longer // _CHARS_PER_EDIT, _LEAST_EDITS) if max_edits is None else max_edits
+
+
+def _verified(first: str, second: str, max_edits: int | None) -> int | None:
+    return edit_distance(first, second, int(_edit_limit(max_edits, max(len(first), len(second)))))
+
+
+def _within_edits(max_edits: int | None, payloads: pa.Array) -> Matcher:
     """An edit takes away and adds only a few letter pairs, so their counts rule out most texts."""
     texts = payloads.to_pylist()
     letters, offsets = code_points(payloads)
     starts, cuts = window_starts(offsets, _GRAM)
     bins = (hash_windows(mix(letters), starts, _GRAM) % _GRAM_BINS).astype(np.int64)
     counts = np.bincount(owners(cuts) * _GRAM_BINS + bins, minlength=len(texts) * _GRAM_BINS)
-    counts = counts.reshape(len(texts), _GRAM_BINS)
+    counts, lengths = counts.reshape(len(texts), _GRAM_BINS), np.diff(offsets)
 
     def matches(member: int, others: np.ndarray) -> np.ndarray:
-        found = np.abs(counts[others] - counts[member]).sum(axis=1) <= 2 * _GRAM * max_edits
+        limits = _edit_limit(max_edits, np.maximum(lengths[others], lengths[member]))
+        found = np.abs(counts[others] - counts[member]).sum(axis=1) <= 2 * _GRAM * limits
         for place in np.flatnonzero(found):
-            found[place] = edit_distance(texts[member], texts[others[place]], max_edits) is not None
+            found[place] = _verified(texts[member], texts[others[place]], max_edits) is not None
         return found
 
     return matches

@@ -69,7 +69,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and the groups of those that are a few keystrokes apart."""
+    """Each document's fingerprint, and the groups of those that differ by a fifth at most."""
     return edited_copy_groups(read_corpus_table(spark, data_dir))
 
 
