@@ -43,7 +43,17 @@ def test_the_element_with_the_title_and_most_prose_is_the_article():
         f"<div><h1>Site</h1>Since 1999</div><div><h1>Storm</h1><p>{KEYWORDS}<p>{PROSE}<p>Yes."
         f"{LINKS}<div><p>Imprint</div></div><div><p>{PROSE}</div>"
     )
-    assert main_blocks(page) == ["Storm", KEYWORDS, PROSE, "Yes."]
+    assert main_blocks(page) == ["Storm", KEYWORDS, PROSE, "Yes.", PROSE]
+
+
+def test_good_prose_outside_the_marked_element_is_kept():
+    head = '<div class="article-head"><h1>Storm</h1><p>By X</p></div>'
+    assert main_blocks(f'{head}<div class="body"><p>{PROSE}</p></div>') == ["Storm", "By X", PROSE]
+    page = (
+        f"<div>Log in</div><article><h1>Storm</h1><p>{PROSE}<p>{PROSE}</article>"
+        f"<div><h2>Later</h2><p>{PROSE}<p>It passed.</div><div>{KEYWORDS}</div>{LINKS}<p>Imprint"
+    )
+    assert main_blocks(page) == ["Storm", PROSE, PROSE, "Later", PROSE, "It passed."]
 
 
 def test_marked_furniture_goes_even_if_it_is_good_prose():

@@ -5,8 +5,9 @@ leaves short blocks, and longer ones with few stop words, undecided. In the seco
 inherit from their nearest decided neighbours.
 
 Markup sets the scene for both. Blocks within menus, adverts and the like are left out beforehand.
-If the page marks its article, only that is judged, more leniently, and its edges count as good. An
-element that holds the title and most of the prose is taken for the article too.
+If the page marks its article, that is judged more leniently, and its edges count as good. An
+element that holds the title and most of the prose is taken for the article too. The other blocks go
+through both passes as well, so good prose is kept wherever it stands.
 """
 
 import re
@@ -61,9 +62,18 @@ class BlockRules:
 
     def main_blocks(self, html: str) -> list[str]:
         """The texts of the blocks that belong to the page's article, in order."""
-        blocks, in_article = _narrowed([one for one in read_blocks(html) if not one.is_furniture])
-        kept = second_pass(blocks, list(map(self.first_pass, blocks, in_article)), in_article)
-        return [block.text for block, is_kept in zip(blocks, kept) if is_kept]
+        blocks = [block for block in read_blocks(html) if not block.is_furniture]
+        likely, in_article = _narrowed(blocks)
+        kept = second_pass(likely, list(map(self.first_pass, likely, in_article)), in_article)
+        decided = dict(zip(map(id, likely), kept))
+
+        # The article does not vouch for what surrounds it: that needs a good block of its own.
+        labels = [
+            Label.BAD if id(block) in decided else self.first_pass(block, False) for block in blocks
+        ]
+        nowhere = [False] * len(blocks)
+        around = second_pass(blocks, labels, nowhere) if Label.GOOD in labels else nowhere
+        return [block.text for block, good in zip(blocks, around) if decided.get(id(block), good)]
 
     def first_pass(self, block: Block, in_article: bool) -> Label:
         """The label of a block by itself."""
@@ -141,7 +151,7 @@ def _nearest_decided(labels: Sequence[Label], places: Iterable[int]) -> list[int
 
 
 def _narrowed(blocks: list[Block]) -> tuple[list[Block], list[bool]]:
-    """The blocks that can be the article, and for each whether the markup says that it is."""
+    """The blocks most likely to be the article, and for each whether the markup says so."""
     if marked := _marked_article(blocks):
         return marked, [True] * len(marked)
     shares = Counter()
