@@ -27,6 +27,8 @@ _ARROW_TYPES = {
 }
 
 ARRIVAL = datetime(2025, 1, 1)
+# The JVM only interprets a method of more bytes than this.
+LONGEST_COMPILED_METHOD = 8000
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
@@ -63,6 +65,20 @@ def order(
     return order_id, customer_id, product, amount, order_date, status, received_at
 
 
+def many_orders(count: int) -> list[tuple]:
+    """Raw orders over one year. One customer has half of them, and the others a few each."""
+    return [
+        order(
+            f"O{n}",
+            f"C{n % 2 * (n % 997)}",
+            amount=str(10 + n % 7),
+            order_date=f"2024-{n % 11 + 1}-{n % 28 + 1}",
+            status="completed" if n % 5 else "refunded",
+        )
+        for n in range(count)
+    ]
+
+
 def customer(
     row_order,
     customer_id="C1",
@@ -149,4 +165,13 @@ def work_of(spark: SparkSession, build: Callable[[], DataFrame]) -> dict[str, in
     stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
     metrics = ("inputRecords", "outputRecords", "shuffleWriteRecords", "shuffleWriteBytes")
     totals = {name: sum(getattr(stage, name)() for stage in stages) for name in metrics}
-    return {"jobs": len(jobs), **totals}
+    most_tasks = max((stage.numTasks() for stage in stages), default=0)
+    return {"jobs": len(jobs), "most_tasks": most_tasks, **totals}
+
+
+def longest_method(rows: DataFrame) -> int:
+    """The bytes of the longest method that Spark generates for the rows, which it computes."""
+    rows.collect()
+    debug = getattr(rows.sparkSession._jvm.org.apache.spark.sql.execution.debug, "package")
+    stages = debug.codegenStringSeq(rows._jdf.queryExecution().executedPlan())
+    return max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size()))

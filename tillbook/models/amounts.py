@@ -3,7 +3,10 @@
 The logarithm of an amount is modelled as the product's price level, plus an effect of the month
 (price changes), of the customer (usual quantity) and of the product (how it really sells). Each
 effect is the median of what the earlier ones leave unexplained, as in Tukey's median polish, so a
-misplaced decimal point hardly moves it. The medians are sketches that merge map-side.
+misplaced decimal point hardly moves it. The medians are sketches that can be merged.
+
+The training orders are parsed once and stored as four numbers each. Products and customers are known
+there by 64-bit hashes, which sort and join much faster than texts that begin alike.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +16,14 @@ from tillbook.functions.columns import constant
 from tillbook.functions.dates import month_number
 from tillbook.functions.text import fold
 from tillbook.models.holdout import cutoff_date
-from tillbook.operators.joins import KeyCensus, null_safe_join
+from tillbook.operators.joins import KeyCensus
+from tillbook.operators.reshape import computed_once
 from tillbook.sources.scratch import materialize
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "product", "order_date")
 
 # An effect that is learnt from this many orders is trusted by half.
-_HALF_TRUST_ORDERS = {"month": 5.0, "customer_id": 0.25, "item": 5.0}
+_HALF_TRUST_ORDERS = {"month": 5.0, "buyer": 0.25, "item": 5.0}
 
 
 def predict_amounts(stated: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -28,14 +32,22 @@ def predict_amounts(stated: DataFrame, catalogue: DataFrame) -> DataFrame:
     Only positive amounts that are not dated after the cutoff are learnt from. Later and undated
     orders take the price level of the cutoff's month.
     """
-    orders = stated.select(*_ORDER_COLUMNS, "amount", fold(F.col("product")).alias("item"))
-    census = KeyCensus(orders, ["item", "customer_id"], F.max("order_date").alias("order_date"))
-    cutoff = cutoff_date(census.counts("item"))
-    orders = orders.withColumn("month", month_number(F.least("order_date", cutoff)))
+    cutoff = cutoff_date(stated)
     amount = F.col("amount")
+    orders = stated.select(*_ORDER_COLUMNS, "amount")
+    for name in ("order_date", "amount"):
+        orders = orders.withColumn(name, computed_once(F.col(name)))
+    keys = {
+        "item": _item("product"),
+        "buyer": F.xxhash64("customer_id"),
+        "month": month_number(F.least("order_date", cutoff)),
+    }
+    orders = orders.withColumns(keys)
     is_late = F.coalesce(F.col("order_date") > cutoff, F.lit(False))
-    training = orders.where((amount > 0) & ~is_late)
+    training = orders.where((amount > 0) & ~is_late).select(*keys, F.log(amount).alias("size"))
+    training = materialize(training, "training-amounts")
     wanted = orders.where(amount.isNull() | ((amount > 0) & is_late))
+    census = KeyCensus(training, ["item", "buyer"])
 
     def estimated(rows: DataFrame, start: Column, **effects: DataFrame) -> DataFrame:
         rows = rows.withColumn("estimate", start)
@@ -45,16 +57,22 @@ def predict_amounts(stated: DataFrame, catalogue: DataFrame) -> DataFrame:
         return rows
 
     start, levels = _price_levels(training, catalogue)
-    start += _by_month(_effects(estimated(training, start, item=levels), "month"))
-    buyers = _effects(estimated(training, start, item=levels), "customer_id")
-    buyers = materialize(buyers, "effects")
-    sales = _effects(estimated(training, start, item=levels, customer_id=buyers), "item")
+    by_month = _residuals(estimated(training, start, item=levels), "month")
+    start += _by_month(_effects(by_month, "month"))
+    by_buyer = census.spread(_residuals(estimated(training, start, item=levels), "buyer"), "buyer")
+    buyers = materialize(_effects(by_buyer, "buyer"), "effects")
+    by_item = _residuals(estimated(training, start, item=levels, buyer=buyers), "item")
+    sales = _effects(by_item, "item")
     items = levels.union(sales).groupBy("item").agg(F.sum("effect").alias("effect"))
-    return estimated(wanted, start, item=materialize(items, "effects"), customer_id=buyers).select(
+    return estimated(wanted, start, item=materialize(items, "effects"), buyer=buyers).select(
         *_ORDER_COLUMNS, amount.alias("stated_amount"), F.exp("estimate").alias("predicted_amount")
     )
 
 
+def _item(name: str) -> Column:
+    return F.xxhash64(fold(F.col(name)))
+
+
 def _median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5, 200)
 
@@ -64,27 +82,30 @@ def _price_levels(training: DataFrame, catalogue: DataFrame) -> tuple[Column, Da
 
     An item's level is its list price, or else its median amount.
     """
-    medians = training.rollup("item").agg(
-        _median(F.log("amount")).alias("level"), (F.grouping("item") == 1).alias("is_overall")
-    )
+    # No hash is null, so that key can stand for all items, and a single key sorts fastest.
+    twice = training.withColumn("item", F.explode(F.array("item", F.lit(None))))
+    medians = twice.groupBy("item").agg(_median(F.col("size")).alias("level"))
     medians = materialize(medians, "median-amounts")
-    typical = medians.where("is_overall").agg(F.max("level")).first()[0]
+    typical = medians.where(F.isnull("item")).agg(F.max("level")).first()[0]
     typical = F.lit(typical).cast("double")
     listed = (
         catalogue.where((F.col("unit_price") > 0) & F.col("product_name").isNotNull())
-        .groupBy(fold(F.col("product_name")).alias("item"))
+        .groupBy(_item("product_name").alias("item"))
         .agg(F.log(F.min("unit_price")).alias("level"))
     )
-    sold = medians.where("NOT is_overall").drop("is_overall")
-    levels = listed.union(null_safe_join(sold, listed, ["item"], "left_anti"))
+    sold = medians.where(F.isnotnull("item"))
+    levels = listed.union(sold.join(listed, "item", "left_anti"))
     effects = levels.select("item", (F.col("level") - typical).alias("effect"))
     return typical, materialize(effects, "price-levels")
 
 
-def _effects(training: DataFrame, key: str) -> DataFrame:
+def _residuals(training: DataFrame, key: str) -> DataFrame:
+    return training.select(key, (F.col("size") - F.col("estimate")).alias("residual"))
+
+
+def _effects(residuals: DataFrame, key: str) -> DataFrame:
     trust = F.count("*") / (F.count("*") + _HALF_TRUST_ORDERS[key])
-    effect = _median(F.log("amount") - F.col("estimate")) * trust
-    return training.groupBy(key).agg(effect.alias("effect"))
+    return residuals.groupBy(key).agg((_median(F.col("residual")) * trust).alias("effect"))
 
 
 def _by_month(effects: DataFrame) -> Column:

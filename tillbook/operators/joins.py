@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frequent import heavy_hitters
-from tillbook.operators.sizes import fits_broadcast, is_small, shuffle_partitions
+from tillbook.operators.sizes import fits_broadcast, is_small, repartition_by_size, shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 # A key with this share of the rows is hot, so there are about a thousand hot keys at most.
@@ -74,6 +74,10 @@ class KeyCensus:
         """A left :func:`lookup` for some or all of the counted facts."""
         return _lookup(facts, table, [key], "left", lambda: self._find_hot_keys(key))
 
+    def spread(self, facts: DataFrame, key: str) -> DataFrame:
+        """:func:`spread` for some or all of the counted facts."""
+        return _spread(facts, key, self._find_hot_keys(key))
+
     def _find_hot_keys(self, key: str) -> DataFrame:
         if key not in self._hot_keys:
             share = F.col("rows") / self.counts(key).agg(F.sum("rows")).scalar()
@@ -95,15 +99,8 @@ def _lookup(
         return null_safe_join(facts, table, keys, how)
 
     hot_keys = find_hot_keys()
-
-    def with_pieces(rows: DataFrame) -> DataFrame:
-        is_hot = F.xxhash64(*keys) == F.col("_key_hash")
-        return rows.join(F.broadcast(hot_keys), is_hot, "left").fillna({"_pieces": 1})
-
-    # The input partition is the salt: unlike a random number it is the same when a lost task runs
-    # again, and unlike a hash of the row it also separates identical rows.
-    salted = with_pieces(facts).withColumn("_salt", F.spark_partition_id() % F.col("_pieces"))
-    copied = with_pieces(table).withColumn(
+    salted = _with_salt(facts, keys, hot_keys)
+    copied = _with_pieces(table, keys, hot_keys).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     )
     helpers = ("_key_hash", "_pieces")
@@ -111,6 +108,23 @@ def _lookup(
     return joined.drop("_salt")
 
 
+def _spread(facts: DataFrame, key: str, hot_keys: DataFrame) -> DataFrame:
+    salted = _with_salt(facts, [key], hot_keys).drop("_key_hash", "_pieces")
+    return repartition_by_size(salted, key, "_salt").drop("_salt")
+
+
+def _with_pieces(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    is_hot = F.xxhash64(*keys) == F.col("_key_hash")
+    return rows.join(F.broadcast(hot_keys), is_hot, "left").fillna({"_pieces": 1})
+
+
+def _with_salt(facts: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    # The input partition is the salt: unlike a random number it is the same when a lost task runs
+    # again, and unlike a hash of the row it also separates identical rows.
+    salt = F.spark_partition_id() % F.col("_pieces")
+    return _with_pieces(facts, keys, hot_keys).withColumn("_salt", salt)
+
+
 def _sketched_shares(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     share = F.col("approx_rows") / F.col("total_rows")
     frequent = heavy_hitters(facts, F.xxhash64(*keys), _HOT_SHARE)

@@ -5,12 +5,14 @@ grouping. A join counts as the product of its sides, so materialize its result f
 follow ``spark.sql.autoBroadcastJoinThreshold``; at -1, nothing is small or broadcast.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # A broadcast that spares a fact table its shuffle pays off at a larger size than most.
 _LOOKUP_ALLOWANCE = 4
 # Building a broadcast takes many times the table's stored size in memory.
 _HEAP_SHARE = 0.01
+# Grouping or sorting rows takes some thirty times their stored size in memory.
+_STORED_BYTES_PER_TASK = 2**23
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -30,6 +32,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def repartition_by_size(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition by the keys, with a task for every few megabytes of the tables that are scanned.
+
+    What a task has to group or sort afterwards then does not grow with those tables.
+    """
+    tasks = -(-_scanned_bytes(rows) // _STORED_BYTES_PER_TASK)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def _scanned_bytes(rows: DataFrame) -> int:
+    """A source of unknown size counts as enough for the session's shuffle partitions."""
+    spark = rows.sparkSession
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    assumed = shuffle_partitions(spark) * _STORED_BYTES_PER_TASK
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size())]
+    return sum(size if size < unknown else assumed for size in sizes)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
