@@ -41,4 +41,5 @@ def split_fields(record: Column) -> Column:
 def unquote(field: Column) -> Column:
     """The value of a field: without enclosing quotes, and with doubled quotes single."""
     inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    is_quoted = field.startswith('"') & field.like('"%"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -10,7 +10,7 @@ from tillbook.functions.columns import column
 from tillbook.functions.csv_text import ends_inside_quotes, split_fields, unquote
 from tillbook.functions.text import null_if_missing
 from tillbook.operators.joins import lookup
-from tillbook.operators.reshape import computed_once, constant_rows
+from tillbook.operators.reshape import constant_rows
 from tillbook.sources.csv_records import PLACE, CsvError, as_records, join_continued, read_lines
 from tillbook.sources.filesystem import Location
 
@@ -75,15 +75,19 @@ def read_csv(
     places = range(len(headings))
     if "places" in records.columns:
         places = [F.col("places")[place] for place in places]
-    quoted = records.withColumn("fields", computed_once(split_fields(F.col("text")))).select(
+    numbered = {f"field{number}": place for number, place in enumerate(places)}
+    quoted = records.withColumn("fields", split_fields(F.col("text"))).select(
         F.struct(*PLACE).alias(SOURCE_ORDER),
-        *[F.get("fields", place).alias(f"field{number}") for number, place in enumerate(places)],
+        *[F.get("fields", place).alias(field) for field, place in numbered.items()],
     )
-    fields = [
-        null_if_missing(unquote(F.col(f"field{number}"))).alias(name)
-        for number, name in enumerate(_column_names(headings, required))
+    unquoted = quoted.withColumns({field: unquote(F.col(field)) for field in numbered})
+    values = [
+        null_if_missing(F.col(field)).alias(name)
+        for field, name in zip(numbered, _column_names(headings, required), strict=True)
     ]
-    return quoted.select(*fields, *[SOURCE_ORDER] * source_order)
+    # Behind a generator each field is read once. Later filters would otherwise repeat all of these
+    # steps wherever they name a field, in a method too long for the JVM to compile.
+    return unquoted.select(F.inline(F.array(F.struct(*values))), *[SOURCE_ORDER] * source_order)
 
 
 def _values(record: Column) -> Column:
