@@ -8,6 +8,7 @@ from tillbook.functions.money import ratio, total
 from tillbook.functions.statuses import CANCELLED, COMPLETED, PENDING, REFUNDED, is_lost
 from tillbook.operators.imputation import MedianFills
 from tillbook.operators.reshape import constant_rows, fill_series, union_all
+from tillbook.operators.sizes import repartition_by_size
 from tillbook.plans.cleaning import completed, dated, is_unrecoverable, standardize_orders
 from tillbook.plans.enrichment import weigh_by_category, weigh_by_listings, with_customer_fields
 from tillbook.sources.scratch import materialize
@@ -19,19 +20,24 @@ def revenue_cube(orders: DataFrame, customers: DataFrame, catalogue: DataFrame)
     A null dimension means all. Each customer's first cell of a month, of a category and overall is
     marked, which turns the distinct counts of buyers into plain counts. A customer has one region,
     so regions simply add up.
+
+    There are nearly as many cells as orders, so they are summed and marked in tasks of bounded size
+    rather than where the orders are scanned.
     """
     month, region, category = "order_year_month", "region", "category"
     sums = [total(name).alias(name) for name in ("total_revenue", "number_of_orders")]
-    cells = (
-        weigh_by_category(completed(orders), catalogue)
-        .groupBy("customer_id", or_undated(F.col(month)).alias(month), category)
-        .agg(
-            total("revenue").alias("total_revenue"),
-            total("listings", where=F.col("order_id").isNotNull()).alias("number_of_orders"),
-        )
+    sales = weigh_by_category(completed(orders), catalogue).select(
+        "customer_id",
+        or_undated(F.col(month)).alias(month),
+        category,
+        F.col("revenue").alias("total_revenue"),
+        F.when(F.isnotnull("order_id"), F.col("listings")).alias("number_of_orders"),
     )
-    # These are the keys by which the null-safe join has partitioned the cells already.
-    own = Window.partitionBy(F.coalesce("customer_id", F.lit("")), F.isnull("customer_id"))
+    cell = ("customer_id", month, category)
+    cells = repartition_by_size(sales, *cell).groupBy(*cell).agg(*sums)
+    # These are the keys of the null-safe join, so one shuffle serves both it and the windows.
+    buyer = F.coalesce("customer_id", F.lit("")), F.isnull("customer_id")
+    own = Window.partitionBy(*buyer)
     earlier_month, earlier_category = (F.lag(by).over(own.orderBy(by)) for by in (month, category))
     is_first = {
         "in_cell": F.lit(True),
@@ -41,7 +47,7 @@ def revenue_cube(orders: DataFrame, customers: DataFrame, catalogue: DataFrame)
     }
     has_id = F.isnotnull("customer_id")
     finest = (
-        with_customer_fields(cells, customers)
+        with_customer_fields(repartition_by_size(cells, *buyer), customers)
         .withColumns(is_first)
         .groupBy(month, region, category)
         .agg(*sums, *[F.count_if(has_id & F.col(name)).alias(name) for name in is_first])
