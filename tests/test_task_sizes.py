@@ -8,6 +8,7 @@ from tillbook.queries import all_queries
 
 QUERIES = [
     "revenue_cube",
+    "churn_prediction",
 ]
 
 

@@ -13,6 +13,7 @@ from tillbook.functions.money import log_size, total
 from tillbook.functions.statuses import is_completed
 from tillbook.models.holdout import HORIZON_DAYS, cutoff_date
 from tillbook.models.linear import fit_mean, fit_probability
+from tillbook.operators.joins import spread
 from tillbook.plans.cleaning import identified
 from tillbook.sources.scratch import materialize
 
@@ -25,10 +26,16 @@ def buyer_snapshots(stated: DataFrame) -> DataFrame:
     """Each buyer's history and next 91 days, as of ``lag`` days before the cutoff."""
     age = F.col("age")
     is_past, is_next = age >= 0, age.between(-HORIZON_DAYS, -1)
-    was_bought = is_completed() & is_past
+    is_sale = F.col("is_sale")
+    was_bought = is_sale & is_past
+    orders = identified(stated).select(
+        "customer_id",
+        F.datediff(cutoff_date(stated), "order_date").alias("age"),
+        is_completed().alias("is_sale"),
+        F.when(is_completed(), F.col("amount")).alias("amount"),
+    )
     snapshots = (
-        identified(stated)
-        .withColumn("age", F.datediff(cutoff_date(stated), "order_date"))
+        spread(orders, "customer_id")
         .withColumn("lag", F.explode(F.lit([0, *_TRAINING_LAGS])))
         .withColumn("age", age - F.col("lag"))
         .groupBy("customer_id", "lag")
@@ -41,8 +48,8 @@ def buyer_snapshots(stated: DataFrame) -> DataFrame:
             total(F.exp(-age / 90), where=is_past).alias("recent_orders"),
             total(F.exp(-age / 365), where=is_past).alias("yearly_orders"),
             total("amount", where=was_bought).alias("past_spend"),
-            F.count_if(is_completed() & is_next).alias("next_purchases"),
-            total("amount", where=is_completed() & is_next).alias("next_spend"),
+            F.count_if(is_sale & is_next).alias("next_purchases"),
+            total("amount", where=is_sale & is_next).alias("next_spend"),
         )
     )
     return materialize(snapshots.where(F.col("purchases") > 0), "buyer-snapshots")

@@ -52,6 +52,15 @@ def lookup(
     return _lookup(facts, table, keys, how, find_hot_keys)
 
 
+def spread(facts: DataFrame, key: str) -> DataFrame:
+    """Bring each key's facts together in tasks of bounded size; a hot key is cut into pieces.
+
+    Use it before a grouping with many keys and much state for each, which a scanning task would
+    otherwise hold for nearly every row of its split.
+    """
+    return _spread(facts, key, _hot_keys(_sketched_shares(facts, [key])))
+
+
 class KeyCensus:
     """The ``rows`` and ``more`` aggregates per value of each of several keys, from one stored pass.
 
