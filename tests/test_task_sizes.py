@@ -9,6 +9,7 @@ from tillbook.queries import all_queries
 QUERIES = [
     "revenue_cube",
     "churn_prediction",
+    "future_spend_prediction",
 ]
 
 
