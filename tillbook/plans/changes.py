@@ -12,6 +12,7 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.latest import latest_per_key
 from tillbook.operators.ordering import with_previous
 from tillbook.operators.reshape import computed_once, union_all
+from tillbook.operators.screening import sparse_lookup
 from tillbook.plans.cleaning import (
     completed,
     dated,
@@ -72,7 +73,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def ledger_corrections(raw_orders: DataFrame, changes: DataFrame) -> RevenueLedger:
     """The entries that withdraw all raw rows of each changed order, and add its latest change."""
     latest = latest_changes(changes)
-    replaced = lookup(raw_orders, latest.select("order_id"), ["order_id"], "left_semi")
+    replaced = sparse_lookup(raw_orders, latest.select("order_id"), ["order_id"], "left_semi")
     both = stated_orders(union_all([replaced, latest])).drop("order_id", "customer_id")
     return RevenueLedger.entries(materialize(both, "corrections"), F.col("change_no").isNull())
 
@@ -86,7 +87,7 @@ def upsert_orders(stored: DataFrame, changes: DataFrame) -> DataFrame:
     latest = latest_changes(changes)
     incoming_no = F.col("incoming_no")
     incoming = latest.select("order_id", F.col("change_no").alias("incoming_no"))
-    marked = lookup(stored, incoming, ["order_id"])
+    marked = sparse_lookup(stored, incoming, ["order_id"])
     kept = marked.where(incoming_no.isNull() | (F.col("change_no") >= incoming_no))
     known = (
         marked.where(incoming_no.isNotNull())
@@ -117,7 +118,7 @@ def status_transitions(raw_orders: DataFrame, changes: DataFrame) -> DataFrame:
     changed_ids = changes.where(~is_missing(F.col("order_id"))).select("order_id").distinct()
     age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("received_at")
     exported = (
-        standardize_orders(lookup(raw_orders, changed_ids, ["order_id"], "left_semi"))
+        standardize_orders(sparse_lookup(raw_orders, changed_ids, ["order_id"], "left_semi"))
         .groupBy("order_id")
         .agg(F.min_by(F.struct("status", "received_at"), F.struct(age, "status")).alias("exported"))
     )
