@@ -2,7 +2,8 @@
 
 A logistic regression weighs the past loss rates of the order's category, product and customer and
 the size of its amount. A rate from few orders is drawn towards the next broader one, so unseen
-products and customers need no special case.
+products and customers need no special case. Customers are known by 64-bit hashes, which sort and
+join much faster than IDs that begin alike.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +16,14 @@ from tillbook.models.holdout import cutoff_date
 from tillbook.models.linear import fit_probability, logit
 from tillbook.operators.imputation import MedianFills
 from tillbook.operators.joins import KeyCensus
+from tillbook.operators.reshape import computed_once
 from tillbook.plans.enrichment import listed_products
 from tillbook.sources.scratch import materialize
 
 _RESULT_COLUMNS = ("order_id", "customer_id", "product", "amount", "order_date", "lost")
 
 # The broader rate counts as much as this many orders of the category, product or customer.
-_PRIOR_ORDERS = {"category": 50, "product": 40, "customer_id": 8}
+_PRIOR_ORDERS = {"category": 50, "product": 40, "buyer": 8}
 
 
 def predict_order_loss(
@@ -31,15 +33,17 @@ def predict_order_loss(
 
     Given ``fills``, missing amounts are filled, by the lookup that products need anyway.
     """
+    cutoff = cutoff_date(orders)
+    for name in ("order_date", "status"):
+        orders = orders.withColumn(name, computed_once(F.col(name)))
     outcomes = orders.withColumn("lost", F.when(F.col("status") != PENDING, is_lost()))
-    rows = outcomes.select(*_RESULT_COLUMNS)
-    cutoff = cutoff_date(rows)
+    rows = outcomes.select(*_RESULT_COLUMNS, F.xxhash64("customer_id").alias("buyer"))
     is_settled = (F.col("order_date") <= cutoff) & F.col("lost").isNotNull()
     settled = rows.where(is_settled)
 
     census = KeyCensus(
         rows,
-        ["product", "customer_id"],
+        ["product", "buyer"],
         F.count_if(is_settled & F.col("lost")).alias("losses"),
         F.count_if(is_settled).alias("orders"),
     )
@@ -49,10 +53,10 @@ def predict_order_loss(
     if fills:
         medians = fills.by_group.where(F.col("gaps") > 0).select("product", "median")
         products = products.join(medians, "product", "left")
-    buyers = census.counts("customer_id").where(F.col("orders") > 0)
+    buyers = census.counts("buyer").where(F.col("orders") > 0)
     track_records = {
+        "buyer": buyers.select("buyer", _record("buyer")),
         "product": materialize(_product_records(products, catalogue), "loss-records"),
-        "customer_id": buyers.select("customer_id", _record("customer_id")),
     }
 
     def with_records(some_orders: DataFrame) -> DataFrame:
@@ -62,8 +66,13 @@ def predict_order_loss(
         return some_orders.withColumn("amount", F.coalesce("amount", *substitutes))
 
     # Rounded features take a bounded number of values, so the iterations of the fit are cheap.
-    rounded = [F.round(feature * 5) / 5 for feature in _features(base_rate, in_records=True)]
-    patterns = with_records(settled).groupBy(F.array(*rounded).alias("pattern"), "lost").count()
+    # They are grouped as plain columns, since an array of doubles is a slow key.
+    rounded = {
+        f"feature{index}": F.rint(feature * 5) / 5
+        for index, feature in enumerate(_features(base_rate, in_records=True))
+    }
+    patterns = with_records(settled).withColumns(rounded).groupBy(*rounded, "lost").count()
+    patterns = patterns.select(F.array(*rounded).alias("pattern"), "lost", "count")
     features = [F.col("pattern")[index] for index in range(len(rounded))]
     probability = fit_probability(
         materialize(patterns, "loss-patterns"), features, F.col("lost"), F.col("count")
@@ -101,5 +110,5 @@ def _features(base_rate: float, in_records: bool) -> list[Column]:
         return losses / (F.zeroifnull(record["orders"]) - own_order + prior)
 
     category = rate("category", F.lit(base_rate))
-    rates = [category, rate("product", category), rate("customer_id", F.lit(base_rate))]
+    rates = [category, rate("product", category), rate("buyer", F.lit(base_rate))]
     return [*map(logit, rates), log_size(F.col("amount")) / 2]
