@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillbook.llm.tables import bound_batches
+from tillbook.llm.tables import bound_batches, map_batches
 from tillbook.llm.words import mix
 
 Tally = np.ndarray
@@ -37,7 +37,8 @@ class ShardedCounter:
     ) -> DataFrame:
         """Shuffle the tallies that ``count`` makes of each partition; :meth:`gather` reads them."""
         bound_batches(rows.sparkSession)
-        runs = rows.mapInArrow(
+        runs = map_batches(
+            rows,
             lambda batches: map(self._runs, _buffered(count(batches))),
             "shard int, keys int, run binary",
         )
@@ -95,10 +96,17 @@ def _buffered(tallies: Iterable[Tally]) -> Iterator[Tally]:
         waiting.append(tally)
         size += len(tally[0])
         if size >= _BUFFERED_KEYS:
-            full, waiting, size = np.hstack(waiting), [], 0
-            yield full
+            size = 0
+            yield _drained(waiting)
     if waiting:
-        yield np.hstack(waiting)
+        yield _drained(waiting)
+
+
+def _drained(waiting: list[Tally]) -> Tally:
+    """Join the tallies and empty the list, so that a buffer is not held while the next fills."""
+    joined = np.hstack(waiting)
+    waiting.clear()
+    return joined
 
 
 def _pack(tally: Tally) -> bytes:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.counting import ShardedCounter, Tally, pair_hashes, summed, tally_of
-from tillbook.llm.tables import by_shuffle, text_or_empty, unpacked, with_computed
+from tillbook.llm.tables import by_shuffle, map_batches, text_or_empty, unpacked, with_computed
 from tillbook.llm.words import as_lists, hash_strings, list_sums, offsets_of, split_words
 from tillbook.operators.sizes import shuffle_partitions
 from tillbook.sources.scratch import materialize
@@ -196,7 +196,7 @@ def _code_book(texts: DataFrame, text_bytes: int) -> np.ndarray:
         yield pa.record_batch({"word": words[best], "count": counts[best]})
 
     some = texts.sample(_CODE_BOOK_BYTES / max(text_bytes, _CODE_BOOK_BYTES), seed=0)
-    chosen = counter.scatter(some, count_words).mapInArrow(most_frequent, "word long, count long")
+    chosen = map_batches(counter.scatter(some, count_words), most_frequent, "word long, count long")
     words = chosen.toArrow().sort_by([("count", "descending")])["word"].to_numpy()
     return np.append(np.arange(_FIRST_WORD), words).view(np.uint64)
 
@@ -250,7 +250,7 @@ def _count(docs: DataFrame, min_count: int) -> DataFrame:
 
     names = ["context", "word", *_STATISTICS]
     summaries = by_word.scatter(by_pair.scatter(texts, count_pairs), summarise)
-    return summaries.mapInArrow(as_rows, ", ".join(f"{name} long" for name in names))
+    return map_batches(summaries, as_rows, ", ".join(f"{name} long" for name in names))
 
 
 def _word_level(words: DataFrame) -> tuple[DataFrame, np.ndarray, int]:

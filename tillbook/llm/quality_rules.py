@@ -14,6 +14,7 @@ from tillbook.llm import kneser_ney
 from tillbook.llm.tables import by_shuffle, packed, row_key, text_or_empty, unpacked, with_computed
 from tillbook.llm.words import hash_windows, hash_words, list_sums, mix, owners, window_starts
 from tillbook.operators.joins import lookup
+from tillbook.operators.screening import screen
 from tillbook.sources.scratch import materialize, materialize_alone
 
 SYMBOLS = kneser_ney.SYMBOLS.encode()
@@ -76,10 +77,14 @@ def keep_good_documents(
     rules: QualityRules = QualityRules(),
     model: kneser_ney.BigramModel | None = None,
 ) -> DataFrame:
-    """The rows that :func:`judge_documents` keeps, with all their columns."""
+    """The rows that :func:`judge_documents` keeps, with all their columns.
+
+    Only the texts that may be among the rejected ones are shuffled.
+    """
     rejected = _verdicts(docs, rules, model).where(~F.col("kept")).select("row").distinct()
-    rows = packed(docs, row=row_key("lang"))
-    return unpacked(rows.join(by_shuffle(rejected), "row", "left_anti"))
+    rejected = materialize(rejected, "rejected-rows")
+    doubtful, good = screen(packed(docs, row=row_key("lang")), rejected, ["row"])
+    return unpacked(good.unionByName(doubtful.join(by_shuffle(rejected), "row", "left_anti")))
 
 
 def _verdicts(

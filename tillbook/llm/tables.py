@@ -1,6 +1,6 @@
 """Adding columns to a table of documents, and finding its rows again."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,30 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Give freed arrays back to the system, at the end of a task.
+
+    A worker waits for further tasks, and would hold on to its peak while the JVM needs the room.
+    Arrow's arrays come from the default pool, and NumPy's from the system's allocator.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def map_batches(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow``, after which the worker does :func:`release_memory`."""
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        release_memory()
+
+    return rows.mapInArrow(evaluate, schema)
+
+
 def other_names(rows: DataFrame, names: Iterable[str]) -> list[str]:
     """The columns that Spark would not confuse with any of ``names``."""
     taken = {name.lower() for name in names}
@@ -39,11 +63,15 @@ def with_computed(
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))
 
-    def evaluate(values: pa.Array) -> pa.Array:
+    def as_struct(values: pa.Array) -> pa.Array:
         results = zip(compute(values), fields, strict=True)
         arrays = [pa.array(result, field.type) for result, field in results]
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
+    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(as_struct, batches)
+        release_memory()
+
     # Behind a generator the function runs once, even if a later filter reads one of its columns.
     computed = F.inline(F.array(F.arrow_udf(evaluate, added)(source)))
     return rows.select(*map(column, other_names(rows, added.names)), computed)
