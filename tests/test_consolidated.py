@@ -1,9 +1,9 @@
 """The company-wide refresh on a small company whose results are worked out by hand."""
 
-from tests.support import ARRIVAL, customer, frame, order, tuples
+from tests.support import ARRIVAL, customer, frame, many_orders, order, tuples, work_of
 from tillbook.jobs.consolidated import BRANCH_TOTAL, run_consolidated_refresh
 from tillbook.jobs.report_files import csv_path, read_report
-from tillbook.plans.consolidation import CompanyExports
+from tillbook.plans.consolidation import CompanyExports, all_orders
 from tillbook.sources.csv_files import read_csv
 from tillbook.sources.tables import SCHEMAS
 
@@ -60,3 +60,10 @@ def test_all_sources_become_one_export_and_a_rerun_replaces_it(spark, tmp_path):
     run_consolidated_refresh(exports(spark, {"raw_orders": [order()]}), folder)
     assert stored("monthly_revenue") == [("2024-01", "10.0000", "0.0000")]
     assert stored("rejected_files") == stored("customers_clean") == []
+
+
+def test_few_orders_without_a_change_are_shuffled(large_spark):
+    changes = [(n, *order(f"O{n}", amount="99")) for n in range(50)]
+    company = exports(large_spark, {"raw_orders": many_orders(10_000), "order_updates": changes})
+    sources = company.raw_orders, company.order_updates, company.export_files
+    assert work_of(large_spark, lambda: all_orders(*sources))["shuffleWriteRecords"] < 2000

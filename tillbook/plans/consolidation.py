@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
 from tillbook.operators.reshape import union_labelled
+from tillbook.operators.screening import sparse_lookup
 from tillbook.plans import deliveries
 from tillbook.plans.changes import latest_changes
 from tillbook.sources.csv_files import SOURCE_ORDER
@@ -33,7 +33,7 @@ def all_orders(raw_orders: DataFrame, changes: DataFrame, files: DataFrame) -> D
     """The raw orders with their latest changes applied, and the files' orders, which none touch."""
     latest = latest_changes(changes)
     sources = {
-        MAIN: lookup(raw_orders, latest.select("order_id"), ["order_id"], "left_anti"),
+        MAIN: sparse_lookup(raw_orders, latest.select("order_id"), ["order_id"], "left_anti"),
         UPDATE: latest,
         # Cleaning reads the orders twice, but the files are to be parsed once.
         BRANCH: materialize(deliveries.read_records(files, "orders"), "branch-orders"),
