@@ -5,8 +5,8 @@ The logarithm of an amount is modelled as the product's price level, plus an eff
 effect is the median of what the earlier ones leave unexplained, as in Tukey's median polish, so a
 misplaced decimal point hardly moves it. The medians are sketches that can be merged.
 
-The training orders are parsed once and stored as four numbers each. Products and customers are known
-there by 64-bit hashes, which sort and join much faster than texts that begin alike.
+The training orders are parsed once and stored as four numbers each. Products and customers are
+known there by 64-bit hashes, which sort and join much faster than texts that begin alike.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from tillbook.functions.text import fold
 from tillbook.models.holdout import cutoff_date
 from tillbook.operators.joins import KeyCensus
 from tillbook.operators.reshape import computed_once
+from tillbook.operators.sizes import is_small
 from tillbook.sources.scratch import materialize
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "product", "order_date")
@@ -59,7 +60,9 @@ def predict_amounts(stated: DataFrame, catalogue: DataFrame) -> DataFrame:
     start, levels = _price_levels(training, catalogue)
     by_month = _residuals(estimated(training, start, item=levels), "month")
     start += _by_month(_effects(by_month, "month"))
-    by_buyer = census.spread(_residuals(estimated(training, start, item=levels), "buyer"), "buyer")
+    by_buyer = _residuals(estimated(training, start, item=levels), "buyer")
+    if not is_small(training):
+        by_buyer = census.spread(by_buyer, "buyer")
     buyers = materialize(_effects(by_buyer, "buyer"), "effects")
     by_item = _residuals(estimated(training, start, item=levels, buyer=buyers), "item")
     sales = _effects(by_item, "item")
