@@ -2,9 +2,11 @@
 
 import pytest
 
-from tests.support import many_orders, work_of, write_shop
-from tillbook.operators import sizes
+from tests.support import assert_same_table, many_orders, order, tuples, work_of, write_shop
+from tillbook.models.customer_outlook import buyer_snapshots
+from tillbook.operators import joins, sizes
 from tillbook.queries import all_queries
+from tillbook.queries.shop import Shop
 
 QUERIES = [
     "revenue_cube",
@@ -19,3 +21,33 @@ def test_the_tasks_follow_the_size_of_the_orders(spark, tmp_path, monkeypatch, q
     stored = sum(file.stat().st_size for file in (tmp_path / "raw_orders.parquet").iterdir())
     monkeypatch.setattr(sizes, "_STORED_BYTES_PER_TASK", stored // 40, raising=False)
     assert work_of(spark, lambda: all_queries()[query](spark, folder))["most_tasks"] >= 40
+
+
+def test_snapshots_stay_in_the_tasks_that_built_them(spark, tmp_path):
+    single_orders = [order(f"S{n}", f"B{n}") for n in range(3000)]
+    orders = many_orders(3000) + single_orders
+    folder = write_shop(tmp_path, files_per_table=3, raw_orders=orders)
+    work = work_of(spark, lambda: buyer_snapshots(Shop(spark, folder).stated_orders))
+    assert work["shuffleWriteRecords"] <= 1.05 * len(orders)
+
+
+def test_a_customer_in_pieces_gets_the_snapshots_of_a_whole_one(any_spark, tmp_path, monkeypatch):
+    # Each order has a file of its own, so most pieces hold no purchase. The cutoff is 1 October.
+    orders = [
+        order(order_date="2024-05-01", status="refunded"),
+        order(order_date="2024-06-01", amount="0.1"),
+        order(order_date="2024-09-21", amount="20.4"),
+        order(order_date="2024-09-30", status="pending"),
+        order(order_date="2024-10-02", amount=None),
+        order(order_date="2024-12-31", amount="7"),
+        order(order_date=None),
+        order(customer_id="C2", status="cancelled"),
+        order(customer_id=None),
+    ]
+    stated = Shop(any_spark, write_shop(tmp_path, len(orders), raw_orders=orders)).stated_orders
+    merged = buyer_snapshots(stated)
+    at_cutoff = merged.where("lag = 0").drop("lag", "recent_orders", "yearly_orders")
+    assert tuples(at_cutoff) == [("C1", 10, 1, 153, 4, 2, 20.5, 2, 7)]
+
+    monkeypatch.setattr(joins, "_HOT_SHARE", 2.0)
+    assert_same_table(merged.toArrow(), buyer_snapshots(stated).toArrow())

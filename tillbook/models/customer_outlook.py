@@ -34,11 +34,11 @@ def buyer_snapshots(stated: DataFrame) -> DataFrame:
         is_completed().alias("is_sale"),
         F.when(is_completed(), F.col("amount")).alias("amount"),
     )
-    snapshots = (
+    pieces = (
         spread(orders, "customer_id")
         .withColumn("lag", F.explode(F.lit([0, *_TRAINING_LAGS])))
         .withColumn("age", age - F.col("lag"))
-        .groupBy("customer_id", "lag")
+        .groupBy("customer_id", "piece", "lag")
         .agg(
             F.min(F.when(was_bought, age)).alias("recency_days"),
             F.min(F.when(is_past, age)).alias("quiet_days"),
@@ -52,7 +52,22 @@ def buyer_snapshots(stated: DataFrame) -> DataFrame:
             total("amount", where=is_sale & is_next).alias("next_spend"),
         )
     )
-    return materialize(snapshots.where(F.col("purchases") > 0), "buyer-snapshots")
+    # Only the few hot customers are in several pieces, so no other snapshot is shuffled again.
+    is_cut, has_bought = F.col("piece").isNotNull(), F.col("purchases") > 0
+    stored = materialize(pieces.where(is_cut | has_bought), "buyer-snapshots")
+    whole, cut = stored.where(~is_cut).drop("piece"), stored.where(is_cut).drop("piece")
+    return whole.unionByName(materialize(_merged(cut).where(has_bought), "hot-buyer-snapshots"))
+
+
+def _merged(pieces: DataFrame) -> DataFrame:
+    """Snapshots from their pieces: the extremes of the days, and the sums of the rest."""
+    keys = ("customer_id", "lag")
+    extremes = {"recency_days": F.min, "quiet_days": F.min, "tenure_days": F.max}
+    measures = [
+        extremes.get(name, F.sum)(name).cast(kind).alias(name)
+        for name, kind in pieces.drop(*keys).dtypes
+    ]
+    return pieces.groupBy(*keys).agg(*measures)
 
 
 def _features() -> list[Column]:

@@ -56,9 +56,12 @@ def spread(facts: DataFrame, key: str) -> DataFrame:
     """Bring each key's facts together in tasks of bounded size; a hot key is cut into pieces.
 
     Use it before a grouping with many keys and much state for each, which a scanning task would
-    otherwise hold for nearly every row of its split.
+    otherwise hold for nearly every row of its split. It adds the number of the ``piece``, which is
+    null for a key that is whole. Only a grouping by the key and ``piece`` stays in these tasks.
     """
-    return _spread(facts, key, _hot_keys(_sketched_shares(facts, [key])))
+    salted = _with_salt(facts, [key], _hot_keys(_sketched_shares(facts, [key])))
+    numbered = salted.withColumn("piece", F.when(F.col("_pieces") > 1, F.col("_salt")))
+    return repartition_by_size(numbered.drop("_key_hash", "_pieces", "_salt"), key, "piece")
 
 
 class KeyCensus:
@@ -84,7 +87,7 @@ class KeyCensus:
         return _lookup(facts, table, [key], "left", lambda: self._find_hot_keys(key))
 
     def spread(self, facts: DataFrame, key: str) -> DataFrame:
-        """:func:`spread` for some or all of the counted facts."""
+        """:func:`spread` for some or all of the counted facts, without numbering the pieces."""
         return _spread(facts, key, self._find_hot_keys(key))
 
     def _find_hot_keys(self, key: str) -> DataFrame:
